@@ -1,0 +1,58 @@
+"""A stored table of cluster assignments that follows corrections to its points."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mixwell.model import Mixture
+from mixwell.operators.ranking import latest_per_key
+from mixwell.operators.scoring import score
+from mixwell.sources.tables import valid_rows
+from mixwell.sources.versioned import VersionedTable
+
+_SCHEMA = (
+    "point_id bigint, cluster int, log_density double, edit_id bigint, edited_at timestamp_ntz"
+)
+
+
+class AssignmentTable:
+    """The cluster and log density of each point under one model.
+
+    Every row remembers the edit that made it, and a withdrawn point stays as a row without a
+    cluster. That is why edits may come in any order, and more than once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, model: Mixture) -> None:
+        self._table = VersionedTable(spark, path, _SCHEMA, ["point_id"])
+        self._model = model
+
+    def load(self, points: DataFrame) -> None:
+        """Start the table afresh from the valid rows of ``points``."""
+        scored = score(valid_rows(points, self._model.dim), self._model, "cluster", "log_density")
+        unedited = {
+            "edit_id": F.lit(None).cast("bigint"),
+            "edited_at": F.lit(None).cast("timestamp_ntz"),
+        }
+        self._table.replace(scored.withColumns(unedited))
+
+    def apply_edits(self, edits: DataFrame) -> None:
+        """Merge edits in. The latest ``edited_at`` of a point wins, then the highest ``edit_id``.
+
+        A winner that is ``deleted`` or has invalid ``features`` withdraws the point.
+        """
+        recency = F.struct("edited_at", "edit_id")
+        applied = (
+            self._table.read()
+            .where(F.isnotnull("edit_id"))
+            .select("point_id", recency.alias("applied"))
+        )
+        winners = (
+            latest_per_key(edits, ["point_id"], "edited_at", "edit_id")
+            .join(applied, "point_id", "left")
+            .where(F.isnull("applied") | (recency > F.col("applied")))
+            .withColumn("features", F.when(~F.col("deleted"), F.col("features")))
+        )
+        self._table.upsert(score(winners, self._model, "cluster", "log_density"))
+
+    def read(self) -> DataFrame:
+        """The points that have an assignment; ``edit_id`` is null for unedited ones."""
+        return self._table.read().where(F.isnotnull("cluster")).drop("edited_at")

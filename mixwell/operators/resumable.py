@@ -1,0 +1,39 @@
+"""A fit that saves its state after every update, so that another run can finish it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mixwell.model import Mixture
+from mixwell.operators.em import FIT_SCHEMA, RUNNING, Em, Fit, advance
+from mixwell.sources.tables import small_frame
+from mixwell.sources.versioned import VersionedTable
+
+_STATE_SCHEMA = f"run int, {FIT_SCHEMA}"
+
+
+class ResumableFit:
+    """The saved states of one fit. Use a new folder for other points, rules or another start."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._states = VersionedTable(spark, path, _STATE_SCHEMA)
+
+    def run(self, points: DataFrame, start: Mixture, em: Em, halt_after: int | None = None) -> Fit:
+        """Go on from the last complete state, until the fit ends or has ``halt_after`` updates."""
+        saved = self._states.read().collect()
+        fit = Fit.from_row(saved[0], start.cutoff) if saved else Fit.starting_from(start)
+        run = saved[0]["run"] + 1 if saved else 1
+        if fit.running:
+            with em.blocks(points, start.dim).cached() as blocks:
+                while fit.running and (halt_after is None or fit.iterations < halt_after):
+                    (fit,) = advance(blocks, [(fit, em)])
+                    state = [fit.as_row() | {"run": run}]
+                    self._states.replace(small_frame(self._spark, state, _STATE_SCHEMA))
+        return fit.or_raise()
+
+    def updates(self) -> DataFrame:
+        """The model after each update, with its ``iteration`` from 1 and the ``run`` that made it."""
+        made = self._states.history().where(F.col("status") == RUNNING)
+        return made.select(
+            F.size("log_likelihoods").alias("iteration"), "run", "weights", "means", "covs"
+        )

@@ -131,12 +131,13 @@ def _with_span_ends(slotted: DataFrame, key: str) -> DataFrame:
     following = (
         slotted.groupBy(key, "_slot")
         .agg(F.min("valid_from").alias("_opens"))
-        .select(key, "_slot", F.lead("_opens").over(across).alias("_next_opens"))
+        .withColumn("_earliest", F.first("_opens").over(across))
+        .withColumn("_next_opens", F.lead("_opens").over(across))
     )
     within = Window.partitionBy(key, "_slot").orderBy("valid_from")
     return slotted.join(following, [key, "_slot"]).withColumns(
         {
-            "_since": F.nullif("valid_from", "_first"),
+            "_since": F.nullif("valid_from", "_earliest"),
             "_until": F.coalesce(F.lead("valid_from").over(within), "_next_opens"),
         }
     )

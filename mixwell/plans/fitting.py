@@ -8,6 +8,7 @@ from mixwell.functions.vectors import entries, trace
 from mixwell.model import Mixture
 from mixwell.operators.em import CONVERGED, Em, FitError, cluster_sizes, fit_blocks, fit_mixture
 from mixwell.operators.em_variants import NoiseEm, NoisyMixture, PinnedEm
+from mixwell.operators.joins import Lookup
 from mixwell.operators.missing import MissingFeaturesEm, count_gaps
 from mixwell.operators.moments import component_sums, fetch_sums, updated_model
 from mixwell.operators.resumable import ResumableFit
@@ -122,14 +123,16 @@ def fit_wide_points(spark: SparkSession, data_dir: str, output: str | None = Non
     return model_cells(saved).select(*CELL_COLUMNS, rank, "iterations", "log_likelihood")
 
 
-def fit_on_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Fit a uniform sample and label every point, reading the whole table only to do those two."""
+def fit_on_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = FIT_SAMPLE_SIZE
+) -> DataFrame:
+    """Fit a uniform sample, so that no update reads the whole table, and then label every point."""
     points = valid_points(spark, data_dir).select("point_id", "features")
-    sample = pin(sample_exactly(points, FIT_SAMPLE_SIZE, "point_id"))
+    sample = pin(sample_exactly(points, size, "point_id"))
     fit = fit_mixture(sample, saved_start(spark, data_dir, "start"))
     save_fit(spark, fit, output_folder(spark, output))
-    drawn = F.broadcast(sample.select("point_id", "draw").limit(FIT_SAMPLE_SIZE))
-    labelled = score(points, fit.model, "cluster").join(drawn, "point_id", "left")
+    drawn = Lookup(sample.select("point_id", "draw"), ["point_id"])
+    labelled = score(drawn.attach_to(points, "point_id", "left"), fit.model, "cluster")
     return labelled.select("point_id", F.isnotnull("draw").alias("in_sample"), "cluster")
 
 

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Tasks work on about this many numbers at a time, so temporaries stay in the processor's cache.
 CHUNK_VALUES = 16_384
@@ -29,9 +30,17 @@ def from_dense(values: np.ndarray) -> pa.Array:
     return column
 
 
+def packed_values(column: pa.Array) -> np.ndarray:
+    """All doubles in a binary column, in order."""
+    _, offsets, data = column.cast(pa.large_binary()).buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[column.offset, column.offset + len(column)]]
+    return np.frombuffer(data[first:last])
+
+
 def lengths(column: pa.Array) -> np.ndarray:
-    """The length of each list, 0 for null."""
-    return column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+    """The length of each list or binary value, 0 for null."""
+    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
+    return measure(column).fill_null(0).to_numpy().astype(np.int64)
 
 
 def nest(values: pa.Array, sizes: np.ndarray) -> pa.Array:

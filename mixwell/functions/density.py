@@ -53,7 +53,7 @@ def _on_batches(function: Callable[[np.ndarray], np.ndarray], vector: str, dim:
         values = np.concatenate(parts, axis=1)
         return arrow.nest(pa.array(values.T.ravel()), (arrow.lengths(vectors) > 0) * len(values))
 
-    return apply_to_batch(F.when(is_valid(F.expr(vector), dim), F.expr(vector)))
+    return apply_to_batch(F.when(is_valid(vector, dim), F.expr(vector)))
 
 
 def linear_map(origin: np.ndarray, matrix: np.ndarray, vector: str = "features") -> Column:
@@ -64,7 +64,7 @@ def linear_map(origin: np.ndarray, matrix: np.ndarray, vector: str = "features")
         mapped = F.array(*map(F.expr, forms))
     else:
         mapped = _on_batches(lambda x: matrix @ (x - origin[:, None]), vector, dim)
-    return F.when(is_valid(F.expr(vector), dim), mapped)
+    return F.when(is_valid(vector, dim), mapped)
 
 
 def distances_sq(model: Mixture, vector: str = "features") -> Column:
@@ -78,22 +78,27 @@ def distances_sq(model: Mixture, vector: str = "features") -> Column:
         distances = F.array(*map(F.expr, terms))
     else:
         distances = _on_batches(model.distances_sq, vector, model.dim)
-    return F.when(is_valid(F.expr(vector), model.dim), distances)
+    return F.when(is_valid(vector, model.dim), distances)
 
 
 def mahalanobis_sq(
     mean: ArrayLike | None = None, cov: ArrayLike | None = None, vector: str = "features"
 ) -> Column:
     """The squared Mahalanobis distance from one Gaussian, given as to ``Mixture.gaussian``."""
-    return distances_sq(Mixture.gaussian(mean, cov), vector)[0]
+    gaussian = Mixture.gaussian(mean, cov)
+    if not is_narrow(1, gaussian.dim):
+        return distances_sq(gaussian, vector)[0]
+    x = coordinates_sql(vector, gaussian.dim)
+    distance = F.expr(distance_sql(x, gaussian.means[0], gaussian.whitening[0]))
+    return F.when(is_valid(vector, gaussian.dim), distance)
 
 
 def normal_logpdf(
     mean: ArrayLike | None = None, cov: ArrayLike | None = None, vector: str = "features"
 ) -> Column:
     """The log density under one Gaussian. Distance outside a singular one's span is ignored."""
-    gaussian = Mixture.gaussian(mean, cov)
-    return float(gaussian.log_peaks[0]) - 0.5 * distances_sq(gaussian, vector)[0]
+    log_peak = float(Mixture.gaussian(mean, cov).log_peaks[0])
+    return log_peak - 0.5 * mahalanobis_sq(mean, cov, vector)
 
 
 def normal_pdf(

@@ -1,10 +1,10 @@
 """Gaussians and mixtures that differ from row to row.
 
-Spark has no eigendecomposition, so a table of models is factorised once on Arrow batches. The
-points that are later joined to it are scored without leaving the JVM.
+Spark has no eigendecomposition, so a table of models is factorised on Arrow batches, once, before
+it is joined to the points that it scores.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mixwell.functions import arrow, kernels
-from mixwell.functions.vectors import literal_sql
+from mixwell.functions.vectors import dot, subtract, total
 from mixwell.model import Mixture
 
 _MATRIX = "array<array<double>>"
@@ -24,7 +24,7 @@ _FACTOR_TYPES = {
     "colouring": (_MATRIX, np.float64),
     "precision": (_MATRIX, np.float64),
 }
-_TERMS_TYPE = f"array<struct<log_peak: double, mean: array<double>, whitening: {_MATRIX}>>"
+_MAX_UNROLLED_DIM = 4
 
 
 def _factor_columns(covs: pa.Array, names: Sequence[str], cutoff: float) -> list[pa.Array]:
@@ -58,48 +58,62 @@ def factors_of(cov: Column | str, *names: str, cutoff: float = kernels.EIGENVALU
     return factorise(cov)
 
 
+def model_stacks(
+    weights: pa.Array, means: pa.Array, covs: pa.Array, cutoff: float = kernels.EIGENVALUE_CUTOFF
+) -> Iterator[tuple[np.ndarray, Mixture]]:
+    """The mixtures in parameter columns, as one stack per ``k`` and dimension with its rows."""
+    ks = arrow.lengths(weights)
+    dims = arrow.lengths(means.flatten())[np.cumsum(ks) - ks]
+    for (k, dim), rows in arrow.rows_by_value(ks, dims):
+        columns = zip((weights, means, covs), ((k,), (k, dim), (k, dim, dim)))
+        parameters = (arrow.to_dense(column.take(rows), *shape) for column, shape in columns)
+        yield rows, Mixture(*parameters, cutoff)
+
+
 def mixture_terms(cutoff: float = kernels.EIGENVALUE_CUTOFF) -> Column:
-    """The row's ``weights``, ``means`` and ``covs`` as one ready-to-score term per component."""
+    """The row's ``weights``, ``means`` and ``covs``, factorised and packed for scoring.
 
-    @F.arrow_udf(_TERMS_TYPE)
-    def prepare_terms(weights: pa.Array, means: pa.Array, covs: pa.Array) -> pa.Array:
-        log_pdet, whitening = _factor_columns(covs.flatten(), ("log_pdet", "whitening"), cutoff)
-        centres = means.flatten()
-        peaks = kernels.log_peaks(
-            arrow.flat_values(weights), log_pdet.to_numpy(), arrow.lengths(centres)
-        )
-        terms = pa.StructArray.from_arrays(
-            [pa.array(peaks), centres, whitening], ["log_peak", "mean", "whitening"]
-        )
-        return arrow.nest(terms, arrow.lengths(weights))
+    The result is binary, which is cheap to join to every point: for each component, the doubles of
+    its log peak, its mean and its whitening matrix.
+    """
 
-    return prepare_terms("weights", "means", "covs")
+    @F.arrow_udf("binary")
+    def pack_terms(weights: pa.Array, means: pa.Array, covs: pa.Array) -> pa.Array:
+        packed = np.empty(len(weights), dtype=object)
+        for rows, models in model_stacks(weights, means, covs, cutoff):
+            for row, terms in zip(rows, _terms_of(models)):
+                packed[row] = terms.tobytes()
+        return pa.array(packed, pa.binary())
+
+    return pack_terms("weights", "means", "covs")
 
 
 def constant_terms(model: Mixture) -> Column:
     """``mixture_terms`` of a fixed model, for rows that have none of their own."""
-    terms = (
-        f"struct({literal_sql(peak)} AS log_peak, {literal_sql(mean)} AS mean, "
-        f"{literal_sql(whitening)} AS whitening)"
-        for peak, mean, whitening in zip(model.log_peaks, model.means, model.whitening)
-    )
-    return F.expr(f"array({', '.join(terms)})")
+    return F.lit(_terms_of(model).tobytes())
 
 
-def row_distance_sql(mean: str, whitening: str, dim: int | None = None) -> str:
-    """SQL for the squared Mahalanobis distance of ``features`` from a Gaussian held in the row.
+def _terms_of(model: Mixture) -> np.ndarray:
+    whitening = model.whitening.reshape(*model.weights.shape, -1)
+    return np.concatenate([model.log_peaks[..., None], model.means, whitening], axis=-1)
 
-    A small ``dim`` unrolls the products; without one, rows may differ in dimension.
-    """
-    if dim is not None and dim <= 4:
-        forms = (
-            " + ".join(f"{whitening}[{r}][{i}] * (features[{i}] - {mean}[{i}])" for i in range(dim))
-            for r in range(dim)
-        )
-        return " + ".join(f"pow({form}, 2D)" for form in forms)
-    products = f"transform(axis, (c, i) -> c * (features[i] - {mean}[i]))"
-    form = f"aggregate({products}, 0D, (s, v) -> s + v)"
-    return f"aggregate({whitening}, 0D, (so_far, axis) -> so_far + pow({form}, 2D))"
+
+def unpack_terms(terms: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log peaks, means and whitening matrices in equally long ``mixture_terms``."""
+    values = arrow.packed_values(terms).reshape(len(terms), -1, 1 + dim + dim * dim)
+    whitening = values[..., 1 + dim :].reshape(len(terms), -1, dim, dim)
+    return values[..., 0], values[..., 1 : 1 + dim], whitening
+
+
+def row_distance_sq(dim: int) -> Column:
+    """The squared Mahalanobis distance of ``features``, by the row's ``mean`` and ``whitening``."""
+    if dim > _MAX_UNROLLED_DIM:
+        return total(F.transform("whitening", lambda axis: dot(axis, subtract("features", "mean")) ** 2))
+    forms = (
+        " + ".join(f"whitening[{axis}][{i}] * (features[{i}] - mean[{i}])" for i in range(dim))
+        for axis in range(dim)
+    )
+    return F.expr(" + ".join(f"pow({form}, 2D)" for form in forms))
 
 
 def log_density(dim: int | Column, log_pdet: Column, distance_sq: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 OK = "ok"
 
+_MAX_UNROLLED_CHECKS = 8
+
 
 def literal_sql(values: ArrayLike) -> str:
     """SQL for a double, or nested arrays of doubles, that keeps every bit."""
@@ -42,9 +44,12 @@ def all_finite(vector: Column | str) -> Column:
     return F.coalesce(~has_non_finite(vector), F.lit(False))
 
 
-def is_valid(vector: Column | str, dim: int | Column) -> Column:
-    """Whether the list is exactly ``dim`` finite numbers; never null."""
-    return F.array_size(vector).eqNullSafe(dim) & all_finite(vector)
+def is_valid(vector: str, dim: int | Column) -> Column:
+    """Whether the list, a column name or SQL, is exactly ``dim`` finite numbers; never null."""
+    if isinstance(dim, Column) or dim > _MAX_UNROLLED_CHECKS:
+        return F.array_size(F.expr(vector)).eqNullSafe(dim) & all_finite(F.expr(vector))
+    checks = (f"abs(get({vector}, {i})) < double('inf')" for i in range(dim))
+    return F.expr(f"coalesce(array_size({vector}) = {dim} AND {' AND '.join(checks)}, false)")
 
 
 def vector_status(vector: Column | str, dim: int) -> Column:

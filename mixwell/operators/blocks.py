@@ -5,7 +5,8 @@ the tasks and moves only fixed-size sums, and a new model costs no planning or c
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions import arrow
 from mixwell.functions.vectors import is_valid
-from mixwell.workspace import cached
+from mixwell.workspace import cached, default_settings, pin
 
 # A kernel maps a block of points ``(d, n)`` and their tags ``(n,)`` to arrays of fixed shape.
 Kernel = Callable[[np.ndarray, np.ndarray | None], Sequence[np.ndarray]]
@@ -22,6 +23,12 @@ Kernel = Callable[[np.ndarray, np.ndarray | None], Sequence[np.ndarray]]
 # The tasks' sums are fetched directly up to this many numbers; more are first merged by a shuffle.
 MAX_FETCHED_VALUES = 2**20
 
+# A task with fewer blocks than this is done sooner than they could be shared out.
+MIN_BLOCKS_TO_SPREAD = 64
+
+# With small batches, Python computes on one while the JVM sends the next.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+
 
 class Blocks:
     """A table of vectors, each with an optional numeric tag such as a weight or a label.
@@ -46,24 +53,22 @@ class Blocks:
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
-        """Keep the packed blocks in the executors' cache, spread over all cores."""
-        dim, rows = self.dim, self._rows
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if self._partitions < cores:
-            rows = self._rows = rows.repartition(cores)
-            self._partitions = cores
+        """Keep the packed blocks in the executors' cache, evened out if few tasks hold most."""
+        dim, cores = self.dim, self._rows.sparkSession.sparkContext.defaultParallelism
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 packed = [block.tobytes() for block in _blocks_of_rows(batch, dim)]
                 yield pa.record_batch({"block": pa.array(packed, pa.binary())})
 
-        with cached(rows.mapInArrow(pack, "block binary")) as packed:
-            self._packed = packed
-            try:
-                yield self
-            finally:
-                self._packed = None
+        with ExitStack() as caches:
+            kept = copy(self)
+            kept._packed = caches.enter_context(cached(self._rows.mapInArrow(pack, "block binary")))
+            if self._partitions <= cores and _is_lopsided(kept._packed, cores):
+                # Rows may be packed differently on a retry, so blocks are pinned before they move.
+                kept._packed = caches.enter_context(cached(pin(kept._packed).repartition(cores)))
+                kept._partitions = cores
+            yield kept
 
     def sum(self, kernel: Kernel) -> list[np.ndarray]:
         """Add up what the kernel returns for each block."""
@@ -90,11 +95,17 @@ class Blocks:
         partial = source.mapInArrow(add_up, "position bigint, value double")
         if self._partitions * size > MAX_FETCHED_VALUES:
             partial = partial.groupBy("position").agg(F.sum("value").alias("value"))
-        fetched = partial.toArrow()
+        with default_settings(source.sparkSession, _SMALL_BATCHES):
+            fetched = partial.toArrow()
         sums = np.bincount(fetched["position"].to_numpy(), fetched["value"].to_numpy(), size)
         return _shaped_like(layout, sums)
 
 
+def _is_lopsided(packed: DataFrame, cores: int) -> bool:
+    sizes = [row["count"] for row in packed.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes, default=0) > max(MIN_BLOCKS_TO_SPREAD, 2 * sum(sizes) / cores)
+
+
 def _blocks_of_rows(batch: pa.RecordBatch, dim: int) -> Iterator[np.ndarray]:
     table = np.column_stack(
         [arrow.to_dense(batch.column(0), dim), *map(arrow.flat_values, batch.columns[1:])]

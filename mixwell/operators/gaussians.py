@@ -87,10 +87,9 @@ def score_by_key(
     passed on. Points whose key has no Gaussian are left out.
     """
     joined = Lookup(gaussians, [key]).attach_to(points, row_id)
-    distance = F.expr(factors.row_distance_sql("mean", "whitening", dim))
+    measured = with_computed_once(joined, distance_sq=factors.row_distance_sq(dim))
     log_density = factors.log_density(dim, F.col("log_pdet"), F.col("distance_sq"))
-    scored = joined.withColumn("distance_sq", distance).withColumn("log_density", log_density)
-    return scored.drop("mean", "whitening", "log_pdet")
+    return measured.withColumn("log_density", log_density).drop("mean", "whitening", "log_pdet")
 
 
 def class_mixture(

@@ -1,55 +1,46 @@
-"""Tables of random vectors. Each number is a hash of its position, so any task can redo it."""
+"""Tables of random vectors. A value depends only on the seed and its place, never on the task."""
+
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwell.functions.barrier import with_computed_once
-from mixwell.functions.draws import standard_normal, uniform
-from mixwell.functions.vectors import dot, literal
+from mixwell.functions import arrow
+from mixwell.functions.draws import lottery_number
 from mixwell.model import Mixture
 from mixwell.workspace import task_count
 
-DRAWS_PER_CHUNK = 1024
-DRAWS_PER_TASK = 4_000_000
-_MAX_UNROLLED_DIM = 6
+# Draws are made in chunks of this size, each from its own seeded generator.
+DRAWS_PER_CHUNK = 4096
+CHUNKS_PER_TASK = 1000
 
 
-def _with_normal_vectors(
-    rows: DataFrame, seed: int, identity: list[str], dim: int | None = None
-) -> DataFrame:
-    """Add ``features``, drawn with each row's ``mean`` and ``colouring``."""
-    if dim is not None and dim <= _MAX_UNROLLED_DIM:
-        noise = F.array(*(standard_normal(seed, *identity, F.lit(i)) for i in range(dim)))
-        forms = (
-            " + ".join([f"mean[{i}]", *(f"colouring[{i}][{j}] * _noise[{j}]" for j in range(dim))])
-            for i in range(dim)
-        )
-        features = F.array(*map(F.expr, forms))
-    else:
-        noise = F.transform("mean", lambda _, i: standard_normal(seed, *identity, i))
-        features = F.zip_with("mean", "colouring", lambda mean, line: mean + dot(line, "_noise"))
-    return with_computed_once(rows, _noise=noise).withColumn("features", features)
+def _generator(ticket: int) -> np.random.Generator:
+    return np.random.default_rng(ticket % 2**64)
 
 
 def draw_from_mixture(spark: SparkSession, model: Mixture, size: int, seed: int = 1) -> DataFrame:
     """``size`` independent vectors: ``draw`` from 0, the ``component`` picked, and ``features``."""
-    tasks = max(spark.sparkContext.defaultParallelism, size // DRAWS_PER_TASK)
-    edges = np.cumsum(model.weights) / np.cumsum(model.weights)[-1]
-    cases = " ".join(f"WHEN _pick < {edge!r}D THEN {j}" for j, edge in enumerate(edges.tolist()))
-    picked = (
-        spark.range(0, size, numPartitions=tasks)
-        .select(F.col("id").alias("draw"), uniform(seed, "id").alias("_pick"))
-        .withColumn("component", F.expr(f"CASE {cases} END"))
-        .withColumns(
-            {
-                "mean": literal(model.means)[F.col("component")],
-                "colouring": literal(model.factors.colouring)[F.col("component")],
-            }
-        )
+    chances, colouring = model.weights / model.weights.sum(), model.factors.colouring
+
+    def draw_chunk(first: int, ticket: int) -> pa.RecordBatch:
+        random, draws = _generator(ticket), np.arange(first, min(first + DRAWS_PER_CHUNK, size))
+        components = random.choice(model.k, len(draws), p=chances).astype(np.int32)
+        x = random.standard_normal((len(draws), model.dim))
+        for (j,), rows in arrow.rows_by_value(components):
+            x[rows] = model.means[j] + x[rows] @ colouring[j].T
+        return pa.record_batch({"draw": draws, "component": components, "features": arrow.from_dense(x)})
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (draw_chunk(**chunk) for batch in batches for chunk in batch.to_pylist())
+
+    tasks = max(spark.sparkContext.defaultParallelism, size // (DRAWS_PER_CHUNK * CHUNKS_PER_TASK))
+    chunks = spark.range(0, size, DRAWS_PER_CHUNK, tasks).toDF("first")
+    return chunks.withColumn("ticket", lottery_number(seed, "first")).mapInArrow(
+        draw, "draw bigint, component int, features array<double>"
     )
-    drawn = _with_normal_vectors(picked, seed, ["draw"], model.dim)
-    return drawn.select("draw", "component", "features")
 
 
 def draw_from_each(gaussians: DataFrame, key: str, seed: int = 1) -> DataFrame:
@@ -57,13 +48,35 @@ def draw_from_each(gaussians: DataFrame, key: str, seed: int = 1) -> DataFrame:
 
     Requests are cut into chunks and dealt out first, so a huge one occupies many tasks.
     """
-    last = F.col("draws").cast("bigint") - 1
+
+    def draw_chunks(chunks: pa.RecordBatch) -> pa.RecordBatch:
+        counts, vectors = chunks["count"].to_numpy(), []
+        for chunk in chunks.select(["mean", "colouring", "count", "ticket"]).to_pylist():
+            noise = _generator(chunk["ticket"]).standard_normal((chunk["count"], len(chunk["mean"])))
+            vectors.append((noise @ np.transpose(chunk["colouring"]) + chunk["mean"]).ravel())
+        owner = np.repeat(np.arange(len(chunks)), counts)
+        draws = (chunks["first"].to_numpy() + counts - np.cumsum(counts))[owner] + np.arange(len(owner))
+        features = arrow.nest(pa.array(np.concatenate(vectors)), arrow.lengths(chunks["mean"])[owner])
+        return pa.record_batch({key: chunks[key].take(owner), "draw": draws, "features": features})
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            output_batch = np.cumsum(batch["count"].to_numpy()) // (4 * DRAWS_PER_CHUNK)
+            yield from (draw_chunks(batch.take(rows)) for _, rows in arrow.rows_by_value(output_batch))
+
+    wanted = F.col("draws").cast("bigint")
     chunks = (
-        gaussians.where(F.col("draws") > 0)
-        .select(key, "mean", "colouring", "draws")
-        .withColumn("_from", F.explode(F.sequence(F.lit(0), last, F.lit(DRAWS_PER_CHUNK))))
-        .repartition(task_count(gaussians.sparkSession), key, "_from")
+        gaussians.where(wanted > 0)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), wanted - 1, F.lit(DRAWS_PER_CHUNK))))
+        .select(
+            key,
+            "mean",
+            "colouring",
+            "first",
+            F.least(wanted - F.col("first"), F.lit(DRAWS_PER_CHUNK)).alias("count"),
+            lottery_number(seed, key, "first").alias("ticket"),
+        )
+        .repartition(task_count(gaussians.sparkSession), "ticket")
     )
-    numbers = F.sequence("_from", F.least(F.col("_from") + (DRAWS_PER_CHUNK - 1), last))
-    drawn = _with_normal_vectors(chunks.withColumn("draw", F.explode(numbers)), seed, [key, "draw"])
-    return drawn.select(key, "draw", "features")
+    schema = f"{gaussians.select(key).schema.toDDL()}, draw bigint, features array<double>"
+    return chunks.mapInArrow(draw, schema)

@@ -1,7 +1,5 @@
 """Tables that hold one mixture per key: compare them, and adapt them to new points."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions import arrow, kernels
 from mixwell.functions.aggregates import collect_in_order
-from mixwell.functions.factors import constant_terms, mixture_terms
+from mixwell.functions.factors import constant_terms, mixture_terms, model_stacks
 from mixwell.functions.vectors import literal
 from mixwell.model import PARAMETERS, Mixture
 from mixwell.operators.joins import Lookup
@@ -37,27 +35,14 @@ def divergence_from(baseline: Mixture, nodes: int = 128) -> Column:
     @F.arrow_udf("double")
     def divergence(weights: pa.Array, means: pa.Array, covs: pa.Array) -> pa.Array:
         result = np.empty(len(weights))
-        for rows, models in _stacks(weights, means, covs, dim, standard.size):
-            result[rows] = estimate(models)
+        for rows, models in model_stacks(weights, means, covs):
+            for members in arrow.chunks(len(rows), models.k * standard.size):
+                result[rows[members]] = estimate(models.take(members))
         return pa.array(result)
 
     return divergence(*PARAMETERS)
 
 
-def _stacks(
-    weights: pa.Array, means: pa.Array, covs: pa.Array, dim: int, values_per_component: int
-) -> Iterator[tuple[np.ndarray, Mixture]]:
-    """The rows of parameter columns, in cache-sized stacks of equal ``k``."""
-    for (k,), alike in arrow.rows_by_value(arrow.lengths(weights)):
-        stack = Mixture(
-            arrow.to_dense(weights.take(alike), k),
-            arrow.to_dense(means.take(alike), k, dim),
-            arrow.to_dense(covs.take(alike), k, dim, dim),
-        )
-        for members in arrow.chunks(len(alike), k * values_per_component):
-            yield alike[members], stack.take(members)
-
-
 def adapt_means(
     models: DataFrame,
     points: DataFrame,
@@ -77,7 +62,7 @@ def adapt_means(
     terms = Lookup(models.select(key, mixture_terms().alias("terms")), [key])
     keyed = terms.attach_to(points.where(F.col(key).isNotNull()), row_id, "left")
     keyed = keyed.withColumn("terms", F.coalesce("terms", constant_terms(fallback)))
-    shares = score_with_terms(keyed, "responsibilities", dim=dim).select(
+    shares = score_with_terms(keyed, "responsibilities").select(
         key, "features", F.posexplode("responsibilities").alias("component", "share")
     )
     weighted = F.array(*(F.expr(f"sum(share * features[{i}])") for i in range(dim)))

@@ -10,65 +10,88 @@ The available scores are:
 ``responsibilities``  per component, its posterior probability
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.functions import density
+from mixwell.functions import arrow, density, kernels
 from mixwell.functions.barrier import with_computed_once
-from mixwell.functions.factors import row_distance_sql
+from mixwell.functions.factors import unpack_terms
 from mixwell.functions.vectors import is_valid, literal_sql
 from mixwell.model import Mixture
 
-_FROM_ARRAYS = {
-    "cluster": "int(array_position(_joint, _best) - 1)",
-    "confidence": "1D / _total",
-    "distance_sq": "_distances[int(array_position(_joint, _best) - 1)]",
-    "log_density": "_best + ln(_total)",
-    "log_joint": "_joint",
-    "responsibilities": "transform(_shares, share -> share / _total)",
+SCORE_TYPES = {
+    "cluster": "int",
+    "confidence": "double",
+    "distance_sq": "double",
+    "log_density": "double",
+    "log_joint": "array<double>",
+    "responsibilities": "array<double>",
 }
 
+# Some rows of a batch, with their log peaks and squared distances, both shaped (k, n).
+_Measured = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def score(points: DataFrame, model: Mixture, *scores: str, prefix: str = "") -> DataFrame:
     """Add the named scores under one model. They are null where ``features`` is not valid."""
-    flagged = points.withColumn("_valid", is_valid("features", model.dim))
+    schema = _schema_of(scores)
     if density.is_narrow(model.k, model.dim):
-        stages, formulas = _unrolled(model)
-    else:
-        flagged = flagged.withColumn("_distances", density.distances_sq(model))
-        stages, formulas = _array_stages(literal_sql(model.log_peaks)), _FROM_ARRAYS
-    return _add_scores(flagged, points.columns, stages, formulas, scores, prefix)
+        return _score_unrolled(points, model, scores, prefix)
+
+    def measure(vectors: pa.Array) -> Iterator[_Measured]:
+        rows = np.flatnonzero(arrow.lengths(vectors))
+        x = arrow.to_dense(vectors.drop_null(), model.dim).T
+        for part in arrow.chunks(len(rows), model.dim):
+            yield rows[part], model.log_peaks[:, None], model.distances_sq(x[:, part])
+
+    @F.arrow_udf(schema)
+    def score_batch(vectors: pa.Array) -> pa.Array:
+        return _score_structs(measure(vectors), len(vectors), scores)
 
+    valid = F.when(is_valid("features", model.dim), F.col("features"))
+    return _with_fields(points, score_batch(valid), scores, prefix)
 
-def score_with_terms(points: DataFrame, *scores: str, dim: int | None = None) -> DataFrame:
+
+def score_with_terms(points: DataFrame, *scores: str) -> DataFrame:
     """Add the named scores under each row's own mixture, given as ``mixture_terms`` in ``terms``.
 
-    ``features`` must be null or valid for that mixture. The ``terms`` column is used up.
+    ``features`` must be valid for that mixture. If either is null, so are the scores.
     """
-    distance = row_distance_sql("term.mean", "term.whitening", dim)
-    flagged = points.selectExpr(
-        "*",
-        "features IS NOT NULL AND terms IS NOT NULL AS _valid",
-        f"transform(terms, term -> {distance}) AS _distances",
-    )
-    kept = [name for name in points.columns if name != "terms"]
-    return _add_scores(flagged, kept, _array_stages("terms.log_peak"), _FROM_ARRAYS, scores, "")
+
+    def measure(vectors: pa.Array, terms: pa.Array) -> Iterator[_Measured]:
+        for (dim, size), rows in arrow.rows_by_value(arrow.lengths(vectors), arrow.lengths(terms)):
+            if dim and size:
+                peaks, means, whitening = unpack_terms(terms.take(rows), dim)
+                offsets = arrow.to_dense(vectors.take(rows), 1, dim) - means
+                whitened = np.einsum("nkad,nkd->kan", whitening, offsets)
+                yield rows, peaks.T, kernels.squared_lengths(whitened)
+
+    @F.arrow_udf(_schema_of(scores))
+    def score_batch(vectors: pa.Array, terms: pa.Array) -> pa.Array:
+        return _score_structs(measure(vectors, terms), len(vectors), scores)
+
+    return _with_fields(points, score_batch("features", "terms"), scores).drop("terms")
+
+
+def log_likelihood(points: DataFrame, model: Mixture) -> float:
+    """The total log density of the valid points."""
+    return score(points, model, "log_density").agg(F.sum("log_density")).first()[0] or 0.0
 
 
-def _array_stages(log_peaks: str) -> list[list[str]]:
-    """Projections that lead from an array of distances to the inputs of ``_FROM_ARRAYS``."""
-    return [
-        [f"zip_with({log_peaks}, _distances, (peak, far) -> peak - 0.5D * far) AS _joint"],
-        ["array_max(_joint) AS _best"],
-        ["transform(_joint, joint -> exp(joint - _best)) AS _shares"],
-        ["aggregate(_shares, 0D, (so_far, share) -> so_far + share) AS _total"],
-    ]
+def _schema_of(scores: Sequence[str]) -> str:
+    if not scores or not set(scores) <= SCORE_TYPES.keys():
+        raise ValueError(f"choose scores from {list(SCORE_TYPES)}, not {list(scores)}")
+    return ", ".join(f"{name} {SCORE_TYPES[name]}" for name in scores)
 
 
-def _unrolled(model: Mixture) -> tuple[list[list[str]], dict[str, str]]:
-    """Projections with one scalar column per component, and the scores in terms of them."""
+def _score_unrolled(
+    points: DataFrame, model: Mixture, scores: Sequence[str], prefix: str
+) -> DataFrame:
+    """Score through projections with one column per component. Unused ones are pruned."""
 
     def each(template: str) -> list[str]:
         return [template.format(j=j) for j in range(model.k)]
@@ -77,39 +100,54 @@ def _unrolled(model: Mixture) -> tuple[list[list[str]], dict[str, str]]:
     coordinates = density.coordinates_sql("features", model.dim)
     distances = [density.distance_sql(x, *pair) for pair in zip(model.means, model.whitening)]
     peaks = map(literal_sql, model.log_peaks)
-    stages = [
+    staged = points
+    for stage in (
         [f"{sql} AS {name}" for sql, name in zip(coordinates, x)],
         [f"{sql} AS _distance{j}" for j, sql in enumerate(distances)],
         [f"{peak} - 0.5D * _distance{j} AS _joint{j}" for j, peak in enumerate(peaks)],
         [f"greatest(double('-inf'), {', '.join(each('_joint{j}'))}) AS _best"],
         each("exp(_joint{j} - _best) AS _share{j}"),
         [f"{' + '.join(each('_share{j}'))} AS _total"],
-    ]
-    formulas = _FROM_ARRAYS | {
+    ):
+        staged = staged.selectExpr("*", *stage)
+    formulas = {
         "cluster": f"CASE _best {' '.join(each('WHEN _joint{j} THEN {j}'))} END",
+        "confidence": "1D / _total",
         "distance_sq": f"CASE _best {' '.join(each('WHEN _joint{j} THEN _distance{j}'))} END",
+        "log_density": "_best + ln(_total)",
         "log_joint": f"array({', '.join(each('_joint{j}'))})",
         "responsibilities": f"array({', '.join(each('_share{j} / _total'))})",
     }
-    return stages, formulas
+    valid = is_valid("features", model.dim)
+    added = {prefix + name: F.when(valid, F.expr(formulas[name])) for name in scores}
+    return with_computed_once(staged, **added).drop(*staged.columns[len(points.columns) :])
 
 
-def _add_scores(
-    rows: DataFrame,
-    kept: Sequence[str],
-    stages: list[list[str]],
-    formulas: dict[str, str],
-    scores: Sequence[str],
-    prefix: str,
+def _with_fields(
+    points: DataFrame, struct: Column, names: Sequence[str], prefix: str = ""
 ) -> DataFrame:
-    if not scores or not set(scores) <= formulas.keys():
-        raise ValueError(f"choose scores from {sorted(formulas)}, not {list(scores)}")
-    for stage in stages:
-        rows = rows.selectExpr("*", *stage)
-    added = {prefix + name: F.expr(f"IF(_valid, {formulas[name]}, NULL)") for name in scores}
-    return with_computed_once(rows, **added).drop(*set(rows.columns).difference(kept))
-
-
-def log_likelihood(points: DataFrame, model: Mixture) -> float:
-    """The total log density of the valid points."""
-    return score(points, model, "log_density").agg(F.sum("log_density")).first()[0] or 0.0
+    fields = {prefix + name: F.col("_scores")[name] for name in names}
+    return with_computed_once(points, _scores=struct).withColumns(fields).drop("_scores")
+
+
+def _score_structs(measured: Iterable[_Measured], n_rows: int, scores: Sequence[str]) -> pa.Array:
+    """A struct of scores for each row of a batch; null for the rows that were not measured."""
+    nothing = np.zeros(0, dtype=int), np.zeros((1, 0)), np.zeros((1, 0))
+    parts, places, done = [], np.full(n_rows, -1), 0
+    for rows, log_peaks, distances in (nothing, *measured):
+        joint = log_peaks - 0.5 * distances
+        log_density, shares = kernels.posterior(joint)
+        best = joint.argmax(axis=0), np.arange(len(rows))
+        values = {
+            "cluster": best[0].astype(np.int32),
+            "confidence": shares[best],
+            "distance_sq": distances[best],
+            "log_density": log_density,
+            "log_joint": joint.T,
+            "responsibilities": shares.T,
+        }
+        columns = [arrow.from_dense(values[name]) for name in scores]
+        parts.append(pa.StructArray.from_arrays(columns, scores))
+        places[rows] = done + best[1]
+        done += len(rows)
+    return pa.concat_arrays(parts).take(pa.array(places, mask=places < 0))

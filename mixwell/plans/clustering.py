@@ -174,7 +174,7 @@ def cluster_files_separately(
         )
         sizes = points.groupBy("file_name").agg(F.count("*").alias("n_points"))
         files = Lookup(sizes.join(outcomes, "file_name", "left"), ["file_name"])
-        scored = score_with_terms(files.attach_to(points, "line_id"), "cluster", dim=dim)
+        scored = score_with_terms(files.attach_to(points, "line_id"), "cluster")
         start_of = _position_in(F.col("start_ids"), "line_id")
         labelled = store(scored.withColumn("start_of", start_of).drop("start_ids"), folder, "points")
     models = fits.select("file_name", *PARAMETERS)

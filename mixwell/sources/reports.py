@@ -17,7 +17,7 @@ from mixwell.functions.vectors import is_valid
 from mixwell.model import Mixture
 from mixwell.operators.joins import Lookup
 from mixwell.sources.models import model_frame, to_components
-from mixwell.sources.text import read_numbered_lines, write_text
+from mixwell.sources.text import INPUT_ORDER, number_lines, scan_lines, write_text
 from mixwell.workspace import task_count
 
 # Part files carry five digits, so names sort in order only up to this many.
@@ -80,15 +80,14 @@ def read_report(spark: SparkSession, path: str, k: int, dim: int) -> DataFrame:
         .otherwise("cov")
     )
     fields = F.col("fields")
-    return (
-        read_numbered_lines(spark, path)
-        .withColumn("fields", F.split("line_text", ",").cast("array<double>"))
-        .select(
-            line_no,
-            kind.alias("kind"),
-            F.when(is_point, F.slice(fields, 1, dim)).otherwise(fields).alias("numbers"),
-            F.when(is_point, fields[dim].cast("int")).alias("cluster"),
-        )
+    lines = scan_lines(spark, path).select(
+        *INPUT_ORDER, F.split("line_text", ",").cast("array<double>").alias("fields")
+    )
+    return number_lines(lines).select(
+        line_no,
+        kind.alias("kind"),
+        F.when(is_point, F.slice(fields, 1, dim)).otherwise(fields).alias("numbers"),
+        F.when(is_point, fields[dim].cast("int")).alias("cluster"),
     )
 
 

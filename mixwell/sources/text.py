@@ -8,7 +8,8 @@ from mixwell.functions.text import format_line, is_numeric_line, split_fields
 from mixwell.functions.vectors import OK, all_finite
 from mixwell.operators.em import FitError
 from mixwell.operators.joins import Lookup
-from mixwell.workspace import pin
+from mixwell.sources.tables import store
+from mixwell.workspace import output_folder
 
 # Sorting the result of ``scan_lines`` by these columns restores the order of the input.
 INPUT_ORDER = ("file_path", "split_start", "sequence")
@@ -27,20 +28,19 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``line_no`` from 1 across a folder's files in name order, and ``line_text``.
+def number_lines(scanned: DataFrame) -> DataFrame:
+    """Replace the ``INPUT_ORDER`` columns of unfiltered lines by ``line_no``, from 1 across files.
 
     Lines are numbered within their input split and offset by the sizes of the splits before it,
-    so they need no sort. They are pinned because splits can change with the number of executors.
+    so they need no sort. They are stored first because splits change with the number of executors.
     """
-    lines = pin(
-        scan_lines(spark, path).withColumn("file_path", F.substring_index("file_path", "/", -1))
-    )
+    lines = store(scanned, output_folder(scanned.sparkSession), "lines")
     split = ["file_path", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
     shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")
     shifted = Lookup(sizes.select(*split, shift.alias("shift")), split).attach_to(lines, "sequence")
-    return shifted.select((F.col("sequence") + F.col("shift")).alias("line_no"), "line_text")
+    line_no = F.col("sequence") + F.col("shift")
+    return shifted.withColumn("line_no", line_no).drop(*INPUT_ORDER, "shift")
 
 
 def parse_vectors(lines: DataFrame, dim: int | None = None) -> DataFrame:

@@ -1,8 +1,7 @@
 """What the streaming jobs share: their sources, their life cycle and exactly-once table sinks."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +9,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mixwell.sources.tables import SCHEMAS
 from mixwell.sources.versioned import VersionedTable
-from mixwell.workspace import task_count
+from mixwell.workspace import default_settings, task_count
 
 FILES_PER_BATCH = 10_000
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State holds every event id, so it belongs on disk, with only its changes saved per batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def watch_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -82,31 +88,11 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run in the background. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_defaults(self.spark):
+        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
+        with default_settings(self.spark, _STATE_SETTINGS | state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived so far, stop, and return ``read``."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query takes over as it starts, where the session has none of its own.
-
-    State holds every event id, so it belongs on disk and should be spread over the whole cluster.
-    """
-    defaults = {
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
@@ -34,11 +34,16 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def pin_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
-    """``pin``, also evaluating aggregates in the same pass. They are for planning, not results."""
+def pin_and_measure(
+    rows: DataFrame, keep: Column | None = None, **metrics: Column
+) -> tuple[DataFrame, dict]:
+    """``pin`` the rows to ``keep``, evaluating aggregates over all rows in the same pass.
+
+    A retried task may be counted twice, so the figures are for planning and never for results.
+    """
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return pin(rows.observe(observation, *named)), observation.get
+    observed = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
+    return pin(observed if keep is None else observed.where(keep)), observation.get
 
 
 @contextmanager
@@ -54,6 +59,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, apply those of the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def spread_out(rows: DataFrame, row_id: str) -> DataFrame:
+    """Give every core a share of a table that has few splits but much work per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, row_id) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, for work that the size of its input understates."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mixwell.functions import arrow, kernels
-from mixwell.functions.vectors import dot, subtract, total
+from mixwell.functions.vectors import dot, literal, subtract, total
 from mixwell.model import Mixture
 
 _MATRIX = "array<array<double>>"
@@ -24,7 +24,7 @@ _FACTOR_TYPES = {
     "colouring": (_MATRIX, np.float64),
     "precision": (_MATRIX, np.float64),
 }
-_MAX_UNROLLED_DIM = 4
+MAX_UNROLLED_DIM = 4
 
 
 def _factor_columns(covs: pa.Array, names: Sequence[str], cutoff: float) -> list[pa.Array]:
@@ -73,47 +73,66 @@ def model_stacks(
 def mixture_terms(cutoff: float = kernels.EIGENVALUE_CUTOFF) -> Column:
     """The row's ``weights``, ``means`` and ``covs``, factorised and packed for scoring.
 
-    The result is binary, which is cheap to join to every point: for each component, the doubles of
-    its log peak, its mean and its whitening matrix.
+    The result is one flat array, which is cheap to join to every point. For each component it
+    holds the log peak, the mean and the rows of the whitening matrix.
     """
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<double>")
     def pack_terms(weights: pa.Array, means: pa.Array, covs: pa.Array) -> pa.Array:
-        packed = np.empty(len(weights), dtype=object)
-        for rows, models in model_stacks(weights, means, covs, cutoff):
-            for row, terms in zip(rows, _terms_of(models)):
-                packed[row] = terms.tobytes()
-        return pa.array(packed, pa.binary())
+        rows, stacks = zip(*model_stacks(weights, means, covs, cutoff))
+        packed = pa.concat_arrays([arrow.from_dense(_terms_of(stack)) for stack in stacks])
+        return packed.take(np.argsort(np.concatenate(rows)))
 
     return pack_terms("weights", "means", "covs")
 
 
 def constant_terms(model: Mixture) -> Column:
     """``mixture_terms`` of a fixed model, for rows that have none of their own."""
-    return F.lit(_terms_of(model).tobytes())
+    return literal(_terms_of(model))
+
+
+def term_size(dim: int) -> int:
+    """How many numbers of ``mixture_terms`` belong to one component."""
+    return 1 + dim + dim * dim
 
 
 def _terms_of(model: Mixture) -> np.ndarray:
     whitening = model.whitening.reshape(*model.weights.shape, -1)
-    return np.concatenate([model.log_peaks[..., None], model.means, whitening], axis=-1)
+    terms = np.concatenate([model.log_peaks[..., None], model.means, whitening], axis=-1)
+    return terms.reshape(*terms.shape[:-2], -1)
 
 
 def unpack_terms(terms: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The log peaks, means and whitening matrices in equally long ``mixture_terms``."""
-    values = arrow.packed_values(terms).reshape(len(terms), -1, 1 + dim + dim * dim)
+    values = arrow.to_dense(terms, -1, term_size(dim))
     whitening = values[..., 1 + dim :].reshape(len(terms), -1, dim, dim)
     return values[..., 0], values[..., 1 : 1 + dim], whitening
 
 
+def term_log_joint_sql(x: Sequence[str], start: str) -> str:
+    """SQL for the log joint of ``x`` under the component at index ``start`` of ``terms``.
+
+    It is null if the row's mixture ends before that.
+    """
+    dim = len(x)
+    peak, *rest = (f"get(terms, {start} + {place})" for place in range(term_size(dim)))
+    mean, *whitening = (rest[place : place + dim] for place in range(0, len(rest), dim))
+    return f"{peak} - 0.5D * ({_distance_sql(x, mean, whitening)})"
+
+
 def row_distance_sq(dim: int) -> Column:
     """The squared Mahalanobis distance of ``features``, by the row's ``mean`` and ``whitening``."""
-    if dim > _MAX_UNROLLED_DIM:
-        return total(F.transform("whitening", lambda axis: dot(axis, subtract("features", "mean")) ** 2))
-    forms = (
-        " + ".join(f"whitening[{axis}][{i}] * (features[{i}] - mean[{i}])" for i in range(dim))
-        for axis in range(dim)
-    )
-    return F.expr(" + ".join(f"pow({form}, 2D)" for form in forms))
+    if dim > MAX_UNROLLED_DIM:
+        offset = subtract("features", "mean")
+        return total(F.transform("whitening", lambda axis: dot(axis, offset) ** 2))
+    vectors = "features", "mean", *(f"whitening[{axis}]" for axis in range(dim))
+    x, mean, *whitening = ([f"get({vector}, {i})" for i in range(dim)] for vector in vectors)
+    return F.expr(_distance_sql(x, mean, whitening))
+
+
+def _distance_sql(x: Sequence[str], mean: Sequence[str], whitening: Sequence[Sequence[str]]) -> str:
+    forms = (" + ".join(f"{c} * ({a} - {b})" for c, a, b in zip(row, x, mean)) for row in whitening)
+    return " + ".join(f"pow({form}, 2D)" for form in forms)
 
 
 def log_density(dim: int | Column, log_pdet: Column, distance_sq: Column) -> Column:

@@ -7,6 +7,7 @@ the tasks and moves only fixed-size sums, and a new model costs no planning or c
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from copy import copy
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,10 @@ MAX_FETCHED_VALUES = 2**20
 # A task with fewer blocks than this is done sooner than they could be shared out.
 MIN_BLOCKS_TO_SPREAD = 64
 
+# Blocks go back to the JVM in bursts of at most 128 MB. It does not read while it has rows to send,
+# and a steady trickle would keep the socket full in both directions, where it can stall.
+BLOCKS_PER_BURST = 1024
+
 # With small batches, Python computes on one while the JVM sends the next.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
 
@@ -57,9 +62,10 @@ class Blocks:
         dim, cores = self.dim, self._rows.sparkSession.sparkContext.defaultParallelism
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                packed = [block.tobytes() for block in _blocks_of_rows(batch, dim)]
-                yield pa.record_batch({"block": pa.array(packed, pa.binary())})
+            blocks = (block for batch in batches for block in _blocks_of_rows(batch, dim))
+            packed = (pa.record_batch({"block": [block.tobytes()]}) for block in blocks)
+            while burst := list(islice(packed, BLOCKS_PER_BURST)):
+                yield from burst
 
         with ExitStack() as caches:
             kept = copy(self)

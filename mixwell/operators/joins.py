@@ -21,7 +21,9 @@ def _bytes(value: Column, kind: T.DataType) -> Column:
     """About how much memory a value takes in a row."""
     if isinstance(kind, T.StructType):
         return reduce(add, (_bytes(value[field.name], field.dataType) for field in kind), F.lit(16))
-    if isinstance(kind, T.ArrayType):
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        size = 8 * F.array_size(value).cast("bigint")
+    elif isinstance(kind, T.ArrayType):
         size = F.aggregate(
             value, F.lit(0).cast("bigint"), lambda n, item: n + _bytes(item, kind.elementType)
         )

@@ -17,9 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.functions import arrow, density, kernels
+from mixwell.functions import arrow, density, factors, kernels
 from mixwell.functions.barrier import with_computed_once
-from mixwell.functions.factors import unpack_terms
 from mixwell.functions.vectors import is_valid, literal_sql
 from mixwell.model import Mixture
 
@@ -32,6 +31,9 @@ SCORE_TYPES = {
     "responsibilities": "array<double>",
 }
 
+# Of a mixture held in the row, this many components are compiled and the rare others interpreted.
+_UNROLLED_COMPONENTS = 4
+
 # Some rows of a batch, with their log peaks and squared distances, both shaped (k, n).
 _Measured = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -56,21 +58,25 @@ def score(points: DataFrame, model: Mixture, *scores: str, prefix: str = "") ->
     return _with_fields(points, score_batch(valid), scores, prefix)
 
 
-def score_with_terms(points: DataFrame, *scores: str) -> DataFrame:
+def score_with_terms(points: DataFrame, *scores: str, dim: int | None = None) -> DataFrame:
     """Add the named scores under each row's own mixture, given as ``mixture_terms`` in ``terms``.
 
-    ``features`` must be valid for that mixture. If either is null, so are the scores.
+    ``features`` must be valid for that mixture. If either is null, so are the scores. Giving a
+    small ``dim`` keeps the work in the JVM; without one, rows may differ in dimension.
     """
+    schema = _schema_of(scores)
+    if dim is not None and dim <= factors.MAX_UNROLLED_DIM:
+        return _score_terms_unrolled(points, dim, scores).drop("terms")
 
     def measure(vectors: pa.Array, terms: pa.Array) -> Iterator[_Measured]:
         for (dim, size), rows in arrow.rows_by_value(arrow.lengths(vectors), arrow.lengths(terms)):
             if dim and size:
-                peaks, means, whitening = unpack_terms(terms.take(rows), dim)
+                peaks, means, whitening = factors.unpack_terms(terms.take(rows), dim)
                 offsets = arrow.to_dense(vectors.take(rows), 1, dim) - means
                 whitened = np.einsum("nkad,nkd->kan", whitening, offsets)
                 yield rows, peaks.T, kernels.squared_lengths(whitened)
 
-    @F.arrow_udf(_schema_of(scores))
+    @F.arrow_udf(schema)
     def score_batch(vectors: pa.Array, terms: pa.Array) -> pa.Array:
         return _score_structs(measure(vectors, terms), len(vectors), scores)
 
@@ -100,16 +106,14 @@ def _score_unrolled(
     coordinates = density.coordinates_sql("features", model.dim)
     distances = [density.distance_sql(x, *pair) for pair in zip(model.means, model.whitening)]
     peaks = map(literal_sql, model.log_peaks)
-    staged = points
-    for stage in (
+    stages = [
         [f"{sql} AS {name}" for sql, name in zip(coordinates, x)],
         [f"{sql} AS _distance{j}" for j, sql in enumerate(distances)],
         [f"{peak} - 0.5D * _distance{j} AS _joint{j}" for j, peak in enumerate(peaks)],
         [f"greatest(double('-inf'), {', '.join(each('_joint{j}'))}) AS _best"],
         each("exp(_joint{j} - _best) AS _share{j}"),
         [f"{' + '.join(each('_share{j}'))} AS _total"],
-    ):
-        staged = staged.selectExpr("*", *stage)
+    ]
     formulas = {
         "cluster": f"CASE _best {' '.join(each('WHEN _joint{j} THEN {j}'))} END",
         "confidence": "1D / _total",
@@ -118,8 +122,46 @@ def _score_unrolled(
         "log_joint": f"array({', '.join(each('_joint{j}'))})",
         "responsibilities": f"array({', '.join(each('_share{j} / _total'))})",
     }
-    valid = is_valid("features", model.dim)
-    added = {prefix + name: F.when(valid, F.expr(formulas[name])) for name in scores}
+    chosen = {prefix + name: formulas[name] for name in scores}
+    return _through(points, stages, is_valid("features", model.dim), chosen)
+
+
+def _score_terms_unrolled(points: DataFrame, dim: int, scores: Sequence[str]) -> DataFrame:
+    size, x = factors.term_size(dim), [f"_x{i}" for i in range(dim)]
+    split = _UNROLLED_COMPONENTS * size
+    first = ", ".join(factors.term_log_joint_sql(x, str(start)) for start in range(0, split, size))
+    later = f"sequence({split}, size(terms) - 1, {size})"
+    others = f"transform({later}, place -> {factors.term_log_joint_sql(x, 'place')})"
+    joint = f"concat(array({first}), IF(size(terms) > {split}, {others}, array()))"
+    stages = [
+        [f"{sql} AS {name}" for sql, name in zip(density.coordinates_sql("features", dim), x)],
+        [f"slice({joint}, 1, array_size(terms) DIV {size}) AS _joint"],
+        ["array_max(_joint) AS _best"],
+        [
+            "int(array_position(_joint, _best) - 1) AS _cluster",
+            "aggregate(_joint, 0D, (so_far, joint) -> so_far + exp(joint - _best)) AS _total",
+        ],
+    ]
+    formulas = {
+        "cluster": "_cluster",
+        "confidence": "1D / _total",
+        "distance_sq": f"2D * (terms[_cluster * {size}] - _best)",
+        "log_density": "_best + ln(_total)",
+        "log_joint": "_joint",
+        "responsibilities": "transform(_joint, joint -> exp(joint - _best) / _total)",
+    }
+    present = F.isnotnull("features") & F.isnotnull("terms")
+    return _through(points, stages, present, {name: formulas[name] for name in scores})
+
+
+def _through(
+    points: DataFrame, stages: list[list[str]], valid: Column, formulas: dict[str, str]
+) -> DataFrame:
+    """Add ``formulas`` where ``valid`` holds. They may use the helper columns of ``stages``."""
+    staged = points
+    for stage in stages:
+        staged = staged.selectExpr("*", *stage)
+    added = {name: F.when(valid, F.expr(formula)) for name, formula in formulas.items()}
     return with_computed_once(staged, **added).drop(*staged.columns[len(points.columns) :])
 
 

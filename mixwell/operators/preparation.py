@@ -34,6 +34,16 @@ def profile_vectors(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def usual_dimension(rows: DataFrame) -> int:
+    """The most common length among the non-empty ``features`` that are finite throughout."""
+    dim = F.array_size("features")
+    counts = rows.where(all_finite("features") & (dim > 0)).groupBy(dim.alias("dim")).count()
+    usual = counts.orderBy(F.desc("count"), "dim").first()
+    if usual is None:
+        raise FitError("the input holds no vectors")
+    return usual["dim"]
+
+
 def finite_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows in which all of ``columns`` are finite numbers."""
     return table.where(reduce(and_, map(is_finite, columns)))

@@ -14,7 +14,7 @@ from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import OVERFLOWED, Em, Fit, cluster_sizes, fit_blocks, fit_mixture
 from mixwell.operators.grouped_em import fit_groups
 from mixwell.operators.joins import Lookup
-from mixwell.operators.preparation import Scaling, finite_rows
+from mixwell.operators.preparation import Scaling, finite_rows, usual_dimension
 from mixwell.operators.sampling import Start, draw_group_starts, draw_start
 from mixwell.operators.scoring import score, score_with_terms
 from mixwell.sources import reports, text
@@ -45,6 +45,36 @@ def _of_component(values: Sequence[int]) -> Column:
     return F.lit(list(values)).cast("array<bigint>")[F.col("component")]
 
 
+class TextClustering(NamedTuple):
+    """The outcome of ``cluster_text_files``, with its model table as read back."""
+
+    start: Mixture
+    fit: Fit
+    model: DataFrame
+    report_path: str
+
+    def read_report(self) -> DataFrame:
+        """The written report, line by line.
+
+        Besides ``line_no`` and ``kind``, a model line has its numbers in ``m0`` onward. A point has
+        them in ``x0`` onward, with its ``cluster``. ``start_of`` marks the first line that holds
+        each starting mean.
+        """
+        k, dim = self.start.means.shape
+        report = reports.read_report(self.model.sparkSession, self.report_path, k, dim)
+        is_point, numbers = F.col("kind") == "point", F.col("numbers")
+        holds = [F.when(numbers == literal(mean), F.col("line_no")) for mean in self.start.means]
+        start_lines = report.where(is_point).agg(F.array(*map(F.min, holds))).scalar()
+        return report.select(
+            "line_no",
+            "kind",
+            *entries(F.when(~is_point, numbers), max(k, dim), "m"),
+            *entries(F.when(is_point, numbers), dim, "x"),
+            "cluster",
+            _position_in(start_lines, "line_no").alias("start_of"),
+        )
+
+
 def cluster_text_files(
     spark: SparkSession,
     path: str,
@@ -55,19 +85,15 @@ def cluster_text_files(
     *,
     dim: int | None = None,
     reg: float = 0.0,
-) -> DataFrame:
+) -> TextClustering:
     """Fit ``k`` components to the vectors in a text file or folder, and write one report.
 
     ``output`` receives ``report``, ``model`` and the ``rejected`` lines. Without ``dim``, the
     most common length is taken. Labels come from the last E-step.
-
-    Returns the report as read back: ``line_no``, ``kind``, the numbers of a model line as ``m0``
-    onward, those of a point as ``x0`` onward, its ``cluster``, and ``start_of`` on the first line
-    with each starting mean.
     """
     folder = output_folder(spark, output)
     lines = text.scan_lines(spark, path)
-    dim = dim or text.usual_dimension(lines)
+    dim = dim or usual_dimension(text.parse_vectors(lines))
     with cached(text.parse_vectors(lines, dim)) as parsed:
         store(text.rejected_lines(parsed), folder, "rejected")
         points = text.accepted_lines(parsed)
@@ -75,21 +101,8 @@ def cluster_text_files(
         fit = fit_mixture(points, start, Em(order=order, reg=reg))
         labelled = score(points, fit.previous, "cluster")
         report_path = reports.write_report(fit.model, labelled, text.INPUT_ORDER, folder)
-    save_fit(spark, fit, folder)
     log.info("clustered %d points in %d updates: %s", fit.n_points, fit.iterations, report_path)
-
-    report = reports.read_report(spark, report_path, k, dim)
-    is_point = F.col("kind") == "point"
-    holds = [F.when(F.col("numbers") == literal(mean), F.col("line_no")) for mean in start.means]
-    start_lines = report.where(is_point).agg(F.array(*map(F.min, holds))).scalar()
-    return report.select(
-        "line_no",
-        "kind",
-        *entries(F.when(~is_point, F.col("numbers")), max(k, dim), "m"),
-        *entries(F.when(is_point, F.col("numbers")), dim, "x"),
-        "cluster",
-        _position_in(start_lines, "line_no").alias("start_of"),
-    )
+    return TextClustering(start, fit, save_fit(spark, fit, folder), report_path)
 
 
 class Clustering(NamedTuple):
@@ -109,16 +122,18 @@ def cluster_points(
     order: float = 6,
     seed: int = 1,
     *,
-    dim: int,
+    dim: int | None = None,
     row_id: str | None = None,
     reg: float = 0.0,
 ) -> Clustering:
     """Fit ``k`` components to a table's ``features``, labelling them from the last E-step.
 
-    ``output`` receives the tables ``model``, ``assignments`` and ``rejected``.
+    ``output`` receives the tables ``model``, ``assignments`` and ``rejected``. Without ``dim``,
+    the most common length is taken.
     """
     spark = table.sparkSession
     folder = output_folder(spark, output)
+    dim = dim or usual_dimension(table)
     points = valid_rows(table, dim)
     rejected = store(rejected_rows(table, dim), folder, "rejected")
     start = draw_start(points, dim, k, seed, row_id)

@@ -6,7 +6,16 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.vectors import entries, trace
 from mixwell.model import Mixture
-from mixwell.operators.em import CONVERGED, Em, FitError, cluster_sizes, fit_blocks, fit_mixture
+from mixwell.operators.coreset import coreset
+from mixwell.operators.em import (
+    CONVERGED,
+    Em,
+    FitError,
+    WeightedEm,
+    cluster_sizes,
+    fit_blocks,
+    fit_mixture,
+)
 from mixwell.operators.em_variants import NoiseEm, NoisyMixture, PinnedEm
 from mixwell.operators.joins import Lookup
 from mixwell.operators.missing import MissingFeaturesEm, count_gaps
@@ -136,6 +145,25 @@ def fit_on_sample(
     return labelled.select("point_id", F.isnotnull("draw").alias("in_sample"), "cluster")
 
 
+def fit_on_coreset(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: int = 5000
+) -> DataFrame:
+    """Fit a weighted coreset, and list the model with its log-likelihood there and on all points.
+
+    Unlike a uniform sample, a coreset keeps the rare far points that shape the covariances.
+    """
+    points = valid_points(spark, data_dir)
+    stand_ins = pin(coreset(points, POINT_DIM, size, "point_id"))
+    fit = fit_mixture(stand_ins, saved_start(spark, data_dir, "start"), WeightedEm())
+    totals = {
+        "iterations": fit.iterations,
+        "coreset_log_likelihood": fit.log_likelihood,
+        "log_likelihood": log_likelihood(points, fit.model),
+    }
+    saved = save_model(spark, fit.model, output_folder(spark, output), **totals)
+    return model_cells(saved).select(*CELL_COLUMNS, *totals)
+
+
 def fit_with_missing_features(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

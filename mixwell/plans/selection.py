@@ -1,5 +1,7 @@
 """Compare and improve models: restarts, the number of components, shapes and better starts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from mixwell.model import PARAMETER_SCHEMA, Mixture
 from mixwell.operators import model_search
 from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import Em, Fit, fit_blocks, fit_each, log_likelihoods
+from mixwell.operators.sampling import draw_starts
 from mixwell.plans.fitting import saved_start
 from mixwell.sources.models import CELL_COLUMNS, model_cells, save_fit, saved_models, to_components
 from mixwell.sources.tables import (
@@ -62,8 +65,29 @@ def fit_best_of_restarts(
 ) -> DataFrame:
     """Fit from three saved starts side by side, and keep the fit with the best log-likelihood."""
     starts = saved_models(spark, data_dir, "start", "start_b", "start_c")
-    with Blocks(valid_points(spark, data_dir), POINT_DIM).cached() as blocks:
-        fits = fit_each(blocks, [(start, Em(max_iter=100)) for start in starts.values()])
+    return _compare_restarts(valid_points(spark, data_dir), starts, Em(max_iter=100), output)
+
+
+def fit_seeded_restarts(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 3,
+    seeds: Sequence[int] = (1, 2, 3, 4, 5),
+) -> DataFrame:
+    """Without any saved model: draw a start for each seed, fit them side by side, keep the best."""
+    points = valid_points(spark, data_dir)
+    drawn = draw_starts(points, POINT_DIM, k, seeds, "point_id")
+    starts = {f"seed_{seed}": start.model for seed, start in drawn.items()}
+    return _compare_restarts(points, starts, Em(order=5, max_iter=30), output)
+
+
+def _compare_restarts(
+    points: DataFrame, starts: dict[str, Mixture], em: Em, output: str | None
+) -> DataFrame:
+    spark = points.sparkSession
+    with Blocks(points, POINT_DIM).cached() as blocks:
+        fits = fit_each(blocks, [(start, em) for start in starts.values()])
     best = model_search.best_fit(fits)
     save_fit(spark, best, output_folder(spark, output))
     rows = [

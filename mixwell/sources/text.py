@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from mixwell.functions.barrier import with_computed_once
 from mixwell.functions.text import format_line, is_numeric_line, split_fields
 from mixwell.functions.vectors import OK, all_finite
-from mixwell.operators.em import FitError
 from mixwell.operators.joins import Lookup
 from mixwell.sources.tables import store
 from mixwell.workspace import output_folder
@@ -67,15 +66,6 @@ def parse_vectors(lines: DataFrame, dim: int | None = None) -> DataFrame:
     )
 
 
-def usual_dimension(lines: DataFrame) -> int:
-    """The most common number of fields among the lines that hold only numbers."""
-    counts = accepted_lines(parse_vectors(lines)).groupBy("n_fields").count()
-    usual = counts.orderBy(F.desc("count"), "n_fields").first()
-    if usual is None:
-        raise FitError("no line holds a vector")
-    return usual["n_fields"]
-
-
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that hold a vector, without their text."""
     return parsed.where(F.col("status") == OK).drop("line_text", "status")

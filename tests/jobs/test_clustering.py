@@ -22,8 +22,9 @@ def test_cluster_text_files_writes_the_model_and_every_point_in_order(spark, tab
         (tmp_path / "in" / f"{number:02d}.txt").write_bytes("".join(f"{t}\n" for t in part).encode())
     x = np.array([vector for *_, vector in map(parse_line, lines) if vector])
 
-    result = clustering.cluster_text_files(spark, f"{tmp_path}/in", 3, f"{tmp_path}/out")
+    outcome = clustering.cluster_text_files(spark, f"{tmp_path}/in", 3, f"{tmp_path}/out")
 
+    result = outcome.read_report()
     start_of = {row["line_no"]: row["start_of"] for row in _started(records(result))}
     run = brute_force.em(x, Model.at([x[line_no - 14] for line_no in start_of]))
     header = [("weights", run.final.weights)]
@@ -43,7 +44,8 @@ def test_cluster_text_files_takes_any_shape_and_replaces_its_report(spark, tmp_p
     (tmp_path / "in.txt").write_text("".join(f"{v} {v}\n" for v in (0, 0.1, 0.2, 9, 9.1, 9.2)))
     for k in (2, 1):
         result = clustering.cluster_text_files(spark, f"{tmp_path}/in.txt", k, f"{tmp_path}/out")
-        assert result.count() == len(text_lines(tmp_path / "out/report")) == 1 + 3 * k + 6
+        written = text_lines(tmp_path / "out/report")
+        assert result.read_report().count() == len(written) == 1 + 3 * k + 6
     assert load_model(spark, f"{tmp_path}/out/model").factors.rank.tolist() == [1]
 
 

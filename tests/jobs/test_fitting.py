@@ -77,6 +77,16 @@ def test_fit_on_sample(spark, tables):
     assert_rows(result, zip(ids, in_sample, labels), key=1)
 
 
+def test_fit_on_coreset_nearly_matches_the_fit_on_all_points(spark, tables, tmp_path):
+    _, x = tables.valid()
+    size = min(5000, len(x) * 3 // 4)
+    row = fitting.fit_on_coreset(spark, tables.folder, str(tmp_path), size).first()
+    fitted = Model.of(load_model(spark, f"{tmp_path}/model").as_row())
+    assert row["log_likelihood"] == pytest.approx(fitted.log_density(x).sum())
+    best = brute_force.em(x, tables.model("start")).totals[-1]
+    assert (row["log_likelihood"], row["coreset_log_likelihood"]) == pytest.approx((best, best), rel=0.01)
+
+
 def test_fit_with_missing_features(spark, tables):
     x = vectors(row for row in tables["points"] if len(row["features"] or ()) == 3)
     whole, partial = x[np.isfinite(x).all(axis=1)], x[np.isin(np.isfinite(x).sum(axis=1), (1, 2))]

@@ -3,11 +3,11 @@ from itertools import product
 
 import numpy as np
 
-from mixwell.plans import selection
+from mixwell.plans import sampling, selection
 from mixwell.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import Model
-from tests.helpers import assert_rows, records
+from tests.helpers import assert_rows, grouped, records
 
 
 def test_model_log_likelihoods(spark, tables):
@@ -33,6 +33,20 @@ def test_fit_best_of_restarts(spark, tables):
     assert_rows(selection.fit_best_of_restarts(spark, tables.folder), expected, key=2)
 
 
+def test_fit_seeded_restarts_continues_the_seeded_starts(spark, tables):
+    _, x = tables.valid()
+    cells = grouped(records(sampling.init_model(spark, tables.folder)), "seed")
+    expected = []
+    for seed, rows in cells.items():
+        means = sorted({(row["component"], row["i"], row["mean_i"]) for row in rows})
+        run = brute_force.em(x, Model.at(np.array(means)[:, 2].reshape(3, 3)), 5, 30)
+        expected.append((f"seed_{seed}", *run.outcome))
+    result = selection.fit_seeded_restarts(spark, tables.folder)
+    assert_rows(result.select("start_name", "iterations", "log_likelihood").distinct(), expected, key=1)
+    (best,) = {row["log_likelihood"] for row in records(result) if row["is_best"]}
+    assert math.isclose(best, max(total for *_, total in expected))
+
+
 def test_select_k_by_bic(spark, tables, tmp_path):
     _, x = tables.valid()
     rows = []

@@ -20,7 +20,7 @@ from mixwell.sources.tables import store
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The ready-made jobs by name: the functions in ``mixwell.plans`` that need only a data folder."""
+    """The functions in ``mixwell.plans`` that need only a session and a data folder, by name."""
     found = {}
     for info in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
         for name, function in inspect.getmembers(import_module(info.name), inspect.isfunction):
@@ -41,9 +41,8 @@ def _cluster_text(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _cluster_table(spark: SparkSession, args: argparse.Namespace) -> None:
     table = spark.read.parquet(args.input).withColumn("features", F.expr(args.features))
-    result = cluster_points(
-        table, args.k, args.output, args.order, args.seed, dim=args.dim, row_id=args.id, reg=args.reg
-    )
+    options = {"dim": args.dim, "row_id": args.id, "reg": args.reg}
+    result = cluster_points(table, args.k, args.output, args.order, args.seed, **options)
     _show_model(result.model)
 
 
@@ -72,7 +71,7 @@ def _parser() -> argparse.ArgumentParser:
     fitting.add_argument(
         "--order", type=float, default=6, help="stop at 10^-ORDER of the first gain (default 6)"
     )
-    fitting.add_argument("--seed", type=int, default=1, help="picks the starting points (default 1)")
+    fitting.add_argument("--seed", type=int, default=1, help="picks the start (default 1)")
     fitting.add_argument("--dim", type=int, help="the vector length (default: the most common)")
     fitting.add_argument("--reg", type=float, default=0.0, help="added to covariance diagonals")
 

@@ -11,7 +11,7 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     would repeat a parse or a density for every mention. The output of a generator is left alone,
     while filters on the other columns still reach the scan.
     """
-    packed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    fresh = {name: f"_once_{name}" for name in columns}
-    generated = rows.select("*", F.inline(F.array(packed)).alias(*fresh.values()))
-    return generated.withColumns({name: F.col(f) for name, f in fresh.items()}).drop(*fresh.values())
+    packed = F.struct(*(column.alias(f"_once_{name}") for name, column in columns.items()))
+    generated = rows.select("*", F.inline(F.array(packed)))
+    renamed = {name: F.col(f"_once_{name}") for name in columns}
+    return generated.withColumns(renamed).drop(*generated.columns[-len(columns) :])

@@ -3,8 +3,6 @@
 Unlike ``rand``, they survive repartitioning and task retries unchanged.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,17 +12,6 @@ def lottery_number(seed: int | Column, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(seed).cast("bigint"), *identity)
 
 
-def to_unit_interval(bits: Column) -> Column:
-    """Map 64 bits to the open interval (0, 1), keeping their order."""
-    return (F.shiftright(bits, 12) + (2.0**51 + 0.5)) * 2.0**-52
-
-
 def uniform(seed: int | Column, *identity: Column | str) -> Column:
     """A uniform number strictly between 0 and 1."""
-    return to_unit_interval(lottery_number(seed, *identity))
-
-
-def standard_normal(seed: int, *identity: Column | str) -> Column:
-    """A standard normal number, by the Box-Muller transform."""
-    radius = F.sqrt(-2.0 * F.ln(uniform(seed, *identity, F.lit(0))))
-    return radius * F.cos(2 * math.pi * uniform(seed, *identity, F.lit(1)))
+    return (F.shiftrightunsigned(lottery_number(seed, *identity), 12) + 0.5) * 2.0**-52

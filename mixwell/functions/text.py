@@ -12,10 +12,13 @@ SEPARATOR = ", "
 
 _PADDING = f"[{BLANKS}]*+"
 _GAP = f"[{BLANKS}]++"
-_COMMA_LINE = rf"\A{_PADDING}{NUMBER}(?:{_PADDING},{_PADDING}{NUMBER})*+{_PADDING}\z"
 _BLANK_LINE = rf"\A{_PADDING}{NUMBER}(?:{_GAP}{NUMBER})*+{_PADDING}\z"
 
 
+def _comma_line(last: str = NUMBER) -> str:
+    return rf"\A{_PADDING}(?:{NUMBER}{_PADDING},{_PADDING})*+{last}{_PADDING}\z"
+
+
 def split_fields(line: Column) -> Column:
     """Split at every comma if there is one, else at runs of blanks. A blank line has no fields."""
     trimmed = F.btrim(line, F.lit(BLANKS))
@@ -28,17 +31,12 @@ def split_fields(line: Column) -> Column:
 
 def is_numeric_line(line: Column) -> Column:
     """Whether all of ``split_fields`` are decimal numbers; a cast alone would accept far more."""
-    return F.when(line.contains(","), line.rlike(_COMMA_LINE)).otherwise(line.rlike(_BLANK_LINE))
-
-
-def comma_numbers(line: Column) -> Column:
-    """The numbers of a comma-separated line, or null if a field is anything else."""
-    return F.when(line.rlike(_COMMA_LINE), F.split(line, ",").try_cast("array<double>"))
+    return F.when(line.contains(","), line.rlike(_comma_line())).otherwise(line.rlike(_BLANK_LINE))
 
 
-def ends_in_integer(line: Column) -> Column:
-    """Whether the last of several comma-separated fields is spelled as an integer."""
-    return line.rlike(rf",{_PADDING}{INTEGER}{_PADDING}\z")
+def comma_numbers(line: Column, last: str = NUMBER) -> Column:
+    """The numbers of a comma-separated line whose final field matches ``last``, or else null."""
+    return F.when(line.rlike(_comma_line(last)), F.split(line, ",").try_cast("array<double>"))
 
 
 def format_line(numbers: Column, label: Column | None = None) -> Column:

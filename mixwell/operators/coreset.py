@@ -27,11 +27,11 @@ def coreset(points: DataFrame, dim: int, size: int, row_id: str, seed: int = 1)
     """
     if size < MIN_SIZE:
         raise ValueError(f"a coreset needs room for at least {MIN_SIZE} points")
-    if points.limit(size + 1).count() <= size:
-        return points.select(row_id, F.lit(1.0).alias("weight"), "features")
     stratified = _with_strata(points, table_gaussian(points, dim), size)
     strata = stratified.groupBy("stratum").count().toArrow()
     numbers, counts = strata["stratum"].to_numpy(), strata["count"].to_numpy()
+    if counts.sum() <= size:
+        return points.select(row_id, F.lit(1.0).alias("weight"), "features")
     demand = counts * (1 + 2.0 ** (numbers % _SHELLS - 1))
     lots = np.zeros(numbers.max() + 1, dtype=int)
     lots[numbers] = 1 + (size - len(numbers)) * demand // demand.sum()

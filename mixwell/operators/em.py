@@ -32,7 +32,7 @@ FIT_SCHEMA = (
     "log_likelihoods array<double>, n_points bigint, status string"
 )
 
-# When a mean moves this many variances in one update, the sums are taken again around it.
+# Sums are taken again if the squared distance from centre to mean is this many variances.
 _MAX_MOVE = 1e4
 
 
@@ -50,6 +50,11 @@ class Sums(NamedTuple):
     second: np.ndarray
     background: np.ndarray | float = 0.0
 
+    def is_off_centre(self, reg: float = 0.0) -> bool:
+        """Whether a mean lies so far from its centre that the covariance has lost precision."""
+        shift, covs = kernels.central_moments(self.counts, self.first, self.second)
+        return (np.square(shift).sum(axis=-1) > _MAX_MOVE * (np.linalg.trace(covs) + reg)).any()
+
     def flattened(self) -> np.ndarray:
         """All numbers in one vector, for merging by addition."""
         return np.concatenate([np.ravel(part) for part in self])
@@ -219,12 +224,10 @@ def _after_pass(blocks: Blocks, fit: Fit, em: Em, sums: Sums) -> Fit:
     fit = replace(fit, log_likelihoods=history, n_points=int(np.rint(sums.n_points)), status=status)
     if not fit.running:
         return fit
-    centres = fit.model.means
-    shift, covs = kernels.central_moments(sums.counts, sums.first, sums.second)
-    if (np.square(shift).sum(axis=-1) > _MAX_MOVE * (np.linalg.trace(covs) + em.reg)).any():
-        centres = centres + shift
-        sums = Sums(*blocks.sum(partial(em.sums, fit.model, centres)))
-    updated = em.update(fit.model, centres, sums)
+    updated = em.update(fit.model, fit.model.means, sums)
+    if sums.is_off_centre(em.reg):
+        recentred = Sums(*blocks.sum(partial(em.sums, fit.model, updated.means)))
+        updated = em.update(fit.model, updated.means, recentred)
     if not updated.is_finite:
         return replace(fit, status=OVERFLOWED)
     if not (updated.factors.rank.all() and updated.factors.semidefinite.all()):

@@ -4,7 +4,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mixwell.functions import kernels
 from mixwell.model import Mixture
@@ -72,6 +71,10 @@ class NoisyMixture(Mixture):
             noise_log_density=-float(np.log(sides).sum()),
         )
 
+    def without_noise(self) -> Mixture:
+        """The Gaussians alone, as an ordinary mixture."""
+        return Mixture(self.weights / self.weights.sum(), self.means, self.covs, self.cutoff)
+
     def log_joint(self, x: np.ndarray) -> np.ndarray:
         with np.errstate(divide="ignore"):
             background = np.log(self.noise_weight) + self.noise_log_density

@@ -10,8 +10,9 @@ from mixwell.functions.barrier import with_computed_once
 from mixwell.functions.density import is_narrow
 from mixwell.functions.vectors import subtract
 from mixwell.model import Mixture
+from mixwell.operators.em import Sums
 from mixwell.operators.joins import Lookup
-from mixwell.operators.moments import weighted_sums, with_estimates
+from mixwell.operators.moments import fetch_sums, updated_model, weighted_sums, with_estimates
 
 # A model that is applied to every row may hold this many covariance entries.
 MAX_MODEL_VALUES = 2**22
@@ -25,13 +26,21 @@ def mean_vector(dim: int) -> Column:
 
 
 def table_gaussian(points: DataFrame, dim: int) -> Mixture:
-    """The mean and covariance of valid points, dividing by their number; zeros without any."""
-    rough = points.groupBy(F.lit(True)).agg(mean_vector(dim).alias("mean")).collect()
-    if not rough:
+    """The mean and covariance of valid points, dividing by their number; zeros without any.
+
+    Offsets are summed about any one point, and again about the mean if that point was far out.
+    """
+    anchor = points.select("features").first()
+    if anchor is None:
         return Mixture.gaussian(np.zeros(dim), 0.0)
     ones = points.withColumn("_one", F.array(F.lit(1.0)))
-    row = with_estimates(weighted_sums(ones, "_one", np.array([rough[0]["mean"]]))).collect()[0]
-    return Mixture([1.0], [row["mean"]], [row["cov"]])
+
+    def estimate(guess: Mixture) -> tuple[Mixture, Sums]:
+        sums = fetch_sums(weighted_sums(ones, "_one", guess.means))
+        return updated_model(guess, sums), sums
+
+    gaussian, sums = estimate(Mixture.around([anchor["features"]]))
+    return estimate(gaussian)[0] if sums.is_off_centre() else gaussian
 
 
 def group_gaussians(points: DataFrame, dim: int, key: str, row_id: str) -> DataFrame:
@@ -60,8 +69,8 @@ def with_factors(
     """Add the named ``Factors`` of each row's ``cov``, such as ``rank`` or ``precision``."""
     # Spark cannot run a Python function directly on nested lambdas, which ``cov`` often is.
     settled = with_computed_once(gaussians, cov=F.col("cov"))
-    decomposed = with_computed_once(settled, _factors=factors.factors_of("cov", *names, cutoff=cutoff))
-    return decomposed.select(*gaussians.columns, "_factors.*")
+    decomposed = factors.factors_of("cov", *names, cutoff=cutoff)
+    return with_computed_once(settled, _factors=decomposed).select(*gaussians.columns, "_factors.*")
 
 
 def with_entropy(gaussians: DataFrame) -> DataFrame:

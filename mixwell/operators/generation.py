@@ -14,7 +14,8 @@ from mixwell.workspace import task_count
 
 # Draws are made in chunks of this size, each from its own seeded generator.
 DRAWS_PER_CHUNK = 4096
-CHUNKS_PER_TASK = 1000
+DRAWS_PER_BATCH = 4 * DRAWS_PER_CHUNK
+DRAWS_PER_TASK = 1000 * DRAWS_PER_CHUNK
 
 
 def _generator(ticket: int) -> np.random.Generator:
@@ -31,12 +32,13 @@ def draw_from_mixture(spark: SparkSession, model: Mixture, size: int, seed: int
         x = random.standard_normal((len(draws), model.dim))
         for (j,), rows in arrow.rows_by_value(components):
             x[rows] = model.means[j] + x[rows] @ colouring[j].T
-        return pa.record_batch({"draw": draws, "component": components, "features": arrow.from_dense(x)})
+        features = arrow.from_dense(x)
+        return pa.record_batch({"draw": draws, "component": components, "features": features})
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (draw_chunk(**chunk) for batch in batches for chunk in batch.to_pylist())
 
-    tasks = max(spark.sparkContext.defaultParallelism, size // (DRAWS_PER_CHUNK * CHUNKS_PER_TASK))
+    tasks = max(spark.sparkContext.defaultParallelism, size // DRAWS_PER_TASK)
     chunks = spark.range(0, size, DRAWS_PER_CHUNK, tasks).toDF("first")
     return chunks.withColumn("ticket", lottery_number(seed, "first")).mapInArrow(
         draw, "draw bigint, component int, features array<double>"
@@ -49,20 +51,29 @@ def draw_from_each(gaussians: DataFrame, key: str, seed: int = 1) -> DataFrame:
     Requests are cut into chunks and dealt out first, so a huge one occupies many tasks.
     """
 
+    def draw_chunk(mean: list, colouring: list, count: int, ticket: int) -> np.ndarray:
+        noise = _generator(ticket).standard_normal((count, len(mean)))
+        return (noise @ np.transpose(colouring) + mean).ravel()
+
     def draw_chunks(chunks: pa.RecordBatch) -> pa.RecordBatch:
-        counts, vectors = chunks["count"].to_numpy(), []
-        for chunk in chunks.select(["mean", "colouring", "count", "ticket"]).to_pylist():
-            noise = _generator(chunk["ticket"]).standard_normal((chunk["count"], len(chunk["mean"])))
-            vectors.append((noise @ np.transpose(chunk["colouring"]) + chunk["mean"]).ravel())
-        owner = np.repeat(np.arange(len(chunks)), counts)
-        draws = (chunks["first"].to_numpy() + counts - np.cumsum(counts))[owner] + np.arange(len(owner))
-        features = arrow.nest(pa.array(np.concatenate(vectors)), arrow.lengths(chunks["mean"])[owner])
-        return pa.record_batch({key: chunks[key].take(owner), "draw": draws, "features": features})
+        requests = chunks.select(["mean", "colouring", "count", "ticket"]).to_pylist()
+        values = pa.array(np.concatenate([draw_chunk(**request) for request in requests]))
+        counts = chunks["count"].to_numpy()
+        chunk_of_row = np.repeat(np.arange(len(chunks)), counts)
+        place_in_chunk = np.arange(counts.sum()) - (np.cumsum(counts) - counts)[chunk_of_row]
+        return pa.record_batch(
+            {
+                key: chunks[key].take(chunk_of_row),
+                "draw": chunks["first"].to_numpy()[chunk_of_row] + place_in_chunk,
+                "features": arrow.nest(values, arrow.lengths(chunks["mean"])[chunk_of_row]),
+            }
+        )
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            output_batch = np.cumsum(batch["count"].to_numpy()) // (4 * DRAWS_PER_CHUNK)
-            yield from (draw_chunks(batch.take(rows)) for _, rows in arrow.rows_by_value(output_batch))
+            output_batch = np.cumsum(batch["count"].to_numpy()) // DRAWS_PER_BATCH
+            for _, rows in arrow.rows_by_value(output_batch):
+                yield draw_chunks(batch.take(rows))
 
     wanted = F.col("draws").cast("bigint")
     chunks = (

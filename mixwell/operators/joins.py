@@ -63,15 +63,15 @@ class Lookup:
         copied = self.table.join(hot, self.key, "left").withColumn(
             "_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1))
         )
-        joined = salted.drop("_salts").join(copied.drop("_salts"), [*self.key, "_salt"], how)
-        return joined.drop("_salt")
+        return salted.join(copied.hint("merge"), [*self.key, "_salt"], how).drop("_salt", "_salts")
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys worth salting. Each holds over ``1 / MAX_HOT_KEYS`` of the rows, so they are few."""
     counts = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     fair_share = counts.agg(F.sum("_rows") / MAX_HOT_KEYS).scalar()
-    salts = F.least(F.ceil(F.col("_rows") / MIN_SALT_ROWS), F.lit(4 * task_count(rows.sparkSession)))
+    most_salts = F.lit(4 * task_count(rows.sparkSession))
+    salts = F.least(F.ceil(F.col("_rows") / MIN_SALT_ROWS), most_salts)
     hot = counts.where(F.col("_rows") > F.greatest(fair_share, F.lit(MIN_SALT_ROWS)))
     return hot.select(*key, salts.alias("_salts"))
 
@@ -125,7 +125,7 @@ def _seconds(interval: Column) -> Column:
 
 
 def _with_span_ends(slotted: DataFrame, key: str) -> DataFrame:
-    """Add ``_since`` and ``_until``, which are null before a key's first and after its last version.
+    """Add ``_since`` and ``_until``, left null at the two ends of a key's history.
 
     One window runs inside each slot and one across a key's slots, so none sees a whole history.
     """

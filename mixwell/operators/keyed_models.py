@@ -73,7 +73,10 @@ def adapt_means(
             F.struct(F.sum("share").alias("count"), weighted.alias("sum")).alias("seen"),
         )
         .groupBy(key)
-        .agg(F.max("n_points").alias("n_points"), collect_in_order("component", "seen").alias("seen"))
+        .agg(
+            F.max("n_points").alias("n_points"),
+            collect_in_order("component", "seen").alias("seen"),
+        )
     )
     based = evidence.join(models.select(key, *PARAMETERS), key, "left").withColumns(
         {"had_model": F.isnotnull("weights")}
@@ -81,8 +84,7 @@ def adapt_means(
     )
 
     def adapted(mean: Column, seen: Column) -> Column:
-        return F.zip_with(
-            mean, seen["sum"], lambda old, new: (relevance * old + new) / (relevance + seen["count"])
-        )
+        mass = relevance + seen["count"]
+        return F.zip_with(mean, seen["sum"], lambda old, new: (relevance * old + new) / mass)
 
     return based.withColumn("means", F.zip_with("means", "seen", adapted)).drop("seen")

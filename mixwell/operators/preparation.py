@@ -1,4 +1,4 @@
-"""Look over a table before a fit, and turn ordinary numeric columns into vectors."""
+"""Get a table ready for a fit: pick its usable rows, profile it, and scale plain columns."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -8,10 +8,27 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.functions.vectors import all_finite, has_non_finite, is_finite
+from mixwell.functions.vectors import all_finite, has_non_finite, is_finite, is_valid, vector_status
 from mixwell.operators.em import FitError
 
 
+def valid_rows(rows: DataFrame, dim: int) -> DataFrame:
+    """The rows whose ``features`` are ``dim`` finite numbers."""
+    return rows.where(is_valid("features", dim))
+
+
+def rejected_rows(rows: DataFrame, dim: int) -> DataFrame:
+    """The other rows, with the reason in ``status``."""
+    rejected = rows.where(~is_valid("features", dim))
+    return rejected.withColumn("status", vector_status("features", dim))
+
+
+def by_day(points: DataFrame) -> DataFrame:
+    """The rows that have an ``observed_at``, with its calendar ``day``."""
+    timed = points.where(F.isnotnull("observed_at"))
+    return timed.withColumn("day", F.col("observed_at").cast("date"))
+
+
 def profile_vectors(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count the rows, and the broken, clean and distinct ``features``, for each length.
 

@@ -15,25 +15,15 @@ from mixwell.functions.vectors import literal, trace
 from mixwell.model import Mixture
 from mixwell.operators.gaussians import with_factors
 from mixwell.operators.moments import component_sums, fetch_sums, updated_model, with_estimates
-from mixwell.operators.ranking import top_per_group
+from mixwell.operators.ranking import lowest_candidates, top_per_group
 from mixwell.operators.scoring import score
 
 
 def exemplars(points: DataFrame, model: Mixture, n: int, row_id: str) -> DataFrame:
-    """Each cluster's ``n`` distinct vectors nearest to its mean, with their lowest id and copies.
-
-    Merging equal vectors would shuffle the whole table, so a first pass bounds the distance: it
-    deals vectors into lots, and the nearest of ``n`` different lots are ``n`` different vectors.
-    """
+    """Each cluster's ``n`` distinct vectors nearest its mean, with their lowest id and copies."""
     scored = score(points.select(row_id, "features"), model, "cluster", "distance_sq")
-    lot = F.pmod(F.xxhash64("features"), F.lit(16 * n))
-    nearest = scored.groupBy("cluster", lot).agg(F.min("distance_sq").alias("bound"))
-    bounds = np.full(model.k, np.inf)
-    nth = top_per_group(nearest, ["cluster"], ["bound"], n).where(F.col("rank") == n)
-    for row in nth.collect():
-        bounds[row["cluster"]] = row["bound"] * (1 + 1e-9)
     merged = (
-        scored.where(F.col("distance_sq") <= literal(bounds)[F.col("cluster")])
+        lowest_candidates(scored, ["cluster"], "distance_sq", "features", n)
         .groupBy("cluster", "features")
         .agg(
             F.min(row_id).alias(row_id),
@@ -45,9 +35,9 @@ def exemplars(points: DataFrame, model: Mixture, n: int, row_id: str) -> DataFra
 
 
 def overlap(points: DataFrame, model: Mixture, sure: float) -> DataFrame:
-    """Per cluster and component: the mean responsibility, and the unsure points it comes second for.
+    """For each cluster, every component's ``mean_responsibility`` for its points.
 
-    A point is unsure if its highest responsibility is below ``sure``.
+    ``n_uncertain`` counts those whose confidence is below ``sure`` with that component second.
     """
     components = range(model.k)
     others = ", ".join(f"IF(cluster = {j}, NULL, log_joint[{j}])" for j in components)
@@ -63,7 +53,8 @@ def overlap(points: DataFrame, model: Mixture, sure: float) -> DataFrame:
             F.array(*(F.count_if(F.col("rival") == j) for j in components)).alias("rivals"),
         )
     )
-    return totals.select("*", F.posexplode("shares").alias("component", "mean_responsibility")).select(
+    per_component = F.posexplode("shares").alias("component", "mean_responsibility")
+    return totals.select("*", per_component).select(
         "cluster",
         "component",
         "n_points",
@@ -106,40 +97,34 @@ def label_agreement(points: DataFrame, models: Mapping[str, Mixture], label: str
         F.struct(F.lit(name).alias("model_name"), F.col(f"_{number}_cluster").alias("cluster"))
         for number, name in enumerate(models)
     )
-    cells = labelled.select(label, F.inline(F.array(*per_model))).groupBy(
-        "model_name", "cluster", label
-    )
+    pairs = labelled.select(F.col(label).alias("class"), F.inline(F.array(*per_model)))
+    cells = pairs.groupBy("model_name", "cluster", "class").count()
+    names = points.sparkSession.range(1).select(F.explode(F.lit(list(models))).alias("model_name"))
+    return names.join(_agreement(cells), "model_name", "left").fillna({"n_points": 0})
 
-    def margin(aggregate: Column, *by: str) -> Column:
-        return aggregate.over(Window.partitionBy("model_name", *by)).cast("double")
 
-    table = cells.count().withColumns(
-        {
-            "everyone": margin(F.sum("count")),
-            "in_cluster": margin(F.sum("count"), "cluster"),
-            "in_class": margin(F.sum("count"), label),
-            "majority": margin(F.max("count"), "cluster"),
-        }
-    )
-    totals = table.groupBy("model_name").agg(
-        F.sum("count").alias("n_points"),
-        F.expr("sum(count * majority / in_cluster) / sum(count)").alias("purity"),
-        F.expr("sum(count * (count - 1D)) / 2").alias("pairs_both"),
-        F.expr("sum(count * (in_cluster - 1)) / 2").alias("pairs_cluster"),
-        F.expr("sum(count * (in_class - 1)) / 2").alias("pairs_class"),
-        F.expr("sum(count * (everyone - 1)) / 2").alias("pairs"),
-        F.expr("sum(count * ln(count * everyone / (in_cluster * in_class)))").alias("information"),
-        F.expr("sum(count * ln(everyone * everyone / (in_cluster * in_class))) / 2").alias("entropy"),
+def _agreement(cells: DataFrame) -> DataFrame:
+    """The measures of each model's contingency table, from its cells, margins and total."""
+    tallies = cells.cube("model_name", "cluster", "class").agg(
+        F.grouping_id().alias("level"), F.sum("count").alias("n"), F.max("count").alias("largest")
     )
-    by_chance = F.col("pairs_cluster") * F.try_divide("pairs_class", "pairs")
-    at_best = (F.col("pairs_cluster") + F.col("pairs_class")) / 2
-    names = points.sparkSession.range(1).select(F.explode(F.lit(list(models))).alias("model_name"))
-    return names.join(totals, "model_name", "left").select(
-        "model_name",
-        F.coalesce("n_points", F.lit(0)).alias("n_points"),
-        "purity",
-        F.try_divide(F.col("pairs_both") - by_chance, at_best - by_chance).alias("adjusted_rand"),
-        F.try_divide("information", "entropy").alias("nmi"),
+
+    def by_level(term: str) -> list[Column]:
+        """The sum of a term over the cells, the clusters, the classes and the whole."""
+        return [F.expr(f"sum({term}) FILTER (WHERE level = {level})") for level in range(4)]
+
+    n_points, majorities = by_level("n")[3], by_level("largest")[1]
+    in_cells, in_clusters, in_classes, in_all = by_level("n * (n - 1D) / 2")
+    by_chance = in_clusters * F.try_divide(in_classes, in_all)
+    adjusted_rand = F.try_divide(in_cells - by_chance, (in_clusters + in_classes) / 2 - by_chance)
+    *parts, whole = by_level("n * ln(n)")
+    joint, of_clusters, of_classes = (whole - part for part in parts)
+    entropies = of_clusters + of_classes
+    return tallies.groupBy("model_name").agg(
+        n_points.alias("n_points"),
+        (majorities / n_points).alias("purity"),
+        adjusted_rand.alias("adjusted_rand"),
+        F.try_divide(entropies - joint, entropies / 2).alias("nmi"),
     )
 
 
@@ -193,8 +178,10 @@ def migration(points: DataFrame, old: Mixture, new: Mixture) -> DataFrame:
 
 
 def principal_axes(points: DataFrame, model: Mixture, n_axes: int) -> DataFrame:
-    """Each cluster's main directions: ``axis`` from 0, its ``variance``, the share ``explained``,
-    and unit ``loadings`` whose largest entry is positive.
+    """Each cluster's main directions, as ``axis`` from 0 with its ``variance``.
+
+    ``explained`` is its share of all variance, and ``loadings`` is the unit vector along it whose
+    largest entry is positive.
     """
     clusters = with_estimates(component_sums(points, model, hard=True)).where("soft_count > 0")
     # Columns of the colouring matrix are the axes, scaled by their standard deviation, widest last.
@@ -206,7 +193,7 @@ def principal_axes(points: DataFrame, model: Mixture, n_axes: int) -> DataFrame:
         .withColumn("lengths", F.transform("scaled", lambda value: F.abs(value)))
         .withColumn("variance", F.expr("aggregate(scaled, 0D, (so_far, v) -> so_far + v * v)"))
     )
-    largest = F.element_at("scaled", F.array_position("lengths", F.array_max("lengths")).cast("int"))
+    largest = F.expr("scaled[array_position(lengths, array_max(lengths)) - 1]")
     return axes.withColumn("unit", F.signum(largest) * F.sqrt("variance")).select(
         F.col("component").alias("cluster"),
         "axis",

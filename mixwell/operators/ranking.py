@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mixwell.operators.joins import Lookup
 from mixwell.workspace import task_count
 
 # The most rows that a top-k may bring together from all tasks.
@@ -38,6 +39,28 @@ def top_per_group(
     return trim(rows, *by)
 
 
+def lowest_candidates(
+    rows: DataFrame, by: Sequence[str], value: str, item: str, n: int
+) -> DataFrame:
+    """A few rows of each group, sure to include the ``n`` distinct items of lowest ``value``.
+
+    A first pass deals items into lots. The lowest of ``n`` different lots are ``n`` different
+    items, so none with a higher value is needed. That spares the table a sort or a shuffle, and
+    also gives each row its ``group_size``.
+    """
+    lots = rows.groupBy(*by, F.pmod(F.xxhash64(item), F.lit(4 * n + 64))).agg(
+        F.min(value).alias("lowest"), F.count("*").alias("size")
+    )
+    bounds = lots.groupBy(*by).agg(
+        F.get(F.sort_array(F.collect_list("lowest")), n - 1).alias("_bound"),
+        F.sum("size").alias("group_size"),
+    )
+    # The margin covers a last-digit difference when the value is computed again.
+    beyond = F.col(value) > F.col("_bound") + 1e-12 * F.abs("_bound")
+    bounded = Lookup(bounds, by).attach_to(rows, item)
+    return bounded.where(F.isnull("_bound") | ~beyond).drop("_bound")
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], *recency: str) -> DataFrame:
     """For each key, the row that is highest in the ``recency`` columns."""
     return top_per_group(rows, key, list(map(F.desc, recency)), 1).drop("rank")

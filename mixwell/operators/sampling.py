@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.functions.draws import lottery_number, to_unit_interval
+from mixwell.functions.draws import lottery_number, uniform
 from mixwell.functions.vectors import literal
 from mixwell.model import Mixture
 from mixwell.operators import ranking
@@ -27,11 +27,11 @@ def sample_exactly(rows: DataFrame, size: int, row_id: str, seed: int = 1) -> Da
     The rows with the lowest lottery numbers win. When the tasks' own top lists would be too long
     to merge, a count first tells how low a number must be to have a chance.
     """
-    entrants = rows.withColumn("_ticket", lottery_number(seed, row_id))
+    entrants = rows.withColumn("_ticket", uniform(seed, row_id))
     if size * rows.rdd.getNumPartitions() > ranking.MAX_MERGED_ROWS:
         bar = 2 * size / max(rows.count(), 1)
         while bar < 1:
-            shortlist = pin(entrants.where(to_unit_interval(F.col("_ticket")) < bar))
+            shortlist = pin(entrants.where(F.col("_ticket") < bar))
             if shortlist.count() >= size:
                 entrants = shortlist
                 break
@@ -42,9 +42,10 @@ def sample_exactly(rows: DataFrame, size: int, row_id: str, seed: int = 1) -> Da
 def sample_each_group(
     rows: DataFrame, by: Sequence[str], size: int, row_id: str, seed: int = 1
 ) -> DataFrame:
-    """``sample_exactly`` within every group."""
-    entrants = rows.withColumn("_ticket", lottery_number(seed, row_id))
-    return _number_draws(ranking.top_per_group(entrants, by, ["_ticket", row_id], size))
+    """``sample_exactly`` within every group whose key is not null, with its ``group_size``."""
+    entrants = rows.withColumn("_ticket", uniform(seed, row_id))
+    shortlist = ranking.lowest_candidates(entrants, by, "_ticket", row_id, size)
+    return _number_draws(ranking.top_per_group(shortlist, by, ["_ticket", row_id], size))
 
 
 def _number_draws(winners: DataFrame) -> DataFrame:
@@ -77,21 +78,23 @@ def draw_starts(
     """
     if k < 1:
         raise ValueError("a mixture needs at least one component")
-    identified = points.select("features", (F.col(row_id) if row_id else F.lit(0)).alias("id"))
+    point_id = F.col(row_id) if row_id else F.lit(None).cast("bigint")
+    identified = points.select("features", point_id.alias("id"))
     ticket = lottery_number(F.col("seed"), "id" if row_id else "features")
     chosen: dict[int, dict[tuple, object]] = {seed: {} for seed in seeds}
     while short := [seed for seed, found in chosen.items() if len(found) < k]:
         entrants = identified.withColumn("seed", F.explode(F.lit(short)))
+        entrants = entrants.withColumn("ticket", ticket)
         for seed in filter(chosen.get, short):
             repeat = F.array_contains(literal(list(chosen[seed])), F.col("features"))
             entrants = entrants.where((F.col("seed") != seed) | ~repeat)
-        winners = one_per_lot(entrants.withColumn("ticket", ticket), dim, "seed", F.lit(4 * k), "id")
+        winners = one_per_lot(entrants, dim, "seed", F.lit(4 * k), "id")
         candidates = sorted(winners.collect(), key=lambda row: row["ticket"])
         if {row["seed"] for row in candidates} != set(short):
             raise FitError(f"{k} components need at least {k} distinct vectors")
         for row in candidates:
             if len(chosen[row["seed"]]) < k:
-                chosen[row["seed"]].setdefault(tuple(row["features"]), row["id"] if row_id else None)
+                chosen[row["seed"]].setdefault(tuple(row["features"]), row["id"])
     return {
         seed: Start(Mixture.around(list(found)), list(found.values()))
         for seed, found in chosen.items()

@@ -14,19 +14,18 @@ from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import OVERFLOWED, Em, Fit, cluster_sizes, fit_blocks, fit_mixture
 from mixwell.operators.grouped_em import fit_groups
 from mixwell.operators.joins import Lookup
-from mixwell.operators.preparation import Scaling, finite_rows, usual_dimension
+from mixwell.operators.preparation import (
+    Scaling,
+    finite_rows,
+    rejected_rows,
+    usual_dimension,
+    valid_rows,
+)
 from mixwell.operators.sampling import Start, draw_group_starts, draw_start
 from mixwell.operators.scoring import score, score_with_terms
 from mixwell.sources import reports, text
 from mixwell.sources.models import CELL_COLUMNS, model_cells, save_fit, to_components
-from mixwell.sources.tables import (
-    EMBEDDING_DIM,
-    POINT_DIM,
-    read_table,
-    rejected_rows,
-    store,
-    valid_rows,
-)
+from mixwell.sources.tables import EMBEDDING_DIM, POINT_DIM, read_table, store
 from mixwell.workspace import cached, output_folder, pin
 
 log = logging.getLogger(__name__)
@@ -171,9 +170,9 @@ def cluster_files_separately(
 ) -> DataFrame:
     """Give every file among ``line_id``, ``file_name`` and ``line_text`` its own fit and report.
 
-    ``output`` receives ``reports`` and the ``rejected`` lines. Returns each valid line with its
-    file's ``n_points`` and ``iterations``, its ``cluster`` from the last E-step, and ``start_of``.
-    A file that cannot be fitted gets no report, and nulls in the last three.
+    ``output`` receives ``reports``, ``assignments`` and the ``rejected`` lines. Returns each valid
+    line with its file's ``n_points`` and ``iterations``, its ``cluster`` from the last E-step, and
+    ``start_of``. A file that cannot be fitted gets no report, and nulls in the last three.
     """
     folder = output_folder(lines.sparkSession, output)
     with cached(text.parse_vectors(lines, dim)) as parsed:
@@ -190,8 +189,8 @@ def cluster_files_separately(
         sizes = points.groupBy("file_name").agg(F.count("*").alias("n_points"))
         files = Lookup(sizes.join(outcomes, "file_name", "left"), ["file_name"])
         scored = score_with_terms(files.attach_to(points, "line_id"), "cluster", dim=dim)
-        start_of = _position_in(F.col("start_ids"), "line_id")
-        labelled = store(scored.withColumn("start_of", start_of).drop("start_ids"), folder, "points")
+        marked = scored.withColumn("start_of", _position_in(F.col("start_ids"), "line_id"))
+        labelled = store(marked.drop("start_ids"), folder, "assignments")
     models = fits.select("file_name", *PARAMETERS)
     fitted = labelled.where(F.isnotnull("cluster"))
     reports.write_reports(models, fitted, "file_name", ["line_id"], folder)
@@ -234,7 +233,8 @@ def cluster_table_columns(
     rows = finite_rows(read_table(spark, data_dir, "lineitem"), LINE_ITEM_MEASURES)
     scaling = Scaling.measure(rows, LINE_ITEM_MEASURES)
     start = Mixture.around([[level] * len(LINE_ITEM_MEASURES) for level in (-1, 0, 1)])
-    fit, n_assigned = _fit_with_sizes(scaling.apply(rows), start, Em(order=3, max_iter=20, reg=1e-6))
+    em = Em(order=3, max_iter=20, reg=1e-6)
+    fit, n_assigned = _fit_with_sizes(scaling.apply(rows), start, em)
     saved = save_fit(spark, fit, output_folder(spark, output), **scaling._asdict())
     features = to_components(saved).select("*", F.posexplode("feature_names").alias("i", "feature"))
     return features.select(

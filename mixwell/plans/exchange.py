@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from mixwell.functions.text import format_line
 from mixwell.functions.vectors import OK, entries
 from mixwell.model import PARAMETERS, Mixture
-from mixwell.operators.assignments import AssignmentTable
 from mixwell.operators.scoring import score
 from mixwell.sources import reports, text
+from mixwell.sources.assignments import AssignmentTable
 from mixwell.sources.models import saved_model, to_components
 from mixwell.sources.tables import POINT_DIM, read_table, store, valid_points
 from mixwell.workspace import cached, output_folder
@@ -37,9 +37,10 @@ def label_text_files(
     """
     folder = output_folder(spark, output)
     with cached(text.parse_vectors(text.scan_lines(spark, path), model.dim)) as parsed:
-        written = text.write_assignments(score(text.accepted_lines(parsed), model, "cluster"), folder)
+        labelled = score(text.accepted_lines(parsed), model, "cluster")
+        written = text.read_assignments(spark, text.write_assignments(labelled, folder))
         store(text.rejected_lines(parsed), folder, "rejected")
-    return text.read_assignments(spark, written).select(*entries("features", model.dim, "x"), "cluster")
+    return written.select(*entries("features", model.dim, "x"), "cluster")
 
 
 def export_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -59,7 +59,7 @@ def stream_source_gaussians(
 def stream_anomaly_bursts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Alert when a source sends three or more unlikely vectors, each within ten minutes of the last."""
+    """Alert when a source sends three or more unlikely vectors at most ten minutes apart."""
     job = BurstAlerts(
         spark,
         output_folder(spark, output),

@@ -1,34 +1,28 @@
 """Fits from a saved starting model. Each writes its result as the table ``model``."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell.functions.vectors import entries, trace
-from mixwell.model import Mixture
 from mixwell.operators.coreset import coreset
-from mixwell.operators.em import (
-    CONVERGED,
-    Em,
-    FitError,
-    WeightedEm,
-    cluster_sizes,
-    fit_blocks,
-    fit_mixture,
-)
+from mixwell.operators.em import CONVERGED, Em, WeightedEm, cluster_sizes, fit_blocks, fit_mixture
 from mixwell.operators.em_variants import NoiseEm, NoisyMixture, PinnedEm
 from mixwell.operators.joins import Lookup
 from mixwell.operators.missing import MissingFeaturesEm, count_gaps
 from mixwell.operators.moments import component_sums, fetch_sums, updated_model
-from mixwell.operators.resumable import ResumableFit
 from mixwell.operators.sampling import sample_exactly
 from mixwell.operators.scoring import log_likelihood, score
+from mixwell.sources.fit_states import ResumableFit
 from mixwell.sources.models import (
     CELL_COLUMNS,
     model_cells,
     save_fit,
     save_model,
     saved_model,
+    saved_start,
     to_components,
 )
 from mixwell.sources.tables import (
@@ -46,14 +40,6 @@ FIT_SAMPLE_SIZE = 10_000
 NOISE_COMPONENT = -1
 
 
-def saved_start(spark: SparkSession, data_dir: str, name: str, dim: int = POINT_DIM) -> Mixture:
-    """A starting model, checked against the dimension of the data."""
-    start = saved_model(spark, data_dir, name)
-    if start.dim != dim:
-        raise FitError(f"model {name!r} has {start.dim} features, but the points have {dim}")
-    return start
-
-
 def em_step(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the current model with one EM update, giving the log-likelihood before and after."""
     points, model = valid_points(spark, data_dir), saved_model(spark, data_dir)
@@ -127,7 +113,8 @@ def fit_wide_points(spark: SparkSession, data_dir: str, output: str | None = Non
     """Fit ``wide_points``, whose covariances are singular, and list the model with its ranks."""
     start = saved_start(spark, data_dir, "wide_start", WIDE_DIM)
     fit = fit_mixture(valid_wide_points(spark, data_dir), start, Em(max_iter=100))
-    saved = save_fit(spark, fit, output_folder(spark, output), ranks=fit.model.factors.rank.tolist())
+    ranks = fit.model.factors.rank.tolist()
+    saved = save_fit(spark, fit, output_folder(spark, output), ranks=ranks)
     rank = F.col("ranks")[F.col("component")].alias("rank")
     return model_cells(saved).select(*CELL_COLUMNS, rank, "iterations", "log_likelihood")
 
@@ -169,7 +156,8 @@ def fit_with_missing_features(
 ) -> DataFrame:
     """Fit all points that have at least one of their features, and list the model."""
     points = read_table(spark, data_dir, "points").where(count_gaps(POINT_DIM) < POINT_DIM)
-    fit = fit_mixture(points, saved_start(spark, data_dir, "start"), MissingFeaturesEm(max_iter=100))
+    start = saved_start(spark, data_dir, "start")
+    fit = fit_mixture(points, start, MissingFeaturesEm(max_iter=100))
     saved = save_fit(spark, fit, output_folder(spark, output))
     return model_cells(saved).select(*CELL_COLUMNS, "n_points", "iterations", "log_likelihood")
 
@@ -177,7 +165,10 @@ def fit_with_missing_features(
 def fit_with_noise_component(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fit clusters over a uniform background that absorbs outliers, listed as component -1."""
+    """Fit clusters over a uniform background that absorbs outliers, listed as component -1.
+
+    The saved weights are those among the clusters, so that the model scores like any other.
+    """
     points = valid_points(spark, data_dir)
     start = NoisyMixture.covering(points, saved_start(spark, data_dir, "start"), noise_weight=0.01)
     em = NoiseEm(max_iter=100)
@@ -186,13 +177,15 @@ def fit_with_noise_component(
         sizes = F.lit(cluster_sizes(blocks, fit.model)).cast("array<bigint>")
     saved = save_fit(
         spark,
-        fit,
+        replace(fit, model=fit.model.without_noise()),
         output_folder(spark, output),
         noise_weight=fit.model.noise_weight,
         noise_log_density=fit.model.noise_log_density,
     )
-    noise = saved.withColumns({"component": F.lit(NOISE_COMPONENT), "weight": F.col("noise_weight")})
-    return noise.unionByName(to_components(saved), allowMissingColumns=True).select(
+    noise_weight = F.col("noise_weight")
+    noise = saved.withColumns({"component": F.lit(NOISE_COMPONENT), "weight": noise_weight})
+    clusters = to_components(saved).withColumn("weight", F.col("weight") * (1 - noise_weight))
+    return noise.unionByName(clusters, allowMissingColumns=True).select(
         "component",
         "weight",
         *entries("mean", POINT_DIM, "mean_"),

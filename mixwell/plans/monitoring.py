@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixwell.operators import quality
+from mixwell.operators.preparation import by_day
 from mixwell.operators.ranking import lower_percentile, top_rows
 from mixwell.operators.scoring import score
-from mixwell.plans.statistics import by_day
 from mixwell.sources.models import saved_model, saved_models
 from mixwell.sources.tables import read_table, store, valid_points, valid_wide_points
 from mixwell.workspace import cached, output_folder

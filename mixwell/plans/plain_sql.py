@@ -16,7 +16,8 @@ _FINITE_COUNT = "len(list_filter(features, lambda entry: isfinite(entry)))"
 
 PARSED_LINES_SQL = rf"""
     WITH trimmed AS (
-        SELECT line_id, file_name, trim(coalesce(line_text, ''), {_BLANKS}) AS text FROM vector_lines
+        SELECT line_id, file_name, trim(coalesce(line_text, ''), {_BLANKS}) AS text
+        FROM vector_lines
     ), split AS (
         SELECT *, CASE
             WHEN text = '' THEN []
@@ -52,14 +53,15 @@ VECTOR_PROFILE_SQL = f"""
         count(*) FILTER (present < dim) AS n_with_null,
         count(*) FILTER (finite < present) AS n_non_finite,
         count(*) FILTER (clean) AS n_clean,
-        count(DISTINCT list_transform(features, lambda entry: entry + 0)) FILTER (clean) AS n_distinct
+        count(DISTINCT list_transform(features, lambda entry: entry + 0)) FILTER (clean)
+            AS n_distinct
     FROM counted GROUP BY table_name, dim
 """
 
 REPORT_MODELS_SQL = f"""
     WITH lines AS (
         SELECT report_id, line_no, {_TO_NUMBERS} AS features
-        FROM (SELECT DISTINCT report_id, line_no, string_split(line_text, ',') AS fields FROM report_lines)
+        FROM (SELECT DISTINCT *, string_split(line_text, ',') AS fields FROM report_lines)
         WHERE {_FINITE_COUNT} = len(features)
     ), shapes AS (
         SELECT report_id, a.features AS weights, len(a.features) AS k, len(b.features) AS d
@@ -115,8 +117,9 @@ LABELLED_REPORT_SQL = f"""
         SELECT generate_subscripts(text, 1) AS line_no, unnest(text) AS numbers
         FROM (SELECT {_MODEL_LINES} AS text FROM mixture_models WHERE model_name = 'current')
     ), lines AS (
-        SELECT line_no, numbers, NULL::INTEGER AS cluster,
-            CASE WHEN line_no = 1 THEN 'weights' WHEN line_no % 4 = 2 THEN 'mean' ELSE 'cov' END AS kind
+        SELECT line_no, numbers, NULL::INTEGER AS cluster, CASE
+            WHEN line_no = 1 THEN 'weights' WHEN line_no % 4 = 2 THEN 'mean' ELSE 'cov'
+        END AS kind
         FROM header
         UNION ALL
         SELECT (SELECT count(*) FROM header) + row_number() OVER (ORDER BY point_id),

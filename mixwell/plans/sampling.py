@@ -28,9 +28,8 @@ def sample_per_cluster(
 ) -> DataFrame:
     """A uniform sample of ``size`` points from every current cluster, with the cluster's size."""
     labelled = score(valid_points(spark, data_dir), saved_model(spark, data_dir), "cluster")
-    sizes = labelled.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     sample = sample_each_group(labelled, ["cluster"], size, "point_id", seed)
-    return sample.join(sizes, "cluster").select("cluster", "draw", "point_id", "cluster_size")
+    return sample.select("cluster", "draw", "point_id", F.col("group_size").alias("cluster_size"))
 
 
 def init_model(
@@ -67,7 +66,8 @@ def sample_gaussian(
     """The requested random vectors from every sound declared Gaussian, stored as ``draws``."""
     specs = expand_specs(read_table(spark, data_dir, "gaussian_specs"), "colouring")
     requests = specs.where(F.col("status") == OK).fillna({"draws": 1})
-    stored = store(draw_from_each(requests, "source_id", seed), output_folder(spark, output), "draws")
+    drawn = draw_from_each(requests, "source_id", seed)
+    stored = store(drawn, output_folder(spark, output), "draws")
     values = F.posexplode("features").alias("i", "value")
     return stored.select("source_id", F.col("draw").cast("int").alias("draw"), values)
 

@@ -31,8 +31,9 @@ def gaussian_logpdf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gaussian_pdf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's density under a matrix, a diagonal and a scalar covariance, and that of its
-    first feature under a stated and under the standard normal distribution.
+    """Each point's density under a matrix, a diagonal and a scalar covariance.
+
+    Its first feature is also scored alone, under a stated and under the standard normal.
     """
     single = saved_model(spark, data_dir, "single")
     mean = single.means[0]
@@ -71,7 +72,7 @@ def assign_cluster(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def score_wide_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster, distance and log density of each wide vector under a mixture of singular Gaussians."""
+    """Cluster, distance and log density of each wide vector, under singular covariances."""
     scores = ("cluster", "distance_sq", "log_density")
     points = read_table(spark, data_dir, "wide_points")
     return score(points, saved_model(spark, data_dir, "wide"), *scores).select("wide_id", *scores)

@@ -10,17 +10,17 @@ from mixwell.model import PARAMETER_SCHEMA, Mixture
 from mixwell.operators import model_search
 from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import Em, Fit, fit_blocks, fit_each, log_likelihoods
+from mixwell.operators.preparation import valid_rows
 from mixwell.operators.sampling import draw_starts
-from mixwell.plans.fitting import saved_start
-from mixwell.sources.models import CELL_COLUMNS, model_cells, save_fit, saved_models, to_components
-from mixwell.sources.tables import (
-    POINT_DIM,
-    WIDE_DIM,
-    read_table,
-    small_frame,
-    valid_points,
-    valid_rows,
+from mixwell.sources.models import (
+    CELL_COLUMNS,
+    model_cells,
+    save_fit,
+    saved_models,
+    saved_start,
+    to_components,
 )
+from mixwell.sources.tables import POINT_DIM, WIDE_DIM, read_table, small_frame, valid_points
 from mixwell.workspace import output_folder
 
 _OUTCOME_SCHEMA = "iterations int, log_likelihood double"

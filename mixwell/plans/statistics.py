@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mixwell.functions.vectors import dot, entries, subtract
 from mixwell.model import Mixture
 from mixwell.operators.moments import component_sums, trailing_sums, with_estimates
-from mixwell.operators.preparation import profile_vectors
+from mixwell.operators.preparation import by_day, profile_vectors
 from mixwell.sources.models import matrix_cells, saved_model, to_cells
 from mixwell.sources.tables import POINT_DIM, read_table, valid_points, valid_wide_points
 from mixwell.workspace import output_folder
@@ -16,14 +16,8 @@ from mixwell.workspace import output_folder
 VECTOR_COLUMNS = {"points": "features", "wide_points": "features", "embeddings": "embedding"}
 
 
-def by_day(points: DataFrame) -> DataFrame:
-    """The rows that have an ``observed_at``, with its calendar ``day``."""
-    timed = points.where(F.isnotnull("observed_at"))
-    return timed.withColumn("day", F.col("observed_at").cast("date"))
-
-
 def vector_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector table and vector length: its rows, and the broken, clean and distinct ones."""
+    """For each vector table and length: the rows, and the broken, clean and distinct ones."""
     tables = (
         read_table(spark, data_dir, name).select(
             F.lit(name).alias("table_name"), F.col(column).cast("array<double>").alias("features")

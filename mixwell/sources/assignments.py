@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell.model import Mixture
+from mixwell.operators.preparation import valid_rows
 from mixwell.operators.ranking import latest_per_key
 from mixwell.operators.scoring import score
-from mixwell.sources.tables import valid_rows
 from mixwell.sources.versioned import VersionedTable
 
 _SCHEMA = (

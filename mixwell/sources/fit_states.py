@@ -32,7 +32,7 @@ class ResumableFit:
         return fit.or_raise()
 
     def updates(self) -> DataFrame:
-        """The model after each update, with its ``iteration`` from 1 and the ``run`` that made it."""
+        """The model after each update, with its ``iteration`` and the ``run`` that made it."""
         made = self._states.history().where(F.col("status") == RUNNING)
         return made.select(
             F.size("log_likelihoods").alias("iteration"), "run", "weights", "means", "covs"

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell.model import PARAMETERS, Mixture
-from mixwell.operators.em import Fit
-from mixwell.sources.tables import SCHEMAS, small_frame, store, table_path
+from mixwell.operators.em import Fit, FitError
+from mixwell.sources.tables import POINT_DIM, SCHEMAS, small_frame, store, table_path
 
 MODEL_SCHEMA = SCHEMAS["mixture_models"]
 CELL_COLUMNS = ("component", "i", "j", "weight", "mean_i", "cov_ij")
@@ -53,13 +53,21 @@ def saved_model(spark: SparkSession, data_dir: str, name: str = "current") -> Mi
     return saved_models(spark, data_dir, name)[name]
 
 
+def saved_start(spark: SparkSession, data_dir: str, name: str, dim: int = POINT_DIM) -> Mixture:
+    """A starting model, checked against the dimension of the data."""
+    start = saved_model(spark, data_dir, name)
+    if start.dim != dim:
+        raise FitError(f"model {name!r} has {start.dim} features, but the points have {dim}")
+    return start
+
+
 def model_frame(spark: SparkSession, model: Mixture, name: str = "fitted") -> DataFrame:
     """A model table of one row."""
     return small_frame(spark, [model.as_row() | {"model_name": name}], MODEL_SCHEMA)
 
 
 def save_model(spark: SparkSession, model: Mixture, folder: str, **facts: object) -> DataFrame:
-    """Write ``folder/model`` for ``load_model``, with ``facts`` as further columns; read it back."""
+    """Write ``folder/model`` for ``load_model``, with ``facts`` as more columns; read it back."""
     columns = [F.lit(value).alias(name) for name, value in facts.items()]
     return store(model_frame(spark, model).select("*", *columns), folder, "model")
 
@@ -98,7 +106,7 @@ def matrix_cells(rows: DataFrame, matrix: str) -> DataFrame:
 
 def to_cells(gaussians: DataFrame) -> DataFrame:
     """The cells of rows that have a ``mean`` and a ``cov``."""
-    return matrix_cells(gaussians, "cov").withColumn("mean_i", F.col("mean")[F.col("i")]).drop("mean")
+    return matrix_cells(gaussians, "cov").withColumn("mean_i", F.expr("mean[i]")).drop("mean")
 
 
 def model_cells(models: DataFrame) -> DataFrame:

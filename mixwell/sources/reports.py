@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.aggregates import collect_in_order
 from mixwell.functions.barrier import with_computed_once
-from mixwell.functions.text import comma_numbers, ends_in_integer, format_line
+from mixwell.functions.text import INTEGER, comma_numbers, format_line
 from mixwell.functions.vectors import is_valid
 from mixwell.model import Mixture
 from mixwell.operators.joins import Lookup
@@ -42,7 +42,8 @@ def _in_report_order(
 ) -> DataFrame:
     """Model lines and then points, range-partitioned so that a long report spans many tasks."""
     points = labelled.select(*report, *order, F.col("features").alias("numbers"), "cluster")
-    lines = header.select(*report, "line_no", "numbers").unionByName(points, allowMissingColumns=True)
+    model = header.select(*report, "line_no", "numbers")
+    lines = model.unionByName(points, allowMissingColumns=True)
     position = [*report, F.asc_nulls_last("line_no"), *order]
     tasks = min(task_count(labelled.sparkSession), MAX_PART_FILES)
     return lines.repartitionByRange(tasks, *position).sortWithinPartitions(*position)
@@ -111,15 +112,15 @@ def read_models(lines: DataFrame) -> DataFrame:
         lines.groupBy("report_id").agg(fields_on(1).alias("k"), fields_on(2).alias("d")),
         ["report_id"],
     )
-    # The longest model bounds the line numbers of interest, which keeps most points out of the join.
+    # No model line lies beyond the longest model, which keeps most points out of the join.
     longest = shapes.table.agg(F.max(_last_model_line())).scalar()
+    early = shapes.attach_to(lines.where(line_no <= longest).distinct(), "line_no")
+    header = early.where(line_no.between(1, _last_model_line()))
     found = (
-        shapes.attach_to(lines.where(line_no <= longest), "line_no")
-        .where(line_no.between(1, _last_model_line()))
-        .withColumn("numbers", comma_numbers(F.col("line_text")))
+        with_computed_once(header, numbers=comma_numbers(F.col("line_text")))
         .where(is_valid("numbers", F.when(line_no == 1, F.col("k")).otherwise(F.col("d"))))
         .groupBy("report_id")
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "numbers")))["numbers"].alias("found"))
+        .agg(collect_in_order("line_no", "numbers").alias("found"))
     )
     sound = F.coalesce(F.array_size("found") == _last_model_line(), F.lit(False))
     each_component = "transform(sequence(0, k - 1), c -> {})"
@@ -138,18 +139,18 @@ def read_models(lines: DataFrame) -> DataFrame:
 
 
 def read_points(lines: DataFrame, reports: DataFrame) -> DataFrame:
-    """The lines after the model, once each, joined to the sound ``reports`` with their ``k``, ``d``.
+    """The lines after the model, once each, joined to sound ``reports`` that have ``k`` and ``d``.
 
     ``features`` and ``label`` are null unless the line is ``d`` finite numbers and a cluster.
     """
     once = lines.select("report_id", "line_no", "line_text").distinct()
-    numbers = F.when(ends_in_integer(F.col("line_text")), comma_numbers(F.col("line_text")))
+    numbers = comma_numbers(F.col("line_text"), last=INTEGER)
     label = F.get("numbers", F.col("d"))
     is_point = is_valid("numbers", F.col("d") + 1) & (label >= 0) & (label < F.col("k"))
     joined = Lookup(reports, ["report_id"]).attach_to(once, "line_no")
-    parsed = with_computed_once(joined.where(F.col("line_no") > _last_model_line()), numbers=numbers)
+    later = joined.where(F.col("line_no") > _last_model_line())
     point = {
         "features": F.when(is_point, F.slice("numbers", 1, F.col("d"))),
         "label": F.when(is_point, label.try_cast("int")),
     }
-    return parsed.withColumns(point).drop("numbers")
+    return with_computed_once(later, numbers=numbers).withColumns(point).drop("numbers")

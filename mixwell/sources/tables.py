@@ -4,12 +4,11 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from mixwell.functions.vectors import is_valid, vector_status
 from mixwell.model import PARAMETER_SCHEMA
+from mixwell.operators.preparation import valid_rows
 
 POINT_DIM = 3
 WIDE_DIM = 32
@@ -53,17 +52,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def valid_rows(rows: DataFrame, dim: int) -> DataFrame:
-    """The rows whose ``features`` are ``dim`` finite numbers."""
-    return rows.where(is_valid("features", dim))
-
-
-def rejected_rows(rows: DataFrame, dim: int) -> DataFrame:
-    """The other rows, with the reason in ``status``."""
-    rejected = rows.where(~is_valid("features", dim))
-    return rejected.withColumn("status", vector_status("features", dim))
-
-
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid rows of ``points``."""
     return valid_rows(read_table(spark, data_dir, "points"), POINT_DIM)

@@ -103,9 +103,8 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         deleted = F.col(DELETED) if kind == "changes" else F.lit(False)
-        stamped = rows.select(
-            *self._schema.names, F.lit(number).cast("bigint").alias("_version"), deleted.alias(DELETED)
-        )
+        version = F.lit(number).cast("bigint").alias("_version")
+        stamped = rows.select(*self._schema.names, version, deleted.alias(DELETED))
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self._path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
 

@@ -1,7 +1,7 @@
 """Label arriving vectors with a fixed model.
 
 Both jobs append to Spark's file sink, whose log makes each batch count exactly once. The output
-is divided by ``status``: ``ok`` holds the labelled points, and the other folders are the quarantine.
+is divided by ``status``: ``ok`` holds the labelled points, and the rest is the quarantine.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +57,12 @@ class EventLabeller(_Labeller):
 class LineLabeller(_Labeller):
     """Parse and label a stream of ``file_name`` and ``line_text``."""
 
-    schema = "file_name string, line_text string, features array<double>, cluster int, status string"
+    schema = (
+        "file_name string, line_text string, features array<double>, cluster int, status string"
+    )
+    # Opening a file costs about as much as parsing this much text. Spark's far higher estimate
+    # would fill most tasks with a few small files and leave the large ones to a single task.
+    settings = {"spark.sql.files.openCostInBytes": "128k"}
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         parsed = parse_vectors(stream.select("file_name", "line_text"), self.model.dim)

@@ -12,8 +12,8 @@ from mixwell.functions.draws import uniform
 from mixwell.model import Mixture
 from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import Em, Sums
+from mixwell.operators.preparation import valid_rows
 from mixwell.sources.models import MODEL_SCHEMA, model_frame
-from mixwell.sources.tables import valid_rows
 from mixwell.sources.versioned import VersionedTable
 from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
 
@@ -72,7 +72,9 @@ def _steps(seen: int, size: int) -> Iterator[tuple[float, float]]:
         done = reach
 
 
-def _sums_in_turn(model: Mixture, low: float, high: float, x: np.ndarray, turns: np.ndarray) -> Sums:
+def _sums_in_turn(
+    model: Mixture, low: float, high: float, x: np.ndarray, turns: np.ndarray
+) -> Sums:
     return _EM.sums(model, model.means, x.compress((low <= turns) & (turns < high), axis=1), turns)
 
 

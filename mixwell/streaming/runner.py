@@ -2,10 +2,13 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from mixwell.sources.tables import SCHEMAS
 from mixwell.sources.versioned import VersionedTable
@@ -23,39 +26,49 @@ _STATE_SETTINGS = {
 }
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    # By default Spark skips a new file whose time stamp is a week behind the newest one's.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def watch_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the events in a Parquet file, or in a folder that such files arrive in."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # A plain path would have to be a folder. Written as a pattern, it may be a file too.
-    return (
-        spark.readStream.schema(SCHEMAS["point_feed"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{parent}{slash}{{{name}}}")
-    )
+    pattern = f"{parent}{slash}{{{name}}}"
+    return _file_reader(spark, files_per_batch).schema(SCHEMAS["point_feed"]).parquet(pattern)
 
 
 def watch_text_folder(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of ``file_path``, ``file_name`` and ``line_text`` from files that arrive in a folder."""
-    lines = spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(
-        folder, lineSep="\n", recursiveFileLookup=True
-    )
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return lines.select(path.alias("file_path"), F.col("value").alias("line_text")).withColumn(
-        "file_name", F.substring_index("file_path", "/", -1)
-    )
+    """A stream of ``file_name`` and ``line_text`` from the files that arrive in a folder."""
+    lines = _file_reader(spark, files_per_batch).text(folder, lineSep="\n")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
-    """Each ``event_id`` once. There is no watermark, as a copy may come any time later."""
-    return events.dropDuplicates(["event_id"])
+    """Each ``event_id`` once. There is no watermark, as a copy may come any time later.
+
+    Streaming deduplication has no partial step. Copies that lie close together are therefore
+    dropped before its shuffle, so that a storm of one event cannot flood a single task.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), dtype=bool)
+        first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
+
+    thinned = events.where(is_first_in_batch.asNondeterministic()("event_id"))
+    return thinned.dropDuplicates(["event_id"])
 
 
 def once_per_batch(
     table: VersionedTable, write: Callable[[DataFrame, int], None]
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each batch as the table version of the same number."""
+    """A ``foreachBatch`` function that stores each batch as the table version of its number."""
 
     def write_unless_stored(batch: DataFrame, number: int) -> None:
         latest = table.latest_version()
@@ -73,6 +86,9 @@ def once_per_batch(
 class StreamJob(ABC):
     """A query that keeps its checkpoint and its tables in one folder, and resumes from there."""
 
+    # The query starts with these settings, where the session has none of its own.
+    settings: ClassVar[dict[str, str]] = _STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -89,7 +105,7 @@ class StreamJob(ABC):
         """Run in the background. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
         state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with default_settings(self.spark, _STATE_SETTINGS | state_partitions):
+        with default_settings(self.spark, self.settings | state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

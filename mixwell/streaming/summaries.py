@@ -9,9 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from mixwell.model import Mixture
 from mixwell.operators.gaussians import mean_vector
 from mixwell.operators.moments import component_sums, fetch_sums, updated_model
+from mixwell.operators.preparation import valid_rows
 from mixwell.operators.scoring import score
 from mixwell.sources.models import MODEL_SCHEMA, model_frame
-from mixwell.sources.tables import valid_rows
 from mixwell.sources.versioned import VersionedTable
 from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
 

@@ -111,7 +111,12 @@ class Model(NamedTuple):
         return every[np.arange(len(x)), self.clusters(x)]
 
     def maximise(
-        self, x: np.ndarray, shares: np.ndarray, reg: float = 0, shape: str = "full", floor: float = 0
+        self,
+        x: np.ndarray,
+        shares: np.ndarray,
+        reg: float = 0,
+        shape: str = "full",
+        floor: float = 0,
     ) -> "Model":
         weights, means, covs = np.zeros(len(self.weights)), self.means.copy(), self.covs.copy()
         identity = np.eye(x.shape[1])
@@ -154,7 +159,9 @@ def iterate(start: object, update: Callable, total: Callable, order: int, limit:
             return Run(models, totals)
 
 
-def em(x: np.ndarray, start: Model, order: int = 6, limit: int | None = None, **rules: object) -> Run:
+def em(
+    x: np.ndarray, start: Model, order: int = 6, limit: int | None = None, **rules: object
+) -> Run:
     return iterate(
         start, lambda m: m.update(x, **rules), lambda m: m.log_density(x).sum(), order, limit
     )

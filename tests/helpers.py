@@ -62,7 +62,9 @@ def records(result: DataFrame) -> list[dict]:
 
 def text_lines(folder: Path) -> list[str]:
     """The lines of a folder's part files, in name order."""
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def physical_plan(result: DataFrame) -> str:

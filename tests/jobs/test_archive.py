@@ -12,7 +12,9 @@ def _reports(tables) -> dict[int, brute_force.Report | None]:
 
 def test_import_report_models(spark, tables, tmp_path):
     reports = _reports(tables)
-    expected = [(i, *cell) for i, report in reports.items() if report for cell in report.model.cells()]
+    expected = [
+        (i, *cell) for i, report in reports.items() if report for cell in report.model.cells()
+    ]
     result = archive.import_report_models(spark, tables.folder, str(tmp_path))
     assert_rows(result, expected, key=4, rel=0, abs=0)
     damaged = [(report_id,) for report_id, report in reports.items() if report is None]

@@ -16,10 +16,14 @@ def _started(rows: list[dict]) -> list[dict]:
 
 
 def test_cluster_text_files_writes_the_model_and_every_point_in_order(spark, tables, tmp_path):
-    lines = [row["line_text"] or "" for row in sorted(tables["vector_lines"], key=lambda r: r["line_id"])]
+    lines = [
+        row["line_text"] or "" for row in sorted(tables["vector_lines"], key=lambda r: r["line_id"])
+    ]
     (tmp_path / "in").mkdir()
     for number, part in enumerate(np.array_split(np.array(lines, dtype=object), 12)):
-        (tmp_path / "in" / f"{number:02d}.txt").write_bytes("".join(f"{t}\n" for t in part).encode())
+        (tmp_path / "in" / f"{number:02d}.txt").write_bytes(
+            "".join(f"{t}\n" for t in part).encode()
+        )
     x = np.array([vector for *_, vector in map(parse_line, lines) if vector])
 
     outcome = clustering.cluster_text_files(spark, f"{tmp_path}/in", 3, f"{tmp_path}/out")
@@ -135,8 +139,12 @@ def test_cluster_table_columns(spark, tables, tmp_path):
 
 
 def test_fit_univariate(spark, tables):
-    x = np.array([[row["value"]] for row in tables["events"] if brute_force.is_finite(row["value"])])
+    x = np.array(
+        [[row["value"]] for row in tables["events"] if brute_force.is_finite(row["value"])]
+    )
     run = brute_force.em(x, Model.at([[x.mean() + s * x.std()] for s in (-1, 0, 1)]), limit=100)
     sizes = np.bincount(run.final.clusters(x), minlength=3)
-    expected = [(c, *parameters, sizes[c], *run.outcome) for c, _, _, *parameters in run.final.cells()]
+    expected = [
+        (c, *parameters, sizes[c], *run.outcome) for c, _, _, *parameters in run.final.cells()
+    ]
     assert_rows(clustering.fit_univariate(spark, tables.folder), expected, key=1)

@@ -18,7 +18,9 @@ def test_read_vectors_keeps_the_text_of_rejected_lines(spark, tables, tmp_path):
     expected, rejected = [], []
     for row in tables["vector_lines"]:
         status, n_fields, vector = parse_line(row["line_text"])
-        expected.append((row["line_id"], row["file_name"], status, n_fields, *(vector or [None] * 3)))
+        expected.append(
+            (row["line_id"], row["file_name"], status, n_fields, *(vector or [None] * 3))
+        )
         if vector is None:
             rejected.append((row["line_id"], row["line_text"], status))
     result = exchange.read_vectors(spark, tables.folder, str(tmp_path))
@@ -56,7 +58,9 @@ def test_save_and_reload_models(spark, tables):
         for line_no, (_, numbers) in enumerate(_model_lines(Model.of(row)), 1)
         for field_no, value in enumerate(numbers)
     ]
-    assert_rows(exchange.save_and_reload_models(spark, tables.folder), expected, key=3, rel=0, abs=0)
+    assert_rows(
+        exchange.save_and_reload_models(spark, tables.folder), expected, key=3, rel=0, abs=0
+    )
 
 
 def test_upsert_assignments(spark, tables):

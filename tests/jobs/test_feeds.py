@@ -25,7 +25,9 @@ def _in_three_runs(spark, tables, job: Callable, folder: Path, crash: bool) -> D
     feed = pq.read_table(f"{tables.folder}/point_feed.parquet")
     (folder / "point_feed.parquet").mkdir(parents=True)
     shutil.copy(f"{tables.folder}/mixture_models.parquet", folder)
-    for number, rows in enumerate(np.array_split(np.random.default_rng(3).permutation(len(feed)), 3)):
+    for number, rows in enumerate(
+        np.array_split(np.random.default_rng(3).permutation(len(feed)), 3)
+    ):
         pq.write_table(feed.take(rows), folder / "point_feed.parquet" / f"{number}.parquet")
         result = job(spark, str(folder), f"{folder}/out")
         if crash and number == 1:
@@ -56,8 +58,9 @@ def test_stream_label_points(spark, tables, deliver, tmp_path):
 
 
 def test_stream_cluster_windows(tables, deliver):
+    on_the_hour = {"minute": 0, "second": 0, "microsecond": 0}
     timed = [
-        row | {"cell": (row["observed_at"].replace(minute=0, second=0, microsecond=0), row["cluster"])}
+        row | {"cell": (row["observed_at"].replace(**on_the_hour), row["cluster"])}
         for row in _scored_events(tables)
         if row["observed_at"]
     ]
@@ -114,6 +117,8 @@ def test_stream_online_em_comes_close_to_five_full_updates(tables, deliver):
 
 def test_stream_online_em_does_not_learn_a_replayed_batch_twice(spark, tables, tmp_path):
     calm = _in_three_runs(spark, tables, feeds.stream_online_em, tmp_path / "calm", crash=False)
-    crashed = _in_three_runs(spark, tables, feeds.stream_online_em, tmp_path / "crashed", crash=True)
+    crashed = _in_three_runs(
+        spark, tables, feeds.stream_online_em, tmp_path / "crashed", crash=True
+    )
     assert_rows(crashed, calm.collect(), key=3)
     assert len(list((tmp_path / "crashed/out/model").iterdir())) == 3

@@ -50,7 +50,9 @@ def test_fit_convergence_trace(spark, tables):
 def test_fit_resume_after_stop_equals_an_unbroken_fit_and_then_rests(spark, tables, tmp_path):
     models = brute_force.em(tables.valid()[1], tables.model("start")).models[1:]
     expected = [
-        (t, *cell, 1 if t <= 2 else 2) for t, model in enumerate(models, 1) for cell in model.cells()
+        (t, *cell, 1 if t <= 2 else 2)
+        for t, model in enumerate(models, 1)
+        for cell in model.cells()
     ]
     assert_rows(fitting.fit_resume_after_stop(spark, tables.folder, str(tmp_path)), expected, key=4)
     saved = sorted((tmp_path / "state").iterdir())
@@ -84,7 +86,8 @@ def test_fit_on_coreset_nearly_matches_the_fit_on_all_points(spark, tables, tmp_
     fitted = Model.of(load_model(spark, f"{tmp_path}/model").as_row())
     assert row["log_likelihood"] == pytest.approx(fitted.log_density(x).sum())
     best = brute_force.em(x, tables.model("start")).totals[-1]
-    assert (row["log_likelihood"], row["coreset_log_likelihood"]) == pytest.approx((best, best), rel=0.01)
+    assert row["log_likelihood"] == pytest.approx(best, rel=0.01)
+    assert row["coreset_log_likelihood"] == pytest.approx(best, rel=0.01)
 
 
 def test_fit_with_missing_features(spark, tables):
@@ -92,7 +95,9 @@ def test_fit_with_missing_features(spark, tables):
     whole, partial = x[np.isfinite(x).all(axis=1)], x[np.isin(np.isfinite(x).sum(axis=1), (1, 2))]
 
     def expect(model: Model) -> tuple[np.ndarray, ...]:
-        joint, filled, spread = map(np.array, zip(*(brute_force.complete(model, v) for v in partial)))
+        joint, filled, spread = map(
+            np.array, zip(*(brute_force.complete(model, v) for v in partial))
+        )
         return *normalise(np.vstack([joint, model.log_joint(whole)])), filled, spread
 
     def update(model: Model) -> Model:
@@ -140,9 +145,10 @@ def test_fit_semi_supervised(spark, tables):
     def expect(model: Model) -> tuple[np.ndarray, np.ndarray]:
         return normalise(np.where(allowed, model.log_joint(x), -np.inf))
 
-    run = brute_force.iterate(
-        tables.model("start"), lambda m: m.maximise(x, expect(m)[1]), lambda m: expect(m)[0].sum(), 6, 100
-    )
+    def update(model: Model) -> Model:
+        return model.maximise(x, expect(model)[1])
+
+    run = brute_force.iterate(tables.model("start"), update, lambda m: expect(m)[0].sum(), 6, 100)
     shares = expect(run.final)[1]
     ids = (row["point_id"] for row in rows)
     expected = zip(ids, pinned, shares.argmax(axis=1), shares.max(axis=1))

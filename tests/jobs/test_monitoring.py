@@ -33,7 +33,8 @@ def test_anomaly_rates_by_source(spark, tables, tmp_path):
         expected.append((source, len(own), count, count / len(own), lowest, threshold))
     result = monitoring.anomaly_rates_by_source(spark, tables.folder, str(tmp_path))
     assert_rows(result, expected, key=1)
-    assert {row["point_id"] for row in records(spark.read.parquet(f"{tmp_path}/flagged"))} == flagged
+    stored = records(spark.read.parquet(f"{tmp_path}/flagged"))
+    assert {row["point_id"] for row in stored} == flagged
 
 
 def test_density_quantiles(spark, tables):
@@ -65,8 +66,12 @@ def test_cluster_exemplars(spark, tables):
     expected = []
     for cluster, rows in grouped(_scored(tables), "cluster").items():
         copies = grouped((row | {"vector": tuple(row["features"])} for row in rows), "vector")
-        merged = sorted((same[0]["distance"], same[0]["point_id"], len(same)) for same in copies.values())
-        expected += [(cluster, rank, *rest, far) for rank, (far, *rest) in enumerate(merged[:10], 1)]
+        merged = sorted(
+            (same[0]["distance"], same[0]["point_id"], len(same)) for same in copies.values()
+        )
+        expected += [
+            (cluster, rank, *rest, far) for rank, (far, *rest) in enumerate(merged[:10], 1)
+        ]
     assert_rows(monitoring.cluster_exemplars(spark, tables.folder), expected, key=2)
 
 
@@ -75,8 +80,9 @@ def test_cluster_overlap(spark, tables):
     shares, (best, second, _) = brute_force.normalise(joint)[1], np.argsort(-joint, stable=True).T
     unsure = shares.max(axis=1) < 0.9
     expected = [
-        (c, j, (best == c).sum(), shares[best == c, j].mean(), (unsure & (second == j))[best == c].sum())
-        for c, j in np.ndindex(3, 3)
+        (c, j, own.sum(), shares[own, j].mean(), (own & unsure & (second == j)).sum())
+        for c, own in enumerate(best == np.arange(3)[:, None])
+        for j in range(3)
     ]
     assert_rows(monitoring.cluster_overlap(spark, tables.folder), expected, key=2)
 
@@ -129,7 +135,9 @@ def test_cluster_principal_axes(spark, tables):
         values, axes = brute_force.spectrum(cov)
         for number, (variance, axis) in enumerate(zip(values[:-4:-1], axes.T[::-1])):
             signed = enumerate(axis * np.sign(axis[np.abs(axis).argmax()]))
-            expected += [(cluster, number, i, variance, variance / cov.trace(), v) for i, v in signed]
+            expected += [
+                (cluster, number, i, variance, variance / cov.trace(), v) for i, v in signed
+            ]
     assert_rows(monitoring.cluster_principal_axes(spark, tables.folder), expected, key=3)
 
 

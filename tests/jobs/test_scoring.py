@@ -7,7 +7,9 @@ from tests.brute_force import Model, logpdf
 from tests.helpers import assert_rows, grouped, physical_plan, vectors
 
 
-def _for_every_row(tables, *columns: np.ndarray, table: str = "points", dim: int = 3) -> list[tuple]:
+def _for_every_row(
+    tables, *columns: np.ndarray, table: str = "points", dim: int = 3
+) -> list[tuple]:
     """Each id of a table with its values, which are given for the valid rows and else null."""
     key = next(iter(tables[table][0]))
     values = dict(zip((row[key] for row in tables.valid(table, dim)[0]), zip(*columns)))
@@ -27,7 +29,9 @@ def test_mahalanobis_distance(spark, tables):
 
 def test_gaussian_logpdf(spark, tables):
     scores = (logpdf(tables.valid()[1], *_only_component(tables, n)) for n in ("single", "flat"))
-    assert_rows(scoring.gaussian_logpdf(spark, tables.folder), _for_every_row(tables, *scores), key=1)
+    assert_rows(
+        scoring.gaussian_logpdf(spark, tables.folder), _for_every_row(tables, *scores), key=1
+    )
 
 
 def test_gaussian_pdf(spark, tables):

@@ -22,7 +22,9 @@ def test_model_log_likelihoods(spark, tables):
 
 def test_fit_best_of_restarts(spark, tables):
     _, x = tables.valid()
-    runs = {n: brute_force.em(x, tables.model(n), limit=100) for n in ("start", "start_b", "start_c")}
+    runs = {
+        n: brute_force.em(x, tables.model(n), limit=100) for n in ("start", "start_b", "start_c")
+    }
     highest = max(run.totals[-1] for run in runs.values())
     best = next(n for n, run in runs.items() if math.isclose(run.totals[-1], highest, rel_tol=1e-9))
     expected = [
@@ -42,7 +44,9 @@ def test_fit_seeded_restarts_continues_the_seeded_starts(spark, tables):
         run = brute_force.em(x, Model.at(np.array(means)[:, 2].reshape(3, 3)), 5, 30)
         expected.append((f"seed_{seed}", *run.outcome))
     result = selection.fit_seeded_restarts(spark, tables.folder)
-    assert_rows(result.select("start_name", "iterations", "log_likelihood").distinct(), expected, key=1)
+    assert_rows(
+        result.select("start_name", "iterations", "log_likelihood").distinct(), expected, key=1
+    )
     (best,) = {row["log_likelihood"] for row in records(result) if row["is_best"]}
     assert math.isclose(best, max(total for *_, total in expected))
 
@@ -53,7 +57,9 @@ def test_select_k_by_bic(spark, tables, tmp_path):
     for k in range(1, 6):
         run = brute_force.em(x, Model.at(tables.model("start_pool").means[:k]), 4, 50, reg=1e-6)
         free, deviance = 10 * k - 1, -2 * run.totals[-1]
-        rows.append((k, *run.outcome, free, free * math.log(len(x)) + deviance, 2 * free + deviance))
+        rows.append(
+            (k, *run.outcome, free, free * math.log(len(x)) + deviance, 2 * free + deviance)
+        )
     best = min(rows, key=lambda row: row[4])
     result = selection.select_k_by_bic(spark, tables.folder, str(tmp_path))
     assert_rows(result, [(*row, row is best) for row in rows], key=1)

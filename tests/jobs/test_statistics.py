@@ -26,7 +26,9 @@ def test_vector_profile(spark, tables):
             with_null = sum(None in v for v in found)
             non_finite = sum(any(e is not None and not math.isfinite(e) for e in v) for v in found)
             clean = [tuple(v) for v in found if v and brute_force.is_valid(v, dim)]
-            expected.append((name, dim, len(rows), with_null, non_finite, len(clean), len(set(clean))))
+            expected.append(
+                (name, dim, len(rows), with_null, non_finite, len(clean), len(set(clean)))
+            )
     assert_rows(statistics.vector_profile(spark, tables.folder), expected, key=2)
 
 
@@ -69,7 +71,9 @@ def test_merge_daily_statistics(spark, tables):
     days, expected = _vectors_by_day(tables), []
     for day in days:
         x = np.vstack([x for other, x in days.items() if day - timedelta(6) <= other <= day])
-        expected += [(day, *cell[:3], len(x), *cell[3:]) for cell in tables.model().update(x).cells()]
+        expected += [
+            (day, *cell[:3], len(x), *cell[3:]) for cell in tables.model().update(x).cells()
+        ]
     assert_rows(statistics.merge_daily_statistics(spark, tables.folder), expected, key=4)
 
 
@@ -79,4 +83,6 @@ def test_loading_a_day_again_replaces_only_that_day(spark, tables, tmp_path):
     statistics.load_daily_statistics(points, model, str(tmp_path))
     corrected = points.where(F.col("observed_at").cast("date") == min(sizes)).limit(2)
     stored = statistics.load_daily_statistics(corrected, model, str(tmp_path))
-    assert_rows(stored.select("day", "n_points").distinct(), (sizes | {min(sizes): 2}).items(), key=1)
+    assert_rows(
+        stored.select("day", "n_points").distinct(), (sizes | {min(sizes): 2}).items(), key=1
+    )

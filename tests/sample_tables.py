@@ -1,4 +1,4 @@
-"""Small input tables for every job. All rows, and all the damage in them, are made up for the tests."""
+"""Small input tables for every job. All rows and their damage are made up for the tests."""
 
 import math
 from datetime import datetime, timedelta
@@ -45,9 +45,9 @@ ODD_LINES = [
     "1_0,1,2",
     "３.5,1,2",
     "−1,1,2",
-    "1, 2,3",
+    "1,\u00a02,3",
     "1,2,3\x0b",
-    "1,2,3 ",
+    "1,2,3\u2028",
     "1e,2,3",
     ".,1,2",
     ",".join(["1.5"] * 6000),
@@ -96,14 +96,15 @@ def _observations(rng: np.random.Generator, n: int) -> list[dict]:
     tagged += [(HOT_SOURCE, [-80.0, 60.0, 30.0], 7)]
     tagged += [(HOT_SOURCE, vector, 2) for vector in BROKEN_VECTORS]
     days = rng.choice([0, 1, 2, 3, 10, 11], len(tagged))
+    times = [FIRST_DAY + timedelta(int(day), i * 613 % 86_400) for i, day in enumerate(days)]
     return [
         {
             "source_id": source,
-            "observed_at": None if i % 97 == 5 else FIRST_DAY + timedelta(int(day), i * 613 % 86_400),
+            "observed_at": None if i % 97 == 5 else times[i],
             "features": vector,
             "label": label if i % 5 == 0 or label == 7 else None,
         }
-        for i, ((source, vector, label), day) in enumerate(zip(tagged, days))
+        for i, (source, vector, label) in enumerate(tagged)
     ]
 
 
@@ -278,7 +279,8 @@ def other_tables(rng: np.random.Generator) -> dict[str, list[dict]]:
     embeddings += [embeddings[0], *BROKEN_VECTORS, [0.125] * 63 + [NAN]]
     values = [*rng.exponential(50, 400).tolist(), 900.0, None, NAN, INF]
     names = ("l_quantity", "l_extendedprice", "l_discount", "l_tax")
-    items = (rng.random((400, 4)) * [50, 1e5, 0.1, 0.08]).tolist() + [[1, None, 0, 0], [1, 5, NAN, 0]]
+    items = (rng.random((400, 4)) * [50, 1e5, 0.1, 0.08]).tolist()
+    items += [[1, None, 0, 0], [1, 5, NAN, 0]]
     return {
         "embeddings": [{"vec_id": i, "embedding": vector} for i, vector in enumerate(embeddings)],
         "events": [{"event_id": i // 2, "value": value} for i, value in enumerate(values)],

@@ -11,17 +11,21 @@ X = np.random.default_rng(8).normal(size=(60, 2)) + np.repeat([0, 12], 30)[:, No
 
 def test_a_model_fitted_to_text_labels_other_text(tmp_path, capsys):
     np.savetxt(tmp_path / "in.txt", X)
-    assert cli.main(["cluster-text", f"{tmp_path}/in.txt", "2", f"{tmp_path}/fit", "--seed", "3"]) == 0
+    text, fit = f"{tmp_path}/in.txt", f"{tmp_path}/fit"
+    assert cli.main(["cluster-text", text, "2", fit, "--seed", "3"]) == 0
     assert "log_likelihood" in capsys.readouterr().out
-    assert cli.main(["label-text", f"{tmp_path}/in.txt", f"{tmp_path}/fit/model", f"{tmp_path}/new"]) == 0
+    assert cli.main(["label-text", text, f"{fit}/model", f"{tmp_path}/new"]) == 0
     assert text_lines(tmp_path / "new/assignments") == text_lines(tmp_path / "fit/report")[7:]
 
 
 def test_plain_columns_of_a_table_can_be_clustered(spark, tmp_path):
     spark.createDataFrame(X.tolist(), "a double, b float").write.parquet(f"{tmp_path}/in")
-    command = ["cluster-table", f"{tmp_path}/in", "2", f"{tmp_path}/out", "--features", "array(a, b)"]
+    command = [
+        "cluster-table", f"{tmp_path}/in", "2", f"{tmp_path}/out", "--features", "array(a, b)"
+    ]
     assert cli.main(command) == 0
-    assert spark.read.parquet(f"{tmp_path}/out/assignments").columns == ["a", "b", "features", "cluster"]
+    stored = spark.read.parquet(f"{tmp_path}/out/assignments")
+    assert stored.columns == ["a", "b", "features", "cluster"]
 
 
 def test_a_job_runs_by_name(spark, tables, tmp_path):

@@ -8,7 +8,7 @@ from mixwell.operators import em
 from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import Em, Fit, FitError, WeightedEm, fit_mixture
 from mixwell.operators.generation import draw_from_mixture
-from mixwell.operators.resumable import ResumableFit
+from mixwell.sources.fit_states import ResumableFit
 from tests import brute_force
 from tests.brute_force import Model
 from tests.helpers import points_frame, records, vectors
@@ -79,7 +79,7 @@ def test_a_component_without_points_stays_at_weight_zero(spark, blobs):
 
 
 def test_weights_count_like_repeated_rows(spark, blobs):
-    weighted = points_frame(spark, blobs).withColumn("weight", F.when(F.col("id") < 50, 3).otherwise(1))
+    weighted = points_frame(spark, blobs).withColumn("weight", F.expr("IF(id < 50, 3, 1)"))
     repeated = np.vstack([blobs, blobs[:50], blobs[:50]])
     fit = fit_mixture(weighted, START, WeightedEm(order=2))
     _assert_same(fit, brute_force.em(repeated, Model.of(START.as_row()), order=2))

@@ -51,8 +51,9 @@ def test_as_of_join_matches_a_search_through_all_versions(spark):
         {"key": key, "version": -i, "valid_from": some_time(low, high)}
         for i, (key, low, high) in enumerate(spans)
     ]
+    keys = [1, 1, 2, 3, 4, None]
     rows = [
-        {"id": i, "key": [1, 1, 2, 3, 4, None][i % 6], "at": some_time(-50, 1100) if i > 11 else None}
+        {"id": i, "key": keys[i % 6], "at": some_time(-50, 1100) if i > 11 else None}
         for i in range(2000)
     ]
     joined = as_of_join(

@@ -37,7 +37,9 @@ def test_sums_under_different_models_do_not_merge(spark):
 @pytest.mark.usefixtures("without_broadcasts")
 def test_groups_keep_their_rank_and_distances_far_from_the_origin(spark, dim):
     rng = np.random.default_rng(dim)
-    groups = [np.full((6, dim), 0.1), 1e3 + 1e-6 * rng.normal(size=(3, dim)), rng.normal(size=(60, dim))]
+    groups = [
+        np.full((6, dim), 0.1), 1e3 + 1e-6 * rng.normal(size=(3, dim)), rng.normal(size=(60, dim))
+    ]
     group = F.when(F.col("id") < 6, 0).when(F.col("id") < 9, 1).otherwise(2)
     points = points_frame(spark, np.vstack(groups)).withColumn("group", group).repartition(4)
     found = gaussians.group_gaussians(points, dim, "group", "id")

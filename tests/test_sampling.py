@@ -39,7 +39,8 @@ def test_starts_differ_however_common_one_vector_is(spark, row_id):
     start = sampling.draw_start(points, 2, 3, row_id=row_id)
     assert sorted(start.model.means[:, 0]) == [0, 2, 3]
     again = sampling.draw_start(points.repartition(5), 2, 3, row_id=row_id)
-    assert again.point_ids == start.point_ids and np.array_equal(again.model.means, start.model.means)
+    assert again.point_ids == start.point_ids
+    assert np.array_equal(again.model.means, start.model.means)
     with pytest.raises(FitError, match="at least 4 distinct"):
         sampling.draw_start(points, 2, 4, row_id=row_id)
 

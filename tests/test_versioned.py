@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from mixwell.operators.assignments import AssignmentTable
 from mixwell.plans.exchange import upsert_assignments
+from mixwell.sources.assignments import AssignmentTable
 from mixwell.sources.models import saved_model
 from mixwell.sources.tables import read_table, small_frame
 from mixwell.sources.versioned import DELETED, VersionedTable
@@ -16,13 +16,16 @@ def _changes(spark, values: dict):
 
 @pytest.fixture
 def table(spark, tmp_path) -> VersionedTable:
-    return VersionedTable(spark, f"{tmp_path}/table", "key int, value string", ["key"], compact_after=2)
+    return VersionedTable(
+        spark, f"{tmp_path}/table", "key int, value string", ["key"], compact_after=2
+    )
 
 
 def test_upserts_and_deletions_apply_in_order_through_a_compaction(spark, table, tmp_path):
     assert table.read().count() == 0
     state = {}
-    for step in ({1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "d", 3: None}, {1: None}, {4: "e"}):
+    steps = {1: "a", 2: "b", 9: None}, {2: None, 3: "c"}, {2: "d", 3: None}, {1: None}, {4: "e"}
+    for step in steps:
         table.upsert(_changes(spark, step))
         state |= step
         assert_rows(table.read(), [pair for pair in state.items() if pair[1]], key=1)
@@ -32,7 +35,9 @@ def test_upserts_and_deletions_apply_in_order_through_a_compaction(spark, table,
 
 def test_a_failed_step_leaves_the_table_whole(spark, table):
     table.upsert(_changes(spark, {1: "a"}))
-    failing = spark.range(100).selectExpr("int(id) AS key", "IF(id < 99, 'b', raise_error('stop')) AS value")
+    failing = spark.range(100).selectExpr(
+        "int(id) AS key", "IF(id < 99, 'b', raise_error('stop')) AS value"
+    )
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing)
     assert_rows(table.read(), [(1, "a")], key=1)

@@ -114,7 +114,11 @@ class Mixture:
 
     def log_joint(self, x: np.ndarray) -> np.ndarray:
         """The log of weight times density ``(k, n)`` of a batch ``(d, n)``."""
-        return self.log_peaks[..., None] - 0.5 * self.distances_sq(x)
+        return self.log_joint_at(kernels.offsets_from(self.means, x))
+
+    def log_joint_at(self, offsets: np.ndarray) -> np.ndarray:
+        """``log_joint`` of a batch that is given by its offsets ``(k, d, n)`` from the means."""
+        return self.log_peaks[..., None] - 0.5 * kernels.squared_lengths(self.whitening @ offsets)
 
     def take(self, members: np.ndarray) -> "Mixture":
         """Some members of a stack."""

@@ -95,10 +95,17 @@ class Em:
         return Blocks(points, dim)
 
     def sums(self, model: Mixture, centres: np.ndarray, x: np.ndarray, tags: np.ndarray) -> Sums:
-        """The E-step for one block."""
-        log_density, shares = kernels.posterior(model.log_joint(x))
-        moments = kernels.weighted_sums(kernels.offsets_from(centres, x), shares)
-        return Sums(x.shape[-1], log_density.sum(axis=-1), *moments)
+        """The E-step for one block, summed about ``centres``."""
+        offsets = kernels.offsets_from(model.means, x)
+        n_points, log_likelihood, shares = self.expect(model.log_joint_at(offsets), tags)
+        if centres is not model.means:
+            offsets = kernels.offsets_from(centres, x)
+        return Sums(n_points, log_likelihood, *kernels.weighted_sums(offsets, shares))
+
+    def expect(self, log_joint: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
+        """A block's number of points, its log-likelihood, and each point's responsibilities."""
+        log_density, shares = kernels.posterior(log_joint)
+        return log_joint.shape[-1], log_density.sum(axis=-1), shares
 
     def update(self, model: Mixture, centres: np.ndarray, sums: Sums) -> Mixture:
         """The M-step."""
@@ -135,11 +142,9 @@ class WeightedEm(Em):
     def blocks(self, points: DataFrame, dim: int) -> Blocks:
         return Blocks(points, dim, tag=self.weight)
 
-    def sums(self, model: Mixture, centres: np.ndarray, x: np.ndarray, tags: np.ndarray) -> Sums:
-        log_density, shares = kernels.posterior(model.log_joint(x))
-        shares *= tags[..., None, :]
-        moments = kernels.weighted_sums(kernels.offsets_from(centres, x), shares)
-        return Sums(tags.sum(axis=-1), (tags * log_density).sum(axis=-1), *moments)
+    def expect(self, log_joint: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
+        log_density, shares = kernels.posterior(log_joint)
+        return tags.sum(axis=-1), (tags * log_density).sum(axis=-1), shares * tags[..., None, :]
 
 
 @dataclass(frozen=True)

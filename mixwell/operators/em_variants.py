@@ -39,12 +39,9 @@ class PinnedEm(Em):
     def blocks(self, points: DataFrame, dim: int) -> Blocks:
         return Blocks(points, dim, tag=self.label)
 
-    def sums(self, model: Mixture, centres: np.ndarray, x: np.ndarray, tags: np.ndarray) -> Sums:
-        own = tags == np.arange(model.k)[:, None]
-        joint = np.where(own | ~own.any(axis=0), model.log_joint(x), -np.inf)
-        log_density, shares = kernels.posterior(joint)
-        moments = kernels.weighted_sums(kernels.offsets_from(centres, x), shares)
-        return Sums(x.shape[1], log_density.sum(), *moments)
+    def expect(self, log_joint: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
+        own = tags == np.arange(len(log_joint))[:, None]
+        return super().expect(np.where(own | ~own.any(axis=0), log_joint, -np.inf), tags)
 
 
 @dataclass(frozen=True, eq=False, kw_only=True)

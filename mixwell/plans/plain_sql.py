@@ -98,6 +98,9 @@ _CURRENT_CLUSTERS = f"""
         SELECT generate_subscripts(weights, 1) - 1 AS component,
             unnest(weights) AS weight, unnest(means) AS m, unnest(covs) AS c
         FROM mixture_models WHERE model_name = 'current'
+    ), candidates AS (
+        SELECT point_id, features, unnest((SELECT list(components) FROM components), max_depth := 2)
+        FROM points WHERE len(features) = 3 AND {_FINITE_COUNT} = 3
     ), scored AS (
         SELECT point_id, features, component,
             c[1][1] AS v1, c[2][1] / v1 AS s21, c[3][1] / v1 AS s31,
@@ -106,7 +109,7 @@ _CURRENT_CLUSTERS = f"""
             features[1] - m[1] AS e1, features[2] - m[2] - s21 * e1 AS e2,
             features[3] - m[3] - s31 * e1 - s32 * e2 AS e3,
             2 * ln(weight) - ln(v1 * v2 * v3) - e1 * e1 / v1 - e2 * e2 / v2 - e3 * e3 / v3 AS score
-        FROM points, components WHERE weight > 0 AND len(features) = 3 AND {_FINITE_COUNT} = 3
+        FROM candidates WHERE weight > 0
     )
     SELECT point_id, features, component::INTEGER AS cluster FROM scored
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY score DESC, component) = 1

@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell import plans
-from mixwell.operators.em import FitError
-from mixwell.plans.clustering import cluster_points, cluster_text_files
+from mixwell.operators.em import Em, FitError
+from mixwell.operators.preparation import usual_dimension
+from mixwell.plans.clustering import cluster_files_separately, cluster_points, cluster_text_files
 from mixwell.plans.exchange import label_text_files
 from mixwell.sources.models import load_model, to_components
 from mixwell.sources.tables import store
+from mixwell.sources.text import parse_vectors, read_lines
+from mixwell.streaming.labelling import LineLabeller
+from mixwell.streaming.runner import watch_text_folder
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -46,6 +50,14 @@ def _cluster_table(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_model(result.model)
 
 
+def _cluster_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = read_lines(spark, args.input)
+    dim = args.dim or usual_dimension(parse_vectors(lines))
+    em = Em(order=args.order, max_iter=args.max_iter, reg=args.reg)
+    labelled = cluster_files_separately(lines, args.k, dim, em, args.output, args.seed)
+    labelled.select("file_name", "n_points", "iterations").distinct().show(truncate=False)
+
+
 def _show_model(model: DataFrame) -> None:
     to_components(model).drop("model_name").show(n=1000, truncate=200, vertical=True)
 
@@ -54,6 +66,15 @@ def _label_text(spark: SparkSession, args: argparse.Namespace) -> None:
     label_text_files(spark, args.input, load_model(spark, args.model, args.name), args.output)
 
 
+def _watch_text(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = LineLabeller(spark, args.output, load_model(spark, args.model, args.name))
+    lines = watch_text_folder(spark, args.input)
+    if args.once:
+        job.catch_up(lines).show(truncate=False)
+    else:
+        job.start(lines).awaitTermination()
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job = jobs()[args.job]
     writes = "output" in inspect.signature(job).parameters
@@ -63,37 +84,54 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     result.show(truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    fitting = argparse.ArgumentParser(add_help=False)
-    fitting.add_argument("input")
-    fitting.add_argument("k", type=int, help="the number of clusters")
-    fitting.add_argument("output", help="the folder that receives the results")
-    fitting.add_argument(
+def _add_fit_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input")
+    command.add_argument("k", type=int, help="the number of clusters")
+    command.add_argument("output", help="the folder that receives the results")
+    command.add_argument(
         "--order", type=float, default=6, help="stop at 10^-ORDER of the first gain (default 6)"
     )
-    fitting.add_argument("--seed", type=int, default=1, help="picks the start (default 1)")
-    fitting.add_argument("--dim", type=int, help="the vector length (default: the most common)")
-    fitting.add_argument("--reg", type=float, default=0.0, help="added to covariance diagonals")
+    command.add_argument("--seed", type=int, default=1, help="picks the start (default 1)")
+    command.add_argument("--dim", type=int, help="the vector length (default: the most common)")
+    command.add_argument("--reg", type=float, default=0.0, help="added to covariance diagonals")
+
 
+def _add_label_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("input")
+    command.add_argument("model", help="a model table")
+    command.add_argument("output", help="the folder that receives the results")
+    command.add_argument("--name", default="fitted", help="the model's name in that table")
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="mixwell", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    text = commands.add_parser("cluster-text", parents=[fitting], help="cluster text files")
+    text = commands.add_parser("cluster-text", help="cluster text files together")
+    _add_fit_arguments(text)
     text.set_defaults(action=_cluster_text)
 
-    table = commands.add_parser("cluster-table", parents=[fitting], help="cluster a Parquet table")
+    files = commands.add_parser("cluster-files", help="cluster each file of a folder on its own")
+    _add_fit_arguments(files)
+    files.add_argument("--max-iter", type=int, default=100, help="the most updates per file")
+    files.set_defaults(action=_cluster_files, reg=1e-6)
+
+    table = commands.add_parser("cluster-table", help="cluster a Parquet table")
+    _add_fit_arguments(table)
     table.add_argument("--features", default="features", help="a column, or SQL like 'array(a, b)'")
     table.add_argument("--id", help="a column that identifies each row")
     table.set_defaults(action=_cluster_table)
 
     label = commands.add_parser("label-text", help="label text files with a saved model")
-    label.add_argument("input")
-    label.add_argument("model", help="a model table")
-    label.add_argument("output", help="the folder that receives the results")
-    label.add_argument("--name", default="fitted", help="the model's name in that table")
+    _add_label_arguments(label)
     label.set_defaults(action=_label_text)
 
+    watch = commands.add_parser("watch-text", help="label text files as they arrive in a folder")
+    _add_label_arguments(watch)
+    watch.add_argument("--once", action="store_true", help="stop after the files that are there")
+    watch.set_defaults(action=_watch_text)
+
     run = commands.add_parser("run", help="run a ready-made job on a folder of tables")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of: %(choices)s")
     run.add_argument("data_dir")

@@ -6,8 +6,8 @@ the tasks and moves only fixed-size sums, and a new model costs no planning or c
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from copy import copy
-from itertools import islice
+from functools import partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from mixwell.workspace import cached, default_settings, pin
 
 # A kernel maps a block of points ``(d, n)`` and their tags ``(n,)`` to arrays of fixed shape.
 Kernel = Callable[[np.ndarray, np.ndarray | None], Sequence[np.ndarray]]
+_Reader = Callable[[pa.RecordBatch], Iterator[np.ndarray]]
 
 # The tasks' sums are fetched directly up to this many numbers; more are first merged by a shuffle.
 MAX_FETCHED_VALUES = 2**20
@@ -52,29 +53,26 @@ class Blocks:
             columns.append(F.col(tag).cast("double"))
         self._rows = points.select(columns)
         self._width = dim + (tag is not None)
-        self._partitions = self._rows.rdd.getNumPartitions()
-        self._packed: DataFrame | None = None
         self.dim = dim
 
     @contextmanager
     def cached(self) -> Iterator["Blocks"]:
         """Keep the packed blocks in the executors' cache, evened out if few tasks hold most."""
-        dim, cores = self.dim, self._rows.sparkSession.sparkContext.defaultParallelism
+        read, cores = self._reader(), self._rows.sparkSession.sparkContext.defaultParallelism
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (block for batch in batches for block in _blocks_of_rows(batch, dim))
+            blocks = chain.from_iterable(map(read, batches))
             packed = (pa.record_batch({"block": [block.tobytes()]}) for block in blocks)
             while burst := list(islice(packed, BLOCKS_PER_BURST)):
                 yield from burst
 
         with ExitStack() as caches:
-            kept = copy(self)
-            kept._packed = caches.enter_context(cached(self._rows.mapInArrow(pack, "block binary")))
-            if self._partitions <= cores and _is_lopsided(kept._packed, cores):
+            packed = caches.enter_context(cached(self._rows.mapInArrow(pack, "block binary")))
+            tasks = packed.select("block").rdd.getNumPartitions()
+            if tasks <= cores and _is_lopsided(packed, cores):
                 # Rows may be packed differently on a retry, so blocks are pinned before they move.
-                kept._packed = caches.enter_context(cached(pin(kept._packed).repartition(cores)))
-                kept._partitions = cores
-            yield kept
+                packed, tasks = caches.enter_context(cached(pin(packed).repartition(cores))), cores
+            yield _PackedBlocks(packed, self.dim, self._width, tasks)
 
     def sum(self, kernel: Kernel) -> list[np.ndarray]:
         """Add up what the kernel returns for each block."""
@@ -82,30 +80,52 @@ class Blocks:
 
     def sum_each(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
         """``sum`` for several kernels in a single pass over the data."""
-        dim, width, is_packed = self.dim, self._width, self._packed is not None
+        read, dim, is_tagged = self._reader(), self.dim, self._width > self.dim
 
         def apply(block: np.ndarray) -> list[Sequence[np.ndarray]]:
-            return [kernel(block[:dim], block[dim] if width > dim else None) for kernel in kernels]
+            return [kernel(block[:dim], block[dim] if is_tagged else None) for kernel in kernels]
 
-        layout = apply(np.empty((width, 0)))
+        layout = apply(np.empty((self._width, 0)))
         size = len(_flatten(layout))
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(size)
-            for batch in batches:
-                for block in _unpack(batch, width) if is_packed else _blocks_of_rows(batch, dim):
-                    sums += _flatten(apply(block))
+            for block in chain.from_iterable(map(read, batches)):
+                sums += _flatten(apply(block))
             yield pa.record_batch({"position": np.arange(size), "value": sums})
 
-        source = self._packed if is_packed else self._rows
-        partial = source.mapInArrow(add_up, "position bigint, value double")
-        if self._partitions * size > MAX_FETCHED_VALUES:
-            partial = partial.groupBy("position").agg(F.sum("value").alias("value"))
-        with default_settings(source.sparkSession, _SMALL_BATCHES):
-            fetched = partial.toArrow()
+        totals = self._rows.mapInArrow(add_up, "position bigint, value double")
+        if not self._can_fetch(size):
+            totals = totals.groupBy("position").agg(F.sum("value").alias("value"))
+        with default_settings(totals.sparkSession, _SMALL_BATCHES):
+            fetched = totals.toArrow()
         sums = np.bincount(fetched["position"].to_numpy(), fetched["value"].to_numpy(), size)
         return _shaped_like(layout, sums)
 
+    def _reader(self) -> _Reader:
+        """How a task turns a batch of this table's rows into blocks."""
+        return partial(_blocks_of_rows, dim=self.dim)
+
+    def _can_fetch(self, size: int) -> bool:
+        """Whether ``size`` numbers from every task are known to be few enough to skip the merge."""
+        return False
+
+
+class _PackedBlocks(Blocks):
+    """Blocks that are stored one to a row, in a known number of partitions."""
+
+    def __init__(self, packed: DataFrame, dim: int, width: int, tasks: int) -> None:
+        self._rows = packed
+        self._width = width
+        self._tasks = tasks
+        self.dim = dim
+
+    def _reader(self) -> _Reader:
+        return partial(_unpack, width=self._width)
+
+    def _can_fetch(self, size: int) -> bool:
+        return self._tasks * size <= MAX_FETCHED_VALUES
+
 
 def _is_lopsided(packed: DataFrame, cores: int) -> bool:
     sizes = [row["count"] for row in packed.groupBy(F.spark_partition_id()).count().collect()]

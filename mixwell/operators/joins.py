@@ -10,9 +10,15 @@ from pyspark.sql import types as T
 
 from mixwell.workspace import pin, pin_and_measure, task_count
 
+# The largest lookup that is broadcast, unless the session setting says otherwise.
 MAX_BROADCAST_BYTES = 64 * 2**20
+BROADCAST_SETTING = "spark.mixwell.maxBroadcastBytes"
+
+# At most this many keys are salted, with one salt for about this many of their rows.
 MAX_HOT_KEYS = 100_000
 MIN_SALT_ROWS = 20_000
+
+# A long history is cut into time slots of about this many versions.
 VERSIONS_PER_SLOT = 16
 MAX_SLOTS = 2**20
 
@@ -50,8 +56,8 @@ class Lookup:
 
     def attach_to(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` to this table. ``spread_by`` varies within a key."""
-        threshold = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-        if self.size <= MAX_BROADCAST_BYTES and not threshold.startswith("-"):
+        limit = rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES))
+        if self.size <= int(limit):
             return rows.join(F.broadcast(self.table), self.key, how)
         hot = F.broadcast(pin(_hot_keys(rows, self.key)))
         salts = F.coalesce("_salts", F.lit(1))

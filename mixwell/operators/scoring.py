@@ -54,7 +54,7 @@ def score(points: DataFrame, model: Mixture, *scores: str, prefix: str = "") ->
     def score_batch(vectors: pa.Array) -> pa.Array:
         return _score_structs(measure(vectors), len(vectors), scores)
 
-    valid = F.when(is_valid("features", model.dim), F.col("features"))
+    valid = F.when(is_valid("features", model.dim), F.col("features").cast("array<double>"))
     return _with_fields(points, score_batch(valid), scores, prefix)
 
 

@@ -42,6 +42,17 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return shifted.withColumn("line_no", line_no).drop(*INPUT_ORDER, "shift")
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of text files as a table of ``line_id``, ``file_name`` and ``line_text``."""
+    named = scan_lines(spark, path).withColumn("file_name", file_name_of("file_path"))
+    return number_lines(named).select(F.col("line_no").alias("line_id"), "file_name", "line_text")
+
+
+def file_name_of(uri: str) -> Column:
+    """The last part of a file's URI, with its spaces and accents restored."""
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def parse_vectors(lines: DataFrame, dim: int | None = None) -> DataFrame:
     """Add ``n_fields`` and ``status``. Where that is ``ok``, ``features`` replaces ``line_text``.
 

@@ -20,8 +20,10 @@ from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
 # The starting model counts as this many events, which keeps every weight and variance positive.
 PRIOR_EVENTS = 16
 # A batch is learned in steps, each taking at most GROWTH times the events seen before it.
-FIRST_STEP = 1024
+FIRST_STEP = 16_384
 GROWTH = 7
+# The very first step has only the starting model to go by, so it revises its own E-step this often.
+FIRST_STEP_TRIES = 3
 
 _EM = Em(reg=1e-9)
 
@@ -29,8 +31,8 @@ _EM = Em(reg=1e-9)
 class OnlineMixture(StreamJob):
     """Update a mixture with each batch and publish it as a new version.
 
-    Every event enters exactly one E-step. A batch that is large beside all earlier ones is dealt
-    into random parts of growing size, so that most of its events meet a model that is already good.
+    Every event is blended into the model once. A batch that is large beside all earlier ones is
+    dealt into random parts of growing size, so that most of its events meet an already good model.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Mixture, seed: int = 1) -> None:
@@ -53,9 +55,7 @@ class OnlineMixture(StreamJob):
         with Blocks(dealt, model.dim, tag="turn").cached() as blocks:
             size = int(blocks.sum(lambda x, _turns: [x.shape[1]])[0])
             for turns in _steps(seen, size):
-                sums = Sums(*blocks.sum(partial(_sums_in_turn, model, *turns)))
-                if sums.n_points:
-                    model, seen = _step(model, seen, sums), seen + int(sums.n_points)
+                model, seen = _learn_step(blocks, turns, model, seen)
         learned = model_frame(self.spark, model).withColumn("n_events", F.lit(seen).cast("bigint"))
         self.table.replace(learned, version)
 
@@ -72,13 +72,25 @@ def _steps(seen: int, size: int) -> Iterator[tuple[float, float]]:
         done = reach
 
 
-def _sums_in_turn(
-    model: Mixture, low: float, high: float, x: np.ndarray, turns: np.ndarray
-) -> Sums:
-    return _EM.sums(model, model.means, x.compress((low <= turns) & (turns < high), axis=1), turns)
+def _learn_step(
+    blocks: Blocks, turns: tuple[float, float], model: Mixture, seen: int
+) -> tuple[Mixture, int]:
+    """The model and the event count after taking in the events whose turn is in a range."""
 
+    def sums_under(judge: Mixture, x: np.ndarray, tags: np.ndarray) -> Sums:
+        due = (turns[0] <= tags) & (tags < turns[1])
+        return _EM.sums(judge, model.means, x.compress(due, axis=1), tags)
 
-def _step(model: Mixture, seen: int, new: Sums) -> Mixture:
+    learned = model
+    for _ in range(1 if seen else FIRST_STEP_TRIES):
+        sums = Sums(*blocks.sum(partial(sums_under, learned)))
+        if not sums.n_points:
+            break
+        learned = _blend(model, seen, sums)
+    return learned, seen + int(sums.n_points)
+
+
+def _blend(model: Mixture, seen: int, new: Sums) -> Mixture:
     """Blend new sums with those that the model stands for.
 
     The past keeps the square of its share of all events, so what was judged under early, poor

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from mixwell.sources.tables import SCHEMAS
+from mixwell.sources.text import file_name_of
 from mixwell.sources.versioned import VersionedTable
 from mixwell.workspace import default_settings, task_count
 
@@ -44,7 +45,7 @@ def watch_text_folder(
 ) -> DataFrame:
     """A stream of ``file_name`` and ``line_text`` from the files that arrive in a folder."""
     lines = _file_reader(spark, files_per_batch).text(folder, lineSep="\n")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    name = file_name_of("_metadata.file_path")
     return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 

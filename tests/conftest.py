@@ -4,6 +4,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from mixwell.operators.joins import BROADCAST_SETTING
+from mixwell.workspace import default_settings
 from tests import sample_tables
 from tests.helpers import Tables
 
@@ -45,6 +47,6 @@ def tables(request: pytest.FixtureRequest, tmp_path_factory: pytest.TempPathFact
 @pytest.fixture
 def without_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Make every join behave as it does when neither side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    limits = dict.fromkeys(["spark.sql.autoBroadcastJoinThreshold", BROADCAST_SETTING], "-1")
+    with default_settings(spark, limits):
+        yield

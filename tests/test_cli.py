@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from mixwell import cli
+from mixwell import Mixture, cli
+from mixwell.sources.models import save_model
 from tests.helpers import text_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -18,6 +19,24 @@ def test_a_model_fitted_to_text_labels_other_text(tmp_path, capsys):
     assert text_lines(tmp_path / "new/assignments") == text_lines(tmp_path / "fit/report")[7:]
 
 
+def test_the_files_of_a_folder_can_be_clustered_apart(tmp_path):
+    (tmp_path / "in").mkdir()
+    for name, rows in (("a b.txt", X), ("c.txt", X[::2]), ("short.txt", X[:1])):
+        np.savetxt(tmp_path / "in" / name, rows)
+    assert cli.main(["cluster-files", f"{tmp_path}/in", "2", f"{tmp_path}/out"]) == 0
+    reports = {path.name: len(text_lines(path)) for path in tmp_path.glob("out/reports/report=*")}
+    assert reports == {"report=a+b.txt": 7 + 60, "report=c.txt": 7 + 30}
+
+
+def test_a_folder_can_be_watched(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    np.savetxt(tmp_path / "in/a.txt", X)
+    save_model(spark, Mixture.around([[0, 0], [12, 12]]), str(tmp_path))
+    folders = (f"{tmp_path}/{name}" for name in ("in", "model", "out"))
+    assert cli.main(["watch-text", *folders, "--once"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out/labelled").where("cluster = 1").count() == 30
+
+
 def test_plain_columns_of_a_table_can_be_clustered(spark, tmp_path):
     spark.createDataFrame(X.tolist(), "a double, b float").write.parquet(f"{tmp_path}/in")
     command = [

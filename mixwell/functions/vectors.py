@@ -1,5 +1,6 @@
 """Checks and accessors for ``array<double>`` columns."""
 
+import json
 import math
 
 import numpy as np
@@ -21,8 +22,10 @@ def literal_sql(values: ArrayLike) -> str:
 
 
 def literal(values: ArrayLike) -> Column:
-    """A constant column of a double or nested arrays of doubles."""
-    return F.expr(literal_sql(values))
+    """A constant column of nested arrays of doubles, as one expression however large it is."""
+    array = np.asarray(values, dtype=np.float64)
+    schema = "array<" * array.ndim + "double" + ">" * array.ndim
+    return F.from_json(F.lit(json.dumps(array.tolist())), schema)
 
 
 def is_finite(value: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.density import distances_sq, linear_map
 from mixwell.functions.draws import lottery_number
+from mixwell.functions.vectors import literal
 from mixwell.model import Mixture
 from mixwell.operators.gaussians import table_gaussian
 from mixwell.operators.sampling import one_per_lot
@@ -33,10 +34,10 @@ def coreset(points: DataFrame, dim: int, size: int, row_id: str, seed: int = 1)
     if counts.sum() <= size:
         return points.select(row_id, F.lit(1.0).alias("weight"), "features")
     demand = counts * (1 + 2.0 ** (numbers % _SHELLS - 1))
-    lots = np.zeros(numbers.max() + 1, dtype=int)
+    lots = np.zeros(numbers.max() + 1)
     lots[numbers] = 1 + (size - len(numbers)) * demand // demand.sum()
     entrants = stratified.withColumn("ticket", lottery_number(seed, row_id))
-    lots_of_stratum = F.expr(f"array({', '.join(map(str, lots))})[stratum]")
+    lots_of_stratum = literal(lots)[F.col("stratum")].cast("int")
     winners = one_per_lot(entrants, dim, "stratum", lots_of_stratum, row_id)
     return winners.select(row_id, F.col("lot_size").cast("double").alias("weight"), "features")
 

@@ -19,7 +19,7 @@ MAX_HOT_KEYS = 100_000
 MIN_SALT_ROWS = 20_000
 
 # A long history is cut into time slots of about this many versions.
-VERSIONS_PER_SLOT = 16
+VERSIONS_PER_SLOT = 4
 MAX_SLOTS = 2**20
 
 

@@ -25,8 +25,12 @@ def import_report_models(
 
 
 def audit_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every report of ``report_lines`` against its own model."""
+    return audit_reports(read_table(spark, data_dir, "report_lines"))
+
+
+def audit_reports(lines: DataFrame) -> DataFrame:
     """Rescore each report's points under its own model, counting bad lines and wrong labels."""
-    lines = read_table(spark, data_dir, "report_lines")
     found = pin(reports.read_models(lines))
     models = found.where("sound").select("report_id", "k", "d", mixture_terms().alias("terms"))
     scored = score_with_terms(reports.read_points(lines, models), "cluster", "log_density")
@@ -42,14 +46,19 @@ def audit_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refit_saved_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Continue the fit of every report of ``report_lines``, lightly regularised."""
+    em = Em(max_iter=50, reg=0.01, min_count=1e-9)
+    return refit_reports(read_table(spark, data_dir, "report_lines"), em, output)
+
+
+def refit_reports(lines: DataFrame, em: Em, output: str | None = None) -> DataFrame:
     """Continue each sound report's fit on its own points, storing the new fits as ``models``."""
-    lines = read_table(spark, data_dir, "report_lines")
+    folder = output_folder(lines.sparkSession, output)
     models = pin(reports.read_models(lines).where("sound"))
     parsed = reports.read_points(lines, models.select("report_id", "k", "d"))
-    em = Em(max_iter=50, reg=0.01, min_count=1e-9)
     with cached(parsed.select("report_id", "line_no", "features").dropna()) as points:
         fits = fit_groups(points, models, em, key="report_id", row_id="line_no")
-        stored = store(fits.drop("previous"), output_folder(spark, output), "models")
+        stored = store(fits.drop("previous"), folder, "models")
     return stored.select(
         "report_id",
         "n_points",

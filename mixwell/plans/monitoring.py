@@ -1,9 +1,9 @@
 """Watch the current model at work: anomalies, drift and the quality of its clusters."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwell.operators import quality
+from mixwell.operators import anomalies, quality
 from mixwell.operators.preparation import by_day
 from mixwell.operators.ranking import lower_percentile, top_rows
 from mixwell.operators.scoring import score
@@ -35,76 +35,26 @@ def anomaly_rates_by_source(
 ) -> DataFrame:
     """Flag exactly the least likely ``percent`` of all points, with ties, and count them by source.
 
-    The points themselves are stored as ``flagged``.
+    The counts are stored as ``rates`` and the points themselves as ``flagged``.
     """
     folder = output_folder(spark, output)
     scores = _scored_points(spark, data_dir, "log_density")
     with cached(scores.select("point_id", "source_id", "log_density")) as scored:
-        threshold = F.lit(lower_percentile(scored, "log_density", percent)).cast("double")
-        anomalous = F.col("log_density") <= threshold
-        store(scored.where(anomalous), folder, "flagged")
-        rates = (
-            scored.where(F.isnotnull("source_id"))
-            .groupBy("source_id")
-            .agg(
-                F.count("*").alias("n_points"),
-                F.count_if(anomalous).alias("n_anomalous"),
-                F.avg(anomalous.cast("double")).alias("rate"),
-                F.min("log_density").alias("lowest_score"),
-            )
-        )
-        return store(rates.withColumn("threshold", threshold), folder, "rates")
+        threshold = lower_percentile(scored, "log_density", percent)
+        store(scored.where(F.col("log_density") <= F.lit(threshold)), folder, "flagged")
+        return store(anomalies.anomaly_rates(scored, "source_id", threshold), folder, "rates")
 
 
 def density_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Low quantiles of each cluster's log density, within a rank error of 1 in 10,000."""
-    shares = [per_mille / 1000 for per_mille in QUANTILES_PER_MILLE]
-    clusters = (
-        _scored_points(spark, data_dir, "cluster", "log_density")
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.percentile_approx("log_density", shares, 10_000).alias("quantiles"),
-        )
-    )
-    quantiles = F.explode(F.map_from_arrays(F.lit(list(QUANTILES_PER_MILLE)), "quantiles"))
-    return clusters.select("*", quantiles.alias("per_mille", "log_density")).select(
-        "cluster", "per_mille", "n_points", "log_density"
-    )
+    """Approximate low quantiles of each cluster's log density, for use as anomaly thresholds."""
+    points, model = valid_points(spark, data_dir), saved_model(spark, data_dir)
+    return anomalies.log_density_quantiles(points, model, QUANTILES_PER_MILLE)
 
 
 def daily_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each day: how well the model fits, the change since the day before, and how far the
-    component weights have shifted.
-    """
-    model = saved_model(spark, data_dir)
+    """Day by day, whether the current model still fits the points that come in."""
     rows = by_day(read_table(spark, data_dir, "points"))
-    shifts = (
-        F.abs(F.avg(F.col("responsibilities")[j]) - weight)
-        for j, weight in enumerate(model.weights.tolist())
-    )
-    days = (
-        score(rows, model, "log_density", "responsibilities")
-        .groupBy("day")
-        .agg(
-            F.count("log_density").alias("n_points"),
-            F.count_if(F.isnull("log_density")).alias("n_invalid"),
-            F.avg("log_density").alias("mean_log_density"),
-            F.count_if(F.col("log_density") < ANOMALOUS_LOG_DENSITY).alias("n_anomalous"),
-            (sum(shifts) / 2).alias("weight_shift"),
-        )
-        .where(F.col("n_points") > 0)
-    )
-    change = F.col("mean_log_density") - F.lag("mean_log_density").over(Window.orderBy("day"))
-    return days.select(
-        "day",
-        "n_points",
-        "n_invalid",
-        "mean_log_density",
-        change.alias("change"),
-        "n_anomalous",
-        "weight_shift",
-    )
+    return anomalies.drift(rows, saved_model(spark, data_dir), "day", ANOMALOUS_LOG_DENSITY)
 
 
 def cluster_exemplars(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -145,9 +95,9 @@ def cluster_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_principal_axes(spark: SparkSession, data_dir: str, n_axes: int = 3) -> DataFrame:
     """The main directions of each wide cluster, and the variance they explain."""
     points, model = valid_wide_points(spark, data_dir), saved_model(spark, data_dir, "wide")
-    return quality.principal_axes(points, model, n_axes).select(
-        "*", F.posexplode("loadings").alias("i", "loading")
-    ).select("cluster", "axis", "i", "variance", "explained", "loading")
+    axes = quality.principal_axes(points, model, n_axes)
+    loadings = axes.select("*", F.posexplode("loadings").alias("i", "loading"))
+    return loadings.select("cluster", "axis", "i", "variance", "explained", "loading")
 
 
 def model_migration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,20 @@
 """A fit that saves its state after every update, so that another run can finish it."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell.model import Mixture
-from mixwell.operators.em import FIT_SCHEMA, RUNNING, Em, Fit, advance
+from mixwell.operators.em import FIT_SCHEMA, RUNNING, Em, Fit, FitError, advance
 from mixwell.sources.tables import small_frame
 from mixwell.sources.versioned import VersionedTable
 
-_STATE_SCHEMA = f"run int, {FIT_SCHEMA}"
+_STATE_SCHEMA = f"run int, setup string, {FIT_SCHEMA}"
 
 
 class ResumableFit:
-    """The saved states of one fit. Use a new folder for other points, rules or another start."""
+    """The saved states of one fit. Use a new folder for other points."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -20,14 +22,17 @@ class ResumableFit:
 
     def run(self, points: DataFrame, start: Mixture, em: Em, halt_after: int | None = None) -> Fit:
         """Go on from the last complete state, until the fit ends or has ``halt_after`` updates."""
+        setup = hashlib.sha256(repr((em, start.as_row())).encode()).hexdigest()
         saved = self._states.read().collect()
+        if saved and saved[0]["setup"] != setup:
+            raise FitError("the saved state belongs to a fit with other rules or another start")
         fit = Fit.from_row(saved[0], start.cutoff) if saved else Fit.starting_from(start)
         run = saved[0]["run"] + 1 if saved else 1
         if fit.running:
             with em.blocks(points, start.dim).cached() as blocks:
                 while fit.running and (halt_after is None or fit.iterations < halt_after):
                     (fit,) = advance(blocks, [(fit, em)])
-                    state = [fit.as_row() | {"run": run}]
+                    state = [fit.as_row() | {"run": run, "setup": setup}]
                     self._states.replace(small_frame(self._spark, state, _STATE_SCHEMA))
         return fit.or_raise()
 

@@ -17,7 +17,7 @@ from mixwell.functions.vectors import is_valid
 from mixwell.model import Mixture
 from mixwell.operators.joins import Lookup
 from mixwell.sources.models import model_frame, to_components
-from mixwell.sources.text import INPUT_ORDER, number_lines, scan_lines, write_text
+from mixwell.sources.text import INPUT_ORDER, file_name_of, number_lines, scan_lines, write_text
 from mixwell.workspace import task_count
 
 # Part files carry five digits, so names sort in order only up to this many.
@@ -92,6 +92,12 @@ def read_report(spark: SparkSession, path: str, k: int, dim: int) -> DataFrame:
     )
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of a folder with one report per file, whose name is its ``report_id``."""
+    named = scan_lines(spark, path).withColumn("report_id", file_name_of("file_path"))
+    return number_lines(named, per_file=True).select("report_id", "line_no", "line_text")
+
+
 def _last_model_line() -> Column:
     return 1 + F.col("k").cast("bigint") * (1 + F.col("d"))
 
@@ -108,8 +114,11 @@ def read_models(lines: DataFrame) -> DataFrame:
     def fields_on(line: int) -> Column:
         return F.max(F.when(line_no == line, F.array_size(comma_numbers(F.col("line_text")))))
 
+    # Text is read for the first two lines only. Bare ids bring in the reports that lack both.
+    ids = lines.select("report_id")
+    openings = lines.where(line_no <= 2).unionByName(ids, allowMissingColumns=True)
     shapes = Lookup(
-        lines.groupBy("report_id").agg(fields_on(1).alias("k"), fields_on(2).alias("d")),
+        openings.groupBy("report_id").agg(fields_on(1).alias("k"), fields_on(2).alias("d")),
         ["report_id"],
     )
     # No model line lies beyond the longest model, which keeps most points out of the join.

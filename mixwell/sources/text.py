@@ -27,8 +27,8 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Replace the ``INPUT_ORDER`` columns of unfiltered lines by ``line_no``, from 1 across files.
+def number_lines(scanned: DataFrame, per_file: bool = False) -> DataFrame:
+    """Replace the ``INPUT_ORDER`` columns of unfiltered lines by ``line_no``, counted from 1.
 
     Lines are numbered within their input split and offset by the sizes of the splits before it,
     so they need no sort. They are stored first because splits change with the number of executors.
@@ -36,7 +36,8 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     lines = store(scanned, output_folder(scanned.sparkSession), "lines")
     split = ["file_path", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
-    shift = F.sum("size").over(Window.orderBy(*split)) - F.col("last")
+    so_far = Window.partitionBy(["file_path"] if per_file else []).orderBy(*split)
+    shift = F.sum("size").over(so_far) - F.col("last")
     shifted = Lookup(sizes.select(*split, shift.alias("shift")), split).attach_to(lines, "sequence")
     line_no = F.col("sequence") + F.col("shift")
     return shifted.withColumn("line_no", line_no).drop(*INPUT_ORDER, "shift")

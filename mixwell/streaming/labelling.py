@@ -60,9 +60,11 @@ class LineLabeller(_Labeller):
     schema = (
         "file_name string, line_text string, features array<double>, cluster int, status string"
     )
-    # Opening a file costs about as much as parsing this much text. Spark's far higher estimate
-    # would fill most tasks with a few small files and leave the large ones to a single task.
-    settings = {"spark.sql.files.openCostInBytes": "128k"}
+
+    def _settings(self) -> dict[str, str]:
+        # Opening a file costs about as much as parsing this much text. Spark's far higher estimate
+        # would fill most tasks with a few small files and leave the large ones to a single task.
+        return super()._settings() | {"spark.sql.files.openCostInBytes": "32k"}
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         parsed = parse_vectors(stream.select("file_name", "line_text"), self.model.dim)

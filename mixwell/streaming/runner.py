@@ -2,7 +2,6 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
@@ -87,9 +86,6 @@ def once_per_batch(
 class StreamJob(ABC):
     """A query that keeps its checkpoint and its tables in one folder, and resumes from there."""
 
-    # The query starts with these settings, where the session has none of its own.
-    settings: ClassVar[dict[str, str]] = _STATE_SETTINGS
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -102,14 +98,23 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
+    def _settings(self) -> dict[str, str]:
+        """Settings for the query, where the session has none of its own."""
+        tasks = str(task_count(self.spark))
+        return _STATE_SETTINGS | {
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+        }
+
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Run in the background. ``trigger`` is as for ``DataStreamWriter.trigger``."""
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        state_partitions = {"spark.sql.shuffle.partitions": str(task_count(self.spark))}
-        with default_settings(self.spark, self.settings | state_partitions):
+        with default_settings(self.spark, self._settings()):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived so far, stop, and return ``read``."""
-        self.start(stream, availableNow=True).awaitTermination()
+        # A file source plans its splits with the caller's session, not the query's copy of it.
+        with default_settings(self.spark, self._settings()):
+            self.start(stream, availableNow=True).awaitTermination()
         return self.read()

@@ -118,3 +118,5 @@ def test_a_resumed_fit_ignores_a_half_written_state(spark, blobs, tmp_path):
     _assert_same(fit, brute_force.em(blobs, Model.of(START.as_row()), order=3))
     runs = dict(resumed.updates().select("iteration", "run").collect())
     assert runs == {t: 1 if t == 1 else 2 for t in range(1, fit.iterations + 1)}
+    with pytest.raises(FitError, match="other rules"):
+        resumed.run(points, START, Em(order=4))

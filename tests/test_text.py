@@ -39,6 +39,17 @@ def test_a_report_is_complete_and_in_order_across_many_files(spark, tmp_path, mo
     assert text_lines(tmp_path / "report") == header + [f"{i / 4}, -1.0, 1" for i in range(500)]
 
 
+def test_models_are_recovered_from_a_folder_of_report_files(spark, tmp_path):
+    (tmp_path / "first run.txt").write_text("0.25, 0.75\n1\n2\n9\n0.5\n1.5, 0\n8, 1\n")
+    (tmp_path / "second run.txt").write_text("1.0\n3, 4\n1, 0\n")
+    models = reports.read_models(reports.read_archive(spark, str(tmp_path)))
+    expected = [
+        ("first run.txt", True, 2, 1, [0.25, 0.75], [[1], [9]], [[[2]], [[0.5]]]),
+        ("second run.txt", False, *[None] * 5),
+    ]
+    assert_rows(models, expected, key=1)
+
+
 @pytest.mark.parametrize("crash", [False, True])
 def test_a_watched_folder_gives_each_file_once(spark, tmp_path, crash):
     inbox = tmp_path / "inbox"

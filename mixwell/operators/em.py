@@ -4,6 +4,7 @@ One pass over the data under a model yields both that model's log-likelihood and
 next model, so a fit of ``T`` updates takes ``T + 1`` passes. Several fits can share each pass.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -17,6 +18,8 @@ from mixwell.functions import kernels
 from mixwell.model import PARAMETER_SCHEMA, Mixture
 from mixwell.operators.blocks import Blocks
 
+log = logging.getLogger(__name__)
+
 SHAPES = ("full", "diagonal", "scalar")
 
 RUNNING, CONVERGED, AT_LIMIT = "running", "converged", "at_limit"
@@ -227,6 +230,7 @@ def _after_pass(blocks: Blocks, fit: Fit, em: Em, sums: Sums) -> Fit:
     history = (*fit.log_likelihoods, float(sums.log_likelihood))
     status = str(em.status(np.array(history))) if sums.n_points > 0 else NO_POINTS
     fit = replace(fit, log_likelihoods=history, n_points=int(np.rint(sums.n_points)), status=status)
+    log.info("log-likelihood %.6f after %d updates (%s)", history[-1], len(history) - 1, status)
     if not fit.running:
         return fit
     updated = em.update(fit.model, fit.model.means, sums)
@@ -245,6 +249,9 @@ def finish(blocks: Blocks, runs: Sequence[tuple[Fit, Em]]) -> list[Fit]:
     fits = [fit for fit, _ in runs]
     while any(fit.running for fit in fits):
         fits = advance(blocks, [(fit, em) for fit, (_, em) in zip(fits, runs)])
+    for number, fit in enumerate(fits, 1):
+        if fit.failed:
+            log.warning("fit %d of %d broke off: %s", number, len(fits), fit.status)
     return fits
 
 

@@ -92,33 +92,21 @@ def as_of_join(
     few versions around its own time.
     """
     timeline = versions.groupBy(key, "valid_from").agg(F.max(version_id).alias(version_id))
-    histories = timeline.groupBy(key).agg(
-        F.min("valid_from").alias("_first"),
-        F.max("valid_from").alias("_last"),
-        F.least(F.floor(F.count("*") / VERSIONS_PER_SLOT), F.lit(MAX_SLOTS)).alias("_slots"),
-    )
-    busy = Lookup(histories.where(F.col("_slots") > 1), [key])
-
-    def slot_of(time: Column) -> Column:
-        inside = F.least(F.greatest(time, F.col("_first")), F.col("_last"))
-        share = _seconds(inside - F.col("_first")) / _seconds(F.col("_last") - F.col("_first"))
-        return F.coalesce(F.floor(share * F.col("_slots")), F.lit(0))
-
-    slotted = busy.attach_to(timeline, version_id, "left").withColumn(
-        "_slot", slot_of(F.col("valid_from"))
-    )
-    slots_covered = F.sequence("_slot", slot_of(F.coalesce("_until", "_last")))
+    busy = Lookup(_slot_grids(timeline, key), [key])
+    slotted = busy.attach_to(timeline, version_id, "left").withColumn("_slot", _slot("valid_from"))
+    slots_covered = F.sequence("_slot", _slot("_until"))
     spans = _with_span_ends(slotted, key).select(
         key, version_id, "_since", "_until", F.explode(slots_covered).alias("_slot")
     )
     payload = versions.drop(key)
-    candidates = Lookup(spans.join(payload, version_id), [key, "_slot"]).attach_to(
-        busy.attach_to(rows, row_id, "left").withColumn("_slot", slot_of(F.col(at))), row_id, "left"
-    )
-    # Spans cover all time, so exactly one candidate is left. It is blanked if it starts too late.
+    by_slot = Lookup(spans.join(payload, version_id), [key, "_slot"])
+    placed = busy.attach_to(rows, row_id, "left").withColumn("_slot", _slot(at))
+    candidates = by_slot.attach_to(placed, row_id, "left")
+    # Spans cover all time and a row without one takes the last, so exactly one candidate is left.
+    # It is blanked unless it had started by then.
     matched = candidates.where(
-        (F.isnull("_since") | (F.col(at) >= F.col("_since")))
-        & F.coalesce(F.col(at) < F.col("_until"), F.lit(True))
+        F.coalesce(F.col(at) >= F.col("_since"), F.lit(True))
+        & (F.isnull("_until") | (F.col(at) < F.col("_until")))
     )
     started = F.col("valid_from") <= F.col(at)
     return matched.select(
@@ -126,8 +114,33 @@ def as_of_join(
     )
 
 
-def _seconds(interval: Column) -> Column:
-    return interval.cast("decimal(18, 6)").cast("double")
+def _seconds(time: str) -> Column:
+    since_epoch = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return since_epoch.cast("decimal(18, 6)").cast("double")
+
+
+def _slot_grids(timeline: DataFrame, key: str) -> DataFrame:
+    """For each key with a long history: its number of ``_slots``, from ``_first`` to ``_last``.
+
+    The grid stops one interquartile range beyond the quartiles, so that a stray or placeholder
+    date cannot squeeze all other versions into one slot.
+    """
+    time = _seconds("valid_from")
+    quartiles = F.percentile_approx(time, [0.25, 0.75], 100)
+    reach = quartiles[1] - quartiles[0]
+    grids = timeline.groupBy(key).agg(
+        F.greatest(F.min(time), quartiles[0] - reach).alias("_first"),
+        F.least(F.max(time), quartiles[1] + reach).alias("_last"),
+        F.least(F.floor(F.count("*") / VERSIONS_PER_SLOT), F.lit(MAX_SLOTS)).alias("_slots"),
+    )
+    return grids.where((F.col("_slots") > 1) & (F.col("_last") > F.col("_first")))
+
+
+def _slot(time: str) -> Column:
+    """The slot of a time in its key's grid. Null takes the last; without a grid there is one."""
+    share = (_seconds(time) - F.col("_first")) / (F.col("_last") - F.col("_first"))
+    inside = F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0))
+    return F.coalesce(F.floor(inside * F.col("_slots")), F.lit(0))
 
 
 def _with_span_ends(slotted: DataFrame, key: str) -> DataFrame:

@@ -38,6 +38,10 @@ SCHEMAS = {
         "source_id bigint, mean array<double>, cov_scalar double, cov_diag array<double>, "
         "cov_matrix array<array<double>>, draws int"
     ),
+    # Of these tables, only the columns that the jobs use.
+    "embeddings": "vec_id bigint, embedding array<float>",
+    "events": "value double",
+    "lineitem": "l_quantity double, l_extendedprice double, l_discount double, l_tax double",
 }
 
 
@@ -47,9 +51,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table, under its declared schema if it has one."""
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, name))
+    """A table, under its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def valid_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,6 +47,7 @@ def test_as_of_join_matches_a_search_through_all_versions(spark):
         return datetime(2025, 3, 9) + timedelta(minutes=int(rng.integers(low, high)))
 
     spans = [(1, 0, 200)] * 300 + [(1, 900, 1000)] * 50 + [(2, 400, 403)] * 5 + [(3, 500, 501)] * 60
+    spans += [(1, -(10**8), -(10**8) + 9), (1, 10**9, 10**9 + 9)]
     versions = [
         {"key": key, "version": -i, "valid_from": some_time(low, high)}
         for i, (key, low, high) in enumerate(spans)
@@ -70,3 +71,12 @@ def test_as_of_join_matches_a_search_through_all_versions(spark):
         started = [pair for pair in own if row["at"] and pair[0] <= row["at"]]
         expected.append((row["id"], max(started)[1] if started else None))
     assert_rows(joined.select("id", "version"), expected, key=1)
+
+
+def test_placeholder_dates_do_not_crowd_a_history_into_one_slot(spark):
+    time = "TIMESTAMP_NTZ '2025-01-01' + IF(id < 3, (id - 1) * 9e6, id) * INTERVAL 1 HOUR"
+    timeline = spark.range(4000).selectExpr("1 AS key", f"{time} AS valid_from")
+    slots = timeline.join(
+        joins._slot_grids(timeline, "key"), "key"
+    ).groupBy(joins._slot("valid_from"))
+    assert slots.count().agg(F.max("count")).first()[0] <= 2 * joins.VERSIONS_PER_SLOT

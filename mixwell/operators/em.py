@@ -79,6 +79,9 @@ class Em:
     log-likelihood gain, or after ``max_iter`` updates. Each updated covariance is reduced to
     ``shape`` and gets ``reg`` added to its diagonal. A component with no responsibility, or less
     than ``min_count``, keeps its mean and covariance at weight 0.
+
+    A covariance that collapses to zero ends the fit as a failure. With ``allow_collapse`` it only
+    causes a warning, and counts as a singular covariance of rank 0.
     """
 
     order: float = 6
@@ -86,6 +89,7 @@ class Em:
     reg: float = 0.0
     shape: str = "full"
     min_count: float = 0.0
+    allow_collapse: bool = False
 
     def __post_init__(self) -> None:
         if self.shape not in SHAPES:
@@ -240,7 +244,9 @@ def _after_pass(blocks: Blocks, fit: Fit, em: Em, sums: Sums) -> Fit:
     if not updated.is_finite:
         return replace(fit, status=OVERFLOWED)
     if not (updated.factors.rank.all() and updated.factors.semidefinite.all()):
-        return replace(fit, status=COLLAPSED)
+        if not em.allow_collapse:
+            return replace(fit, status=COLLAPSED)
+        log.warning("update %d: %s", len(history), _FAILURES[COLLAPSED])
     return replace(fit, model=updated, previous=fit.model)
 
 

@@ -1,4 +1,7 @@
-"""Fits from a saved starting model. Each writes its result as the table ``model``."""
+"""Fits from a saved starting model. Each writes its result as the table ``model``.
+
+These fits report what EM makes of their start, so a collapsed covariance does not stop them.
+"""
 
 from dataclasses import replace
 
@@ -57,7 +60,8 @@ def fit_from_saved_start(
     spark: SparkSession, data_dir: str, output: str | None = None, start: str = "start"
 ) -> DataFrame:
     """Fit ``points`` to convergence and list the model."""
-    fit = fit_mixture(valid_points(spark, data_dir), saved_start(spark, data_dir, start))
+    points = valid_points(spark, data_dir)
+    fit = fit_mixture(points, saved_start(spark, data_dir, start), Em(allow_collapse=True))
     saved = save_fit(spark, fit, output_folder(spark, output))
     return model_cells(saved).select(*CELL_COLUMNS, "iterations", "log_likelihood")
 
@@ -68,7 +72,8 @@ def fit_and_label_points(
     """A quick fit, with each point's label from the last E-step and from the final model."""
     folder = output_folder(spark, output)
     points = valid_points(spark, data_dir)
-    fit = fit_mixture(points, saved_start(spark, data_dir, "start"), Em(order=2))
+    start = saved_start(spark, data_dir, "start")
+    fit = fit_mixture(points, start, Em(order=2, allow_collapse=True))
     save_fit(spark, fit, folder)
     labelled = score(score(points, fit.previous, "cluster"), fit.model, "cluster", prefix="final_")
     return store(labelled.select("point_id", "cluster", "final_cluster"), folder, "assignments")
@@ -80,7 +85,7 @@ def fit_convergence_trace(
     """The log-likelihood and its gain after every update of a fit from a poor start."""
     folder = output_folder(spark, output)
     start = saved_start(spark, data_dir, "start_c")
-    fit = fit_mixture(valid_points(spark, data_dir), start, Em(max_iter=1000))
+    fit = fit_mixture(valid_points(spark, data_dir), start, Em(max_iter=1000, allow_collapse=True))
     save_fit(spark, fit, folder)
     gains = [None, *np.diff(fit.log_likelihoods).tolist()]
     rows = [
@@ -103,16 +108,18 @@ def fit_resume_after_stop(
     """Fit in two runs that share only their saved state, and list the model after every update."""
     folder = output_folder(spark, output)
     points, start = valid_points(spark, data_dir), saved_start(spark, data_dir, "start")
-    ResumableFit(spark, f"{folder}/state").run(points, start, Em(), halt_after)
+    em = Em(allow_collapse=True)
+    ResumableFit(spark, f"{folder}/state").run(points, start, em, halt_after)
     resumed = ResumableFit(spark, f"{folder}/state")
-    save_fit(spark, resumed.run(points, start, Em()), folder)
+    save_fit(spark, resumed.run(points, start, em), folder)
     return model_cells(resumed.updates()).select("iteration", *CELL_COLUMNS, "run")
 
 
 def fit_wide_points(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit ``wide_points``, whose covariances are singular, and list the model with its ranks."""
     start = saved_start(spark, data_dir, "wide_start", WIDE_DIM)
-    fit = fit_mixture(valid_wide_points(spark, data_dir), start, Em(max_iter=100))
+    em = Em(max_iter=100, allow_collapse=True)
+    fit = fit_mixture(valid_wide_points(spark, data_dir), start, em)
     ranks = fit.model.factors.rank.tolist()
     saved = save_fit(spark, fit, output_folder(spark, output), ranks=ranks)
     rank = F.col("ranks")[F.col("component")].alias("rank")
@@ -125,7 +132,7 @@ def fit_on_sample(
     """Fit a uniform sample, so that no update reads the whole table, and then label every point."""
     points = valid_points(spark, data_dir).select("point_id", "features")
     sample = pin(sample_exactly(points, size, "point_id"))
-    fit = fit_mixture(sample, saved_start(spark, data_dir, "start"))
+    fit = fit_mixture(sample, saved_start(spark, data_dir, "start"), Em(allow_collapse=True))
     save_fit(spark, fit, output_folder(spark, output))
     drawn = Lookup(sample.select("point_id", "draw"), ["point_id"])
     labelled = score(drawn.attach_to(points, "point_id", "left"), fit.model, "cluster")
@@ -141,7 +148,8 @@ def fit_on_coreset(
     """
     points = valid_points(spark, data_dir)
     stand_ins = pin(coreset(points, POINT_DIM, size, "point_id"))
-    fit = fit_mixture(stand_ins, saved_start(spark, data_dir, "start"), WeightedEm())
+    start = saved_start(spark, data_dir, "start")
+    fit = fit_mixture(stand_ins, start, WeightedEm(allow_collapse=True))
     totals = {
         "iterations": fit.iterations,
         "coreset_log_likelihood": fit.log_likelihood,
@@ -157,7 +165,7 @@ def fit_with_missing_features(
     """Fit all points that have at least one of their features, and list the model."""
     points = read_table(spark, data_dir, "points").where(count_gaps(POINT_DIM) < POINT_DIM)
     start = saved_start(spark, data_dir, "start")
-    fit = fit_mixture(points, start, MissingFeaturesEm(max_iter=100))
+    fit = fit_mixture(points, start, MissingFeaturesEm(max_iter=100, allow_collapse=True))
     saved = save_fit(spark, fit, output_folder(spark, output))
     return model_cells(saved).select(*CELL_COLUMNS, "n_points", "iterations", "log_likelihood")
 
@@ -171,7 +179,7 @@ def fit_with_noise_component(
     """
     points = valid_points(spark, data_dir)
     start = NoisyMixture.covering(points, saved_start(spark, data_dir, "start"), noise_weight=0.01)
-    em = NoiseEm(max_iter=100)
+    em = NoiseEm(max_iter=100, allow_collapse=True)
     with em.blocks(points, POINT_DIM).cached() as blocks:
         fit = fit_blocks(blocks, start, em)
         sizes = F.lit(cluster_sizes(blocks, fit.model)).cast("array<bigint>")
@@ -199,7 +207,8 @@ def fit_with_noise_component(
 def fit_semi_supervised(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Spread hand-given labels to all points. A point labelled with a component stays in it."""
     points = valid_points(spark, data_dir)
-    fit = fit_mixture(points, saved_start(spark, data_dir, "start"), PinnedEm(max_iter=100))
+    start = saved_start(spark, data_dir, "start")
+    fit = fit_mixture(points, start, PinnedEm(max_iter=100, allow_collapse=True))
     save_fit(spark, fit, output_folder(spark, output))
     pinned = F.coalesce(F.col("label").between(0, fit.model.k - 1), F.lit(False))
     return score(points, fit.model, "cluster", "confidence").select(

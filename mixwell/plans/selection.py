@@ -65,7 +65,8 @@ def fit_best_of_restarts(
 ) -> DataFrame:
     """Fit from three saved starts side by side, and keep the fit with the best log-likelihood."""
     starts = saved_models(spark, data_dir, "start", "start_b", "start_c")
-    return _compare_restarts(valid_points(spark, data_dir), starts, Em(max_iter=100), output)
+    em = Em(max_iter=100, allow_collapse=True)
+    return _compare_restarts(valid_points(spark, data_dir), starts, em, output)
 
 
 def fit_seeded_restarts(
@@ -79,7 +80,7 @@ def fit_seeded_restarts(
     points = valid_points(spark, data_dir)
     drawn = draw_starts(points, POINT_DIM, k, seeds, "point_id")
     starts = {f"seed_{seed}": start.model for seed, start in drawn.items()}
-    return _compare_restarts(points, starts, Em(order=5, max_iter=30), output)
+    return _compare_restarts(points, starts, Em(order=5, max_iter=30, reg=1e-6), output)
 
 
 def _compare_restarts(
@@ -151,7 +152,7 @@ def cross_validate_covariance_shapes(
             "test_log_density": _mean_or_none(result.test_log_likelihood, result.n_test),
         }
         for result in model_search.cross_validate_shapes(
-            points, start, Em(order=4, max_iter=50), n_folds
+            points, start, Em(order=4, max_iter=50, allow_collapse=True), n_folds
         )
     ]
     schema = (
@@ -166,7 +167,7 @@ def fit_kmeans_start(spark: SparkSession, data_dir: str, output: str | None = No
     start = saved_start(spark, data_dir, "start_c")
     with Blocks(valid_points(spark, data_dir), POINT_DIM).cached() as blocks:
         centres = model_search.k_means(blocks, start.means, sweeps=5)
-        fit = fit_blocks(blocks, Mixture.around(centres))
+        fit = fit_blocks(blocks, Mixture.around(centres), Em(allow_collapse=True))
     saved = save_fit(spark, fit, output_folder(spark, output), centres=literal(centres))
     centre = F.expr("centres[component][i]").alias("centre_i")
     return model_cells(saved).select(*CELL_COLUMNS, centre, "iterations", "log_likelihood")
@@ -180,9 +181,10 @@ def split_merge_refit(
     Step 0 is the plain fit. Each later step merges component ``freed`` into ``kept``, cuts
     ``split`` in two, and refits to a higher log-likelihood. The last step is the model written.
     """
+    em = Em(max_iter=100, allow_collapse=True)
     with Blocks(valid_points(spark, data_dir), POINT_DIM).cached() as blocks:
-        stuck = fit_blocks(blocks, saved_start(spark, data_dir, start), Em(max_iter=100))
-        repairs = model_search.split_and_merge(blocks, stuck, Em(max_iter=100))
+        stuck = fit_blocks(blocks, saved_start(spark, data_dir, start), em)
+        repairs = model_search.split_and_merge(blocks, stuck, em)
     steps = [({}, stuck), *((move._asdict(), fit) for move, fit in repairs)]
     final = steps[-1][1]
     save_fit(spark, final, output_folder(spark, output))

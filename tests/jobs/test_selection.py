@@ -41,7 +41,7 @@ def test_fit_seeded_restarts_continues_the_seeded_starts(spark, tables):
     expected = []
     for seed, rows in cells.items():
         means = sorted({(row["component"], row["i"], row["mean_i"]) for row in rows})
-        run = brute_force.em(x, Model.at(np.array(means)[:, 2].reshape(3, 3)), 5, 30)
+        run = brute_force.em(x, Model.at(np.array(means)[:, 2].reshape(3, 3)), 5, 30, reg=1e-6)
         expected.append((f"seed_{seed}", *run.outcome))
     result = selection.fit_seeded_restarts(spark, tables.folder)
     assert_rows(

@@ -93,6 +93,13 @@ def test_identical_rows_need_regularisation(spark):
     assert fit.model.covs.tolist() == [[[0.5, 0], [0, 0.5]]]
 
 
+def test_a_collapse_can_be_allowed(spark, caplog):
+    x, start = np.array([[0.1, 0.7]] * 7), Mixture.around([[3, 3]])
+    fit = fit_mixture(points_frame(spark, x), start, Em(allow_collapse=True))
+    _assert_same(fit, brute_force.em(x, Model.of(start.as_row())))
+    assert fit.model.factors.rank.tolist() == [0] and "collapsed" in caplog.text
+
+
 @pytest.mark.parametrize(
     ("features", "message"),
     [

@@ -72,6 +72,7 @@ def component_sums(
 def _unrolled_sums(
     points: DataFrame, weights: str, centres: np.ndarray, by: Sequence[str]
 ) -> DataFrame:
+    """One scalar aggregate per distinct sum, compiled together with the scan."""
     k, dim = centres.shape
     x, w = density.coordinates_sql("features", dim), density.coordinates_sql(weights, k)
     sums = ["count(*) AS n_points", "sum(log_density) AS log_likelihood"]
@@ -117,6 +118,7 @@ def _batched_sums(
     centres: np.ndarray,
     by: Sequence[str],
 ) -> DataFrame:
+    """Matrix products on Arrow batches. ``weigh`` gives a batch's log densities and weights."""
     k, dim = centres.shape
 
     def sums_of(group: pa.RecordBatch) -> pa.RecordBatch:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixwell.functions.density import is_narrow
 from mixwell.functions.draws import lottery_number, uniform
 from mixwell.functions.vectors import literal
 from mixwell.model import Mixture
@@ -55,14 +56,18 @@ def _number_draws(winners: DataFrame) -> DataFrame:
 def one_per_lot(entrants: DataFrame, dim: int, by: str, lots: Column, row_id: str) -> DataFrame:
     """Deal each group into ``lots`` lots by the rows' ``ticket``, and keep each lot's lowest.
 
-    ``lot_size`` tells how many rows a winner stands for. This is a plain hash aggregate, so only
-    one row per lot leaves each task.
+    ``lot_size`` tells how many rows a winner stands for. This is a plain aggregate, so only one
+    row per lot leaves each task.
     """
-    vector = ", ".join(f"min_by(features[{i}], ticket)" for i in range(dim))
+    # Aggregating an array makes Spark sort each task's rows. Entry by entry, it hashes them.
+    if is_narrow(1, dim):
+        vector = F.array(*(F.expr(f"min_by(features[{i}], ticket)") for i in range(dim)))
+    else:
+        vector = F.min_by("features", "ticket")
     return entrants.groupBy(by, F.pmod("ticket", lots).alias("lot")).agg(
         F.min("ticket").alias("ticket"),
         F.min_by(row_id, "ticket").alias(row_id),
-        F.expr(f"array({vector})").alias("features"),
+        vector.alias("features"),
         F.count("*").alias("lot_size"),
     )
 
@@ -113,10 +118,11 @@ def draw_group_starts(points: DataFrame, key: str, k: int, row_id: str, seed: in
 
     Besides the parameters, ``start_ids`` holds the first row with each chosen vector.
     """
-    vectors = points.groupBy(key, "features").agg(F.min(row_id).alias(row_id))
-    entrants = vectors.withColumn("_ticket", lottery_number(seed, "features"))
+    entrants = points.withColumn("_ticket", uniform(seed, "features"))
+    shortlist = ranking.lowest_candidates(entrants, [key], "_ticket", "features", k)
+    vectors = shortlist.groupBy(key, "features", "_ticket").agg(F.min(row_id).alias(row_id))
     picks = (
-        ranking.top_per_group(entrants, [key], ["_ticket", row_id], k)
+        ranking.top_per_group(vectors, [key], ["_ticket", row_id], k)
         .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "features", row_id))).alias("picks"))
         .where(F.size("picks") == k)

@@ -127,6 +127,7 @@ def _score_unrolled(
 
 
 def _score_terms_unrolled(points: DataFrame, dim: int, scores: Sequence[str]) -> DataFrame:
+    """Score through an array of log joints, which is as long as the row's mixture."""
     size, x = factors.term_size(dim), [f"_x{i}" for i in range(dim)]
     split = _UNROLLED_COMPONENTS * size
     first = ", ".join(factors.term_log_joint_sql(x, str(start)) for start in range(0, split, size))

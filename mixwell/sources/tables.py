@@ -76,4 +76,4 @@ def store(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] =
     """Write the table ``name`` in ``folder``, in place of an earlier one, and read it back."""
     path = f"{folder}/{name}"
     rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

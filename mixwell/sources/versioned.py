@@ -18,7 +18,7 @@ from mixwell.sources.tables import small_frame
 
 DELETED = "_deleted"
 
-_FOLDER = re.compile(r"(\d{10})-(full|changes)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"(\d{10})-(full|changes)-[0-9a-f]+")
 
 
 class _Version(NamedTuple):
@@ -110,15 +110,26 @@ class VersionedTable:
 
     def _versions(self, since_full: bool = True) -> list[_Version]:
         """The complete steps in order: from the last one that stored the whole table, or all."""
-        hadoop_path = self._spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self._path)
-        files = root.getFileSystem(self._spark._jsc.hadoopConfiguration())
-        listing = files.listStatus(root) if files.exists(root) else []
+        folder = _Folder(self._spark, self._path)
         found = []
-        for name in sorted((entry.getPath().getName() for entry in listing), reverse=True):
-            path = f"{self._path}/{name}"
-            if (parts := _FOLDER.fullmatch(name)) and files.exists(hadoop_path(path, "_SUCCESS")):
-                found.append(_Version(int(parts[1]), parts[2] == "full", path))
+        for name in sorted(folder.names(), reverse=True):
+            if (parts := _VERSION_NAME.fullmatch(name)) and folder.has(f"{name}/_SUCCESS"):
+                found.append(_Version(int(parts[1]), parts[2] == "full", f"{self._path}/{name}"))
                 if since_full and found[-1].is_full:
                     break
         return found[::-1]
+
+
+class _Folder:
+    """A folder on any file system that Spark can read, seen through Hadoop's API."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._root.suffix(f"/{name}"))
+
+    def names(self) -> list[str]:
+        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
+        return [entry.getPath().getName() for entry in entries]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mixwell.folders import Folder
 from mixwell.operators.ranking import latest_per_key
 from mixwell.sources.tables import small_frame
 
@@ -110,7 +111,7 @@ class VersionedTable:
 
     def _versions(self, since_full: bool = True) -> list[_Version]:
         """The complete steps in order: from the last one that stored the whole table, or all."""
-        folder = _Folder(self._spark, self._path)
+        folder = Folder(self._spark, self._path)
         found = []
         for name in sorted(folder.names(), reverse=True):
             if (parts := _VERSION_NAME.fullmatch(name)) and folder.has(f"{name}/_SUCCESS"):
@@ -118,18 +119,3 @@ class VersionedTable:
                 if since_full and found[-1].is_full:
                     break
         return found[::-1]
-
-
-class _Folder:
-    """A folder on any file system that Spark can read, seen through Hadoop's API."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._root = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
-
-    def has(self, name: str) -> bool:
-        return self._files.exists(self._root.suffix(f"/{name}"))
-
-    def names(self) -> list[str]:
-        entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
-        return [entry.getPath().getName() for entry in entries]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from mixwell.sources.tables import small_frame
+from mixwell.workspace import shared_folder
 from tests import brute_force
 
 
@@ -67,6 +68,11 @@ def text_lines(folder: Path) -> list[str]:
     ]
 
 
+def checkpoints(spark: SparkSession) -> set[Path]:
+    """The checkpoints that now lie in the shared folder."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).rglob("rdd-*"))
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from mixwell.workspace import cached, default_settings, shared_folder
+from mixwell.workspace import cached, default_settings, pin, release, shared_folder
+from tests.helpers import checkpoints
 
 
 def _cluster_session(folder: str | None) -> Mock:
@@ -37,3 +38,12 @@ def test_defaults_yield_to_the_session_and_do_not_last(spark):
     with default_settings(spark, {chosen: "3", unset: "5"}):
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
     assert spark.conf.get(unset, None) is None
+
+
+def test_release_deletes_only_what_pin_wrote(spark):
+    before = checkpoints(spark)
+    kept, dropped = pin(spark.range(3)), pin(spark.range(4))
+    assert len(checkpoints(spark) - before) == 2
+    release(dropped, dropped, kept.select("id"), spark.range(5))
+    assert len(checkpoints(spark) - before) == 1
+    assert kept.count() == 3

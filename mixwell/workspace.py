@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from weakref import WeakKeyDictionary
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,8 +13,6 @@ from mixwell.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_pinned: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -38,14 +35,14 @@ def pin(rows: DataFrame) -> DataFrame:
     shared_folder(rows.sparkSession)
     pinned = rows.checkpoint()
     path = pinned._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    _pinned[pinned] = OwnFolder(rows.sparkSession, path)
+    pinned._pinned_in = OwnFolder(rows.sparkSession, path)
     return pinned
 
 
 def release(*pinned: DataFrame) -> None:
     """Delete the files of results of ``pin`` that nothing will read again. Others are left alone."""
     for rows in pinned:
-        if folder := _pinned.pop(rows, None):
+        if folder := vars(rows).pop("_pinned_in", None):
             folder.remove()
 
 

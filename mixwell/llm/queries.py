@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwell.llm import bpe, simhash
+from mixwell.llm import bpe, decontamination, licenses, simhash, substring_dedup, top_k
 from mixwell.llm.vocabulary import Vocabulary
 from mixwell.sources.tables import table_path
 from mixwell.workspace import spread_out
@@ -54,3 +54,31 @@ def bpe_round_trip(
         _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
         _sha256(bpe.decode("token_ids", vocabulary)).alias("decoded_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and benchmark item of which it holds at least half, with the tiles."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(_documents(spark, data_dir), benchmark)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-word passages of earlier ones, and a digest of the rest."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir), window=50)
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five other quantized embeddings of highest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantize("embedding", 256).alias("vector")
+    )
+    return top_k.top_k_join(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The common licences whose notices each document holds, and where."""
+    return licenses.scan_licenses(_documents(spark, data_dir))

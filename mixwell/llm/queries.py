@@ -9,7 +9,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwell.llm import bpe, decontamination, licenses, simhash, substring_dedup, top_k
+from mixwell.llm import (
+    bpe,
+    decontamination,
+    language_id,
+    licenses,
+    pii,
+    simhash,
+    substring_dedup,
+    top_k,
+    toxicity,
+)
 from mixwell.llm.vocabulary import Vocabulary
 from mixwell.sources.tables import table_path
 from mixwell.workspace import spread_out
@@ -35,6 +45,11 @@ def _sha256(text: Column | str) -> Column:
     return F.sha2(text, 256)
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's id leaves this remainder. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id of its group of near duplicates."""
     groups = simhash.near_duplicate_groups(
@@ -82,3 +97,42 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common licences whose notices each document holds, and where."""
     return licenses.scan_licenses(_documents(spark, data_dir))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pattern matches, counted by kind and as a digest, and all its spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")
+
+    documents = _documents(spark, data_dir)
+    base = F.filter("spans", lambda span: span.by_pattern)
+    return pii.find_personal_data(documents, pii.fit_pii_model(documents)).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")),
+        _sha256(listed(base)).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, by a model from which a quarter is ``held_out``."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(2, 4)
+    model = language_id.fit_language_model(documents.where(~held_out))
+    return language_id.identify_languages(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. The labels of a fifth are ``held_out``."""
+    documents, held_out = _documents(spark, data_dir), _in_fold(0, 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity_model(documents, labels))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "passages"
+    )

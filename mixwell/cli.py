@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell import plans
+from mixwell.functions.kernels import EIGENVALUE_CUTOFF
+from mixwell.functions.text import SEPARATORS
 from mixwell.operators.em import Em, FitError
 from mixwell.operators.preparation import usual_dimension
 from mixwell.plans.clustering import cluster_files_separately, cluster_points, cluster_text_files
@@ -37,24 +39,26 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _cluster_text(spark: SparkSession, args: argparse.Namespace) -> None:
+    options = {"dim": args.dim, "reg": args.reg, "cutoff": args.cutoff, "separator": args.separator}
     result = cluster_text_files(
-        spark, args.input, args.k, args.output, args.order, args.seed, dim=args.dim, reg=args.reg
+        spark, args.input, args.k, args.output, args.order, args.seed, **options
     )
     _show_model(result.model)
 
 
 def _cluster_table(spark: SparkSession, args: argparse.Namespace) -> None:
     table = spark.read.parquet(args.input).withColumn("features", F.expr(args.features))
-    options = {"dim": args.dim, "row_id": args.id, "reg": args.reg}
+    options = {"dim": args.dim, "row_id": args.id, "reg": args.reg, "cutoff": args.cutoff}
     result = cluster_points(table, args.k, args.output, args.order, args.seed, **options)
     _show_model(result.model)
 
 
 def _cluster_files(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = read_lines(spark, args.input)
-    dim = args.dim or usual_dimension(parse_vectors(lines))
+    dim = args.dim or usual_dimension(parse_vectors(lines, separator=args.separator))
     em = Em(order=args.order, max_iter=args.max_iter, reg=args.reg)
-    labelled = cluster_files_separately(lines, args.k, dim, em, args.output, args.seed)
+    options = {"cutoff": args.cutoff, "separator": args.separator}
+    labelled = cluster_files_separately(lines, args.k, dim, em, args.output, args.seed, **options)
     labelled.select("file_name", "n_points", "iterations").distinct().show(truncate=False)
 
 
@@ -63,7 +67,8 @@ def _show_model(model: DataFrame) -> None:
 
 
 def _label_text(spark: SparkSession, args: argparse.Namespace) -> None:
-    label_text_files(spark, args.input, load_model(spark, args.model, args.name), args.output)
+    model = load_model(spark, args.model, args.name)
+    label_text_files(spark, args.input, model, args.output, args.separator)
 
 
 def _watch_text(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,6 +99,12 @@ def _add_fit_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--seed", type=int, default=1, help="picks the start (default 1)")
     command.add_argument("--dim", type=int, help="the vector length (default: the most common)")
     command.add_argument("--reg", type=float, default=0.0, help="added to covariance diagonals")
+    command.add_argument(
+        "--cutoff",
+        type=float,
+        default=EIGENVALUE_CUTOFF,
+        help="eigenvalues up to this share of the largest count as zero (default %(default).2g)",
+    )
 
 
 def _add_label_arguments(command: argparse.ArgumentParser) -> None:
@@ -127,6 +138,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_label_arguments(label)
     label.set_defaults(action=_label_text)
 
+    for reader in (text, files, label):
+        reader.add_argument(
+            "--separator", choices=SEPARATORS, help="default: commas if a line has any, else blanks"
+        )
+
     watch = commands.add_parser("watch-text", help="label text files as they arrive in a folder")
     _add_label_arguments(watch)
     watch.add_argument("--once", action="store_true", help="stop after the files that are there")

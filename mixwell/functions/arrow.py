@@ -7,6 +7,8 @@ import pyarrow as pa
 
 # Tasks work on about this many numbers at a time, so temporaries stay in the processor's cache.
 CHUNK_VALUES = 16_384
+# Offsets from all components of a model at once are held to about this many.
+OFFSET_VALUES = 8 * CHUNK_VALUES
 
 
 def flat_values(column: pa.Array) -> np.ndarray:

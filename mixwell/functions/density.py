@@ -43,13 +43,16 @@ def distance_sql(x: Sequence[str], mean: np.ndarray, whitening: np.ndarray) -> s
     return " + ".join(f"pow({form}, 2D)" for form in linear_forms_sql(x, mean, whitening))
 
 
-def _on_batches(function: Callable[[np.ndarray], np.ndarray], vector: str, dim: int) -> Column:
+def on_batches(
+    function: Callable[[np.ndarray], np.ndarray], vector: str, dim: int, k: int = 1
+) -> Column:
     """Apply a function from ``(d, n)`` to ``(m, n)`` to the valid vectors; others give ``[]``."""
 
     @F.arrow_udf("array<double>")
     def apply_to_batch(vectors: pa.Array) -> pa.Array:
         x = arrow.to_dense(vectors.drop_null(), dim).T
-        parts = [function(x[:, rows]) for rows in arrow.chunks(max(x.shape[1], 1), dim)]
+        steps = arrow.chunks(max(x.shape[1], 1), k * dim, arrow.OFFSET_VALUES)
+        parts = [function(x[:, rows]) for rows in steps]
         values = np.concatenate(parts, axis=1)
         return arrow.nest(pa.array(values.T.ravel()), (arrow.lengths(vectors) > 0) * len(values))
 
@@ -63,7 +66,7 @@ def linear_map(origin: np.ndarray, matrix: np.ndarray, vector: str = "features")
         forms = linear_forms_sql(coordinates_sql(vector, dim), origin, matrix)
         mapped = F.array(*map(F.expr, forms))
     else:
-        mapped = _on_batches(lambda x: matrix @ (x - origin[:, None]), vector, dim)
+        mapped = on_batches(lambda x: matrix @ (x - origin[:, None]), vector, dim)
     return F.when(is_valid(vector, dim), mapped)
 
 
@@ -77,7 +80,7 @@ def distances_sq(model: Mixture, vector: str = "features") -> Column:
         terms = [distance_sql(x, *pair) for pair in zip(model.means, model.whitening)]
         distances = F.array(*map(F.expr, terms))
     else:
-        distances = _on_batches(model.distances_sq, vector, model.dim)
+        distances = on_batches(model.distances_sq, vector, model.dim, model.k)
     return F.when(is_valid(vector, model.dim), distances)
 
 

@@ -4,11 +4,11 @@ Spark has no eigendecomposition, so a table of models is factorised on Arrow bat
 it is joined to the points that it scores.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixwell.functions import arrow, kernels
@@ -59,31 +59,48 @@ def factors_of(cov: Column | str, *names: str, cutoff: float = kernels.EIGENVALU
 
 
 def model_stacks(
-    weights: pa.Array, means: pa.Array, covs: pa.Array, cutoff: float = kernels.EIGENVALUE_CUTOFF
+    weights: pa.Array, means: pa.Array, covs: pa.Array, cutoffs: pa.Array
 ) -> Iterator[tuple[np.ndarray, Mixture]]:
-    """The mixtures in parameter columns, as one stack per ``k`` and dimension with its rows."""
+    """The mixtures in these columns, as one stack per ``k``, dimension and cutoff with its rows."""
     ks = arrow.lengths(weights)
     dims = arrow.lengths(means.flatten())[np.cumsum(ks) - ks]
-    for (k, dim), rows in arrow.rows_by_value(ks, dims):
+    choices, choice = np.unique(cutoffs.to_numpy(), return_inverse=True)
+    for (k, dim, chosen), rows in arrow.rows_by_value(ks, dims, choice):
         columns = zip((weights, means, covs), ((k,), (k, dim), (k, dim, dim)))
         parameters = (arrow.to_dense(column.take(rows), *shape) for column, shape in columns)
-        yield rows, Mixture(*parameters, cutoff)
+        yield rows, Mixture(*parameters, float(choices[chosen]))
 
 
-def mixture_terms(cutoff: float = kernels.EIGENVALUE_CUTOFF) -> Column:
+def cutoff_of(models: DataFrame) -> Column:
+    """Each model's ``cutoff``, or the default one where the table has none."""
+    default = F.lit(kernels.EIGENVALUE_CUTOFF)
+    return F.coalesce("cutoff", default) if "cutoff" in models.columns else default
+
+
+def mixture_terms(cutoff: Column | float = kernels.EIGENVALUE_CUTOFF) -> Column:
     """The row's ``weights``, ``means`` and ``covs``, factorised and packed for scoring.
 
     The result is one flat array, which is cheap to join to every point. For each component it
     holds the log peak, the mean and the rows of the whitening matrix.
     """
+    return _per_mixture(_terms_of, "array<double>", cutoff)
+
+
+def mixture_ranks(cutoff: Column | float = kernels.EIGENVALUE_CUTOFF) -> Column:
+    """The rank of each of the row's ``covs``."""
+    return _per_mixture(lambda stack: stack.factors.rank.astype(np.int32), "array<int>", cutoff)
+
 
-    @F.arrow_udf("array<double>")
-    def pack_terms(weights: pa.Array, means: pa.Array, covs: pa.Array) -> pa.Array:
-        rows, stacks = zip(*model_stacks(weights, means, covs, cutoff))
-        packed = pa.concat_arrays([arrow.from_dense(_terms_of(stack)) for stack in stacks])
-        return packed.take(np.argsort(np.concatenate(rows)))
+def _per_mixture(
+    function: Callable[[Mixture], np.ndarray], returns: str, cutoff: Column | float
+) -> Column:
+    @F.arrow_udf(returns)
+    def apply_to_stacks(*columns: pa.Array) -> pa.Array:
+        rows, stacks = zip(*model_stacks(*columns))
+        results = pa.concat_arrays([arrow.from_dense(function(stack)) for stack in stacks])
+        return results.take(np.argsort(np.concatenate(rows)))
 
-    return pack_terms("weights", "means", "covs")
+    return apply_to_stacks("weights", "means", "covs", F.lit(cutoff))
 
 
 def constant_terms(model: Mixture) -> Column:
@@ -109,13 +126,13 @@ def unpack_terms(terms: pa.Array, dim: int) -> tuple[np.ndarray, np.ndarray, np.
     return values[..., 0], values[..., 1 : 1 + dim], whitening
 
 
-def term_log_joint_sql(x: Sequence[str], start: str) -> str:
+def term_log_joint_sql(x: Sequence[str], terms: str, start: str) -> str:
     """SQL for the log joint of ``x`` under the component at index ``start`` of ``terms``.
 
     It is null if the row's mixture ends before that.
     """
     dim = len(x)
-    peak, *rest = (f"get(terms, {start} + {place})" for place in range(term_size(dim)))
+    peak, *rest = (f"get({terms}, {start} + {place})" for place in range(term_size(dim)))
     mean, *whitening = (rest[place : place + dim] for place in range(0, len(rest), dim))
     return f"{peak} - 0.5D * ({_distance_sql(x, mean, whitening)})"
 

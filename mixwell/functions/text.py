@@ -10,8 +10,11 @@ NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 INTEGER = r"[+-]?+[0-9]++"
 SEPARATOR = ", "
 
+# The separators that a reader can be told to use, as patterns.
+SEPARATORS = {"comma": ",", "semicolon": ";", "tab": "\t", "blanks": f"[{BLANKS}]++"}
+
 _PADDING = f"[{BLANKS}]*+"
-_GAP = f"[{BLANKS}]++"
+_GAP = SEPARATORS["blanks"]
 _BLANK_LINE = rf"\A{_PADDING}{NUMBER}(?:{_GAP}{NUMBER})*+{_PADDING}\z"
 
 
@@ -19,19 +22,33 @@ def _comma_line(last: str = NUMBER) -> str:
     return rf"\A{_PADDING}(?:{NUMBER}{_PADDING},{_PADDING})*+{last}{_PADDING}\z"
 
 
-def split_fields(line: Column) -> Column:
-    """Split at every comma if there is one, else at runs of blanks. A blank line has no fields."""
+def _pattern_of(separator: str) -> str:
+    if separator not in SEPARATORS:
+        raise ValueError(f"separator must be one of {list(SEPARATORS)}, not {separator!r}")
+    return SEPARATORS[separator]
+
+
+def split_fields(line: Column, separator: str | None = None) -> Column:
+    """Split at one of the ``SEPARATORS``. A blank line has no fields.
+
+    Without one, a line splits at every comma if it has any, else at runs of blanks.
+    """
     trimmed = F.btrim(line, F.lit(BLANKS))
-    return (
-        F.when(line.contains(","), F.split(line, ","))
-        .when(trimmed != "", F.split(trimmed, _GAP))
-        .otherwise(F.array().cast("array<string>"))
-    )
+    fields = F.when(trimmed != "", F.split(trimmed, _pattern_of(separator or "blanks")))
+    fields = fields.otherwise(F.array().cast("array<string>"))
+    return fields if separator else F.when(line.contains(","), F.split(line, ",")).otherwise(fields)
 
 
-def is_numeric_line(line: Column) -> Column:
+def is_numeric_line(line: Column, separator: str | None = None) -> Column:
     """Whether all of ``split_fields`` are decimal numbers; a cast alone would accept far more."""
-    return F.when(line.contains(","), line.rlike(_comma_line())).otherwise(line.rlike(_BLANK_LINE))
+    if separator is None:
+        with_commas = F.when(line.contains(","), line.rlike(_comma_line()))
+        return with_commas.otherwise(line.rlike(_BLANK_LINE))
+    if (mark := _pattern_of(separator)) == _GAP:
+        return line.rlike(_BLANK_LINE)
+    padding = f"[{BLANKS.replace(mark, '')}]*+"
+    numbers = rf"\A{NUMBER}(?:{padding}{mark}{padding}{NUMBER})*+\z"
+    return F.btrim(line, F.lit(BLANKS)).rlike(numbers)
 
 
 def comma_numbers(line: Column, last: str = NUMBER) -> Column:

@@ -5,8 +5,9 @@ import math
 
 import numpy as np
 from numpy.typing import ArrayLike
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 OK = "ok"
 
@@ -28,6 +29,18 @@ def literal(values: ArrayLike) -> Column:
     return F.from_json(F.lit(json.dumps(array.tolist())), schema)
 
 
+def vector_sql(rows: DataFrame, column: str) -> str:
+    """SQL for a column as a vector of doubles. A plain number is a vector of length 1."""
+    quoted = f"`{column.replace('`', '``')}`"
+    is_array = isinstance(rows.selectExpr(quoted).schema[0].dataType, ArrayType)
+    return f"CAST({quoted if is_array else f'array({quoted})'} AS array<double>)"
+
+
+def with_features(rows: DataFrame, column: str) -> DataFrame:
+    """The rows with an array column or a plain numeric one as their ``features``."""
+    return rows.withColumn("features", F.expr(vector_sql(rows, column)))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and the infinities. Spark sorts NaN above infinity."""
     return F.coalesce(F.abs(value) < math.inf, F.lit(False))

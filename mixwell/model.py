@@ -13,6 +13,7 @@ PARAMETERS = ("weights", "means", "covs")
 PARAMETER_SCHEMA = (
     "weights array<double>, means array<array<double>>, covs array<array<array<double>>>"
 )
+MIXTURE_SCHEMA = f"{PARAMETER_SCHEMA}, cutoff double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -120,15 +121,21 @@ class Mixture:
         """``log_joint`` of a batch that is given by its offsets ``(k, d, n)`` from the means."""
         return self.log_peaks[..., None] - 0.5 * kernels.squared_lengths(self.whitening @ offsets)
 
+    def with_cutoff(self, cutoff: float | None) -> "Mixture":
+        """This mixture under another cutoff, or as it is for None."""
+        return self if cutoff is None else replace(self, cutoff=cutoff)
+
     def take(self, members: np.ndarray) -> "Mixture":
         """Some members of a stack."""
         return replace(self, **{name: getattr(self, name)[members] for name in PARAMETERS})
 
     def as_row(self) -> dict:
-        """The parameters as nested lists, in the layout of ``PARAMETER_SCHEMA``."""
-        return {name: getattr(self, name).tolist() for name in PARAMETERS}
+        """The parameters as nested lists and the cutoff, in the layout of ``MIXTURE_SCHEMA``."""
+        return {name: getattr(self, name).tolist() for name in PARAMETERS} | {"cutoff": self.cutoff}
 
     @classmethod
-    def from_row(cls, row: Row | dict, cutoff: float = kernels.EIGENVALUE_CUTOFF) -> "Mixture":
-        """The inverse of ``as_row``."""
+    def from_row(cls, row: Row | dict) -> "Mixture":
+        """The inverse of ``as_row``. A missing or null cutoff is the default one."""
+        has_cutoff = "cutoff" in row and row["cutoff"] is not None
+        cutoff = row["cutoff"] if has_cutoff else kernels.EIGENVALUE_CUTOFF
         return cls(*(row[name] for name in PARAMETERS), cutoff)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions import arrow
 from mixwell.functions.vectors import is_valid
-from mixwell.workspace import cached, default_settings, pin
+from mixwell.workspace import cached, default_settings, fingerprint, pin, release
 
 # A kernel maps a block of points ``(d, n)`` and their tags ``(n,)`` to arrays of fixed shape.
 Kernel = Callable[[np.ndarray, np.ndarray | None], Sequence[np.ndarray]]
@@ -71,14 +71,19 @@ class Blocks:
             tasks = packed.select("block").rdd.getNumPartitions()
             if tasks <= cores and _is_lopsided(packed, cores):
                 # Rows may be packed differently on a retry, so blocks are pinned before they move.
-                packed, tasks = caches.enter_context(cached(pin(packed).repartition(cores))), cores
+                caches.callback(release, pinned := pin(packed))
+                packed, tasks = caches.enter_context(cached(pinned.repartition(cores))), cores
             yield _PackedBlocks(packed, self.dim, self._width, tasks)
 
-    def sum(self, kernel: Kernel) -> list[np.ndarray]:
-        """Add up what the kernel returns for each block."""
-        return self.sum_each([kernel])[0]
+    def fingerprint(self) -> str:
+        """Tells these vectors and tags from others, whatever their order."""
+        return fingerprint(self._rows)
 
-    def sum_each(self, kernels: Sequence[Kernel]) -> list[list[np.ndarray]]:
+    def sum(self, kernel: Kernel, k: int = 1) -> list[np.ndarray]:
+        """Add up what the kernel returns for each block, cut to suit ``k`` components."""
+        return self.sum_each([kernel], k)[0]
+
+    def sum_each(self, kernels: Sequence[Kernel], k: int = 1) -> list[list[np.ndarray]]:
         """``sum`` for several kernels in a single pass over the data."""
         read, dim, is_tagged = self._reader(), self.dim, self._width > self.dim
 
@@ -91,7 +96,8 @@ class Blocks:
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(size)
             for block in chain.from_iterable(map(read, batches)):
-                sums += _flatten(apply(block))
+                for rows in arrow.chunks(block.shape[1], k * dim, arrow.OFFSET_VALUES):
+                    sums += _flatten(apply(block[:, rows]))
             yield pa.record_batch({"position": np.arange(size), "value": sums})
 
         totals = self._rows.mapInArrow(add_up, "position bigint, value double")

@@ -15,7 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from mixwell.functions import kernels
-from mixwell.model import PARAMETER_SCHEMA, Mixture
+from mixwell.functions.vectors import with_features
+from mixwell.model import MIXTURE_SCHEMA, PARAMETER_SCHEMA, Mixture
 from mixwell.operators.blocks import Blocks
 
 log = logging.getLogger(__name__)
@@ -31,11 +32,11 @@ _FAILURES = {
 }
 
 FIT_SCHEMA = (
-    f"{PARAMETER_SCHEMA}, previous struct<{PARAMETER_SCHEMA}>, "
+    f"{MIXTURE_SCHEMA}, previous struct<{PARAMETER_SCHEMA}>, "
     "log_likelihoods array<double>, n_points bigint, status string"
 )
 
-# Sums are taken again if the squared distance from centre to mean is this many variances.
+# Sums are taken again if, in any feature, the mean's squared offset is this many variances.
 _MAX_MOVE = 1e4
 
 
@@ -56,7 +57,7 @@ class Sums(NamedTuple):
     def is_off_centre(self, reg: float = 0.0) -> bool:
         """Whether a mean lies so far from its centre that the covariance has lost precision."""
         shift, covs = kernels.central_moments(self.counts, self.first, self.second)
-        return (np.square(shift).sum(axis=-1) > _MAX_MOVE * (np.linalg.trace(covs) + reg)).any()
+        return (np.square(shift) > _MAX_MOVE * (np.linalg.diagonal(covs) + reg)).any()
 
     def flattened(self) -> np.ndarray:
         """All numbers in one vector, for merging by addition."""
@@ -194,10 +195,6 @@ class Fit:
         """The latest total log density."""
         return self.log_likelihoods[-1]
 
-    def reopened(self) -> "Fit":
-        """An ended fit as it was before its last pass, to go on under other rules."""
-        return replace(self, log_likelihoods=self.log_likelihoods[:-1], status=RUNNING)
-
     def or_raise(self) -> "Fit":
         """This fit, or a ``FitError`` that says why it failed."""
         if self.failed:
@@ -214,16 +211,17 @@ class Fit:
         }
 
     @classmethod
-    def from_row(cls, row: Row | dict, cutoff: float = kernels.EIGENVALUE_CUTOFF) -> "Fit":
+    def from_row(cls, row: Row | dict) -> "Fit":
         """The inverse of ``as_row``."""
-        models = Mixture.from_row(row, cutoff), Mixture.from_row(row["previous"], cutoff)
-        return cls(*models, tuple(row["log_likelihoods"]), row["n_points"], row["status"])
+        model = Mixture.from_row(row)
+        previous = Mixture.from_row(row["previous"]).with_cutoff(model.cutoff)
+        return cls(model, previous, tuple(row["log_likelihoods"]), row["n_points"], row["status"])
 
 
 def advance(blocks: Blocks, runs: Sequence[tuple[Fit, Em]]) -> list[Fit]:
     """Make one shared pass, after which each running fit has either ended or been updated."""
     steps = [partial(em.sums, fit.model, fit.model.means) for fit, em in runs if fit.running]
-    totals = iter(blocks.sum_each(steps))
+    totals = iter(blocks.sum_each(steps, max(fit.model.k for fit, _ in runs)))
     return [
         _after_pass(blocks, fit, em, Sums(*next(totals))) if fit.running else fit
         for fit, em in runs
@@ -271,10 +269,20 @@ def fit_blocks(blocks: Blocks, start: Mixture, em: Em = Em()) -> Fit:
     return fit_each(blocks, [(start, em)])[0].or_raise()
 
 
-def fit_mixture(points: DataFrame, start: Mixture, em: Em = Em()) -> Fit:
-    """Fit a mixture to ``points``, whose vectors must all be valid for ``start``."""
-    with em.blocks(points, start.dim).cached() as blocks:
-        return fit_blocks(blocks, start, em)
+def fit_mixture(
+    points: DataFrame,
+    start: Mixture,
+    em: Em = Em(),
+    *,
+    features: str = "features",
+    cutoff: float | None = None,
+) -> Fit:
+    """Fit a mixture to an array column or a plain numeric one, which must be valid for ``start``.
+
+    The fitted model keeps the start's eigenvalue cutoff, unless ``cutoff`` gives another.
+    """
+    with em.blocks(with_features(points, features), start.dim).cached() as blocks:
+        return fit_blocks(blocks, start.with_cutoff(cutoff), em)
 
 
 def cluster_sizes(blocks: Blocks, model: Mixture) -> list[int]:
@@ -284,14 +292,4 @@ def cluster_sizes(blocks: Blocks, model: Mixture) -> list[int]:
         joint = model.log_joint(x)
         return [np.bincount(joint.argmax(axis=0), minlength=len(joint))]
 
-    return blocks.sum(count)[0].astype(int).tolist()
-
-
-def log_likelihoods(blocks: Blocks, models: Sequence[Mixture]) -> list[tuple[int, float]]:
-    """The number of points and their total log density under each model, in one pass."""
-
-    def measure(model: Mixture, x: np.ndarray, _tags: np.ndarray | None) -> tuple[int, float]:
-        return x.shape[1], kernels.posterior(model.log_joint(x))[0].sum()
-
-    totals = blocks.sum_each([partial(measure, model) for model in models]) if models else []
-    return [(int(n_points), float(total)) for n_points, total in totals]
+    return blocks.sum(count, model.k)[0].astype(int).tolist()

@@ -118,6 +118,6 @@ def class_mixture(
     return [r[label] for r in rows], Mixture(sizes / sizes.sum(), means, covs + reg * np.eye(dim))
 
 
-def symmetric_whitening(gaussian: Mixture) -> np.ndarray:
+def symmetric_whitening(model: Mixture, component: int = 0) -> np.ndarray:
     """The whitening matrix that turns the features least: the root of the pseudo-inverse."""
-    return gaussian.factors.axes[0].T @ gaussian.whitening[0]
+    return model.factors.axes[component].T @ model.whitening[component]

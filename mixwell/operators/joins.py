@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mixwell.workspace import pin, pin_and_measure, task_count
+from mixwell.workspace import pin, pin_and_measure, sort_task_count, task_count
 
 # The largest lookup that is broadcast, unless the session setting says otherwise.
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -18,10 +18,6 @@ BROADCAST_SETTING = "spark.mixwell.maxBroadcastBytes"
 MAX_HOT_KEYS = 100_000
 MIN_SALT_ROWS = 20_000
 
-# A long history is cut into time slots of about this many versions.
-VERSIONS_PER_SLOT = 4
-MAX_SLOTS = 2**20
-
 
 def _bytes(value: Column, kind: T.DataType) -> Column:
     """About how much memory a value takes in a row."""
@@ -87,78 +83,35 @@ def as_of_join(
 ) -> DataFrame:
     """Left-join each row to the version of its key with the latest ``valid_from`` up to ``at``.
 
-    The highest ``version_id``, which must be unique, wins a tie. The history of a key with many
-    versions is cut into equal time slots and the join is on key and slot, so a row meets only the
-    few versions around its own time.
+    The highest ``version_id``, which must be unique, wins a tie. Rows and versions are sorted into
+    one timeline, cut into ranges of equal size whatever the keys and times are. Within a range the
+    last version is carried forward; each range starts from the last version of those before it.
+    No row ever meets a version that is not its own.
     """
-    timeline = versions.groupBy(key, "valid_from").agg(F.max(version_id).alias(version_id))
-    busy = Lookup(_slot_grids(timeline, key), [key])
-    slotted = busy.attach_to(timeline, version_id, "left").withColumn("_slot", _slot("valid_from"))
-    slots_covered = F.sequence("_slot", _slot("_until"))
-    spans = _with_span_ends(slotted, key).select(
-        key, version_id, "_since", "_until", F.explode(slots_covered).alias("_slot")
-    )
-    payload = versions.drop(key)
-    by_slot = Lookup(spans.join(payload, version_id), [key, "_slot"])
-    placed = busy.attach_to(rows, row_id, "left").withColumn("_slot", _slot(at))
-    candidates = by_slot.attach_to(placed, row_id, "left")
-    # Spans cover all time and a row without one takes the last, so exactly one candidate is left.
-    # It is blanked unless it had started by then.
-    matched = candidates.where(
-        F.coalesce(F.col(at) >= F.col("_since"), F.lit(True))
-        & (F.isnull("_until") | (F.col(at) < F.col("_until")))
+    changes = versions.where(F.isnotnull(key) & F.isnotnull("valid_from")).select(
+        key, F.col("valid_from").alias(at), F.col(version_id).alias("_version")
     )
-    started = F.col("valid_from") <= F.col(at)
-    return matched.select(
-        *rows.columns, *(F.when(started, F.col(name)).alias(name) for name in payload.columns)
-    )
-
-
-def _seconds(time: str) -> Column:
-    since_epoch = F.col(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    return since_epoch.cast("decimal(18, 6)").cast("double")
-
-
-def _slot_grids(timeline: DataFrame, key: str) -> DataFrame:
-    """For each key with a long history: its number of ``_slots``, from ``_first`` to ``_last``.
-
-    The grid stops one interquartile range beyond the quartiles, so that a stray or placeholder
-    date cannot squeeze all other versions into one slot.
-    """
-    time = _seconds("valid_from")
-    quartiles = F.percentile_approx(time, [0.25, 0.75], 100)
-    reach = quartiles[1] - quartiles[0]
-    grids = timeline.groupBy(key).agg(
-        F.greatest(F.min(time), quartiles[0] - reach).alias("_first"),
-        F.least(F.max(time), quartiles[1] + reach).alias("_last"),
-        F.least(F.floor(F.count("*") / VERSIONS_PER_SLOT), F.lit(MAX_SLOTS)).alias("_slots"),
-    )
-    return grids.where((F.col("_slots") > 1) & (F.col("_last") > F.col("_first")))
-
-
-def _slot(time: str) -> Column:
-    """The slot of a time in its key's grid. Null takes the last; without a grid there is one."""
-    share = (_seconds(time) - F.col("_first")) / (F.col("_last") - F.col("_first"))
-    inside = F.greatest(F.least(share, F.lit(1.0)), F.lit(0.0))
-    return F.coalesce(F.floor(inside * F.col("_slots")), F.lit(0))
-
-
-def _with_span_ends(slotted: DataFrame, key: str) -> DataFrame:
-    """Add ``_since`` and ``_until``, left null at the two ends of a key's history.
-
-    One window runs inside each slot and one across a key's slots, so none sees a whole history.
-    """
-    across = Window.partitionBy(key).orderBy("_slot")
-    following = (
-        slotted.groupBy(key, "_slot")
-        .agg(F.min("valid_from").alias("_opens"))
-        .withColumn("_earliest", F.first("_opens").over(across))
-        .withColumn("_next_opens", F.lead("_opens").over(across))
-    )
-    within = Window.partitionBy(key, "_slot").orderBy("valid_from")
-    return slotted.join(following, [key, "_slot"]).withColumns(
-        {
-            "_since": F.nullif("valid_from", "_earliest"),
-            "_until": F.coalesce(F.lead("valid_from").over(within), "_next_opens"),
-        }
+    both = rows.unionByName(changes, allowMissingColumns=True)
+    in_time = [F.asc_nulls_first(at), F.asc_nulls_last("_version")]
+    ranges = both.repartitionByRange(sort_task_count(both), key, *in_time, row_id)
+    # The ranges come from a sample, so the two passes over them must read one stored result.
+    timeline = pin(ranges.withColumn("_range", F.spark_partition_id()))
+    is_version = F.isnotnull("_version")
+    last = F.max(F.when(is_version, F.struct(key, at, "_version")))
+    # One short row for each range, so this is small enough for one window and a broadcast.
+    closing = timeline.groupBy("_range").agg(last.alias("last"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    openings = closing.select("_range", F.max("last").over(earlier).alias("_opening"))
+    so_far = Window.partitionBy("_range", key).orderBy(*in_time)
+    up_to_here = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.last("_version", ignorenulls=True).over(up_to_here)
+    inherited = F.when(F.col("_opening")[key] == F.col(key), F.col("_opening._version"))
+    matched = (
+        timeline.withColumn("_carried", carried)
+        .where(~is_version)
+        .join(F.broadcast(openings), "_range")
+        .select(*rows.columns, F.coalesce("_carried", inherited).alias(version_id))
     )
+    payload = versions.drop(key)
+    joined = Lookup(payload, [version_id]).attach_to(matched, row_id, "left")
+    return joined.select(*rows.columns, *payload.columns)

@@ -1,4 +1,6 @@
-"""Tables that hold one mixture per key: compare them, and adapt them to new points."""
+"""Tables that hold one mixture per key: start them, score with them, compare and adapt them."""
+
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -7,14 +9,61 @@ from pyspark.sql import functions as F
 
 from mixwell.functions import arrow, kernels
 from mixwell.functions.aggregates import collect_in_order
-from mixwell.functions.factors import constant_terms, mixture_terms, model_stacks
-from mixwell.functions.vectors import literal
+from mixwell.functions.factors import constant_terms, cutoff_of, mixture_terms, model_stacks
+from mixwell.functions.vectors import is_valid, literal, vector_sql
 from mixwell.model import PARAMETERS, Mixture
 from mixwell.operators.joins import Lookup
 from mixwell.operators.scoring import score_with_terms
 
 
-def divergence_from(baseline: Mixture, nodes: int = 128) -> Column:
+def spread_starts(
+    points: DataFrame,
+    dim: int,
+    key: str,
+    steps: Sequence[float],
+    features: str = "features",
+    variance: float | None = None,
+) -> DataFrame:
+    """For each key, a start with equal weights and means ``steps`` from its valid points' mean.
+
+    A step is one standard deviation in every feature. Covariances are diagonal, with the group's
+    own variances unless ``variance`` is given.
+    """
+    values = [F.expr(vector_sql(points, features))[i] for i in range(dim)]
+    spreads = [F.var_pop(value) if variance is None else F.lit(variance) for value in values]
+    zeros = [F.lit(0.0)] * dim
+    diagonal = (F.array(*zeros[:i], spread, *zeros[i + 1 :]) for i, spread in enumerate(spreads))
+    means = (F.array(*(F.avg(v) + step * F.stddev_pop(v) for v in values)) for step in steps)
+    return points.groupBy(key).agg(
+        F.array_repeat(F.lit(1 / len(steps)), len(steps)).alias("weights"),
+        F.array(*means).alias("means"),
+        F.array_repeat(F.array(*diagonal), len(steps)).alias("covs"),
+    )
+
+
+def score_by_model(
+    points: DataFrame,
+    models: DataFrame,
+    *scores: str,
+    dim: int,
+    key: str,
+    row_id: str,
+    features: str = "features",
+) -> DataFrame:
+    """Add the named scores under the model of each row's key, with that model's own cutoff.
+
+    ``features`` names an array column or a plain numeric one. Scores are null where it is not
+    ``dim`` finite numbers, and where the key has no model.
+    """
+    terms = Lookup(models.select(key, mixture_terms(cutoff_of(models)).alias("_terms")), [key])
+    usable = F.when(is_valid(vector_sql(points, features), dim), F.col("_terms"))
+    keyed = terms.attach_to(points, row_id, "left").withColumn("_terms", usable)
+    return score_with_terms(keyed, *scores, dim=dim, features=features, terms="_terms")
+
+
+def divergence_from(
+    baseline: Mixture, nodes: int = 128, cutoff: Column | float = kernels.EIGENVALUE_CUTOFF
+) -> Column:
     """An estimate of the Kullback-Leibler divergence of the row's mixture from ``baseline``.
 
     Every component is integrated over the same fixed nodes. They are symmetric and have exactly
@@ -33,14 +82,14 @@ def divergence_from(baseline: Mixture, nodes: int = 128) -> Column:
         return np.maximum((models.weights * per_component).sum(axis=1), 0.0)
 
     @F.arrow_udf("double")
-    def divergence(weights: pa.Array, means: pa.Array, covs: pa.Array) -> pa.Array:
-        result = np.empty(len(weights))
-        for rows, models in model_stacks(weights, means, covs):
+    def divergence(*columns: pa.Array) -> pa.Array:
+        result = np.empty(len(columns[0]))
+        for rows, models in model_stacks(*columns):
             for members in arrow.chunks(len(rows), models.k * standard.size):
                 result[rows[members]] = estimate(models.take(members))
         return pa.array(result)
 
-    return divergence(*PARAMETERS)
+    return divergence(*PARAMETERS, F.lit(cutoff))
 
 
 def adapt_means(
@@ -59,7 +108,7 @@ def adapt_means(
     ``had_model`` tells.
     """
     dim = fallback.dim
-    terms = Lookup(models.select(key, mixture_terms().alias("terms")), [key])
+    terms = Lookup(models.select(key, mixture_terms(cutoff_of(models)).alias("terms")), [key])
     keyed = terms.attach_to(points.where(F.col(key).isNotNull()), row_id, "left")
     keyed = keyed.withColumn("terms", F.coalesce("terms", constant_terms(fallback)))
     shares = score_with_terms(keyed, "responsibilities", dim=dim).select(

@@ -5,7 +5,7 @@ Competing fits share their passes, so trying several costs arithmetic but no fur
 
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from functools import partial
 from itertools import combinations, product
 from typing import NamedTuple
@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 from mixwell.functions import kernels
 from mixwell.model import Mixture
 from mixwell.operators.blocks import Blocks
-from mixwell.operators.em import SHAPES, Em, Fit, finish, fit_each
+from mixwell.operators.em import SHAPES, Em, Fit, fit_each
 from mixwell.operators.em_variants import HeldOutEm
 
-TRIAL_UPDATES = 5
-
 
 def best_fit(fits: Sequence[Fit], tolerance: float = 1e-9) -> Fit:
     """The first sound fit whose log-likelihood is within a relative tolerance of the highest."""
@@ -49,7 +47,7 @@ def k_means(blocks: Blocks, centres: np.ndarray, sweeps: int) -> np.ndarray:
         return [members.sum(axis=1), (offsets * members[:, None]).sum(axis=2)]
 
     for _ in range(sweeps):
-        counts, offsets = blocks.sum(partial(pull, centres))
+        counts, offsets = blocks.sum(partial(pull, centres), len(centres))
         centres = centres + offsets / np.maximum(counts, 1)[:, None]
     return centres
 
@@ -90,49 +88,33 @@ class Move(NamedTuple):
 
 
 def split_and_merge(
-    blocks: Blocks, fit: Fit, em: Em, candidates: int = 5, min_gain: float = 1e-4
+    blocks: Blocks, fit: Fit, em: Em, min_gain: float = 1e-6
 ) -> list[tuple[Move, Fit]]:
     """Leave local optima by split-and-merge EM (Ueda, Nakano, Ghahramani and Hinton, 2000).
 
-    The most promising moves get a short trial fit, side by side. If the best gains over
-    ``min_gain`` nats per point it is refitted in full, and the search goes on from there. Returns
-    the moves taken, each with the fit it led to.
+    Every possible move is refitted to the end, in shared passes, and the search goes on from the
+    best. It stops when no move gains over ``min_gain`` nats per point, which tells a better optimum
+    from the same one reached again. Returns the moves taken, each with the fit it led to.
     """
-    trial = replace(em, max_iter=TRIAL_UPDATES)
     taken: list[tuple[Move, Fit]] = []
-    while moves := _ranked_moves(blocks, fit.model)[:candidates]:
-        trials = fit_each(blocks, [(_moved(fit.model, move), trial) for move in moves])
+    while moves := _all_moves(fit.model):
+        refits = fit_each(blocks, [(_moved(fit.model, move), em) for move in moves])
         bar = fit.log_likelihood + min_gain * fit.n_points
-        better = [(m, t) for m, t in zip(moves, trials) if not t.failed and t.log_likelihood > bar]
+        better = [(m, r) for m, r in zip(moves, refits) if not r.failed and r.log_likelihood > bar]
         if not better:
             break
-        move, winner = max(better, key=lambda step: step[1].log_likelihood)
-        (refit,) = finish(blocks, [(winner.reopened(), em)])
-        fit = winner if refit.failed or refit.log_likelihood <= bar else refit
+        move, fit = max(better, key=lambda step: step[1].log_likelihood)
         taken.append((move, fit))
     return taken
 
 
-def _ranked_moves(blocks: Blocks, model: Mixture) -> list[Move]:
-    """All moves, best first: merge what shares its points, split what explains its own worst."""
-
-    def diagnose(x: np.ndarray, _tags: np.ndarray | None) -> list[np.ndarray]:
-        log_density, shares = kernels.posterior(model.log_joint(x))
-        return [shares @ shares.T, shares @ log_density]
-
-    shared, explained = blocks.sum(diagnose)
-    sizes = shared.sum(axis=1)
-    empty = sizes == 0
-    overlap = np.where(empty[:, None], 1.0, shared / (sizes + empty)[:, None])
-    overlap = np.maximum(overlap, overlap.T)
-    pairs = sorted(combinations(range(model.k), 2), key=lambda pair: -overlap[pair])
-    worst_first = [j for j in np.argsort(explained / (sizes + empty)).tolist() if not empty[j]]
-    ranked = sorted(
-        (pair_rank + split_rank, pair_rank, Move(*pair, split))
-        for pair_rank, pair in enumerate(pairs)
-        for split_rank, split in enumerate(j for j in worst_first if j not in pair)
-    )
-    return [move for _, _, move in ranked]
+def _all_moves(model: Mixture) -> list[Move]:
+    return [
+        Move(*pair, split)
+        for pair in combinations(range(model.k), 2)
+        for split in np.flatnonzero(model.weights).tolist()
+        if split not in pair
+    ]
 
 
 def _moved(model: Mixture, move: Move) -> Mixture:

@@ -1,16 +1,17 @@
-"""Weighted means and covariances as single-pass aggregates, on tables or streams.
+"""Weighted means and covariances as aggregates.
 
 The intermediate form is a *sums* table with one row per group and component:
 
 ``n_points``        the rows of the group
 ``log_likelihood``  their total log density, if the weights come from a model
+``origin``          the component's mean in that model
 ``centre``          the point that offsets are taken from
 ``soft_count``      the component's total weight
 ``first``           the weighted sum of offsets
 ``second``          the weighted sum of their outer products, row after row
 
-Sums about the same centre merge by addition. Taking them about a centre near the data keeps a
-covariance accurate when the mean dwarfs the spread.
+Any centre gives accurate weights and means, but a covariance needs one near the data's own mean.
+``reestimate`` and ``centred_sums`` find such centres, and ``merge_sums`` keeps them so.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,17 +19,21 @@ from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mixwell.functions import arrow, density, kernels
-from mixwell.functions.aggregates import sum_arrays
-from mixwell.functions.vectors import literal, literal_sql
+from mixwell.functions.aggregates import collect_in_order, sum_arrays
+from mixwell.functions.vectors import literal, literal_sql, subtract
 from mixwell.model import Mixture
 from mixwell.operators.em import Em, Sums
+from mixwell.operators.joins import Lookup
 from mixwell.operators.scoring import score
 
+# A column of the points: the centres of their group, end to end, if those are not the origins.
+_CENTRES = "_centres"
+
 
 def weighted_sums(
     points: DataFrame, weights: str, centres: np.ndarray, by: Sequence[str] = ()
@@ -66,20 +71,87 @@ def component_sums(
         log_density, shares = kernels.posterior(joint)
         return log_density, np.eye(model.k)[:, joint.argmax(axis=0)] if hard else shares
 
-    return _batched_sums(points.select(*by, "features"), weigh, model.means, by)
+    own_centres = [_CENTRES] * (_CENTRES in points.columns)
+    return _batched_sums(points.select(*by, "features", *own_centres), weigh, model.means, by)
+
+
+def centred_sums(points: DataFrame, model: Mixture, by: Sequence[str]) -> DataFrame:
+    """``component_sums`` of each non-null group about its own means, which a first pass finds."""
+    centre = F.when(F.col("soft_count") > 0, F.col("mean")).otherwise(F.col("centre"))
+    centres = (
+        with_estimates(component_sums(points, model, by))
+        .groupBy(*by)
+        .agg(F.flatten(collect_in_order("component", centre)).alias(_CENTRES))
+    )
+    return component_sums(Lookup(centres, by).attach_to(points, "features"), model, by)
+
+
+def reestimate(points: DataFrame, model: Mixture, hard: bool = False) -> tuple[Mixture, Sums]:
+    """One EM update on valid points, and the sums behind it. Without points, all weights are 0.
+
+    If the points lie far from the model's means, a second pass sums them about their own.
+    """
+    sums = fetch_sums(component_sums(points, model, hard=hard))
+    updated = updated_model(model, sums)
+    if sums.n_points and sums.is_off_centre():
+        recentred = points.withColumn(_CENTRES, literal(updated.means.ravel()))
+        sums = fetch_sums(component_sums(recentred, model, hard=hard))
+        updated = updated_model(updated, sums)
+    return updated, sums
+
+
+def component_estimates(points: DataFrame, model: Mixture, hard: bool = False) -> DataFrame:
+    """``reestimate`` as ``component``, ``soft_count``, ``mean`` and ``cov``; null at weight 0."""
+    updated, sums = reestimate(points, model, hard)
+    counts = sums.counts if sums.n_points else np.zeros(model.k)
+    table = pa.table(
+        {
+            "component": np.arange(model.k, dtype=np.int32),
+            "soft_count": counts,
+            "mean": arrow.from_dense(updated.means),
+            "cov": arrow.from_dense(updated.covs),
+        }
+    )
+    blanked = "transform({}, value -> IF(soft_count > 0, value, NULL))"
+    return points.sparkSession.createDataFrame(table).selectExpr(
+        "component",
+        "soft_count",
+        f"{blanked.format('mean')} AS mean",
+        f"transform(cov, line -> {blanked.format('line')}) AS cov",
+    )
+
+
+def pooled(first: Mixture, n_first: int, second: Mixture, n_second: int) -> Mixture:
+    """The update from two sets of points together, given that from each (Chan and others, 1979)."""
+    added = n_second * second.weights
+    counts = n_first * first.weights + added
+    divisor = np.where(counts > 0, counts, 1)
+    new = (added / divisor)[:, None]
+    old = np.where(counts > 0, n_first * first.weights / divisor, 1)[:, None]
+    gap = second.means - first.means
+    means = np.where(new > old, second.means - old * gap, first.means + new * gap)
+    between = (old * new)[:, None] * (gap[:, :, None] * gap[:, None, :])
+    covs = old[:, None] * first.covs + new[:, None] * second.covs + between
+    return Mixture(counts / max(n_first + n_second, 1), means, covs, first.cutoff)
 
 
 def _unrolled_sums(
-    points: DataFrame, weights: str, centres: np.ndarray, by: Sequence[str]
+    points: DataFrame, weights: str, origins: np.ndarray, by: Sequence[str]
 ) -> DataFrame:
     """One scalar aggregate per distinct sum, compiled together with the scan."""
-    k, dim = centres.shape
+    k, dim = origins.shape
     x, w = density.coordinates_sql("features", dim), density.coordinates_sql(weights, k)
     sums = ["count(*) AS n_points", "sum(log_density) AS log_likelihood"]
     inputs, counts, firsts, seconds = ["log_density"], [], [], []
-    for c, centre in enumerate(centres):
+    centres, flat_centres = list(map(literal_sql, origins.ravel())), literal_sql(origins.ravel())
+    if _CENTRES in points.columns:
+        centres = density.coordinates_sql(_CENTRES, k * dim)
+        inputs += [f"{sql} AS _c{at}" for at, sql in enumerate(centres)]
+        sums += [f"max(_c{at}) AS _c{at}" for at in range(k * dim)]
+        flat_centres = _array(f"_c{at}" for at in range(k * dim))
+    for c in range(k):
         inputs.append(f"{w[c]} AS _w{c}")
-        inputs += [f"{x[i]} - {literal_sql(centre[i])} AS _o{c}_{i}" for i in range(dim)]
+        inputs += [f"{x[i]} - {centres[c * dim + i]} AS _o{c}_{i}" for i in range(dim)]
         sums.append(f"sum(_w{c}) AS _n{c}")
         sums += [f"sum(_w{c} * _o{c}_{i}) AS _f{c}_{i}" for i in range(dim)]
         sums += [
@@ -94,13 +166,14 @@ def _unrolled_sums(
         points.selectExpr(*by, *inputs)
         .groupBy(*by)
         .agg(*map(F.expr, sums))
-        .selectExpr("*", f"posexplode({literal_sql(centres)}) AS (component, centre)")
+        .selectExpr("*", f"posexplode({literal_sql(origins)}) AS (component, origin)")
         .selectExpr(
             *by,
             "n_points",
             "log_likelihood",
             "component",
-            "centre",
+            "origin",
+            f"slice({flat_centres}, 1 + component * {dim}, {dim}) AS centre",
             f"{_array(counts)}[component] AS soft_count",
             f"{_array(firsts)}[component] AS first",
             f"{_array(seconds)}[component] AS second",
@@ -115,13 +188,14 @@ def _array(items: Iterable[str]) -> str:
 def _batched_sums(
     points: DataFrame,
     weigh: Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray]],
-    centres: np.ndarray,
+    origins: np.ndarray,
     by: Sequence[str],
 ) -> DataFrame:
     """Matrix products on Arrow batches. ``weigh`` gives a batch's log densities and weights."""
-    k, dim = centres.shape
+    (k, dim), has_centres = origins.shape, _CENTRES in points.columns
 
     def sums_of(group: pa.RecordBatch) -> pa.RecordBatch:
+        centres = arrow.to_dense(group[_CENTRES][:1], k, dim)[0] if has_centres else origins
         log_likelihood, sums = 0.0, np.zeros((k, 1 + dim + dim * dim))
         for rows in arrow.chunks(len(group), dim):
             x = np.ascontiguousarray(arrow.to_dense(group[rows]["features"], dim).T)
@@ -135,6 +209,7 @@ def _batched_sums(
                 "n_points": np.full(k, len(group)),
                 "log_likelihood": np.full(k, log_likelihood),
                 "component": np.arange(k, dtype=np.int32),
+                "centre": arrow.from_dense(centres),
                 "sums": arrow.from_dense(sums),
             }
         )
@@ -142,7 +217,10 @@ def _batched_sums(
     def pre_aggregate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (sums_of(group) for batch in batches for group in _groups(batch, by))
 
-    added = "n_points bigint, log_likelihood double, component int, sums array<double>"
+    added = (
+        "n_points bigint, log_likelihood double, component int, centre array<double>, "
+        "sums array<double>"
+    )
     schema = T.StructType([*points.select(*by).schema.toNullable(), *T.StructType.fromDDL(added)])
     totals = (
         points.mapInArrow(pre_aggregate, schema)
@@ -150,6 +228,7 @@ def _batched_sums(
         .agg(
             F.sum("n_points").alias("n_points"),
             F.sum("log_likelihood").alias("log_likelihood"),
+            F.first("centre").alias("centre"),
             sum_arrays("sums").alias("sums"),
         )
     )
@@ -158,7 +237,8 @@ def _batched_sums(
         "n_points",
         "log_likelihood",
         "component",
-        literal(centres)[F.col("component")].alias("centre"),
+        literal(origins)[F.col("component")].alias("origin"),
+        "centre",
         F.col("sums")[0].alias("soft_count"),
         F.slice("sums", 2, dim).alias("first"),
         F.slice("sums", 2 + dim, dim * dim).alias("second"),
@@ -173,20 +253,35 @@ def _groups(batch: pa.RecordBatch, by: Sequence[str]) -> Iterator[pa.RecordBatch
 
 
 def merge_sums(sums: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add up a sums table into coarser groups. A component's rows must share their centre."""
-    merged = sums.groupBy(*by, "component").agg(
+    """Add up a sums table into coarser groups, about the centre of each one's heaviest part."""
+    heaviest = F.max_by("centre", "soft_count").over(Window.partitionBy(*by, "component"))
+    i, j = "at DIV size(first)", "at % size(first)"
+    moved = (
+        sums.withColumn("_shared", heaviest)
+        .withColumn("_move", subtract("centre", "_shared"))
+        .withColumn("_first", F.expr("zip_with(first, _move, (sum, by) -> sum + soft_count * by)"))
+        .withColumn(
+            "_second",
+            F.expr(
+                "transform(second, (sum, at) -> "
+                f"sum + _move[{i}] * _first[{j}] + first[{i}] * _move[{j}])"
+            ),
+        )
+    )
+    merged = moved.groupBy(*by, "component").agg(
         F.sum("n_points").alias("n_points"),
         F.sum("log_likelihood").alias("log_likelihood"),
-        F.min("centre").alias("centre"),
-        F.max("centre").alias("_other_centre"),
+        F.min("origin").alias("origin"),
+        F.max("origin").alias("_other_origin"),
+        F.first("_shared").alias("centre"),
         F.sum("soft_count").alias("soft_count"),
-        sum_arrays("first").alias("first"),
-        sum_arrays("second").alias("second"),
+        sum_arrays("_first").alias("first"),
+        sum_arrays("_second").alias("second"),
     )
-    centre = F.when(F.col("centre") == F.col("_other_centre"), F.col("centre")).otherwise(
+    centre = F.when(F.col("origin") == F.col("_other_origin"), F.col("centre")).otherwise(
         F.raise_error("sums taken under different models cannot be merged")
     )
-    return merged.withColumn("centre", centre).drop("_other_centre")
+    return merged.withColumn("centre", centre).drop("_other_origin")
 
 
 def trailing_sums(daily: DataFrame, days: int) -> DataFrame:

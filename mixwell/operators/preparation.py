@@ -8,13 +8,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.functions.vectors import all_finite, has_non_finite, is_finite, is_valid, vector_status
+from mixwell.functions.vectors import (
+    all_finite,
+    has_non_finite,
+    is_finite,
+    is_valid,
+    vector_sql,
+    vector_status,
+)
 from mixwell.operators.em import FitError
 
 
-def valid_rows(rows: DataFrame, dim: int) -> DataFrame:
+def valid_rows(rows: DataFrame, dim: int, features: str = "features") -> DataFrame:
     """The rows whose ``features`` are ``dim`` finite numbers."""
-    return rows.where(is_valid("features", dim))
+    return rows.where(is_valid(vector_sql(rows, features), dim))
 
 
 def rejected_rows(rows: DataFrame, dim: int) -> DataFrame:

@@ -14,7 +14,7 @@ from mixwell.functions.density import distances_sq
 from mixwell.functions.vectors import literal, trace
 from mixwell.model import Mixture
 from mixwell.operators.gaussians import with_factors
-from mixwell.operators.moments import component_sums, fetch_sums, updated_model, with_estimates
+from mixwell.operators.moments import component_estimates, reestimate
 from mixwell.operators.ranking import lowest_candidates, top_per_group
 from mixwell.operators.scoring import score
 
@@ -134,8 +134,7 @@ def silhouettes(points: DataFrame, model: Mixture) -> DataFrame:
     The mean squared distance to a cluster's points is the squared distance to their centroid plus
     their variance, so two passes replace the comparison of all pairs.
     """
-    sums = fetch_sums(component_sums(points, model, hard=True))
-    clusters = updated_model(model, sums)
+    clusters, sums = reestimate(points, model, hard=True)
     sizes = np.rint(clusters.weights * sums.n_points)
     variances = np.linalg.trace(clusters.covs)
     own = F.col("cluster")
@@ -183,7 +182,7 @@ def principal_axes(points: DataFrame, model: Mixture, n_axes: int) -> DataFrame:
     ``explained`` is its share of all variance, and ``loadings`` is the unit vector along it whose
     largest entry is positive.
     """
-    clusters = with_estimates(component_sums(points, model, hard=True)).where("soft_count > 0")
+    clusters = component_estimates(points, model, hard=True).where("soft_count > 0")
     # Columns of the colouring matrix are the axes, scaled by their standard deviation, widest last.
     axes = (
         with_factors(clusters.select("component", "cov"), "rank", "colouring")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.density import is_narrow
 from mixwell.functions.draws import lottery_number, uniform
-from mixwell.functions.vectors import literal
+from mixwell.functions.vectors import literal, with_features
 from mixwell.model import Mixture
 from mixwell.operators import ranking
 from mixwell.operators.em import FitError
@@ -73,18 +73,23 @@ def one_per_lot(entrants: DataFrame, dim: int, by: str, lots: Column, row_id: st
 
 
 def draw_starts(
-    points: DataFrame, dim: int, k: int, seeds: Sequence[int], row_id: str | None = None
+    points: DataFrame,
+    dim: int,
+    k: int,
+    seeds: Sequence[int],
+    row_id: str | None = None,
+    features: str = "features",
 ) -> dict[int, Start]:
     """For each seed, a starting model on ``k`` random valid points with different vectors.
 
     All seeds share one pass. If repeated vectors leave a seed short, another pass leaves out the
     vectors that it already has. With ``row_id`` all rows are equally likely to be drawn; without
-    it, all distinct vectors are.
+    it, all distinct vectors are. ``features`` names an array column or a plain numeric one.
     """
     if k < 1:
         raise ValueError("a mixture needs at least one component")
     point_id = F.col(row_id) if row_id else F.lit(None).cast("bigint")
-    identified = points.select("features", point_id.alias("id"))
+    identified = with_features(points, features).select("features", point_id.alias("id"))
     ticket = lottery_number(F.col("seed"), "id" if row_id else "features")
     chosen: dict[int, dict[tuple, object]] = {seed: {} for seed in seeds}
     while short := [seed for seed, found in chosen.items() if len(found) < k]:
@@ -107,18 +112,25 @@ def draw_starts(
 
 
 def draw_start(
-    points: DataFrame, dim: int, k: int, seed: int = 1, row_id: str | None = None
+    points: DataFrame,
+    dim: int,
+    k: int,
+    seed: int = 1,
+    row_id: str | None = None,
+    features: str = "features",
 ) -> Start:
     """``draw_starts`` for one seed."""
-    return draw_starts(points, dim, k, [seed], row_id)[seed]
+    return draw_starts(points, dim, k, [seed], row_id, features)[seed]
 
 
-def draw_group_starts(points: DataFrame, key: str, k: int, row_id: str, seed: int = 1) -> DataFrame:
+def draw_group_starts(
+    points: DataFrame, key: str, k: int, row_id: str, seed: int = 1, features: str = "features"
+) -> DataFrame:
     """A starting model for each key that has ``k`` distinct valid vectors, drawn among those.
 
     Besides the parameters, ``start_ids`` holds the first row with each chosen vector.
     """
-    entrants = points.withColumn("_ticket", uniform(seed, "features"))
+    entrants = with_features(points, features).withColumn("_ticket", uniform(seed, "features"))
     shortlist = ranking.lowest_candidates(entrants, [key], "_ticket", "features", k)
     vectors = shortlist.groupBy(key, "features", "_ticket").agg(F.min(row_id).alias(row_id))
     picks = (

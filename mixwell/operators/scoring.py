@@ -8,9 +8,15 @@ The available scores are:
 ``log_density``       the log of the mixture density, finite even where the density underflows
 ``log_joint``         per component, the log of weight times density
 ``responsibilities``  per component, its posterior probability
+
+A point so far out that its squared distances would overflow is first moved along its ray to
+``_HORIZON``, where the same component wins. Distances and log densities are then scaled back, so
+only they can be infinite.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +25,7 @@ from pyspark.sql import functions as F
 
 from mixwell.functions import arrow, density, factors, kernels
 from mixwell.functions.barrier import with_computed_once
-from mixwell.functions.vectors import is_valid, literal_sql
+from mixwell.functions.vectors import is_valid, literal_sql, vector_sql
 from mixwell.model import Mixture
 
 SCORE_TYPES = {
@@ -34,58 +40,87 @@ SCORE_TYPES = {
 # Of a mixture held in the row, this many components are compiled and the rare others interpreted.
 _UNROLLED_COMPONENTS = 4
 
-# Some rows of a batch, with their log peaks and squared distances, both shaped (k, n).
-_Measured = tuple[np.ndarray, np.ndarray, np.ndarray]
+_HORIZON = 1e100
+_SCALED_BACK = "({}) / _shrink / _shrink"
+
+# Some rows of a batch: their points (d, n), log peaks, and a way to their squared distances (k, n).
+_Part = tuple[np.ndarray, np.ndarray, np.ndarray, Callable[[np.ndarray], np.ndarray]]
 
 
-def score(points: DataFrame, model: Mixture, *scores: str, prefix: str = "") -> DataFrame:
-    """Add the named scores under one model. They are null where ``features`` is not valid."""
-    schema = _schema_of(scores)
+def score(
+    points: DataFrame, model: Mixture, *scores: str, prefix: str = "", features: str = "features"
+) -> DataFrame:
+    """Add the named scores under one model. They are null where ``features`` is not valid.
+
+    ``features`` names an array column or a plain numeric one.
+    """
+    schema, vector = _schema_of(scores), vector_sql(points, features)
     if density.is_narrow(model.k, model.dim):
-        return _score_unrolled(points, model, scores, prefix)
+        return _score_unrolled(points, vector, model, scores, prefix)
 
-    def measure(vectors: pa.Array) -> Iterator[_Measured]:
+    def parts(vectors: pa.Array) -> Iterator[_Part]:
         rows = np.flatnonzero(arrow.lengths(vectors))
         x = arrow.to_dense(vectors.drop_null(), model.dim).T
-        for part in arrow.chunks(len(rows), model.dim):
-            yield rows[part], model.log_peaks[:, None], model.distances_sq(x[:, part])
+        for part in arrow.chunks(len(rows), model.k * model.dim, arrow.OFFSET_VALUES):
+            yield rows[part], x[:, part], model.log_peaks[:, None], model.distances_sq
 
     @F.arrow_udf(schema)
     def score_batch(vectors: pa.Array) -> pa.Array:
-        return _score_structs(measure(vectors), len(vectors), scores)
+        return _score_structs(parts(vectors), len(vectors), scores)
 
-    valid = F.when(is_valid("features", model.dim), F.col("features").cast("array<double>"))
+    valid = F.when(is_valid(vector, model.dim), F.expr(vector))
     return _with_fields(points, score_batch(valid), scores, prefix)
 
 
-def score_with_terms(points: DataFrame, *scores: str, dim: int | None = None) -> DataFrame:
+def score_with_terms(
+    points: DataFrame,
+    *scores: str,
+    dim: int | None = None,
+    features: str = "features",
+    terms: str = "terms",
+) -> DataFrame:
     """Add the named scores under each row's own mixture, given as ``mixture_terms`` in ``terms``.
 
     ``features`` must be valid for that mixture. If either is null, so are the scores. Giving a
     small ``dim`` keeps the work in the JVM; without one, rows may differ in dimension.
     """
-    schema = _schema_of(scores)
+    schema, vector = _schema_of(scores), vector_sql(points, features)
     if dim is not None and dim <= factors.MAX_UNROLLED_DIM:
-        return _score_terms_unrolled(points, dim, scores).drop("terms")
+        return _score_terms_unrolled(points, vector, terms, dim, scores).drop(terms)
+
+    def distances_sq(means: np.ndarray, whitening: np.ndarray, x: np.ndarray) -> np.ndarray:
+        return kernels.squared_lengths(np.einsum("nkad,nkd->kan", whitening, x.T[:, None] - means))
 
-    def measure(vectors: pa.Array, terms: pa.Array) -> Iterator[_Measured]:
-        for (dim, size), rows in arrow.rows_by_value(arrow.lengths(vectors), arrow.lengths(terms)):
+    def parts(vectors: pa.Array, packed: pa.Array) -> Iterator[_Part]:
+        for (dim, size), rows in arrow.rows_by_value(arrow.lengths(vectors), arrow.lengths(packed)):
             if dim and size:
-                peaks, means, whitening = factors.unpack_terms(terms.take(rows), dim)
-                offsets = arrow.to_dense(vectors.take(rows), 1, dim) - means
-                whitened = np.einsum("nkad,nkd->kan", whitening, offsets)
-                yield rows, peaks.T, kernels.squared_lengths(whitened)
+                peaks, means, whitening = factors.unpack_terms(packed.take(rows), dim)
+                x = arrow.to_dense(vectors.take(rows), dim).T
+                yield rows, x, peaks.T, partial(distances_sq, means, whitening)
 
     @F.arrow_udf(schema)
-    def score_batch(vectors: pa.Array, terms: pa.Array) -> pa.Array:
-        return _score_structs(measure(vectors, terms), len(vectors), scores)
+    def score_batch(vectors: pa.Array, packed: pa.Array) -> pa.Array:
+        return _score_structs(parts(vectors, packed), len(vectors), scores)
+
+    return _with_fields(points, score_batch(F.expr(vector), terms), scores).drop(terms)
+
 
-    return _with_fields(points, score_batch("features", "terms"), scores).drop("terms")
+def log_likelihoods(points: DataFrame, models: Sequence[Mixture]) -> list[tuple[int, float]]:
+    """The number of valid points and their total log density under each model, in one pass."""
+
+    def figures(name: str) -> Column:
+        return F.struct(F.count(name).alias("n_points"), F.sum(name).alias("total"))
+
+    scored = points.select("features")
+    for number, model in enumerate(models):
+        scored = score(scored, model, "log_density", prefix=f"model{number}_")
+    totals = scored.select(F.array(*(figures(name) for name in scored.columns[1:])))
+    return [(n_points, total or 0.0) for n_points, total in totals.first()[0]] if models else []
 
 
 def log_likelihood(points: DataFrame, model: Mixture) -> float:
     """The total log density of the valid points."""
-    return score(points, model, "log_density").agg(F.sum("log_density")).first()[0] or 0.0
+    return log_likelihoods(points, [model])[0][1]
 
 
 def _schema_of(scores: Sequence[str]) -> str:
@@ -94,8 +129,16 @@ def _schema_of(scores: Sequence[str]) -> str:
     return ", ".join(f"{name} {SCORE_TYPES[name]}" for name in scores)
 
 
+def _shrink_sql(x: Sequence[str], spans: Iterable[Sequence[int]]) -> str:
+    """SQL for the factor that brings one of these sets of coordinates within the horizon."""
+    horizon = literal_sql(_HORIZON)
+    reaches = (", ".join([horizon, horizon, *(f"abs({x[i]})" for i in span)]) for span in spans)
+    nearest = ", ".join(f"greatest({reach})" for reach in reaches)
+    return f"coalesce({horizon} / least(double('inf'), double('inf'), {nearest or horizon}), 1D)"
+
+
 def _score_unrolled(
-    points: DataFrame, model: Mixture, scores: Sequence[str], prefix: str
+    points: DataFrame, vector: str, model: Mixture, scores: Sequence[str], prefix: str
 ) -> DataFrame:
     """Score through projections with one column per component. Unused ones are pruned."""
 
@@ -103,40 +146,51 @@ def _score_unrolled(
         return [template.format(j=j) for j in range(model.k)]
 
     x = [f"_x{i}" for i in range(model.dim)]
-    coordinates = density.coordinates_sql("features", model.dim)
+    coordinates = density.coordinates_sql(vector, model.dim)
+    spans = {tuple(np.flatnonzero(own.any(axis=0))) for own in model.whitening[model.weights > 0]}
     distances = [density.distance_sql(x, *pair) for pair in zip(model.means, model.whitening)]
     peaks = map(literal_sql, model.log_peaks)
     stages = [
-        [f"{sql} AS {name}" for sql, name in zip(coordinates, x)],
+        [f"{_shrink_sql(coordinates, sorted(spans))} AS _shrink"],
+        [f"{sql} * _shrink AS {name}" for sql, name in zip(coordinates, x)],
         [f"{sql} AS _distance{j}" for j, sql in enumerate(distances)],
         [f"{peak} - 0.5D * _distance{j} AS _joint{j}" for j, peak in enumerate(peaks)],
         [f"greatest(double('-inf'), {', '.join(each('_joint{j}'))}) AS _best"],
         each("exp(_joint{j} - _best) AS _share{j}"),
         [f"{' + '.join(each('_share{j}'))} AS _total"],
     ]
+    nearest = f"CASE _best {' '.join(each('WHEN _joint{j} THEN _distance{j}'))} END"
     formulas = {
         "cluster": f"CASE _best {' '.join(each('WHEN _joint{j} THEN {j}'))} END",
         "confidence": "1D / _total",
-        "distance_sq": f"CASE _best {' '.join(each('WHEN _joint{j} THEN _distance{j}'))} END",
-        "log_density": "_best + ln(_total)",
-        "log_joint": f"array({', '.join(each('_joint{j}'))})",
+        "distance_sq": _SCALED_BACK.format(nearest),
+        "log_density": _SCALED_BACK.format("_best + ln(_total)"),
+        "log_joint": f"array({', '.join(each(_SCALED_BACK.format('_joint{j}')))})",
         "responsibilities": f"array({', '.join(each('_share{j} / _total'))})",
     }
     chosen = {prefix + name: formulas[name] for name in scores}
-    return _through(points, stages, is_valid("features", model.dim), chosen)
+    return _through(points, stages, is_valid(vector, model.dim), chosen)
 
 
-def _score_terms_unrolled(points: DataFrame, dim: int, scores: Sequence[str]) -> DataFrame:
+def _score_terms_unrolled(
+    points: DataFrame, vector: str, terms: str, dim: int, scores: Sequence[str]
+) -> DataFrame:
     """Score through an array of log joints, which is as long as the row's mixture."""
     size, x = factors.term_size(dim), [f"_x{i}" for i in range(dim)]
+
+    def interpreted(start: int, x: Sequence[str]) -> str:
+        places = f"sequence({start}, size({terms}) - 1, {size})"
+        return f"transform({places}, _at -> {factors.term_log_joint_sql(x, terms, '_at')})"
+
     split = _UNROLLED_COMPONENTS * size
-    first = ", ".join(factors.term_log_joint_sql(x, str(start)) for start in range(0, split, size))
-    later = f"sequence({split}, size(terms) - 1, {size})"
-    others = f"transform({later}, place -> {factors.term_log_joint_sql(x, 'place')})"
-    joint = f"concat(array({first}), IF(size(terms) > {split}, {others}, array()))"
+    first = ", ".join(factors.term_log_joint_sql(x, terms, str(at)) for at in range(0, split, size))
+    joint = f"concat(array({first}), IF(size({terms}) > {split}, {interpreted(split, x)}, array()))"
+    overflows = "abs(array_max(_direct)) >= double('inf')"
     stages = [
-        [f"{sql} AS {name}" for sql, name in zip(density.coordinates_sql("features", dim), x)],
-        [f"slice({joint}, 1, array_size(terms) DIV {size}) AS _joint"],
+        [f"{sql} AS {name}" for sql, name in zip(density.coordinates_sql(vector, dim), x)],
+        [f"slice({joint}, 1, array_size({terms}) DIV {size}) AS _direct"],
+        [f"IF({overflows}, {_shrink_sql(x, [range(dim)])}, 1D) AS _shrink"],
+        [f"IF(_shrink < 1D, {interpreted(0, [f'{v} * _shrink' for v in x])}, _direct) AS _joint"],
         ["array_max(_joint) AS _best"],
         [
             "int(array_position(_joint, _best) - 1) AS _cluster",
@@ -146,12 +200,12 @@ def _score_terms_unrolled(points: DataFrame, dim: int, scores: Sequence[str]) ->
     formulas = {
         "cluster": "_cluster",
         "confidence": "1D / _total",
-        "distance_sq": f"2D * (terms[_cluster * {size}] - _best)",
-        "log_density": "_best + ln(_total)",
-        "log_joint": "_joint",
+        "distance_sq": _SCALED_BACK.format(f"2D * ({terms}[_cluster * {size}] - _best)"),
+        "log_density": _SCALED_BACK.format("_best + ln(_total)"),
+        "log_joint": f"transform(_joint, joint -> {_SCALED_BACK.format('joint')})",
         "responsibilities": "transform(_joint, joint -> exp(joint - _best) / _total)",
     }
-    present = F.isnotnull("features") & F.isnotnull("terms")
+    present = F.isnotnull(F.expr(vector)) & F.isnotnull(terms)
     return _through(points, stages, present, {name: formulas[name] for name in scores})
 
 
@@ -173,20 +227,33 @@ def _with_fields(
     return with_computed_once(points, _scores=struct).withColumns(fields).drop("_scores")
 
 
-def _score_structs(measured: Iterable[_Measured], n_rows: int, scores: Sequence[str]) -> pa.Array:
-    """A struct of scores for each row of a batch; null for the rows that were not measured."""
-    nothing = np.zeros(0, dtype=int), np.zeros((1, 0)), np.zeros((1, 0))
+def _within_horizon(
+    x: np.ndarray, log_peaks: np.ndarray, distances_sq: Callable[[np.ndarray], np.ndarray]
+) -> tuple[np.ndarray, np.ndarray | float]:
+    """Squared distances, and the factor by which each point was shrunk to keep them finite."""
+    distances = distances_sq(x)
+    overflows = ~np.isfinite((log_peaks - 0.5 * distances).max(axis=0))
+    if not overflows.any():
+        return distances, 1.0
+    shrink = np.where(overflows, _HORIZON / np.abs(x).max(axis=0, initial=_HORIZON), 1.0)
+    return distances_sq(x * shrink), shrink
+
+
+def _score_structs(measured: Iterable[_Part], n_rows: int, scores: Sequence[str]) -> pa.Array:
+    """A struct of scores for each row of a batch; null for the rows that are in no part."""
+    nothing = np.zeros(0, dtype=int), np.zeros((1, 0)), np.zeros((1, 0)), np.square
     parts, places, done = [], np.full(n_rows, -1), 0
-    for rows, log_peaks, distances in (nothing, *measured):
+    for rows, x, log_peaks, distances_sq in chain([nothing], measured):
+        distances, shrink = _within_horizon(x, log_peaks, distances_sq)
         joint = log_peaks - 0.5 * distances
         log_density, shares = kernels.posterior(joint)
         best = joint.argmax(axis=0), np.arange(len(rows))
         values = {
             "cluster": best[0].astype(np.int32),
             "confidence": shares[best],
-            "distance_sq": distances[best],
-            "log_density": log_density,
-            "log_joint": joint.T,
+            "distance_sq": distances[best] / shrink / shrink,
+            "log_density": log_density / shrink / shrink,
+            "log_joint": (joint / shrink / shrink).T,
             "responsibilities": shares.T,
         }
         columns = [arrow.from_dense(values[name]) for name in scores]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixwell.functions.factors import mixture_terms
-from mixwell.functions.vectors import entries, literal
+from mixwell.functions.kernels import EIGENVALUE_CUTOFF
+from mixwell.functions.vectors import entries, literal, with_features
 from mixwell.model import PARAMETERS, Mixture
 from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import OVERFLOWED, Em, Fit, cluster_sizes, fit_blocks, fit_mixture
@@ -21,11 +22,19 @@ from mixwell.operators.preparation import (
     usual_dimension,
     valid_rows,
 )
+from mixwell.operators.reduction import Projection
 from mixwell.operators.sampling import Start, draw_group_starts, draw_start
 from mixwell.operators.scoring import score, score_with_terms
 from mixwell.sources import reports, text
-from mixwell.sources.models import CELL_COLUMNS, model_cells, save_fit, to_components
-from mixwell.sources.tables import EMBEDDING_DIM, POINT_DIM, read_table, store
+from mixwell.sources.models import CELL_COLUMNS, model_cells, save_fit, saved_start, to_components
+from mixwell.sources.tables import (
+    EMBEDDING_DIM,
+    POINT_DIM,
+    WIDE_DIM,
+    read_table,
+    store,
+    valid_wide_points,
+)
 from mixwell.workspace import cached, output_folder, pin
 
 log = logging.getLogger(__name__)
@@ -84,6 +93,8 @@ def cluster_text_files(
     *,
     dim: int | None = None,
     reg: float = 0.0,
+    cutoff: float = EIGENVALUE_CUTOFF,
+    separator: str | None = None,
 ) -> TextClustering:
     """Fit ``k`` components to the vectors in a text file or folder, and write one report.
 
@@ -92,12 +103,12 @@ def cluster_text_files(
     """
     folder = output_folder(spark, output)
     lines = text.scan_lines(spark, path)
-    dim = dim or usual_dimension(text.parse_vectors(lines))
-    with cached(text.parse_vectors(lines, dim)) as parsed:
+    dim = dim or usual_dimension(text.parse_vectors(lines, separator=separator))
+    with cached(text.parse_vectors(lines, dim, separator)) as parsed:
         store(text.rejected_lines(parsed), folder, "rejected")
         points = text.accepted_lines(parsed)
         start = draw_start(points, dim, k, seed).model
-        fit = fit_mixture(points, start, Em(order=order, reg=reg))
+        fit = fit_mixture(points, start, Em(order=order, reg=reg), cutoff=cutoff)
         labelled = score(points, fit.previous, "cluster")
         report_path = reports.write_report(fit.model, labelled, text.INPUT_ORDER, folder)
     log.info("clustered %d points in %d updates: %s", fit.n_points, fit.iterations, report_path)
@@ -109,6 +120,7 @@ class Clustering(NamedTuple):
 
     start: Start
     fit: Fit
+    sizes: list[int]
     model: DataFrame
     assignments: DataFrame
     rejected: DataFrame
@@ -124,22 +136,26 @@ def cluster_points(
     dim: int | None = None,
     row_id: str | None = None,
     reg: float = 0.0,
+    cutoff: float = EIGENVALUE_CUTOFF,
+    features: str = "features",
 ) -> Clustering:
     """Fit ``k`` components to a table's ``features``, labelling them from the last E-step.
 
     ``output`` receives the tables ``model``, ``assignments`` and ``rejected``. Without ``dim``,
-    the most common length is taken.
+    the most common length is taken. ``features`` names an array column or a plain numeric one.
     """
-    spark = table.sparkSession
+    spark, table = table.sparkSession, with_features(table, features)
     folder = output_folder(spark, output)
     dim = dim or usual_dimension(table)
     points = valid_rows(table, dim)
     rejected = store(rejected_rows(table, dim), folder, "rejected")
     start = draw_start(points, dim, k, seed, row_id)
-    fit = fit_mixture(points, start.model, Em(order=order, reg=reg))
+    with Blocks(points, dim).cached() as blocks:
+        fit = fit_blocks(blocks, start.model.with_cutoff(cutoff), Em(order=order, reg=reg))
+        sizes = cluster_sizes(blocks, fit.previous)
     assignments = store(score(points, fit.previous, "cluster"), folder, "assignments")
     log.info("clustered %d points in %d updates: %s", fit.n_points, fit.iterations, folder)
-    return Clustering(start, fit, save_fit(spark, fit, folder), assignments, rejected)
+    return Clustering(start, fit, sizes, save_fit(spark, fit, folder), assignments, rejected)
 
 
 def cluster_table(
@@ -153,11 +169,10 @@ def cluster_table(
     """Cluster ``points`` and list the model, with each cluster's size and starting point."""
     table = read_table(spark, data_dir, "points")
     result = cluster_points(table, k, output, order, seed, dim=POINT_DIM, row_id="point_id")
-    sizes = dict(result.assignments.groupBy("cluster").count().collect())
     return model_cells(result.model).select(
         *CELL_COLUMNS,
         _of_component(result.start.point_ids).alias("start_point_id"),
-        _of_component([sizes.get(j, 0) for j in range(k)]).alias("n_assigned"),
+        _of_component(result.sizes).alias("n_assigned"),
         "iterations",
         "log_likelihood",
         F.col("n_points").alias("n_valid"),
@@ -166,24 +181,33 @@ def cluster_table(
 
 
 def cluster_files_separately(
-    lines: DataFrame, k: int, dim: int, em: Em, output: str | None = None, seed: int = 1
+    lines: DataFrame,
+    k: int,
+    dim: int,
+    em: Em,
+    output: str | None = None,
+    seed: int = 1,
+    *,
+    cutoff: float = EIGENVALUE_CUTOFF,
+    separator: str | None = None,
 ) -> DataFrame:
     """Give every file among ``line_id``, ``file_name`` and ``line_text`` its own fit and report.
 
-    ``output`` receives ``reports``, ``assignments`` and the ``rejected`` lines. Returns each valid
-    line with its file's ``n_points`` and ``iterations``, its ``cluster`` from the last E-step, and
-    ``start_of``. A file that cannot be fitted gets no report, and nulls in the last three.
+    ``output`` receives ``reports``, their ``report_index``, ``assignments`` and the ``rejected``
+    lines. Returns each valid line with its file's ``n_points`` and ``iterations``, its ``cluster``
+    from the last E-step, and ``start_of``. A file that cannot be fitted gets no report, and nulls
+    in the last three.
     """
     folder = output_folder(lines.sparkSession, output)
-    with cached(text.parse_vectors(lines, dim)) as parsed:
+    with cached(text.parse_vectors(lines, dim, separator)) as parsed:
         store(text.rejected_lines(parsed), folder, "rejected")
         points = text.accepted_lines(parsed)
         starts = pin(draw_group_starts(points, "file_name", k, "line_id", seed))
-        fits = fit_groups(points, starts, em, key="file_name", row_id="line_id")
+        fits = fit_groups(points, starts, em, key="file_name", row_id="line_id", cutoff=cutoff)
         fits = pin(fits.where(F.col("status") != OVERFLOWED))
         outcomes = (
             fits.select("file_name", "iterations", "previous.*")
-            .select("file_name", "iterations", mixture_terms().alias("terms"))
+            .select("file_name", "iterations", mixture_terms(cutoff).alias("terms"))
             .join(starts.select("file_name", "start_ids"), "file_name")
         )
         sizes = points.groupBy("file_name").agg(F.count("*").alias("n_points"))
@@ -216,6 +240,25 @@ def cluster_embeddings(spark: SparkSession, data_dir: str, output: str | None =
     return scored.select("vec_id", "cluster", "log_density", start_of)
 
 
+def reduce_and_cluster(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_axes: int = 8
+) -> DataFrame:
+    """Cluster ``wide_points`` on their main axes, with the squared length that each row lost.
+
+    ``output`` receives the ``assignments``, and the ``model`` with its ``Projection``.
+    """
+    folder = output_folder(spark, output)
+    points = valid_wide_points(spark, data_dir)
+    projection = Projection.principal(points, WIDE_DIM, n_axes)
+    centres = projection.of(saved_start(spark, data_dir, "wide_start", WIDE_DIM).means)
+    with cached(projection.apply(points)) as reduced:
+        fit = fit_mixture(reduced, Mixture.around(centres), Em(allow_collapse=True))
+        save_fit(spark, fit, folder, **projection.as_columns())
+        scored = score(reduced, fit.model, "cluster", "log_density")
+        labelled = scored.select("wide_id", "cluster", "log_density", "residual_sq")
+        return store(labelled, folder, "assignments")
+
+
 def _fit_with_sizes(points: DataFrame, start: Mixture, em: Em) -> tuple[Fit, Column]:
     """A fit, and ``n_assigned`` under its final model as a column over ``component``."""
     with Blocks(points, start.dim).cached() as blocks:

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from mixwell.functions.text import format_line
 from mixwell.functions.vectors import OK, entries
 from mixwell.model import PARAMETERS, Mixture
+from mixwell.operators.joins import Lookup
 from mixwell.operators.scoring import score
 from mixwell.sources import reports, text
 from mixwell.sources.assignments import AssignmentTable
 from mixwell.sources.models import saved_model, to_components
 from mixwell.sources.tables import POINT_DIM, read_table, store, valid_points
-from mixwell.workspace import cached, output_folder
+from mixwell.workspace import cached, output_folder, spread_out
 
 
 def read_vectors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,8 +28,29 @@ def read_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def detect_file_formats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the separator and dimension of each file in ``vector_lines``, and import it with them.
+
+    ``output`` receives ``formats``, ``vectors``, and the ``rejected`` lines with their text.
+    """
+    folder = output_folder(spark, output)
+    lines = spread_out(read_table(spark, data_dir, "vector_lines"), "line_id")
+    formats = store(text.detect_formats(lines), folder, "formats")
+    choices = formats.where("is_chosen").select("file_name", "separator", "dim")
+    chosen = Lookup(choices, ["file_name"])
+    described = chosen.attach_to(lines, "line_id", "left")
+    with cached(text.parse_vectors(described, F.col("dim"), F.col("separator"))) as parsed:
+        store(text.accepted_lines(parsed), folder, "vectors")
+        store(text.rejected_lines(parsed), folder, "rejected")
+    return formats
+
+
 def label_text_files(
-    spark: SparkSession, path: str, model: Mixture, output: str | None = None
+    spark: SparkSession,
+    path: str,
+    model: Mixture,
+    output: str | None = None,
+    separator: str | None = None,
 ) -> DataFrame:
     """Label the vectors in a text file or folder, writing each with its cluster as a line.
 
@@ -36,7 +58,7 @@ def label_text_files(
     written lines as read back.
     """
     folder = output_folder(spark, output)
-    with cached(text.parse_vectors(text.scan_lines(spark, path), model.dim)) as parsed:
+    with cached(text.parse_vectors(text.scan_lines(spark, path), model.dim, separator)) as parsed:
         labelled = score(text.accepted_lines(parsed), model, "cluster")
         written = text.read_assignments(spark, text.write_assignments(labelled, folder))
         store(text.rejected_lines(parsed), folder, "rejected")

@@ -15,7 +15,7 @@ from mixwell.operators.em import CONVERGED, Em, WeightedEm, cluster_sizes, fit_b
 from mixwell.operators.em_variants import NoiseEm, NoisyMixture, PinnedEm
 from mixwell.operators.joins import Lookup
 from mixwell.operators.missing import MissingFeaturesEm, count_gaps
-from mixwell.operators.moments import component_sums, fetch_sums, updated_model
+from mixwell.operators.moments import reestimate
 from mixwell.operators.sampling import sample_exactly
 from mixwell.operators.scoring import log_likelihood, score
 from mixwell.sources.fit_states import ResumableFit
@@ -46,8 +46,7 @@ NOISE_COMPONENT = -1
 def em_step(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Refresh the current model with one EM update, giving the log-likelihood before and after."""
     points, model = valid_points(spark, data_dir), saved_model(spark, data_dir)
-    sums = fetch_sums(component_sums(points, model))
-    updated = updated_model(model, sums)
+    updated, sums = reestimate(points, model)
     totals = {
         "log_likelihood_before": sums.log_likelihood,
         "log_likelihood_after": log_likelihood(points, updated),

@@ -9,9 +9,10 @@ from mixwell.functions.vectors import entries, literal, trace
 from mixwell.model import PARAMETER_SCHEMA, Mixture
 from mixwell.operators import model_search
 from mixwell.operators.blocks import Blocks
-from mixwell.operators.em import Em, Fit, fit_blocks, fit_each, log_likelihoods
+from mixwell.operators.em import FIT_SCHEMA, Em, Fit, fit_blocks, fit_each
 from mixwell.operators.preparation import valid_rows
 from mixwell.operators.sampling import draw_starts
+from mixwell.operators.scoring import log_likelihoods
 from mixwell.sources.models import (
     CELL_COLUMNS,
     model_cells,
@@ -41,7 +42,7 @@ def model_log_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     for dim in sorted({model.dim for model in models.values()}):
         alike = {name: model for name, model in models.items() if model.dim == dim}
         table = read_table(spark, data_dir, "wide_points" if dim == WIDE_DIM else "points")
-        totals = log_likelihoods(Blocks(valid_rows(table, dim), dim), list(alike.values()))
+        totals = log_likelihoods(valid_rows(table, dim), list(alike.values()))
         rows += [
             {
                 "model_name": name,
@@ -66,7 +67,7 @@ def fit_best_of_restarts(
     """Fit from three saved starts side by side, and keep the fit with the best log-likelihood."""
     starts = saved_models(spark, data_dir, "start", "start_b", "start_c")
     em = Em(max_iter=100, allow_collapse=True)
-    return _compare_restarts(valid_points(spark, data_dir), starts, em, output)
+    return _compare_restarts(valid_points(spark, data_dir), starts, em, output).drop("status")
 
 
 def fit_seeded_restarts(
@@ -75,12 +76,16 @@ def fit_seeded_restarts(
     output: str | None = None,
     k: int = 3,
     seeds: Sequence[int] = (1, 2, 3, 4, 5),
+    em: Em = Em(reg=1e-6),
 ) -> DataFrame:
-    """Without any saved model: draw a start for each seed, fit them side by side, keep the best."""
+    """Without any saved model: draw a start for each seed, fit them side by side, keep the best.
+
+    Each fit runs until it converges, unless ``em`` sets a limit. ``status`` tells how it ended.
+    """
     points = valid_points(spark, data_dir)
     drawn = draw_starts(points, POINT_DIM, k, seeds, "point_id")
     starts = {f"seed_{seed}": start.model for seed, start in drawn.items()}
-    return _compare_restarts(points, starts, Em(order=5, max_iter=30, reg=1e-6), output)
+    return _compare_restarts(points, starts, em, output)
 
 
 def _compare_restarts(
@@ -92,10 +97,10 @@ def _compare_restarts(
     best = model_search.best_fit(fits)
     save_fit(spark, best, output_folder(spark, output))
     rows = [
-        {"start_name": name, "is_best": fit is best} | fit.model.as_row() | _outcome(fit)
+        {"start_name": name, "is_best": fit is best} | fit.as_row() | _outcome(fit)
         for name, fit in zip(starts, fits)
     ]
-    schema = f"start_name string, is_best boolean, {PARAMETER_SCHEMA}, {_OUTCOME_SCHEMA}"
+    schema = f"start_name string, is_best boolean, {FIT_SCHEMA}, {_OUTCOME_SCHEMA}"
     return to_components(small_frame(spark, rows, schema)).select(
         "start_name",
         "component",
@@ -104,6 +109,7 @@ def _compare_restarts(
         "iterations",
         "log_likelihood",
         "is_best",
+        "status",
     )
 
 
@@ -179,9 +185,10 @@ def split_merge_refit(
     """Repair a fit that is stuck in a local optimum, and list its components after every step.
 
     Step 0 is the plain fit. Each later step merges component ``freed`` into ``kept``, cuts
-    ``split`` in two, and refits to a higher log-likelihood. The last step is the model written.
+    ``split`` in two, and refits to a higher log-likelihood. The last step is the model written:
+    no move, refitted until it converges, improves on it.
     """
-    em = Em(max_iter=100, allow_collapse=True)
+    em = Em(allow_collapse=True)
     with Blocks(valid_points(spark, data_dir), POINT_DIM).cached() as blocks:
         stuck = fit_blocks(blocks, saved_start(spark, data_dir, start), em)
         repairs = model_search.split_and_merge(blocks, stuck, em)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.vectors import dot, entries, subtract
 from mixwell.model import Mixture
-from mixwell.operators.moments import component_sums, trailing_sums, with_estimates
+from mixwell.operators.moments import (
+    centred_sums,
+    component_estimates,
+    component_sums,
+    trailing_sums,
+    with_estimates,
+)
 from mixwell.operators.preparation import by_day, profile_vectors
 from mixwell.sources.models import matrix_cells, saved_model, to_cells
 from mixwell.sources.tables import POINT_DIM, read_table, valid_points, valid_wide_points
@@ -51,8 +57,8 @@ def component_means_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current component's weighted first and second moments about the origin."""
-    sums = component_sums(valid_points(spark, data_dir), saved_model(spark, data_dir))
-    return matrix_cells(with_estimates(sums), "cov").selectExpr(
+    estimates = component_estimates(valid_points(spark, data_dir), saved_model(spark, data_dir))
+    return matrix_cells(estimates, "cov").selectExpr(
         "component",
         "i",
         "j",
@@ -64,8 +70,9 @@ def component_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_covariances_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each wide component's weighted covariance about its re-estimated mean."""
-    sums = component_sums(valid_wide_points(spark, data_dir), saved_model(spark, data_dir, "wide"))
-    return matrix_cells(with_estimates(sums), "cov").select("component", "i", "j", "cov_ij")
+    points, model = valid_wide_points(spark, data_dir), saved_model(spark, data_dir, "wide")
+    cells = matrix_cells(component_estimates(points, model), "cov")
+    return cells.select("component", "i", "j", "cov_ij")
 
 
 def load_daily_statistics(points: DataFrame, model: Mixture, folder: str) -> DataFrame:
@@ -74,7 +81,7 @@ def load_daily_statistics(points: DataFrame, model: Mixture, folder: str) -> Dat
     Returns all stored days of ``folder/daily_statistics``.
     """
     path = f"{folder}/daily_statistics"
-    sums = component_sums(by_day(points), model, ["day"])
+    sums = centred_sums(by_day(points), model, ["day"])
     writer = sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("day").parquet(path)
     return points.sparkSession.read.schema(sums.schema).parquet(path)

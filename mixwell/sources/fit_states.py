@@ -14,22 +14,24 @@ _STATE_SCHEMA = f"run int, setup string, {FIT_SCHEMA}"
 
 
 class ResumableFit:
-    """The saved states of one fit. Use a new folder for other points."""
+    """The saved states of one fit. It refuses to go on with other points, rules or start."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._states = VersionedTable(spark, path, _STATE_SCHEMA)
+        self._states = VersionedTable(spark, path, _STATE_SCHEMA, retain=None)
 
     def run(self, points: DataFrame, start: Mixture, em: Em, halt_after: int | None = None) -> Fit:
         """Go on from the last complete state, until the fit ends or has ``halt_after`` updates."""
-        setup = hashlib.sha256(repr((em, start.as_row())).encode()).hexdigest()
+        uncached = em.blocks(points, start.dim)
+        identity = repr((em, start.as_row(), uncached.fingerprint()))
+        setup = hashlib.sha256(identity.encode()).hexdigest()
         saved = self._states.read().collect()
         if saved and saved[0]["setup"] != setup:
-            raise FitError("the saved state belongs to a fit with other rules or another start")
-        fit = Fit.from_row(saved[0], start.cutoff) if saved else Fit.starting_from(start)
+            raise FitError("the saved state is of other points, other rules or another start")
+        fit = Fit.from_row(saved[0]) if saved else Fit.starting_from(start)
         run = saved[0]["run"] + 1 if saved else 1
         if fit.running:
-            with em.blocks(points, start.dim).cached() as blocks:
+            with uncached.cached() as blocks:
                 while fit.running and (halt_after is None or fit.iterations < halt_after):
                     (fit,) = advance(blocks, [(fit, em)])
                     state = [fit.as_row() | {"run": run, "setup": setup}]

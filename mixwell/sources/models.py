@@ -3,7 +3,7 @@
 A *model table* has one row per mixture, with ``weights``, ``means`` and ``covs``. A *component
 table* has one row per component, with ``weight``, ``mean`` and ``cov``. *Cells* have one row per
 component and pair of features, with ``weight``, ``mean_i`` and ``cov_ij``, and hold no arrays.
-Other columns are carried along from one layout to the next.
+Other columns, such as a model's optional eigenvalue ``cutoff``, are carried along.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixwell.model import PARAMETERS, Mixture
+from mixwell.model import MIXTURE_SCHEMA, PARAMETERS, Mixture
 from mixwell.operators.em import Fit, FitError
-from mixwell.sources.tables import POINT_DIM, SCHEMAS, small_frame, store, table_path
+from mixwell.sources.tables import POINT_DIM, small_frame, store, table_path
 
-MODEL_SCHEMA = SCHEMAS["mixture_models"]
+MODEL_SCHEMA = f"model_name string, {MIXTURE_SCHEMA}"
 CELL_COLUMNS = ("component", "i", "j", "weight", "mean_i", "cov_ij")
 
 # Named models are loaded to be applied to every row. A table of models per key is joined instead.

@@ -17,8 +17,9 @@ from mixwell.functions.vectors import is_valid
 from mixwell.model import Mixture
 from mixwell.operators.joins import Lookup
 from mixwell.sources.models import model_frame, to_components
-from mixwell.sources.text import INPUT_ORDER, file_name_of, number_lines, scan_lines, write_text
-from mixwell.workspace import task_count
+from mixwell.sources.tables import store
+from mixwell.sources.text import file_name_of, number_lines, scan_lines, write_text
+from mixwell.workspace import sort_task_count
 
 # Part files carry five digits, so names sort in order only up to this many.
 MAX_PART_FILES = 100_000
@@ -45,7 +46,7 @@ def _in_report_order(
     model = header.select(*report, "line_no", "numbers")
     lines = model.unionByName(points, allowMissingColumns=True)
     position = [*report, F.asc_nulls_last("line_no"), *order]
-    tasks = min(task_count(labelled.sparkSession), MAX_PART_FILES)
+    tasks = min(sort_task_count(labelled), MAX_PART_FILES)
     return lines.repartitionByRange(tasks, *position).sortWithinPartitions(*position)
 
 
@@ -59,8 +60,13 @@ def write_report(model: Mixture, labelled: DataFrame, order: Sequence[str], fold
 def write_reports(
     models: DataFrame, labelled: DataFrame, key: str, order: Sequence[str], folder: str
 ) -> str:
-    """Write ``folder/reports/report=<key>`` for each key, URL-encoded; return the parent path."""
-    name = F.url_encode(F.col(key).cast("string"))
+    """Write ``folder/reports/report=<name>`` for each key; return the parent path.
+
+    The name is the key's SHA-256, which every file system accepts and tells apart. The table
+    ``folder/report_index`` gives the ``report`` name of each key.
+    """
+    name = F.sha2(F.col(key).cast("string"), 256)
+    store(models.select(key, name.alias("report")), folder, "report_index")
     header = model_lines(to_components(models), key).withColumn("report", name)
     lines = _in_report_order(header, labelled.withColumn("report", name), order, "report")
     text = format_line(F.col("numbers"), F.col("cluster"))
@@ -81,10 +87,9 @@ def read_report(spark: SparkSession, path: str, k: int, dim: int) -> DataFrame:
         .otherwise("cov")
     )
     fields = F.col("fields")
-    lines = scan_lines(spark, path).select(
-        *INPUT_ORDER, F.split("line_text", ",").cast("array<double>").alias("fields")
-    )
-    return number_lines(lines).select(
+    lines = number_lines(scan_lines(spark, path))
+    parsed = with_computed_once(lines, fields=F.split("line_text", ",").cast("array<double>"))
+    return parsed.select(
         line_no,
         kind.alias("kind"),
         F.when(is_point, F.slice(fields, 1, dim)).otherwise(fields).alias("numbers"),

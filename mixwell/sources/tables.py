@@ -41,7 +41,10 @@ SCHEMAS = {
     # Of these tables, only the columns that the jobs use.
     "embeddings": "vec_id bigint, embedding array<float>",
     "events": "value double",
-    "lineitem": "l_quantity double, l_extendedprice double, l_discount double, l_tax double",
+    "lineitem": (
+        "l_orderkey bigint, l_quantity double, l_extendedprice double, l_discount double, "
+        "l_tax double, l_returnflag string"
+    ),
 }
 
 

@@ -1,14 +1,15 @@
 """Text files with one vector per line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixwell.functions.barrier import with_computed_once
-from mixwell.functions.text import format_line, is_numeric_line, split_fields
+from mixwell.functions.text import SEPARATORS, format_line, is_numeric_line, split_fields
 from mixwell.functions.vectors import OK, all_finite
 from mixwell.operators.joins import Lookup
-from mixwell.sources.tables import store
-from mixwell.workspace import output_folder
+from mixwell.workspace import with_fixed_splits
 
 # Sorting the result of ``scan_lines`` by these columns restores the order of the input.
 INPUT_ORDER = ("file_path", "split_start", "sequence")
@@ -31,9 +32,9 @@ def number_lines(scanned: DataFrame, per_file: bool = False) -> DataFrame:
     """Replace the ``INPUT_ORDER`` columns of unfiltered lines by ``line_no``, counted from 1.
 
     Lines are numbered within their input split and offset by the sizes of the splits before it,
-    so they need no sort. They are stored first because splits change with the number of executors.
+    so they need one pass to count them, but neither a sort nor a copy.
     """
-    lines = store(scanned, output_folder(scanned.sparkSession), "lines")
+    lines = with_fixed_splits(scanned)
     split = ["file_path", "split_start"]
     sizes = lines.groupBy(*split).agg(F.count("*").alias("size"), F.max("sequence").alias("last"))
     so_far = Window.partitionBy(["file_path"] if per_file else []).orderBy(*split)
@@ -54,21 +55,31 @@ def file_name_of(uri: str) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def parse_vectors(lines: DataFrame, dim: int | None = None) -> DataFrame:
+def parse_vectors(
+    lines: DataFrame, dim: int | Column | None = None, separator: str | Column | None = None
+) -> DataFrame:
     """Add ``n_fields`` and ``status``. Where that is ``ok``, ``features`` replaces ``line_text``.
 
-    A line splits at commas if it has any, else at blanks. The other statuses are ``blank``,
-    ``bad_number`` and, if ``dim`` is given, ``wrong_length``, checked in that order.
+    A line splits at the named ``separator``; without one, at commas if it has any, else at blanks.
+    The other statuses are ``blank``, ``bad_number`` and, if ``dim`` is given, ``wrong_length``,
+    checked in that order. As columns, ``dim`` and ``separator`` may differ from line to line.
     """
     text = F.col("line_text")
-    numbers = F.when(is_numeric_line(text), F.col("_fields").try_cast("array<double>"))
+
+    def separated(function: Callable[..., Column]) -> Column:
+        if not isinstance(separator, Column):
+            return function(text, separator)
+        cases = (F.when(separator == name, function(text, name)) for name in SEPARATORS)
+        return F.coalesce(*cases, function(text))
+
+    numbers = F.when(separated(is_numeric_line), F.col("_fields").try_cast("array<double>"))
     status = (
         F.when(F.col("n_fields") == 0, "blank")
         .when(~all_finite("features"), "bad_number")
         .when(F.col("n_fields") != F.lit(dim).cast("int"), "wrong_length")
         .otherwise(OK)
     )
-    split = lines.withColumn("_fields", split_fields(text))
+    split = lines.withColumn("_fields", separated(split_fields))
     return (
         with_computed_once(split, n_fields=F.size("_fields"), features=numbers)
         .drop("_fields")
@@ -78,6 +89,37 @@ def parse_vectors(lines: DataFrame, dim: int | None = None) -> DataFrame:
     )
 
 
+def detect_formats(lines: DataFrame) -> DataFrame:
+    """For each ``file_name`` and ``separator``: the file's ``n_lines``, and how they read under it.
+
+    ``dim`` is the most frequent length of its vectors, the largest on ties, and ``n_vectors`` their
+    number. The separator with the most ``is_chosen``, the first of ``SEPARATORS`` on ties.
+    """
+    text = F.col("line_text")
+
+    def length_under(separator: str) -> Column:
+        numbers = split_fields(text, separator).try_cast("array<double>")
+        return F.when(is_numeric_line(text, separator) & all_finite(numbers), F.size(numbers))
+
+    lengths = F.posexplode(F.array(*map(length_under, SEPARATORS))).alias("position", "dim")
+    counts = lines.select("file_name", lengths).groupBy("file_name", "position", "dim").count()
+    usual = F.max(F.when(F.isnotnull("dim"), F.struct("count", "dim")))
+    readings = counts.groupBy("file_name", "position").agg(
+        F.sum("count").alias("n_lines"),
+        usual["dim"].alias("dim"),
+        F.coalesce(usual["count"], F.lit(0)).alias("n_vectors"),
+    )
+    merit = Window.partitionBy("file_name").orderBy(F.desc("n_vectors"), "position")
+    return readings.select(
+        "file_name",
+        F.lit(list(SEPARATORS))[F.col("position")].alias("separator"),
+        "n_lines",
+        "dim",
+        "n_vectors",
+        ((F.row_number().over(merit) == 1) & (F.col("n_vectors") > 0)).alias("is_chosen"),
+    )
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The parsed lines that hold a vector, without their text."""
     return parsed.where(F.col("status") == OK).drop("line_text", "status")

@@ -1,19 +1,20 @@
 """A Parquet table that changes in all-or-nothing steps, for jobs that upsert or publish versions.
 
 Every step writes a new folder and counts only once Spark has marked it complete, so a job that is
-stopped midway leaves the table as it was. Nothing is rewritten or removed.
+stopped midway leaves the table as it was. Nothing is rewritten.
 """
 
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mixwell.folders import Folder
+from mixwell.folders import Folder, OwnFolder
 from mixwell.operators.ranking import latest_per_key
 from mixwell.sources.tables import small_frame
 
@@ -32,7 +33,11 @@ class VersionedTable:
     """A table with one writer at a time. ``key`` names the non-null columns that upserts match on.
 
     An upsert stores only the changed rows. After ``compact_after`` of them the next one stores
-    the whole table again, which bounds what a reader has to merge.
+    the whole table again, which bounds what a reader has to merge. A filter on ``partition_by``,
+    which must be part of the key, reads only its folders.
+
+    A writer removes the steps that it wrote itself once ``retain`` later ones have stored the whole
+    table; None keeps all. It leaves the steps of earlier writers alone.
     """
 
     def __init__(
@@ -42,19 +47,26 @@ class VersionedTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         compact_after: int = 16,
+        retain: int | None = 8,
+        partition_by: Sequence[str] = (),
     ) -> None:
+        if retain is not None and retain < 1:
+            raise ValueError("a table must retain at least one full copy")
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._key = list(key)
         self._compact_after = compact_after
+        self._retain = retain
+        self._partition_by = list(partition_by)
+        self._written: list[_Version] = []
 
     def latest_version(self) -> int:
         """The number of the last complete step, or -1."""
         return max((version.number for version in self._versions()), default=-1)
 
     def read(self) -> DataFrame:
-        """The table as of the last complete step. Later steps do not affect the result."""
+        """The table as of the last complete step, which stays readable while it is retained."""
         return self._current(self._versions())
 
     def history(self) -> DataFrame:
@@ -100,14 +112,28 @@ class VersionedTable:
         schema = f"{self._schema.toNullable().toDDL()}, _version bigint, {DELETED} boolean"
         if not versions:
             return small_frame(self._spark, [], schema)
-        return self._spark.read.schema(schema).parquet(*(version.path for version in versions))
+        reader, paths = self._spark.read.schema(schema), [version.path for version in versions]
+        if self._partition_by:
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def _write(self, rows: DataFrame, kind: str, number: int) -> None:
         deleted = F.col(DELETED) if kind == "changes" else F.lit(False)
         version = F.lit(number).cast("bigint").alias("_version")
         stamped = rows.select(*self._schema.names, version, deleted.alias(DELETED))
+        if self._partition_by:
+            stamped = stamped.hint("rebalance", *self._partition_by)
         writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
+        path = f"{self._path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer.partitionBy(*self._partition_by).parquet(path)
+        self._written.append(_Version(number, kind == "full", path))
+        self._remove_superseded()
+
+    def _remove_superseded(self) -> None:
+        copies = [version for version in self._written if version.is_full]
+        if self._retain is not None and len(copies) >= self._retain:
+            while self._written[0] != copies[-self._retain]:
+                OwnFolder(self._spark, self._written.pop(0).path).remove()
 
     def _versions(self, since_full: bool = True) -> list[_Version]:
         """The complete steps in order: from the last one that stored the whole table, or all."""

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +14,7 @@ from mixwell.workspace import cached
 
 _SCHEMA = (
     "source_id bigint, started_at timestamp_ntz, ended_at timestamp_ntz, n_events bigint, "
-    "min_log_density double"
+    "min_log_density double, day date"
 )
 
 
@@ -22,7 +22,8 @@ class BurstAlerts(StreamJob):
     """Chains of a source's events with log density ``below`` a limit, at most ``gap`` apart.
 
     The table keeps chains of any length, because a late event can extend or join them. Those with
-    ``min_events`` events are the alerts.
+    ``min_events`` events are the alerts. A chain is filed under every day that it touches, so a
+    batch reads only the days around its events, and works only on the chains within reach of them.
     """
 
     def __init__(
@@ -40,7 +41,8 @@ class BurstAlerts(StreamJob):
         self.below = below
         self.gap = gap
         self.min_events = min_events
-        self.table = VersionedTable(spark, f"{folder}/alerts", _SCHEMA, ["source_id", "started_at"])
+        key = ["day", "source_id", "started_at"]
+        self.table = VersionedTable(spark, f"{folder}/alerts", _SCHEMA, key, partition_by=["day"])
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         placed = stream.where(F.isnotnull("source_id") & F.isnotnull("observed_at"))
@@ -63,11 +65,31 @@ class BurstAlerts(StreamJob):
             F.min("log_density").alias("min_log_density"),
         )
         with cached(slots.drop("window")) as new:
-            stored = self.table.read().join(new.select("source_id"), "source_id", "left_semi")
-            self.table.upsert(_changed_bursts(stored, new, self.gap), version)
+            changes = _changed_bursts(self.chains_near(new), new, self.gap)
+            days = _each_day(F.col("started_at"), F.col("ended_at"))
+            self.table.upsert(changes.withColumn("day", days), version)
+
+    def chains_near(self, stretches: DataFrame) -> DataFrame:
+        """The stored chains within ``gap`` of a source's ``started_at`` to ``ended_at``."""
+        since, until = F.col("started_at") - F.lit(self.gap), F.col("ended_at") + F.lit(self.gap)
+        reach = stretches.select(
+            F.col("source_id").alias("sender"),
+            since.alias("since"),
+            until.alias("until"),
+            _each_day(since, until).alias("date"),
+        )
+        days = [row["date"] for row in reach.select("date").distinct().collect()]
+        near = "source_id = sender AND day = date AND started_at <= until AND ended_at >= since"
+        filed = self.table.read().where(F.col("day").isin(days))
+        return filed.join(reach, F.expr(near), "left_semi").drop("day").distinct()
 
     def read(self) -> DataFrame:
-        return self.table.read().where(F.col("n_events") >= self.min_events)
+        once = self.table.read().where(F.col("day") == F.col("started_at").cast("date"))
+        return once.where(F.col("n_events") >= self.min_events).drop("day")
+
+
+def _each_day(first: Column, last: Column) -> Column:
+    return F.explode(F.sequence(first.cast("date"), last.cast("date")))
 
 
 def _changed_bursts(stored: DataFrame, new: DataFrame, gap: timedelta) -> DataFrame:

@@ -1,7 +1,7 @@
 """Learn a mixture in one pass over a feed by stepwise EM (Cappé and Moulines, 2009)."""
 
-from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,11 +19,8 @@ from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
 
 # The starting model counts as this many events, which keeps every weight and variance positive.
 PRIOR_EVENTS = 16
-# A batch is learned in steps, each taking at most GROWTH times the events seen before it.
-FIRST_STEP = 16_384
-GROWTH = 7
-# The very first step has only the starting model to go by, so it revises its own E-step this often.
-FIRST_STEP_TRIES = 3
+# Every batch, whatever its size, is dealt at random into the parts between these shares.
+STEP_BOUNDS = (0, 1 / 8, 1 / 4, 1 / 2, 1)
 
 _EM = Em(reg=1e-9)
 
@@ -31,8 +28,8 @@ _EM = Em(reg=1e-9)
 class OnlineMixture(StreamJob):
     """Update a mixture with each batch and publish it as a new version.
 
-    Every event is blended into the model once. A batch that is large beside all earlier ones is
-    dealt into random parts of growing size, so that most of its events meet an already good model.
+    Every event gets exactly one E-step. A batch is learned part by part, so that most of its events
+    meet a model that has already seen some of the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Mixture, seed: int = 1) -> None:
@@ -50,12 +47,13 @@ class OnlineMixture(StreamJob):
         published = self.table.read().first() if version else None
         model, seen = self.first_model, 0
         if published:
-            model, seen = Mixture.from_row(published, model.cutoff), published["n_events"]
+            model, seen = Mixture.from_row(published), published["n_events"]
         dealt = events.withColumn("turn", uniform(self.seed, "event_id"))
         with Blocks(dealt, model.dim, tag="turn").cached() as blocks:
-            size = int(blocks.sum(lambda x, _turns: [x.shape[1]])[0])
-            for turns in _steps(seen, size):
-                model, seen = _learn_step(blocks, turns, model, seen)
+            for turns in pairwise(STEP_BOUNDS):
+                sums = Sums(*blocks.sum(partial(_sums_of_part, model, turns), model.k))
+                if sums.n_points:
+                    model, seen = _blend(model, seen, sums), seen + int(sums.n_points)
         learned = model_frame(self.spark, model).withColumn("n_events", F.lit(seen).cast("bigint"))
         self.table.replace(learned, version)
 
@@ -63,31 +61,12 @@ class OnlineMixture(StreamJob):
         return self.table.read()
 
 
-def _steps(seen: int, size: int) -> Iterator[tuple[float, float]]:
-    """Cut the unit interval into the shares of a batch that successive steps learn from."""
-    done = 0
-    while done < size:
-        reach = min(size, done + max(FIRST_STEP, GROWTH * (seen + done)))
-        yield done / size, reach / size
-        done = reach
-
-
-def _learn_step(
-    blocks: Blocks, turns: tuple[float, float], model: Mixture, seen: int
-) -> tuple[Mixture, int]:
-    """The model and the event count after taking in the events whose turn is in a range."""
-
-    def sums_under(judge: Mixture, x: np.ndarray, tags: np.ndarray) -> Sums:
-        due = (turns[0] <= tags) & (tags < turns[1])
-        return _EM.sums(judge, model.means, x.compress(due, axis=1), tags)
-
-    learned = model
-    for _ in range(1 if seen else FIRST_STEP_TRIES):
-        sums = Sums(*blocks.sum(partial(sums_under, learned)))
-        if not sums.n_points:
-            break
-        learned = _blend(model, seen, sums)
-    return learned, seen + int(sums.n_points)
+def _sums_of_part(
+    model: Mixture, turns: tuple[float, float], x: np.ndarray, tags: np.ndarray
+) -> Sums:
+    """The E-step of those events whose turn lies in a range."""
+    due = (turns[0] <= tags) & (tags < turns[1])
+    return _EM.sums(model, model.means, x.compress(due, axis=1), tags[due])
 
 
 def _blend(model: Mixture, seen: int, new: Sums) -> Mixture:

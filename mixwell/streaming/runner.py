@@ -12,10 +12,14 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 from mixwell.sources.tables import SCHEMAS
 from mixwell.sources.text import file_name_of
 from mixwell.sources.versioned import VersionedTable
-from mixwell.workspace import default_settings, task_count
+from mixwell.workspace import default_settings, session_settings, task_count
 
 FILES_PER_BATCH = 10_000
 
+# The partitions of a new query's state, if neither the caller nor the session gives their number.
+STATE_PARTITIONS = 32
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # State holds every event id, so it belongs on disk, with only its changes saved per batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -42,10 +46,10 @@ def watch_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_
 def watch_text_folder(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of ``file_name`` and ``line_text`` from the files that arrive in a folder."""
+    """A stream of ``file_path``, ``file_name`` and ``line_text`` from a folder's new files."""
     lines = _file_reader(spark, files_per_batch).text(folder, lineSep="\n")
-    name = file_name_of("_metadata.file_path")
-    return lines.select(name.alias("file_name"), F.col("value").alias("line_text"))
+    name = file_name_of("_metadata.file_path").alias("file_name")
+    return lines.select("_metadata.file_path", name, F.col("value").alias("line_text"))
 
 
 def first_deliveries(events: DataFrame) -> DataFrame:
@@ -102,19 +106,26 @@ class StreamJob(ABC):
         """Settings for the query, where the session has none of its own."""
         tasks = str(task_count(self.spark))
         return _STATE_SETTINGS | {
-            "spark.sql.shuffle.partitions": tasks,
+            _PARTITIONS_SETTING: str(STATE_PARTITIONS),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
         }
 
-    def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
-        """Run in the background. ``trigger`` is as for ``DataStreamWriter.trigger``."""
+    def start(
+        self, stream: DataFrame, state_partitions: int | None = None, **trigger: object
+    ) -> StreamingQuery:
+        """Run in the background. ``trigger`` is as for ``DataStreamWriter.trigger``.
+
+        The first start fixes ``state_partitions`` for good. Allow one for about every 100 million
+        events that the feed will ever deliver.
+        """
         writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with default_settings(self.spark, self._settings()):
+        chosen = {_PARTITIONS_SETTING: str(state_partitions)} if state_partitions else {}
+        with default_settings(self.spark, self._settings()), session_settings(self.spark, chosen):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process what has arrived so far, stop, and return ``read``."""
         # A file source plans its splits with the caller's session, not the query's copy of it.
         with default_settings(self.spark, self._settings()):
-            self.start(stream, availableNow=True).awaitTermination()
+            self.start(stream, state_partitions, availableNow=True).awaitTermination()
         return self.read()

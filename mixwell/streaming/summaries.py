@@ -1,4 +1,4 @@
-"""Running aggregates over a feed. Spark's state holds the totals; tables receive what changed."""
+"""Running aggregates over a feed. Each batch changes only its part of the stored result."""
 
 from itertools import product
 
@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from mixwell.model import Mixture
 from mixwell.operators.gaussians import mean_vector
-from mixwell.operators.moments import component_sums, fetch_sums, updated_model
+from mixwell.operators.moments import pooled, reestimate
 from mixwell.operators.preparation import valid_rows
 from mixwell.operators.scoring import score
 from mixwell.sources.models import MODEL_SCHEMA, model_frame
 from mixwell.sources.versioned import VersionedTable
 from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
+from mixwell.workspace import cached
 
 
 class HourlyClusters(StreamJob):
@@ -92,7 +93,11 @@ class SourceGaussians(StreamJob):
 
 
 class ModelRefresher(StreamJob):
-    """After each batch, publish what one EM update on all events so far makes of a fixed model."""
+    """After each batch, publish what one EM update on all events so far makes of a fixed model.
+
+    The published weights, means and covariances are themselves the running statistics. Each batch's
+    own are pooled with them, so accuracy does not depend on how far the events are from the model.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: Mixture) -> None:
         super().__init__(spark, folder)
@@ -101,13 +106,17 @@ class ModelRefresher(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         events = first_deliveries(valid_rows(stream, self.model.dim).select("event_id", "features"))
-        writer = component_sums(events, self.model).writeStream.outputMode("complete")
-        return writer.foreachBatch(once_per_batch(self.table, self._publish))
-
-    def _publish(self, totals: DataFrame, version: int) -> None:
-        sums = fetch_sums(totals)
-        refreshed = model_frame(self.spark, updated_model(self.model, sums))
-        n_events = F.lit(sums.n_points).cast("bigint")
+        return events.writeStream.foreachBatch(once_per_batch(self.table, self._publish))
+
+    def _publish(self, events: DataFrame, version: int) -> None:
+        with cached(events):
+            updated, sums = reestimate(events, self.model)
+        seen = 0
+        if published := self.table.read().first() if version else None:
+            seen = published["n_events"]
+            updated = pooled(Mixture.from_row(published), seen, updated, sums.n_points)
+        refreshed = model_frame(self.spark, updated)
+        n_events = F.lit(seen + sums.n_points).cast("bigint")
         self.table.replace(refreshed.withColumn("n_events", n_events), version)
 
     def read(self) -> DataFrame:

@@ -4,15 +4,19 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from mixwell.folders import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A sort gets one task for about this many bytes of input files.
+SORT_TASK_BYTES = 64 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -40,7 +44,7 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def release(*pinned: DataFrame) -> None:
-    """Delete the files of results of ``pin`` that nothing will read again. Others are left alone."""
+    """Delete the files of results of ``pin`` that nothing will read again; ignore other frames."""
     for rows in pinned:
         if folder := vars(rows).pop("_pinned_in", None):
             folder.remove()
@@ -72,16 +76,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """For the length of a block, apply those of the settings that the session leaves unset."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    return session_settings(spark, unset)
 
 
 def spread_out(rows: DataFrame, row_id: str) -> DataFrame:
@@ -94,3 +107,29 @@ def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy, for work that the size of its input understates."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 1))
+
+
+def sort_task_count(rows: DataFrame) -> int:
+    """How many tasks should sort ``rows``, going by the size of the files that they come from."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    nodes = map(leaves.apply, range(leaves.size()))
+    sources = (node.relation() for node in nodes if node.nodeName() == "LogicalRelation")
+    files = (own for own in sources if own.getClass().getSimpleName() == "HadoopFsRelation")
+    size = sum(source.sizeInBytes() for source in files)
+    return max(task_count(rows.sparkSession), -(-size // SORT_TASK_BYTES))
+
+
+def with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """Plan a scan now and for good, so that every pass over it meets the same partitions.
+
+    Spark otherwise cuts files anew for each query, by the number of cores it then has.
+    """
+    session = rows.sparkSession
+    planned = session._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(planned, session)
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """The number of rows and the sum of their hashes, which no order or partitioning changes."""
+    count, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{count}:{total}"

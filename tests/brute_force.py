@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
+CUTOFF = 1e6 * 2.0**-52
 
 
 def is_finite(value: float | None) -> bool:
@@ -40,7 +41,7 @@ def parse_line(text: str | None) -> tuple[str, int, list[float] | None]:
 def spectrum(cov: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The eigenvalues that count, ascending, and their eigenvectors as columns."""
     values, axes = np.linalg.eigh(cov)
-    kept = values > 1e6 * 2.0**-52 * np.abs(values).max()
+    kept = values > CUTOFF * np.abs(values).max()
     return values[kept], axes[:, kept]
 
 

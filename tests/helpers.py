@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from mixwell.sources.models import load_model
 from mixwell.sources.tables import small_frame
 from mixwell.workspace import shared_folder
 from tests import brute_force
@@ -77,6 +78,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_saved(spark: SparkSession, folder: Path, expected: brute_force.Model) -> None:
+    """Check the table ``model`` that a job wrote."""
+    written = brute_force.Model.of(load_model(spark, f"{folder}/model").as_row())
+    assert all(map(np.allclose, written, expected))
+
+
 def assert_rows(
     result: DataFrame, expected: Iterable[Sequence], key: int, rel: float = 1e-8, abs: float = 1e-9
 ) -> None:

@@ -2,11 +2,13 @@ import numpy as np
 import pytest
 
 from mixwell.operators.em import FitError
+from mixwell.operators.reduction import Projection
+from mixwell.operators.scoring import score
 from mixwell.plans import clustering
 from mixwell.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import Model, parse_line
-from tests.helpers import assert_rows, grouped, points_frame, records, text_lines
+from tests.helpers import assert_rows, assert_saved, grouped, points_frame, records, text_lines
 
 
 def _started(rows: list[dict]) -> list[dict]:
@@ -84,7 +86,7 @@ def test_cluster_each_file(spark, tables, tmp_path):
     result = clustering.cluster_each_file(spark, tables.folder, str(tmp_path))
 
     found = grouped(records(result), "file_name")
-    expected, reports = [], []
+    expected, reports = [], {}
     for name, lines in grouped(tables["vector_lines"], "file_name").items():
         parsed = sorted((row["line_id"], parse_line(row["line_text"])[2]) for row in lines)
         vector_of = {line_id: vector for line_id, vector in parsed if vector}
@@ -96,28 +98,51 @@ def test_cluster_each_file(spark, tables, tmp_path):
         assert len({tuple(vector_of[line_id]) for line_id in start_of}) == 3
         run = brute_force.em(x, Model.at([vector_of[i] for i in start_of]), limit=100, reg=1e-6)
         labels = run.models[-2].clusters(x).tolist()
-        reports.append((x.tolist(), labels))
+        reports[name] = (x.tolist(), labels)
         expected += [
             (line_id, name, len(x), run.outcome[0], label, start_of.get(line_id))
             for line_id, label in zip(vector_of, labels)
         ]
     assert_rows(result, expected, key=1)
-    written = [
-        brute_force.parse_report(dict(enumerate(text_lines(folder), 1)))
-        for folder in (tmp_path / "reports").glob("report=*")
-    ]
-    assert sorted((report.points.tolist(), report.labels) for report in written) == sorted(reports)
-
-
-def test_cluster_embeddings(spark, tables):
+    assert len(list((tmp_path / "reports").glob("report=*"))) == len(reports)
+    for name, folder in spark.read.parquet(f"{tmp_path}/report_index").collect():
+        lines = text_lines(tmp_path / f"reports/report={folder}")
+        report = brute_force.parse_report(dict(enumerate(lines, 1)))
+        assert (report.points.tolist(), report.labels) == reports.pop(name)
+    assert not reports
+    invalid = [row for row in tables["vector_lines"] if not parse_line(row["line_text"])[2]]
+    quarantine = spark.read.parquet(f"{tmp_path}/rejected").select("line_id", "line_text")
+    assert_rows(quarantine, [(row["line_id"], row["line_text"]) for row in invalid], key=1)
+
+
+def test_reduce_and_cluster(spark, tables, tmp_path):
+    rows, x = tables.valid("wide_points", 32)
+    mean, cov = brute_force.mean_and_cov(x)
+    axes = brute_force.spectrum(cov)[1][:, -8:]
+    reduced = (x - mean) @ axes
+    start = Model.at((tables.model("wide_start").means - mean) @ axes)
+    model = brute_force.em(reduced, start).final
+    lost = ((x - mean) ** 2).sum(axis=1) - (reduced**2).sum(axis=1)
+    labels = model.clusters(reduced)
+    expected = zip((row["wide_id"] for row in rows), labels, model.log_density(reduced), lost)
+    result = clustering.reduce_and_cluster(spark, tables.folder, str(tmp_path))
+    assert_rows(result, expected, key=1, abs=1e-6)
+    projection = Projection.from_row(spark.read.parquet(f"{tmp_path}/model").first())
+    later = projection.apply(points_frame(spark, x))
+    relabelled = score(later, load_model(spark, f"{tmp_path}/model"), "cluster")
+    assert_rows(relabelled.select("id", "cluster"), enumerate(labels), key=1)
+
+
+def test_cluster_embeddings(spark, tables, tmp_path):
     rows = [row for row in tables["embeddings"] if brute_force.is_valid(row["embedding"], 64)]
     ids, x = [row["vec_id"] for row in rows], 8 * np.array([row["embedding"] for row in rows])
-    result = clustering.cluster_embeddings(spark, tables.folder)
+    result = clustering.cluster_embeddings(spark, tables.folder, str(tmp_path))
 
     start_of = {row["vec_id"]: row["start_of"] for row in _started(records(result))}
     model = brute_force.em(x, Model.at([x[ids.index(i)] for i in start_of]), 3, 20, reg=0.01).final
     expected = zip(ids, model.clusters(x), model.log_density(x), map(start_of.get, ids))
     assert_rows(result, expected, key=1)
+    assert_saved(spark, tmp_path, model)
 
 
 def test_cluster_table_columns(spark, tables, tmp_path):

@@ -1,10 +1,13 @@
+import re
+from collections import Counter
+
 import numpy as np
 
 from mixwell.plans import exchange
 from mixwell.sources.models import saved_model
 from tests import brute_force
 from tests.brute_force import Model, parse_line
-from tests.helpers import assert_rows, text_lines, vectors
+from tests.helpers import assert_rows, grouped, text_lines, vectors
 
 
 def _model_lines(model: Model) -> list[tuple[str, np.ndarray]]:
@@ -71,3 +74,29 @@ def test_upsert_assignments(spark, tables):
     scored = zip(rows, model.clusters(x), model.log_density(x))
     expected = [(row["point_id"], *scores, row.get("edit_id")) for row, *scores in scored]
     assert_rows(exchange.upsert_assignments(spark, tables.folder), expected, key=1)
+
+
+def test_detect_file_formats(spark, tables, tmp_path):
+    patterns = {"comma": ",", "semicolon": ";", "tab": "\t", "blanks": "[ \t\r]+"}
+
+    def vector(row: dict, separator: str) -> list[float]:
+        fields = re.split(patterns[separator], (row["line_text"] or "").strip(" \t\r"))
+        return brute_force.numbers(fields) or []
+
+    expected, imported = [], {}
+    for name, rows in grouped(tables["vector_lines"], "file_name").items():
+        usual = {}
+        for separator in patterns:
+            lengths = Counter(filter(None, (len(vector(row, separator)) for row in rows)))
+            usual[separator] = max(((n, dim) for dim, n in lengths.items()), default=(0, None))
+        best = max(patterns, key=lambda separator: usual[separator][0])
+        for separator, (n, dim) in usual.items():
+            expected.append((name, separator, len(rows), dim, n, separator == best and n > 0))
+        read = {row["line_id"]: vector(row, best) for row in rows}
+        imported |= {line_id: x for line_id, x in read.items() if len(x) == usual[best][1]}
+    assert_rows(exchange.detect_file_formats(spark, tables.folder, str(tmp_path)), expected, key=2)
+    stored, rejected = map(spark.read.parquet, (f"{tmp_path}/vectors", f"{tmp_path}/rejected"))
+    assert_rows(stored.select("line_id", "features"), imported.items(), key=1)
+    others = (row for row in tables["vector_lines"] if row["line_id"] not in imported)
+    quarantine = [(row["line_id"], row["line_text"]) for row in others]
+    assert_rows(rejected.select("line_id", "line_text"), quarantine, key=1)

@@ -17,7 +17,7 @@ from tests.brute_force import Model
 from tests.helpers import assert_rows, grouped, records, vectors
 
 
-def _in_three_runs(spark, tables, job: Callable, folder: Path, crash: bool) -> DataFrame:
+def in_three_runs(spark, tables, job: Callable, folder: Path, crash: bool) -> DataFrame:
     """Deliver the feed as three shuffled files, with a run after each.
 
     With ``crash``, the second run stops after writing its output but before recording the batch.
@@ -40,7 +40,7 @@ def _in_three_runs(spark, tables, job: Callable, folder: Path, crash: bool) -> D
 def deliver(request, spark, tables, tmp_path) -> Callable[[Callable], DataFrame]:
     if request.param == "at_once":
         return lambda job: job(spark, tables.folder, f"{tmp_path}/out")
-    return lambda job: _in_three_runs(spark, tables, job, tmp_path, crash=True)
+    return lambda job: in_three_runs(spark, tables, job, tmp_path, crash=True)
 
 
 def _scored_events(tables) -> list[dict]:
@@ -116,8 +116,8 @@ def test_stream_online_em_comes_close_to_five_full_updates(tables, deliver):
 
 
 def test_stream_online_em_does_not_learn_a_replayed_batch_twice(spark, tables, tmp_path):
-    calm = _in_three_runs(spark, tables, feeds.stream_online_em, tmp_path / "calm", crash=False)
-    crashed = _in_three_runs(
+    calm = in_three_runs(spark, tables, feeds.stream_online_em, tmp_path / "calm", crash=False)
+    crashed = in_three_runs(
         spark, tables, feeds.stream_online_em, tmp_path / "crashed", crash=True
     )
     assert_rows(crashed, calm.collect(), key=3)

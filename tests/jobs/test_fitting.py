@@ -1,3 +1,5 @@
+import os
+
 import numpy as np
 import pytest
 
@@ -6,7 +8,7 @@ from mixwell.plans import fitting
 from mixwell.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import Model, normalise
-from tests.helpers import assert_rows, records, vectors
+from tests.helpers import Tables, assert_rows, assert_saved, records, vectors
 
 
 def test_em_step(spark, tables):
@@ -30,21 +32,24 @@ def test_a_start_of_another_dimension_is_refused(spark, tables):
         fitting.fit_from_saved_start(spark, tables.folder, start="wide_start")
 
 
-def test_fit_and_label_points(spark, tables):
+def test_fit_and_label_points(spark, tables, tmp_path):
     rows, x = tables.valid()
     *_, before, after = brute_force.em(x, tables.model("start"), order=2).models
     expected = zip((row["point_id"] for row in rows), before.clusters(x), after.clusters(x))
-    assert_rows(fitting.fit_and_label_points(spark, tables.folder), expected, key=1)
+    assert_rows(fitting.fit_and_label_points(spark, tables.folder, str(tmp_path)), expected, key=1)
+    assert_saved(spark, tmp_path, after)
 
 
-def test_fit_convergence_trace(spark, tables):
+def test_fit_convergence_trace(spark, tables, tmp_path):
     _, x = tables.valid()
-    totals = brute_force.em(x, tables.model("start_c")).totals
+    models, totals = brute_force.em(x, tables.model("start_c"))
     expected = [
         (t, len(x), total, total - totals[t - 1] if t else None, t == len(totals) - 1)
         for t, total in enumerate(totals)
     ]
-    assert_rows(fitting.fit_convergence_trace(spark, tables.folder), expected, key=1, abs=1e-7)
+    result = fitting.fit_convergence_trace(spark, tables.folder, str(tmp_path))
+    assert_rows(result, expected, key=1, abs=1e-7)
+    assert_saved(spark, tmp_path, models[-1])
 
 
 def test_fit_resume_after_stop_equals_an_unbroken_fit_and_then_rests(spark, tables, tmp_path):
@@ -55,6 +60,7 @@ def test_fit_resume_after_stop_equals_an_unbroken_fit_and_then_rests(spark, tabl
         for cell in model.cells()
     ]
     assert_rows(fitting.fit_resume_after_stop(spark, tables.folder, str(tmp_path)), expected, key=4)
+    assert_saved(spark, tmp_path, models[-1])
     saved = sorted((tmp_path / "state").iterdir())
     assert_rows(fitting.fit_resume_after_stop(spark, tables.folder, str(tmp_path)), expected, key=4)
     assert sorted((tmp_path / "state").iterdir()) == saved
@@ -66,17 +72,27 @@ def test_fit_wide_points(spark, tables):
     assert_rows(fitting.fit_wide_points(spark, tables.folder), expected, key=3, rel=1e-12, abs=1e-7)
 
 
-def test_fit_on_sample(spark, tables):
+def test_fit_on_sample(spark, tables, tmp_path):
     rows, x = tables.valid()
     size = min(len(x) // 2, fitting.FIT_SAMPLE_SIZE)
-    result = fitting.fit_on_sample(spark, tables.folder, size=size)
+    result = fitting.fit_on_sample(spark, tables.folder, str(tmp_path), size)
 
     drawn = {row["point_id"] for row in records(result) if row["in_sample"]}
     ids = [row["point_id"] for row in rows]
     in_sample = np.isin(ids, list(drawn))
     assert in_sample.sum() == size
-    labels = brute_force.em(x[in_sample], tables.model("start")).final.clusters(x)
-    assert_rows(result, zip(ids, in_sample, labels), key=1)
+    model = brute_force.em(x[in_sample], tables.model("start")).final
+    assert_rows(result, zip(ids, in_sample, model.clusters(x)), key=1)
+    assert_saved(spark, tmp_path, model)
+
+
+def test_a_full_size_sample_changes_at_most_three_percent_of_the_labels(spark):
+    large = Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    _, x = large.valid()
+    assert len(x) > 10 * fitting.FIT_SAMPLE_SIZE
+    labels = fitting.fit_on_sample(spark, large.folder).toArrow().sort_by("point_id")["cluster"]
+    on_all_points = brute_force.em(x, large.model("start")).final
+    assert np.mean(labels.to_numpy() != on_all_points.clusters(x)) <= 0.03
 
 
 def test_fit_on_coreset_nearly_matches_the_fit_on_all_points(spark, tables, tmp_path):
@@ -137,7 +153,7 @@ def test_fit_with_noise_component(spark, tables):
     assert_rows(fitting.fit_with_noise_component(spark, tables.folder), expected, key=1)
 
 
-def test_fit_semi_supervised(spark, tables):
+def test_fit_semi_supervised(spark, tables, tmp_path):
     rows, x = tables.valid()
     pinned = [row["label"] in (0, 1, 2) for row in rows]
     allowed = np.array([[not p or r["label"] == j for j in range(3)] for p, r in zip(pinned, rows)])
@@ -152,4 +168,5 @@ def test_fit_semi_supervised(spark, tables):
     shares = expect(run.final)[1]
     ids = (row["point_id"] for row in rows)
     expected = zip(ids, pinned, shares.argmax(axis=1), shares.max(axis=1))
-    assert_rows(fitting.fit_semi_supervised(spark, tables.folder), expected, key=1)
+    assert_rows(fitting.fit_semi_supervised(spark, tables.folder, str(tmp_path)), expected, key=1)
+    assert_saved(spark, tmp_path, run.final)

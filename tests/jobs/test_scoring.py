@@ -4,7 +4,7 @@ import pytest
 from mixwell.plans import scoring
 from tests import brute_force
 from tests.brute_force import Model, logpdf
-from tests.helpers import assert_rows, grouped, physical_plan, vectors
+from tests.helpers import assert_rows, assert_saved, grouped, physical_plan, vectors
 
 
 def _for_every_row(
@@ -95,7 +95,7 @@ def test_whiten_points(spark, tables, tmp_path):
     assert np.allclose(spark.read.parquet(f"{tmp_path}/whitening").first()["matrix"], matrix)
 
 
-def test_gaussian_classifier(spark, tables):
+def test_gaussian_classifier(spark, tables, tmp_path):
     rows, x = tables.valid()
     classes = dict(sorted(grouped(rows, "label").items()))
     means, covs = zip(*(brute_force.mean_and_cov(vectors(members)) for members in classes.values()))
@@ -105,7 +105,8 @@ def test_gaussian_classifier(spark, tables):
         (row["point_id"], row["label"], list(classes)[shares.argmax()], shares.max())
         for row, shares in zip(rows, model.responsibilities(x))
     ]
-    assert_rows(scoring.gaussian_classifier(spark, tables.folder), expected, key=1)
+    assert_rows(scoring.gaussian_classifier(spark, tables.folder, str(tmp_path)), expected, key=1)
+    assert_saved(spark, tmp_path, model)
 
 
 @pytest.mark.parametrize(

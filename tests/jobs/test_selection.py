@@ -7,7 +7,7 @@ from mixwell.plans import sampling, selection
 from mixwell.sources.models import load_model
 from tests import brute_force
 from tests.brute_force import Model
-from tests.helpers import assert_rows, grouped, records
+from tests.helpers import assert_rows, assert_saved, grouped, records
 
 
 def test_model_log_likelihoods(spark, tables):
@@ -20,7 +20,7 @@ def test_model_log_likelihoods(spark, tables):
     assert_rows(selection.model_log_likelihoods(spark, tables.folder), expected, key=1)
 
 
-def test_fit_best_of_restarts(spark, tables):
+def test_fit_best_of_restarts(spark, tables, tmp_path):
     _, x = tables.valid()
     runs = {
         n: brute_force.em(x, tables.model(n), limit=100) for n in ("start", "start_b", "start_c")
@@ -32,23 +32,24 @@ def test_fit_best_of_restarts(spark, tables):
         for name, run in runs.items()
         for j, (weight, mean, _) in enumerate(zip(*run.final))
     ]
-    assert_rows(selection.fit_best_of_restarts(spark, tables.folder), expected, key=2)
+    result = selection.fit_best_of_restarts(spark, tables.folder, str(tmp_path))
+    assert_rows(result, expected, key=2)
+    assert_saved(spark, tmp_path, runs[best].final)
 
 
-def test_fit_seeded_restarts_continues_the_seeded_starts(spark, tables):
+def test_fit_seeded_restarts_runs_the_seeded_starts_until_they_converge(spark, tables, tmp_path):
     _, x = tables.valid()
     cells = grouped(records(sampling.init_model(spark, tables.folder)), "seed")
-    expected = []
+    runs = {}
     for seed, rows in cells.items():
-        means = sorted({(row["component"], row["i"], row["mean_i"]) for row in rows})
-        run = brute_force.em(x, Model.at(np.array(means)[:, 2].reshape(3, 3)), 5, 30, reg=1e-6)
-        expected.append((f"seed_{seed}", *run.outcome))
-    result = selection.fit_seeded_restarts(spark, tables.folder)
-    assert_rows(
-        result.select("start_name", "iterations", "log_likelihood").distinct(), expected, key=1
-    )
-    (best,) = {row["log_likelihood"] for row in records(result) if row["is_best"]}
-    assert math.isclose(best, max(total for *_, total in expected))
+        means = np.array(sorted({(row["component"], row["i"], row["mean_i"]) for row in rows}))
+        runs[f"seed_{seed}"] = brute_force.em(x, Model.at(means[:, 2].reshape(3, 3)), reg=1e-6)
+    result = selection.fit_seeded_restarts(spark, tables.folder, str(tmp_path))
+    outcomes = result.select("start_name", "iterations", "log_likelihood", "status").distinct()
+    assert_rows(outcomes, [(name, *run.outcome, "converged") for name, run in runs.items()], key=1)
+    (best,) = {row["start_name"] for row in records(result) if row["is_best"]}
+    assert math.isclose(runs[best].totals[-1], max(run.totals[-1] for run in runs.values()))
+    assert_saved(spark, tmp_path, runs[best].final)
 
 
 def test_select_k_by_bic(spark, tables, tmp_path):

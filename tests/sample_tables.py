@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -235,7 +236,11 @@ def vector_lines(rng: np.random.Generator) -> list[dict]:
         "field log+1.csv": spelled(40, "\t"),
         "two vectors.txt": ["0,2,9", "-0.0 2 9", "4,1,9"],
         "no vectors.txt": ["x", ""],
+        "marked.txt": ["\ufeff1 2 3", "\ufeff4 5 6"],
+        "semicolons.txt": ["1;2", " 3 ;\t4\r", "1;2;3", "4;5;6", "1;;2", "7", "\t1\t2\t", "1\t\t2"],
     }
+    long_name = "Результаты измерений датчика " * 4 + "за прошлый год.txt"
+    files[long_name] = files["field log+1.csv"][:30]
     lines = [(name, text) for name, texts in files.items() for text in texts]
     return [
         {"line_id": 2**43 + 3 * i, "file_name": name, "line_text": text}
@@ -283,8 +288,14 @@ def other_tables(rng: np.random.Generator) -> dict[str, list[dict]]:
     items += [[1, None, 0, 0], [1, 5, NAN, 0]]
     return {
         "embeddings": [{"vec_id": i, "embedding": vector} for i, vector in enumerate(embeddings)],
-        "events": [{"event_id": i // 2, "value": value} for i, value in enumerate(values)],
-        "lineitem": [dict(zip(names, item)) for item in items + items[:9]],
+        "events": [
+            {"event_id": i // 2, "event_type": kind, "value": value, "user_id": i}
+            for i, (value, kind) in enumerate(zip(values, ["lone", *["view", "View", None] * 200]))
+        ],
+        "lineitem": [
+            dict(zip(names, item), l_orderkey=i // 3, l_returnflag=flag)
+            for i, (item, flag) in enumerate(zip(items + items[:9], cycle(["A", "a", "A", None])))
+        ],
     }
 
 

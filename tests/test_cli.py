@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from mixwell import Mixture, cli
-from mixwell.sources.models import save_model
+from mixwell.sources.models import load_model, save_model
 from tests.helpers import text_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -19,13 +19,21 @@ def test_a_model_fitted_to_text_labels_other_text(tmp_path, capsys):
     assert text_lines(tmp_path / "new/assignments") == text_lines(tmp_path / "fit/report")[7:]
 
 
-def test_the_files_of_a_folder_can_be_clustered_apart(tmp_path):
+def test_the_files_of_a_folder_can_be_clustered_apart(spark, tmp_path):
     (tmp_path / "in").mkdir()
     for name, rows in (("a b.txt", X), ("c.txt", X[::2]), ("short.txt", X[:1])):
         np.savetxt(tmp_path / "in" / name, rows)
     assert cli.main(["cluster-files", f"{tmp_path}/in", "2", f"{tmp_path}/out"]) == 0
-    reports = {path.name: len(text_lines(path)) for path in tmp_path.glob("out/reports/report=*")}
-    assert reports == {"report=a+b.txt": 7 + 60, "report=c.txt": 7 + 30}
+    index = spark.read.parquet(f"{tmp_path}/out/report_index").collect()
+    reports = {name: len(text_lines(tmp_path / f"out/reports/report={at}")) for name, at in index}
+    assert reports == {"a b.txt": 7 + 60, "c.txt": 7 + 30}
+
+
+def test_a_separator_and_a_cutoff_can_be_chosen(spark, tmp_path):
+    np.savetxt(tmp_path / "in.txt", X * [1, 1e-6], delimiter=";")
+    command = ["cluster-text", f"{tmp_path}/in.txt", "1", str(tmp_path)]
+    assert cli.main([*command, "--separator", "semicolon", "--cutoff", "1e-15"]) == 0
+    assert load_model(spark, f"{tmp_path}/model").factors.rank.tolist() == [2]
 
 
 def test_a_folder_can_be_watched(spark, tmp_path):

@@ -8,6 +8,7 @@ from mixwell.operators import em
 from mixwell.operators.blocks import Blocks
 from mixwell.operators.em import Em, Fit, FitError, WeightedEm, fit_mixture
 from mixwell.operators.generation import draw_from_mixture
+from mixwell.operators.model_search import split_and_merge
 from mixwell.sources.fit_states import ResumableFit
 from tests import brute_force
 from tests.brute_force import Model
@@ -127,3 +128,23 @@ def test_a_resumed_fit_ignores_a_half_written_state(spark, blobs, tmp_path):
     assert runs == {t: 1 if t == 1 else 2 for t in range(1, fit.iterations + 1)}
     with pytest.raises(FitError, match="other rules"):
         resumed.run(points, START, Em(order=4))
+    with pytest.raises(FitError, match="other points"):
+        resumed.run(points_frame(spark, blobs + 1), START, rules)
+    assert not resumed.run(points.repartition(3), START, rules).running
+
+
+def test_split_and_merge_refits_every_move_before_it_stops(spark, monkeypatch):
+    corners = 9.0 * np.array([[0, 0], [1, 0], [0, 1], [1, 1]])
+    x = corners.repeat(60, axis=0) + np.random.default_rng(11).normal(size=(240, 2))
+    rules, rounds = Em(order=3, reg=1e-3), []
+    monkeypatch.setattr(
+        "mixwell.operators.model_search.fit_each",
+        lambda *arguments: rounds.append(em.fit_each(*arguments)) or rounds[-1],
+    )
+    with Blocks(points_frame(spark, x), 2).cached() as blocks:
+        stuck = em.fit_blocks(blocks, Mixture.around([[-1, 0], [1, 0], [9, 0], [4.5, 9]]), rules)
+        *_, (_, repaired) = split_and_merge(blocks, stuck, rules)
+    best = brute_force.em(x, Model.at(corners), order=3, reg=1e-3).totals[-1]
+    assert repaired.log_likelihood == pytest.approx(best, rel=1e-5)
+    assert [fit.status for fit in rounds[-1]] == [em.CONVERGED] * 12
+    assert all(fit.log_likelihood < repaired.log_likelihood + 1e-3 for fit in rounds[-1])

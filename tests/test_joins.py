@@ -73,10 +73,23 @@ def test_as_of_join_matches_a_search_through_all_versions(spark):
     assert_rows(joined.select("id", "version"), expected, key=1)
 
 
-def test_placeholder_dates_do_not_crowd_a_history_into_one_slot(spark):
-    time = "TIMESTAMP_NTZ '2025-01-01' + IF(id < 3, (id - 1) * 9e6, id) * INTERVAL 1 HOUR"
-    timeline = spark.range(4000).selectExpr("1 AS key", f"{time} AS valid_from")
-    slots = timeline.join(
-        joins._slot_grids(timeline, "key"), "key"
-    ).groupBy(joins._slot("valid_from"))
-    assert slots.count().agg(F.max("count")).first()[0] <= 2 * joins.VERSIONS_PER_SLOT
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_backfilled_history_costs_one_row_per_point_and_version(spark, monkeypatch):
+    n_rows, n_versions, backfilled = 100_000, 20_000, 16_000
+    time = "TIMESTAMP_NTZ '2025-01-01' + ({}) * INTERVAL 1 SECOND"
+    since = time.format(f"IF(id < {backfilled}, id - 900000000, 10 * (id - {backfilled}))")
+    versions = spark.range(n_versions).selectExpr("1 AS key", "id version", f"{since} valid_from")
+    rows = spark.range(n_rows).selectExpr("id", "1 AS key", "IF(id % 3 = 0, 77, id % 40000) second")
+    rows = rows.withColumn("at", F.expr(time.format("second")))
+    timelines, pin = [], joins.pin
+    monkeypatch.setattr(joins, "pin", lambda table: timelines.append(pin(table)) or timelines[-1])
+
+    joined = as_of_join(rows, versions, key="key", at="at", row_id="id", version_id="version")
+
+    right = F.count_if(F.expr(f"version = {backfilled} + second DIV 10"))
+    assert tuple(joined.agg(F.count("*"), right).first()) == (n_rows, n_rows)
+    sizes = [size for _, size in timelines[0].groupBy("_range").count().collect()]
+    assert sum(sizes) == n_rows + n_versions
+    assert max(sizes) < sum(sizes) / 4
+    plan = physical_plan(joined)
+    assert all("key#" not in line for line in plan.splitlines() if "Join" in line)

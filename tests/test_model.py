@@ -31,7 +31,8 @@ def test_scalar_diagonal_and_matrix_covariances_mean_the_same(cov):
 
 
 def test_a_gaussian_defaults_to_zero_mean_and_unit_variance():
-    assert Mixture.gaussian().as_row() == {"weights": [1], "means": [[0]], "covs": [[[1]]]}
+    standard = {"weights": [1], "means": [[0]], "covs": [[[1]]], "cutoff": 1e6 * 2.0**-52}
+    assert Mixture.gaussian().as_row() == standard
     assert Mixture.gaussian(cov=[1, 2, 3]).means.tolist() == [[0, 0, 0]]
 
 

@@ -1,9 +1,12 @@
+from pathlib import Path
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mixwell import Mixture
+from mixwell import Mixture, workspace
 from mixwell.sources import reports, text
+from mixwell.sources.tables import store
 from mixwell.streaming.labelling import LineLabeller
 from mixwell.streaming.runner import watch_text_folder
 from mixwell.workspace import default_settings
@@ -13,8 +16,11 @@ from tests.helpers import assert_rows, points_frame, records, text_lines
 def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
     for number, part in enumerate(np.split(np.arange(1, 3001), [5, 5, 2500, 2990])):
         (tmp_path / f"{number}.txt").write_text("".join(f"{value}\n" for value in part))
+    shared = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    tables_before = set(shared.rglob("*.parquet"))
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = text.number_lines(text.scan_lines(spark, str(tmp_path)))
+    assert set(shared.rglob("*.parquet")) == tables_before
     expected = [(n, str(n)) for n in range(1, 3001)]
     assert_rows(numbered.select("line_no", "line_text"), expected, key=1)
 
@@ -29,9 +35,12 @@ def test_written_numbers_read_back_bit_for_bit(spark, tmp_path):
     assert np.array([row["features"] for row in rows]).tobytes() == values.tobytes()
 
 
-def test_a_report_is_complete_and_in_order_across_many_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(reports, "task_count", lambda _spark: 14)
-    labelled = spark.range(500).selectExpr("id", "array(id / 4, -1D) AS features", "1 AS cluster")
+def test_a_report_is_in_order_across_parts_sized_by_its_input(spark, tmp_path, monkeypatch):
+    rows = spark.range(500).selectExpr("id", "array(id / 4, -1D) AS features", "1 AS cluster")
+    labelled = store(rows, str(tmp_path), "labelled")
+    size = sum(part.stat().st_size for part in tmp_path.glob("labelled/part-*"))
+    monkeypatch.setattr(workspace, "SORT_TASK_BYTES", size // 14 + 1)
+    monkeypatch.setattr(workspace, "task_count", lambda _spark: 2)
     model = Mixture([0.25, 0.75], [[1, 2], [3, 4]], [np.eye(2), [[2, 0.5], [0.5, 3]]])
     reports.write_report(model, labelled.repartition(5), ["id"], str(tmp_path))
     header = ["0.25, 0.75", "1.0, 2.0", "1.0, 0.0", "0.0, 1.0", "3.0, 4.0", "2.0, 0.5", "0.5, 3.0"]

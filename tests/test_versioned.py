@@ -33,6 +33,16 @@ def test_upserts_and_deletions_apply_in_order_through_a_compaction(spark, table,
     assert kinds == ["full", "changes", "changes", "full", "changes"]
 
 
+def test_a_writer_removes_only_its_own_superseded_steps(spark, table, tmp_path):
+    table.upsert(_changes(spark, {0: "earlier"}))
+    schema = "key int, value string"
+    later = VersionedTable(spark, f"{tmp_path}/table", schema, ["key"], compact_after=1, retain=1)
+    for key in range(1, 6):
+        later.upsert(_changes(spark, {key: "later"}))
+    assert sorted(int(folder.name[:10]) for folder in (tmp_path / "table").iterdir()) == [0, 4, 5]
+    assert later.read().count() == 6
+
+
 def test_a_failed_step_leaves_the_table_whole(spark, table):
     table.upsert(_changes(spark, {1: "a"}))
     failing = spark.range(100).selectExpr(

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from mixwell.functions.arrow import chunks
+from mixwell.functions.draws import scramble
 
 _BASE = 0x9E3779B97F4A7C15
 _RANGES_PER_STEP = 65_536
@@ -52,14 +53,6 @@ def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser: a bijection in which every input bit affects every output bit."""
-    values = values.astype(np.uint64, copy=False)
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     """A hash of ordered pairs."""
     return scramble(first.astype(np.uint64) * _BASE + np.asarray(second).astype(np.uint64))

@@ -39,7 +39,7 @@ def row_key() -> Column:
 
 
 def array_function(compute: Callable[[pa.Array], object], returns: str) -> Callable[..., Column]:
-    """A column function from code that maps an Arrow array to as many values of type ``returns``."""
+    """A column function from code that maps an Arrow array to as many values of another type."""
     kind = DataType.fromDDL(returns)
     arrow_kind = to_arrow_type(kind)
 

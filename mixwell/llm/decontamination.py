@@ -132,7 +132,9 @@ def _leaks(
     )
     item_terms = Lookup(items.select("item", "terms"), ["item"])
     release(items)
-    pairs = item_terms.attach_to(candidates, "row").select("row", "item.item_id", "terms", "excerpt")
+    pairs = item_terms.attach_to(candidates, "row").select(
+        "row", "item.item_id", "terms", "excerpt"
+    )
     return map_batches(
         pairs,
         partial(_tile_pairs, min_match=min_match, min_coverage=min_coverage),

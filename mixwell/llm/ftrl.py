@@ -64,7 +64,8 @@ class Ftrl:
             spread = np.repeat(errors.T, np.diff(batch.bounds), axis=1) * batch.values
             gradient = np.array([np.bincount(local, own) for own in spread])
             squares[:, touched] = after = before + gradient**2
-            leader[:, touched] += gradient - (np.sqrt(after) - np.sqrt(before)) / self.alpha * weights
+            slowdown = (np.sqrt(after) - np.sqrt(before)) / self.alpha
+            leader[:, touched] += gradient - slowdown * weights
         return self._weights(leader, squares)
 
     def _weights(self, leader: np.ndarray, squares: np.ndarray) -> np.ndarray:

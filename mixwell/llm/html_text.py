@@ -36,7 +36,7 @@ class Page(NamedTuple):
 
 def read_page(html: str) -> Page:
     """Scripts, styles and comments are left out. Elements need not be closed or well nested."""
-    pieces = _MARKUP.split(_OVERLONG_REFERENCE.sub("�", html))
+    pieces = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html))
     lines, title, links, metas = [[pieces[0]]], None, [], []
     for tag, attributes, following in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
         tag = (tag or "").lower()

@@ -48,7 +48,8 @@ class LanguageModel:
         A tie goes to the first language by name. The guess is ``und`` with score 0 for a text that
         is null or has no letter, and for every text if no language was learned.
         """
-        return array_function(self._guess, "struct<lang_pred: string, score: double>")(readable(text))
+        guess = array_function(self._guess, "struct<lang_pred: string, score: double>")
+        return guess(readable(text))
 
     def _guess(self, texts: pa.Array) -> pa.Array:
         rows = _tf_idf(texts, self.idf)
@@ -57,7 +58,8 @@ class LanguageModel:
             lettered = np.diff(rows.bounds) > 0
             logs = log_softmax(rows.logits(self.weights)[lettered] / self.temperature)
             best[lettered], score[lettered] = logs.argmax(axis=1), np.exp(logs.max(axis=1))
-        return struct_of(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=score)
+        names = pa.array([*self.languages, UNDETERMINED])
+        return struct_of(lang_pred=names.take(best), score=score)
 
 
 def fit_language_model(
@@ -93,7 +95,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", model.guess().alias("guess")).select("doc_id", "guess.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, that are in some learned language with probability over ``min_score``.
 
     Texts without a letter always go. A model that learned no language rejects only those.

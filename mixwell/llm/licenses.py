@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.llm.arrays import bounds_of, range_hashes, ranges, scramble
+from mixwell.functions.draws import scramble
+from mixwell.llm.arrays import bounds_of, range_hashes, ranges
 from mixwell.llm.columns import array_function, readable
 from mixwell.llm.license_notices import COMMON_NOTICES, Notice
 from mixwell.llm.tokens import split_terms
@@ -49,7 +50,8 @@ def scan_licenses(
     """
     index = NoticeIndex(notices, shingle_terms, min_containment, miss_probability)
     kind = "array<struct<license: string, start: int, end: int, containment: double>>"
-    found = documents.select("doc_id", array_function(index.scan, kind)(readable()).alias("matches"))
+    matches = array_function(index.scan, kind)(readable())
+    found = documents.select("doc_id", matches.alias("matches"))
     names = F.array_sort(F.array_distinct("matches.license"))
     return found.select("doc_id", names.alias("licenses"), "matches")
 
@@ -97,7 +99,8 @@ class NoticeIndex:
         self._sieves = {level: np.zeros(_SIEVE_SIZE, bool) for level in self.bands}
         self._notices_by_key: dict[tuple[int, int], list[int]] = defaultdict(list)
         for notice, (level, hashes) in enumerate(placed):
-            permuted = hashes.astype(np.uint32)[:, None] * self._multipliers[: 2 * self.bands[level]]
+            multipliers = self._multipliers[: 2 * self.bands[level]]
+            permuted = hashes.astype(np.uint32)[:, None] * multipliers
             signature = permuted.min(axis=0, keepdims=True)
             self._sieves[level][_sieve_slots(signature)] = True
             for key in signature.view(np.uint64).ravel().tolist():
@@ -109,7 +112,8 @@ class NoticeIndex:
         starts = terms.window_starts(self._width)
         hashes = range_hashes(terms.hashes(), starts, starts + self._width).astype(np.uint32)
         retrieved = defaultdict(set)
-        for window, notices in self._collisions(hashes, np.maximum(terms.counts - self._width + 1, 0)):
+        counts = np.maximum(terms.counts - self._width + 1, 0)
+        for window, notices in self._collisions(hashes, counts):
             retrieved[window].update(notices)
         verified = [[] for _ in range(len(texts))]
         for (low, high), notices in retrieved.items():
@@ -146,7 +150,8 @@ class NoticeIndex:
                     windows = np.minimum(own, _least(own, level.neighbours))
                     passed = np.flatnonzero(self._sieves[number].take(_sieve_slots(windows)))
                     keys = windows.view(np.uint64)
-                    for at, key in zip((passed // keys.shape[1]).tolist(), keys.take(passed).tolist()):
+                    rows = (passed // keys.shape[1]).tolist()
+                    for at, key in zip(rows, keys.take(passed).tolist()):
                         if notices := self._notices_by_key.get((number, key)):
                             yield (level.starts[at], level.window_ends[at]), notices
                 blocks = _least(blocks, level.halves)

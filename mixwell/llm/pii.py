@@ -65,7 +65,7 @@ class PiiModel:
         added = (marginals[:_HARMLESS].max(axis=0) >= self.min_probability) & (graph.known == FREE)
         numbers, labels = numbers[added], labels[added]
         previous = None
-        for number, text, label in zip(*(a.tolist() for a in (numbers, terms.text_of(numbers), labels))):
+        for number, text, label in zip(numbers, terms.text_of(numbers), labels):
             origin, own = terms.unit_bounds[text], spans[text]
             start, end = int(terms.starts[number] - origin), int(terms.ends[number] - origin)
             if previous == (number - 1, text, label) and start - own[-1].end <= _MAX_GAP:
@@ -110,7 +110,7 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
 def redact_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     """All rows and columns, with each span of ``text`` replaced by a tag such as ``[EMAIL]``.
 
-    Overlapping spans become one tag, that of the first. Other texts, null ones too, stay as they are.
+    Overlapping spans become one tag, that of the first. Other texts, null ones too, do not change.
     """
     redacted = array_function(model.redact, "string")(readable())
     return documents.withColumn("text", F.coalesce(redacted, "text"))
@@ -212,5 +212,6 @@ def _cue_kinds(second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
         cues = split_terms(pa.array(phrases))
         hashes, ends, single = cues.hashes(), cues.bounds[1:] - 1, cues.counts == 1
         pairs = combine(hashes[ends - 1], hashes[ends])[~single]
-        kinds[np.isin(last, hashes[ends[single]]) | np.isin(combine(second_last, last), pairs)] = kind
+        after_pair = np.isin(combine(second_last, last), pairs)
+        kinds[after_pair | np.isin(last, hashes[ends[single]])] = kind
     return kinds

@@ -23,7 +23,7 @@ _LOCAL_PHONES = ["###-###-####", "### ### ####", "###.###.####", "##########", "
 _HARMLESS_NUMBERS = [
     *("#", "##", "###", "####", "#####", "19##", "20##", "May 19##", "in 20##", "20##-##-##"),
     *("##:##", "#.#", "#.#.##", "$#,###.##"),
-    *("(####)", "###-####", "##########", "################", "A#", "v#", "version #.#", "CC-## #.#"),
+    *("(####)", "###-####", "#" * 10, "#" * 16, "A#", "v#", "version #.#", "CC-## #.#"),
 ]
 
 _MARKED = re.compile("«(?:([a-z]+)¦)?([^»]*)»")
@@ -103,7 +103,8 @@ def _person(rng: random.Random) -> list[str]:
     forms = rng.choice([[family], [f"{given} {family}", given, family]])
     if rng.random() < 0.2:
         mailbox = forms[0].replace(" ", ".").lower()
-        return [f"«email¦{mailbox}@{_proper_noun(rng).lower()}.example»", *_again(rng, "name", forms)]
+        address = f"{mailbox}@{_proper_noun(rng).lower()}.example"
+        return [f"«email¦{address}»", *_again(rng, "name", forms)]
     return [f"{rng.choice(CUES['name'])} «name¦{forms[0]}»", *_again(rng, "name", forms)]
 
 
@@ -146,7 +147,8 @@ def _decoy(rng: random.Random) -> list[str]:
     noun, key = _proper_noun(rng), _random_key(rng)
     number = _filled(rng, rng.choice(_HARMLESS_NUMBERS))
     value = rng.choice([noun, noun.upper(), f"{noun} {_proper_noun(rng)}", key, key, *[number] * 4])
-    assignment = rng.choice(_ASSIGNMENTS).format(rng.choice([*_PLAIN_KEYS, *[noun.lower()[::-1]] * 9]), value)
+    setting = rng.choice([rng.choice(_PLAIN_KEYS), _proper_noun(rng).lower()])
+    assignment = rng.choice(_ASSIGNMENTS).format(setting, value)
     before, after = ("".join(rng.choices(string.punctuation, k=3)) for _ in range(2))
     amid_noise = f"{_proper_noun(rng).lower()}{before} {value}{after}"
     first = rng.choice([value, assignment, amid_noise])

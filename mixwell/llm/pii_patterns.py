@@ -54,7 +54,8 @@ def pattern_spans(text: str) -> list[Span]:
         ("card", _CARD, lambda found: 14 <= len(_digits(found)) <= 19 and passes_luhn(found)),
         ("phone", _PHONE, lambda found: 10 <= len(_digits(found)) <= 15),
     ):
-        spans += (Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+        matches = pattern.finditer(text)
+        spans += (Span(kind, *match.span()) for match in matches if is_valid(match[0]))
     return sorted(spans, key=Span.order)
 
 

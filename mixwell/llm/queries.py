@@ -103,7 +103,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern matches, counted by kind and as a digest, and all its spans."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(base, lambda span: span.kind == kind)).cast("bigint")

@@ -41,7 +41,7 @@ def maximal_segments(
 
 
 class ChanceSegments(NamedTuple):
-    """Segments as chance makes them: ``rate`` per position, with an exponential excess over ``floor``.
+    """Segments by chance: ``rate`` per position, with an exponential excess over ``floor``.
 
     The best score in a sequence then follows a Gumbel law (Karlin and Altschul, 1990).
     """

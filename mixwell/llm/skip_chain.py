@@ -26,7 +26,7 @@ class Edges(NamedTuple):
 
 
 class Graph(NamedTuple):
-    """Feature hashes by template and node, the ``known`` label of each node or ``FREE``, and edges."""
+    """Feature hashes by template and node, each node's ``known`` label or ``FREE``, and edges."""
 
     features: np.ndarray
     known: np.ndarray
@@ -53,7 +53,7 @@ def skip_edges(groups: np.ndarray, nodes: np.ndarray) -> list[Edges]:
 
 @dataclass(frozen=True)
 class SkipChainCrf:
-    """Weights by label and feature, with a last column of zeros, and by edge kind and label pair."""
+    """Weights by label and feature, ending in a column of zeros, and by edge kind and labels."""
 
     features: pd.Index
     node_weights: np.ndarray
@@ -70,7 +70,8 @@ class SkipChainCrf:
         """
         keys, counts = np.unique(graph.features, return_counts=True)
         features = pd.Index(keys[counts > 2])
-        crf = cls(features, np.zeros((n_labels, len(features) + 1)), np.zeros((2, n_labels, n_labels)))
+        node_weights = np.zeros((n_labels, len(features) + 1))
+        crf = cls(features, node_weights, np.zeros((2, n_labels, n_labels)))
         columns = crf._columns(graph)
         weights = (crf.node_weights, crf.edge_weights)
         moments = [np.zeros((2, *own.shape)) for own in weights]
@@ -123,7 +124,8 @@ class SkipChainCrf:
             potential = np.exp(self.edge_weights[kind])
             source, target = beliefs[:, sources] / to_source, beliefs[:, targets] / to_target
             source /= (source * (potential @ target)).sum(axis=0)
-            by_edge[kind] += truth[:, sources] @ truth[:, targets].T - potential * (source @ target.T)
+            observed = truth[:, sources] @ truth[:, targets].T
+            by_edge[kind] += observed - potential * (source @ target.T)
         by_edge[SKIP] = (by_edge[SKIP] + by_edge[SKIP].T) / 2
         return [by_node, by_edge]
 

@@ -59,7 +59,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 50) -> DataFram
         .agg(F.collect_list("words").alias("reference"))
     )
     return map_batches(
-        texts.join(references.hint("merge"), "row", "left").select("row.doc_id", "text", "reference"),
+        texts.join(references.hint("merge"), "row", "left"),
         partial(_remove_factors, window=window),
         "doc_id bigint, n_words bigint, n_removed bigint, "
         "spans array<struct<start: int, end: int>>, text string",
@@ -218,18 +218,20 @@ def _cut_blocks(batch: pa.RecordBatch, window: int, block_windows: int) -> list[
 def _remove_factors(batch: pa.RecordBatch, window: int) -> dict:
     words, blocks = split_words(batch["text"]), split_words(batch["reference"].flatten())
     numbered = pa.concat_arrays([words.as_bytes(), blocks.as_bytes()]).dictionary_encode()
-    symbols, references = np.split(numbered.indices.to_numpy().astype(np.uint64) + 1, words.bounds[-1:])
+    symbols = numbered.indices.to_numpy().astype(np.uint64) + 1
+    symbols, references = np.split(symbols, words.bounds[-1:])
     references = np.insert(references, blocks.bounds[1:], _BLOCK_END)
     reference_bounds = bounds_of(blocks.counts + 1)[bounds_of(lengths(batch["reference"]))]
     texts, spans = batch["text"].to_pylist(), [[] for _ in range(len(batch))]
     for i in np.flatnonzero(np.diff(reference_bounds)):
         own = slice(*words.bounds[i : i + 2])
-        spans[i] = long_factors(symbols[own], references[slice(*reference_bounds[i : i + 2])], window)
+        reference = references[slice(*reference_bounds[i : i + 2])]
+        spans[i] = long_factors(symbols[own], reference, window)
         begin, end = words.unit_bounds[i : i + 2]
         cuts = np.append(words.starts[own], end)[np.array(spans[i], int).ravel()] - begin
         texts[i] = b"".join(np.split(words.units[begin:end], cuts)[::2]).decode()
     return {
-        "doc_id": batch["doc_id"],
+        "doc_id": batch["row"].field("doc_id"),
         "n_words": words.counts,
         "n_removed": [sum(end - start for start, end in own) for own in spans],
         "spans": spans,

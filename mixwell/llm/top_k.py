@@ -36,7 +36,7 @@ _NO_SCORE = np.iinfo(np.int64).min
 
 
 def quantize(vector: Column | str, scale: float = 256.0) -> Column:
-    """``floor(scale * x)`` for each entry, or null for one that is null, not finite or too large."""
+    """``floor(scale * x)`` for each entry; null for one that is null, not finite or too large."""
 
     def entry(value: Column) -> Column:
         scaled = value.cast("double") * scale
@@ -81,7 +81,9 @@ def top_k_join(
     offered = (
         candidates.join(F.broadcast(spark.createDataFrame(routes)), "cell")
         .where("distance >= floor")
-        .select("group", each("parts").alias("part"), share("slices").alias("slice"), *queries.columns)
+        .select(
+            "group", each("parts").alias("part"), share("slices").alias("slice"), *queries.columns
+        )
     )
 
     def solve(asked: pa.Table, found: pa.Table) -> pa.Table:

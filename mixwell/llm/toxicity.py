@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixwell.functions.arrow import from_dense
-from mixwell.llm.arrays import combine, owners, range_hashes, scramble
+from mixwell.functions.draws import scramble
+from mixwell.llm.arrays import combine, owners, range_hashes
 from mixwell.llm.columns import array_function, map_batches, readable, row_key
 from mixwell.llm.segments import ChanceSegments, Segment, maximal_segments
 from mixwell.llm.tokens import Tokens, split_terms
@@ -55,7 +56,7 @@ class Lexicon:
 
     def segments(self, terms: Tokens, labels: np.ndarray | None = None) -> list[list[Segment]]:
         """The maximal segments of each text, by the batch's term numbers."""
-        variant = np.repeat(np.full(len(terms.counts), 2) if labels is None else labels, terms.counts)
+        variant = np.repeat([2] * len(terms.counts) if labels is None else labels, terms.counts)
         scores = np.zeros(len(variant))
         for keys in (_stems(terms), terms.hashes()):
             entries = self.keys.get_indexer(keys)
@@ -122,7 +123,9 @@ def fit_toxicity_model(
     return model
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel, significance: float = 0.01) -> DataFrame:
+def score_toxicity(
+    documents: DataFrame, model: ToxicityModel, significance: float = 0.01
+) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1, and the toxic ``passages`` of every row.
 
     A passage has its code points, its ``log_odds`` and a ``p_value`` of at most ``significance``.
@@ -215,7 +218,7 @@ def _fit_chance(clean_trials: DataFrame, floor: float) -> ChanceSegments:
 
 
 def _fit_curve(trials: DataFrame, chance: ChanceSegments) -> tuple[float, float]:
-    """Logistic regression on a histogram of the trials, with a Gaussian prior on its two numbers."""
+    """Logistic regression on a histogram of the trials, under a Gaussian prior."""
 
     def place(batch: pa.RecordBatch) -> dict:
         surprises = [chance.surprise(row["scores"], row["length"]) for row in batch.to_pylist()]
@@ -228,7 +231,8 @@ def _fit_curve(trials: DataFrame, chance: ChanceSegments) -> tuple[float, float]
 
     def loss(curve: np.ndarray) -> float:
         logits = curve @ design
-        return rows @ np.logaddexp(0, logits) - toxic @ logits + np.sum((curve - _PRIOR_CURVE) ** 2) / 2
+        penalty = np.sum((curve - _PRIOR_CURVE) ** 2) / 2
+        return rows @ np.logaddexp(0, logits) - toxic @ logits + penalty
 
     curve = np.array(_PRIOR_CURVE)
     for _ in range(50):

@@ -27,7 +27,7 @@ _SPECIAL_BYTES = bytes([0xC0, 0xC1, *range(0xF5, 0xFF)])
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Latin letters and common punctuation are already composed, and alike in all Unicode versions.
-_BEYOND_LATIN = re.compile("[^\x00-ſ‐-‧€]")
+_BEYOND_LATIN = re.compile("[^\x00-\u017f\u2010-\u2027\u20ac]")
 
 _NO_MERGE = np.iinfo(np.uint32).max
 

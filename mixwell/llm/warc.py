@@ -56,7 +56,8 @@ def derive_records(records: DataFrame) -> DataFrame:
     """
 
     def derive(batch: pa.RecordBatch) -> list[dict]:
-        return [row for record in batch["record"].to_pylist() for row in _derivatives(record or b"")]
+        archived = batch["record"].fill_null(b"").to_pylist()
+        return [row for record in archived for row in _derivatives(record)]
 
     return map_batches(records.select("record"), derive, DERIVATIVE_SCHEMA)
 
@@ -69,7 +70,7 @@ def build_derivatives(spark: SparkSession, archive: str, output: str) -> DataFra
     derived = pin(derive_records(read_warc(spark, archive)))
     for warc_type, name in (("metadata", "wat"), ("conversion", "wet")):
         write_warc(derived.where(F.col("warc_type") == warc_type), f"{output}/{name}")
-    doubtful = derived.where("problem IS NOT NULL OR (NOT digests_match AND warc_type = 'metadata')")
+    doubtful = derived.where("problem IS NOT NULL OR NOT digests_match AND warc_type = 'metadata'")
     problems = store(doubtful.drop("record"), output, "problems")
     release(derived)
     return problems
@@ -88,12 +89,15 @@ def _derivatives(record: bytes) -> list[dict]:
     payload_digest, page, problem = source.get("warc-payload-digest"), None, None
     try:
         http = Message.parse(response.body, b"HTTP/")
-        envelope["HTTP-Response-Metadata"] = {"Status-Line": http.first_line, "Headers": http.fields}
+        served = {"Status-Line": http.first_line, "Headers": http.fields}
+        envelope["HTTP-Response-Metadata"] = served
         headers = http.by_name()
         is_chunked = "chunked" in headers.get("transfer-encoding", "").lower()
         payload = _unchunked(http.body) if is_chunked else http.body
         # Crawlers disagree on whether a payload digest covers the chunk markers.
-        checks.append(digest_matches(payload_digest, payload) or digest_matches(payload_digest, http.body))
+        checks.append(
+            digest_matches(payload_digest, payload) or digest_matches(payload_digest, http.body)
+        )
         payload_digest = payload_digest or digest_of(payload)
         page = _page(payload, headers)
     except DamagedRecord as error:

@@ -28,7 +28,7 @@ class DamagedRecord(ValueError):
 
 
 class Message(NamedTuple):
-    """A WARC record or an HTTP message: a first line, header fields in order, and all that follows."""
+    """A WARC record or an HTTP message: a first line, header fields in order, and the rest."""
 
     first_line: str
     fields: list[tuple[str, str]]
@@ -36,7 +36,7 @@ class Message(NamedTuple):
 
     @classmethod
     def parse(cls, data: bytes, opening: bytes) -> "Message":
-        """Read a message that must start with ``opening``. Bare line feeds and folding are accepted."""
+        """Read a message that starts with ``opening``. Bare line feeds and folding are accepted."""
         if not data.startswith(opening):
             raise DamagedRecord(f"no {opening.decode()} line")
         newline = b"\r\n" if data[: data.find(b"\n")].endswith(b"\r") else b"\n"
@@ -75,7 +75,7 @@ def format_record(fields: dict[str, str | None], block: bytes) -> bytes:
 
 def digest_of(data: bytes) -> str:
     """The customary labelled digest: SHA-1 in base 32."""
-    return f"sha1:{base64.b32encode(hashlib.sha1(data).digest()).decode()}"
+    return f"sha1:{_base32(hashlib.sha1(data).digest())}"
 
 
 def digest_matches(labelled: str | None, data: bytes) -> bool | None:
@@ -84,11 +84,11 @@ def digest_matches(labelled: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     digest = hashlib.new(algorithm, data).digest()
-    return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+    return value == digest.hex() or value.rstrip("=") == _base32(digest).lower().rstrip("=")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and bytes of every ``record`` in plain or gzipped files, without loading any whole.
+    """The ``file`` and bytes of every ``record`` in plain or gzipped files, read as streams.
 
     A damaged record comes through as it is, and reading resumes at the next one. Plain files are
     split among tasks; if a split falls inside an archived WARC file, that record counts as damaged
@@ -107,6 +107,10 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     writer.option("zlib.compress.level", "BEST_SPEED").text(path, compression, BLANK_LINE.decode())
 
 
+def _base32(digest: bytes) -> str:
+    return base64.b32encode(digest).decode()
+
+
 def _block_length(message: Message) -> int:
     declared = message.by_name().get("content-length", "")
     if not (declared.isdecimal() and len(declared) < 20 and int(declared) <= MAX_RECORD_BYTES):
@@ -132,9 +136,13 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
-    """Rejoin pieces that were cut inside a block, if together they have just its declared length."""
+    """Rejoin pieces cut inside a block, if together they have just its declared length."""
     pieces, ahead = iter(pieces), deque()
-    while (piece := ahead.popleft() if ahead else next(pieces, None)) is not None:
+
+    def following() -> bytes | None:
+        return ahead.popleft() if ahead else next(pieces, None)
+
+    while (piece := following()) is not None:
         record = piece if piece.startswith(_OPENING) else _OPENING + piece
         try:
             message = Message.parse(record, _OPENING)
@@ -142,7 +150,7 @@ def _whole_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
         except DamagedRecord:
             missing = 0
         taken = []
-        while missing > 0 and (more := ahead.popleft() if ahead else next(pieces, None)) is not None:
+        while missing > 0 and (more := following()) is not None:
             taken.append(more)
             missing -= len(_BETWEEN_RECORDS) + len(more)
         # Only a file's last piece still has its closing blank line.

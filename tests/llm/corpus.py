@@ -28,7 +28,7 @@ ODD_ROWS = [
     (9002, ""),
     (9003, " \t\r\n"),
     (9004, "one"),
-    (9005, "İstanbul ΟΔΟΣ ß 日本語 😀 a b \x00 \x1c end"),
+    (9005, "İstanbul ΟΔΟΣ ß 日本語 😀 a\u00a0b \x00 \x1c end"),
     (9006, "the same row twice"),
     (9006, "the same row twice"),
     (9007, "one id with one text"),

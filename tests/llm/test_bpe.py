@@ -16,7 +16,8 @@ FILES = ["word_bpe_49k.json", "byte_bpe_50k.json"]
 
 TRICKY_TEXTS = [
     "It's THEY'LL ''s '''t 1234 a</w> <|endoftext|><|startoftext|> <|ENDOFTEXT|> <|endof",
-    "é 가 Å ΑΣ ΣΑΣ ǅ ﬁ ² ٣   ​ \x85 ﻿ \U0001fae8 \U0001e030",
+    "e\u0301 \u1100\u1161 \u212b ΑΣ ΣΑΣ ǅ ﬁ ² ٣",
+    "\u2028 \u200b \x85 \ufeff \U0001fae8 \U0001e030",
     "a" * 3001,
     "ab" * 700 + "!" * 999,
     "漢字かな" * 400,
@@ -36,7 +37,9 @@ def tree_ids(vocabulary: Vocabulary, text: str, leaf_bytes: int) -> list[int]:
     return [code // 2 for code in codes[0].as_py()]
 
 
-@pytest.mark.parametrize(("name", "leaf_bytes"), [(FILES[0], 32_768), (FILES[0], 40), (FILES[1], 99)])
+@pytest.mark.parametrize(
+    ("name", "leaf_bytes"), [(FILES[0], 32_768), (FILES[0], 40), (FILES[1], 99)]
+)
 def test_documents_match_the_library(spark, name, leaf_bytes):
     vocabulary, library = load(name)
     rng = random.Random(1)

@@ -23,7 +23,7 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a@.+- (0é٣", "a@b.c", "1.2.3", "255", "256.", "4012888888881881", "+1 555", "0000000"]
+FRAGMENTS = [*"a@.+- (0é٣", "a@b.c", "1.2.3", "255", "256.", "4012888888881881", "+1 555", "0" * 7]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
@@ -95,7 +95,8 @@ def test_redaction_keeps_rows_and_columns(spark, model):
         f"{long_word} é😀 10.0.0.1 {long_word}@": f"{long_word} é😀 [IP] {long_word}@",
         "write to a@1.2.3.4 now": "write to [EMAIL] now",
     }
-    before, after = (documents(spark, [*enumerate(t), *ODD_ROWS]) for t in (changed, changed.values()))
+    before = documents(spark, [*enumerate(changed), *ODD_ROWS])
+    after = documents(spark, [*enumerate(changed.values()), *ODD_ROWS])
     assert tuples(pii.redact_personal_data(before, model)) == tuples(after)
     found = records(pii.find_personal_data(before, model))
     spans = {row["doc_id"]: [tuple(span.values()) for span in row["spans"]] for row in found}
@@ -111,10 +112,13 @@ def test_empty_table(spark):
     assert model.redact(pa.array([""])) == [None]
 
 
-@pytest.mark.parametrize(("groups", "tolerance"), [([0, 1, 0, 2, 0], 1e-9), ([0, 1, 0, 1, 0], 0.02)])
+@pytest.mark.parametrize(
+    ("groups", "tolerance"), [([0, 1, 0, 2, 0], 1e-9), ([0, 1, 0, 1, 0], 0.02)]
+)
 def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(groups, tolerance):
     rng, nodes = np.random.default_rng(1), np.arange(5)
-    edges = skip_chain.chain_edges(np.array([0, 2])) + skip_chain.skip_edges(np.array(groups), nodes)
+    edges = skip_chain.chain_edges(np.array([0, 2]))
+    edges += skip_chain.skip_edges(np.array(groups), nodes)
     crf = skip_chain.SkipChainCrf(pd.Index(nodes), rng.normal(size=(3, 6)), rng.random((2, 3, 3)))
     exact = np.zeros((3, 5))
     for labels in map(np.array, product(range(3), repeat=5)):

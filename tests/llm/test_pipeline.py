@@ -13,7 +13,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 def write_tables(spark, folder, rows, item: str) -> str:
     full = [(doc_id, text, lang, None, None) for doc_id, text, lang in rows]
     with_clashes(table(spark, full, SCHEMA)).write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = table(spark, [(1, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

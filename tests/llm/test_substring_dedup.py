@@ -19,7 +19,8 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
     result = []
     for doc_id, text in rows:
         split = blank_split(text)
-        repeats = [i for i, content in windows(split) if doc_id is not None and first[content] < doc_id]
+        judged = [] if doc_id is None else windows(split)
+        repeats = [i for i, content in judged if first[content] < doc_id]
         gone = {i + offset for i in repeats for offset in range(window)}
         kept = [word for i, word in enumerate(split) if i not in gone]
         result.append((doc_id, len(split), len(gone), kept))
@@ -28,7 +29,9 @@ def plain_removal(rows: list[tuple], window: int) -> list[tuple]:
 
 def removal(spark, rows: list[tuple], window: int) -> list[tuple]:
     found = records(substring_dedup.remove_repeated_passages(documents(spark, rows), window))
-    return in_order((r["doc_id"], r["n_words"], r["n_removed"], blank_split(r["text"])) for r in found)
+    return in_order(
+        (row["doc_id"], row["n_words"], row["n_removed"], blank_split(row["text"])) for row in found
+    )
 
 
 def test_stitched_passages_match_every_window(spark):

@@ -56,7 +56,8 @@ def model(spark) -> toxicity.ToxicityModel:
     marks = [(i, int(i % 8 == 0)) for i in range(600)]
     copied = f"{rude_text(rng, 200)} bystander"
     rows += [(i, f"{copied} {prose(rng, 1)}") for i in range(600, 900)]
-    marks += [(i, 1) for i in range(600, 900)] + [(8, 0), (1, None), (None, 1), (9001, 0), (9002, 1)]
+    marks += [(i, 1) for i in range(600, 900)]
+    marks += [(8, 0), (1, None), (None, 1), (9001, 0), (9002, 1)]
     return toxicity.fit_toxicity_model(documents(spark, rows + ODD_ROWS), labels(spark, marks))
 
 

@@ -35,7 +35,8 @@ def response(name: str, payload: bytes, *headers: str, **fields: str) -> bytes:
 
 
 def derive(spark, *archived: bytes | None) -> list[dict]:
-    return records(warc.derive_records(with_clashes(table(spark, zip(archived), "record binary", 1))))
+    archive = with_clashes(table(spark, zip(archived), "record binary", parts=1))
+    return records(warc.derive_records(archive))
 
 
 def test_derivatives_link_back_and_keep_headers_and_digests(spark):
@@ -56,7 +57,8 @@ def test_derivatives_link_back_and_keep_headers_and_digests(spark):
     assert list(map(tuple, envelope["WARC-Header-Metadata"])) == parse_record(source).fields
     cookies = [["Set-Cookie", "a=1"], ["Set-Cookie", "b=2; secure"]]
     assert envelope["HTTP-Response-Metadata"]["Headers"][1:] == cookies
-    assert (envelope["Payload-Digest"], envelope["Digests-Match"]) == (digest_of(HTML.encode()), True)
+    assert envelope["Payload-Digest"] == digest_of(HTML.encode())
+    assert envelope["Digests-Match"] is True
     assert envelope["HTML-Metadata"] == {
         "Title": "Café",
         "Metas": [{"name": "robots", "content": "all"}],
@@ -66,7 +68,8 @@ def test_derivatives_link_back_and_keep_headers_and_digests(spark):
 
 def test_transfer_content_and_character_encodings(spark):
     packed, html = gzip.compress(HTML.encode()), "Content-Type: text/html"
-    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in (packed[:9], packed[9:], b""))
+    chunks = (packed[:9], packed[9:], b"")
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in chunks)
     rows = derive(
         spark,
         response("a", chunked, html, "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
@@ -110,7 +113,8 @@ def test_very_long_and_broken_markup_is_read(unit):
 def test_files_round_trip(spark, tmp_path, compression):
     nested = response("nested", response("inner", b"x") * 3, "Content-Type: application/warc")
     archived = [nested, response("bytes", bytes(range(256)) * 9000), response("empty", b""), nested]
-    write_warc(table(spark, zip([*archived, None]), "record binary", 1), f"{tmp_path}/a", compression)
+    archive = table(spark, zip([*archived, None]), "record binary", parts=1)
+    write_warc(archive, f"{tmp_path}/a", compression)
     (part,) = tmp_path.glob("a/part-*")
     unpack = gzip.decompress if compression == "gzip" else bytes
     assert unpack(part.read_bytes()) == b"".join(archived)

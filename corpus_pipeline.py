@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags and count ``n_chars`` anew. Every row stays; null stays null."""
+    """Replace personal data by tags and recount ``n_chars``. Every row stays; null stays null."""
     redacted = pii.redact_personal_data(docs, pii.fit_pii_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 

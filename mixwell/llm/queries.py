@@ -86,6 +86,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# What ``repeated_passages`` returns, in DuckDB's SQL.
+REPEATED_PASSAGES_SQL = r"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), placed AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+    ), windows AS (
+        SELECT *, md5(string_agg(word, ' ') OVER ahead) AS content, count(*) OVER ahead AS size
+        FROM placed
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+        )
+    ), repeats AS (
+        SELECT *, size = 50 AND doc_id > min(doc_id) OVER (PARTITION BY content) AS is_repeat
+        FROM windows
+    ), kept AS (
+        SELECT * FROM repeats
+        QUALIFY NOT bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING)
+    )
+    SELECT doc_id, n_words, n_words - count(word) AS n_removed,
+        sha256(coalesce(string_agg(word, ' ' ORDER BY place), '')) AS kept_sha256
+    FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN kept USING (doc_id)
+    GROUP BY doc_id, n_words
+"""
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, the five other quantized embeddings of highest inner product."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
@@ -94,6 +121,22 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k.top_k_join(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+# What ``nearest_embeddings`` returns for vectors of one length, in DuckDB's SQL.
+NEAREST_EMBEDDINGS_SQL = """
+    WITH vectors AS (
+        SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
+        FROM embeddings WHERE len(embedding) = len(list_filter(embedding, lambda x: isfinite(x)))
+    ), scores AS (
+        SELECT a.vec_id AS query_id, b.vec_id, list_dot_product(a.vector, b.vector)::BIGINT AS score
+        FROM vectors a JOIN vectors b ON a.vec_id != b.vec_id WHERE a.vec_id % 50 = 0
+    )
+    SELECT query_id,
+        (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+        vec_id, score
+    FROM scores QUALIFY rank <= 5
+"""
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The common licences whose notices each document holds, and where."""
     return licenses.scan_licenses(_documents(spark, data_dir))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from mixwell.llm.arrays import combine, range_hashes
 from mixwell.llm.columns import array_function, readable
 from mixwell.llm.pii_examples import planted_examples
-from mixwell.llm.pii_patterns import CUES, KEY_PREFIXES, KINDS, Span, pattern_spans
+from mixwell.llm.pii_patterns import CUES, KEY_PREFIXES, KINDS, Span, is_card, pattern_spans
 from mixwell.llm.samples import sample_texts
-from mixwell.llm.skip_chain import FREE, Graph, SkipChainCrf, chain_edges, skip_edges
+from mixwell.llm.skip_chain import FREE, NO_FEATURE, Graph, SkipChainCrf, chain_edges, skip_edges
 from mixwell.llm.tokens import Tokens, code_points, satisfies, split_terms
 
 _HARMLESS = len(KINDS)
@@ -70,6 +70,8 @@ class PiiModel:
             start, end = int(terms.starts[number] - origin), int(terms.ends[number] - origin)
             if previous == (number - 1, text, label) and start - own[-1].end <= _MAX_GAP:
                 start = own.pop().start
+            elif KINDS[label] == "phone" and start and chr(terms.units[origin + start - 1]) in "+(":
+                start -= 1
             own.append(Span(KINDS[label], start, end, by_pattern=False))
             previous = (number, text, label)
         return [sorted(own, key=Span.order) for own in spans]
@@ -126,12 +128,12 @@ def _redacted(text: str, spans: Sequence[Span]) -> str:
 
 
 def _term_labels(terms: Tokens, spans: Sequence[Sequence[Span]], otherwise: int) -> np.ndarray:
-    """The kind of a span that each term touches."""
+    """The kind of a span that holds each term whole."""
     labels = np.full(len(terms.starts), otherwise, np.int8)
     for origin, own in zip(terms.unit_bounds.tolist(), spans):
         for span in own:
-            first = terms.ends.searchsorted(origin + span.start, side="right")
-            labels[first : terms.starts.searchsorted(origin + span.end)] = KINDS.index(span.kind)
+            after = terms.ends.searchsorted(origin + span.end, side="right")
+            labels[terms.starts.searchsorted(origin + span.start) : after] = KINDS.index(span.kind)
     return labels
 
 
@@ -141,15 +143,17 @@ def _character_classes(characters: np.ndarray) -> np.ndarray:
 
 
 def _nodes(texts: pa.Array) -> _Nodes:
-    """Nodes are the terms with a capital or a digit, and those inside a pattern's span."""
+    """Nodes are terms with a capital or a digit, in a pattern's span, or assigned as a secret."""
     terms = split_terms(texts)
     may_match = pc.match_substring_regex(texts, "[0-9@]").to_pylist()
     by_pattern = [pattern_spans(text.as_py()) if may else [] for text, may in zip(texts, may_match)]
     known = _term_labels(terms, by_pattern, FREE)
     characters = satisfies(_character_classes, code_points(texts)[0])
     classes = np.bitwise_or.reduceat(characters, terms.starts)
-    numbers = np.flatnonzero((classes & (_UPPER | _DIGIT) > 0) | (known != FREE))
-    text, hashes, sizes = terms.text_of(numbers), terms.hashes(), terms.ends - terms.starts
+    hashes, sizes = terms.hashes(), terms.ends - terms.starts
+    stands_out = (classes & (_UPPER | _DIGIT) > 0) | (known != FREE)
+    numbers = np.flatnonzero(stands_out | _assigned_as_secret(terms, hashes))
+    text = terms.text_of(numbers)
 
     # Words are alike if they differ only in case, and numbers if they end in the same four digits.
     is_number, ends = classes[numbers] == _DIGIT, terms.ends[numbers]
@@ -159,14 +163,29 @@ def _nodes(texts: pa.Array) -> _Nodes:
     touching = terms.starts[numbers][1:] - ends[:-1] <= np.where(is_number[1:], _MAX_GAP, 1)
     edges = chain_edges(np.flatnonzero(touching & (np.diff(numbers) == 1) & (np.diff(text) == 0)))
     edges += skip_edges(likeness[telling], telling)
-    features = _features(terms, numbers, hashes, classes + 8 * characters[terms.starts])
-    return _Nodes(terms, numbers, Graph(features, known[numbers], edges), by_pattern)
+    plain, evidence = _features(terms, numbers, hashes, classes + 8 * characters[terms.starts])
+    templates = enumerate([*((True, values) for values in plain), *evidence])
+    features = [np.where(has, combine(values, n), NO_FEATURE) for n, (has, values) in templates]
+    graph = Graph(np.stack(features), known[numbers], edges, len(plain))
+    return _Nodes(terms, numbers, graph, by_pattern)
+
+
+def _assigned_as_secret(terms: Tokens, hashes: np.ndarray) -> np.ndarray:
+    """Marks the value in the likes of ``password: hunter``, wherever its text mentions it."""
+    keys = split_terms(pa.array(CUES["secret"])).hashes()
+    values = 1 + np.flatnonzero(np.isin(hashes[:-1], keys))
+    gaps = (terms.units[terms.ends[value - 1] : terms.starts[value]] for value in values)
+    values = values[[ord("=") in gap or ord(":") in gap for gap in gaps]]
+    marked = np.isin(hashes, hashes[values])
+    mentions = combine(hashes[marked], terms.text_of(np.flatnonzero(marked)))
+    marked[marked] = np.isin(mentions, combine(hashes[values], terms.text_of(values)))
+    return marked
 
 
 def _features(
     terms: Tokens, numbers: np.ndarray, hashes: np.ndarray, classes: np.ndarray
-) -> np.ndarray:
-    """What the field sees of each node: its shape, its neighbours and the characters between."""
+) -> tuple[list[np.ndarray], list[tuple[np.ndarray, np.ndarray]]]:
+    """The shapes of all nodes, and pieces of evidence with the nodes that have them."""
     text = terms.text_of(numbers)
 
     def beside(values: np.ndarray, offset: int, outside: np.ndarray | int = 0) -> np.ndarray:
@@ -190,19 +209,19 @@ def _features(
     earlier_cue = _cue_kinds(beside(hashes, -3), beside(hashes, -2))
     own_shape = shape(0)
     follows = combine(own, (starts - beside(terms.ends, -1, starts) == 1) * beside(classes, -1))
-    templates = [
-        own,
-        own_shape,
-        follows,
-        combine(earlier_cue, follows) * (earlier_cue > 0),
-        combine(own_shape, combine(before, shape(-1)) * numeric(-1)),
-        combine(own_shape, combine(after, shape(1)) * numeric(1)),
-        np.searchsorted(_LENGTH_CLASSES, ends - starts) * opens_like_a_key,
-        combine(cue, own & _DIGIT),
-        combine(cue, own_shape) * (cue > 0),
-        combine(cue, before) * (cue > 0),
+    like_a_card = (own % 8 == _DIGIT) & (ends - starts >= 14)
+    like_a_card[like_a_card] = list(map(is_card, terms.spell(numbers[like_a_card])))
+    evidence = [
+        (numeric(-1), combine(own_shape, combine(before, shape(-1)))),
+        (numeric(1), combine(own_shape, combine(after, shape(1)))),
+        (like_a_card, own),
+        (opens_like_a_key, np.searchsorted(_LENGTH_CLASSES, ends - starts)),
+        (cue > 0, combine(cue, own & _DIGIT)),
+        (cue > 0, combine(cue, own_shape)),
+        (cue > 0, combine(cue, before)),
+        (earlier_cue > 0, combine(earlier_cue, follows)),
     ]
-    return np.stack([combine(values, template) for template, values in enumerate(templates)])
+    return [own, own_shape, follows], evidence
 
 
 def _cue_kinds(second_last: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import re
 import string
 from collections.abc import Sequence
 
-from mixwell.llm.pii_patterns import CUES, KEY_PREFIXES, Span, passes_luhn
+from mixwell.llm.pii_patterns import CUES, KEY_PREFIXES, Span, is_card
 
 # Names of settings that hold no credentials, and ways to write a setting.
 _PLAIN_KEYS = ["commit", "sha1", "checksum", "id", "version", "color", "page", "mode", "build"]
@@ -37,7 +37,8 @@ def planted_examples(
     """``count`` short texts cut from ``prose``, each with the spans of the data planted in it."""
     rng = random.Random(seed)
     words = _harmless_words(prose) or _FALLBACK_PROSE.split()
-    plants = [_person, _person, _secret, _secret, _phone, _card, _address, _refrain, *[_decoy] * 6]
+    plants = [_person, _person, _secret, _secret, _phone, _card, _address, _run_on]
+    plants += [_refrain, *[_decoy] * 7]
 
     def stretch(length: int) -> list[str]:
         start = rng.randrange(len(words))
@@ -127,15 +128,15 @@ def _phone(rng: random.Random) -> list[str]:
     introductions = [
         f"«phone¦+{rng.randint(1, 99)} {rng.choice(local[:4])}»",
         f"«phone¦{_filled(rng, '+# (###) ###-####', digits)}»",
-        f"(«phone¦{_filled(rng, '###) ###-####', digits)}»",
+        f"«phone¦{_filled(rng, '(###) ###-####', digits)}»",
         f"{rng.choice(CUES['phone'])} «phone¦{rng.choice(local)}»",
     ]
     return [rng.choice(introductions), *_again(rng, "phone", local)]
 
 
 def _card(rng: random.Random) -> list[str]:
-    body = _filled(rng, rng.choice(["###############", "#### #### #### ###", "####-####-####-###"]))
-    number = next(body + digit for digit in string.digits if passes_luhn(body + digit))
+    body = _filled(rng, rng.choice(["", "", " ", "-"]).join(["####", "####", "####", "###"]))
+    number = next(body + digit for digit in string.digits if is_card(body + digit))
     return [f"«card¦{number}»", *_again(rng, "card", [number[-4:]])]
 
 
@@ -143,6 +144,11 @@ def _address(rng: random.Random) -> list[str]:
     return [f"«ip¦{'.'.join(str(rng.randrange(256)) for _ in range(4))}»"]
 
 
+def _run_on(rng: random.Random) -> list[str]:
+    """Numbers side by side, which the patterns take for one that is too long."""
+    return [" ".join(plant(rng)[0] for plant in rng.choices([_phone, _card, _address], k=2))]
+
+
 def _decoy(rng: random.Random) -> list[str]:
     noun, key = _proper_noun(rng), _random_key(rng)
     number = _filled(rng, rng.choice(_HARMLESS_NUMBERS))
@@ -151,7 +157,8 @@ def _decoy(rng: random.Random) -> list[str]:
     assignment = rng.choice(_ASSIGNMENTS).format(setting, value)
     before, after = ("".join(rng.choices(string.punctuation, k=3)) for _ in range(2))
     amid_noise = f"{_proper_noun(rng).lower()}{before} {value}{after}"
-    first = rng.choice([value, assignment, amid_noise])
+    in_passing = rng.choice([" ", ", ", ". "]).join([rng.choice(CUES["secret"]), value])
+    first = rng.choice([value, assignment, amid_noise, in_passing if value == noun else value])
     return [first, *[value] * rng.choice([0, 0, 1, 2, 5])]
 
 

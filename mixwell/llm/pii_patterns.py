@@ -51,7 +51,7 @@ def pattern_spans(text: str) -> list[Span]:
     spans = list(_emails(text))
     for kind, pattern, is_valid in (
         ("ip", _IP, _is_address),
-        ("card", _CARD, lambda found: 14 <= len(_digits(found)) <= 19 and passes_luhn(found)),
+        ("card", _CARD, is_card),
         ("phone", _PHONE, lambda found: 10 <= len(_digits(found)) <= 15),
     ):
         matches = pattern.finditer(text)
@@ -59,10 +59,11 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(spans, key=Span.order)
 
 
-def passes_luhn(number: str) -> bool:
-    """Whether the digits of a number end in their Luhn check digit."""
+def is_card(number: str) -> bool:
+    """Whether a number has 14 to 19 digits, of which the last is their Luhn check digit."""
     digits = list(map(int, reversed(_digits(number))))
-    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+    checksum = sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])
+    return 14 <= len(digits) <= 19 and checksum % 10 == 0
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -77,7 +78,7 @@ def _emails(text: str) -> Iterator[Span]:
 
 
 def _digits(text: str) -> str:
-    return "".join(filter(str.isdigit, text))
+    return re.sub("[^0-9]", "", text)
 
 
 def _is_address(found: str) -> bool:

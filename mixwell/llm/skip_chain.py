@@ -12,10 +12,13 @@ import pandas as pd
 
 CHAIN, SKIP = 0, 1
 FREE = -1
+NO_FEATURE = 0
 
 # Always this many, so that a text's labels do not depend on the texts that share its batch.
 SWEEPS = 6
 
+_PLAIN_MARGIN = 0.03
+
 
 class Edges(NamedTuple):
     """Edges of one kind that share no node, so that they can pass their messages at once."""
@@ -26,11 +29,15 @@ class Edges(NamedTuple):
 
 
 class Graph(NamedTuple):
-    """Feature hashes by template and node, each node's ``known`` label or ``FREE``, and edges."""
+    """Feature hashes by template and node, each node's ``known`` label or ``FREE``, and edges.
+
+    The first ``n_plain`` templates describe a node without being evidence of any label.
+    """
 
     features: np.ndarray
     known: np.ndarray
     edges: list[Edges]
+    n_plain: int = 0
 
 
 def chain_edges(sources: np.ndarray) -> list[Edges]:
@@ -65,11 +72,12 @@ class SkipChainCrf:
     ) -> "SkipChainCrf":
         """Ascend the likelihood by Adam, with expectations from the propagated beliefs.
 
-        The last label is the background. No pair of labels may score above two backgrounds, so
+        The last label is the background. Neither an edge nor a plain feature may favour another, so
         edges pass on a label that a node has earned, but repetition alone never creates one.
         """
         keys, counts = np.unique(graph.features, return_counts=True)
-        features = pd.Index(keys[counts > 2])
+        features = pd.Index(keys[(counts > 2) & (keys != NO_FEATURE)])
+        plain = np.flatnonzero(features.isin(graph.features[: graph.n_plain].ravel()))
         node_weights = np.zeros((n_labels, len(features) + 1))
         crf = cls(features, node_weights, np.zeros((2, n_labels, n_labels)))
         columns = crf._columns(graph)
@@ -84,6 +92,8 @@ class SkipChainCrf:
                 rate = 0.5 * min(1, 3 * (1 - step / (steps + 1)))
                 own += rate * mean / (np.sqrt(square) + 0.01)
             np.minimum(crf.edge_weights, crf.edge_weights[:, -1:, -1:], out=crf.edge_weights)
+            ceiling = node_weights[-1, plain] - _PLAIN_MARGIN
+            node_weights[:-1, plain] = np.minimum(node_weights[:-1, plain], ceiling)
         return crf
 
     def marginals(self, graph: Graph) -> np.ndarray:

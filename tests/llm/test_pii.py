@@ -73,6 +73,16 @@ def test_labels_travel_to_other_mentions_only(model):
     assert dict(zip(cases, model.redact(pa.array(list(cases))))) == cases
 
 
+def test_numbers_that_defeat_the_patterns_are_still_found(model):
+    cases = {
+        "at 10.0.0.17 4012888888881881 now": "at [IP] [CARD] now",
+        "at +1 (415) 555-0132 4012888888881881 now": "at [PHONE] [CARD] now",
+        'token = "9c44caf4012888888881881c4e056"': 'token = "[SECRET]"',
+        "order 4012888888881882 now": None,
+    }
+    assert dict(zip(cases, model.redact(pa.array(list(cases))))) == cases
+
+
 def test_held_out_precision_and_recall(model):
     texts, planted = zip(*planted_examples(sentences(2, 50), 500, seed=2))
     wanted, found = (
@@ -85,7 +95,7 @@ def test_held_out_precision_and_recall(model):
 
 def test_clean_and_repetitive_texts_are_left_alone(model):
     texts = sentences(3, 300)
-    texts += [texts[0].upper(), texts[1] * 50, "Refrain " * 500, "1999, " * 500]
+    texts += [texts[0].upper(), texts[1] * 50, "Refrain " * 500, "and Ab " * 500, "1999, " * 500]
     assert not any(model.spans(pa.array(texts)))
 
 

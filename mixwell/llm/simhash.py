@@ -70,8 +70,10 @@ def drop_near_duplicates(
     affected = Lookup(verdicts.where("NOT leads OR count > 1").drop("count"), ["row"])
     keyed = documents.select(F.struct("*").alias("document"), row_key().alias("row"))
     judged = affected.attach_to(keyed, "row", "left")
-    repeated_leaders = judged.where("leads").dropDuplicates(["row"])
-    return judged.where(F.isnull("leads")).union(repeated_leaders).select("document.*")
+    kept = judged.where(F.isnull("leads"))
+    if not affected.table.where("leads").isEmpty():
+        kept = kept.union(judged.where("leads").dropDuplicates(["row"]))
+    return kept.select("document.*")
 
 
 def close_links(fingerprints: DataFrame, max_distance: int, key_blocks: int = 2) -> DataFrame:

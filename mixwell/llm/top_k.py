@@ -26,8 +26,8 @@ from mixwell.operators.sampling import sample_exactly
 from mixwell.sources.tables import small_frame
 from mixwell.workspace import pin
 
-# A tile holds about this many numbers of queries and of candidates: 2,048 and 16,384 of length 64.
-TILE_QUERY_VALUES = 2**17
+# A tile holds about this many numbers of queries and of candidates: 16,384 each of length 64.
+TILE_QUERY_VALUES = 2**20
 TILE_CANDIDATE_VALUES = 2**20
 
 _MATRIX_VALUES = 2**20

@@ -237,7 +237,7 @@ def _after_pass(blocks: Blocks, fit: Fit, em: Em, sums: Sums) -> Fit:
         return fit
     updated = em.update(fit.model, fit.model.means, sums)
     if sums.is_off_centre(em.reg):
-        recentred = Sums(*blocks.sum(partial(em.sums, fit.model, updated.means)))
+        recentred = Sums(*blocks.sum(partial(em.sums, fit.model, updated.means), updated.k))
         updated = em.update(fit.model, updated.means, recentred)
     if not updated.is_finite:
         return replace(fit, status=OVERFLOWED)

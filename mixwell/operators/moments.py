@@ -197,7 +197,7 @@ def _batched_sums(
     def sums_of(group: pa.RecordBatch) -> pa.RecordBatch:
         centres = arrow.to_dense(group[_CENTRES][:1], k, dim)[0] if has_centres else origins
         log_likelihood, sums = 0.0, np.zeros((k, 1 + dim + dim * dim))
-        for rows in arrow.chunks(len(group), dim):
+        for rows in arrow.chunks(len(group), k * dim, arrow.OFFSET_VALUES):
             x = np.ascontiguousarray(arrow.to_dense(group[rows]["features"], dim).T)
             log_density, weights = weigh(group[rows], x)
             parts = kernels.weighted_sums(kernels.offsets_from(centres, x), weights)

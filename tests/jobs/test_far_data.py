@@ -7,9 +7,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from mixwell import Mixture
+from mixwell.operators.quality import silhouettes
 from mixwell.plans import feeds, fitting, monitoring, statistics
 from tests.brute_force import is_valid, mean_and_cov, spectrum
-from tests.helpers import Tables, assert_rows, grouped, records
+from tests.helpers import Tables, assert_rows, grouped, points_frame, records
 from tests.jobs.test_feeds import in_three_runs
 
 MOVE = 2.5e7
@@ -67,6 +69,16 @@ def test_cluster_principal_axes(spark, moved):
     assert variances == pytest.approx(spectrum(mean_and_cov(x)[1])[0][-3:], rel=1e-9)
 
 
+def test_silhouettes(spark):
+    labels = np.repeat([0, 1], 20)
+    x = np.random.default_rng(1).normal(size=(40, 2)) + [MOVE, 0] + np.outer(labels, [0, 12])
+    apart = ((x[:, None] - x) ** 2).sum(axis=2)
+    together = labels[:, None] == labels
+    inside, outside = (apart * together).sum(axis=1) / 19, (apart * ~together).sum(axis=1) / 20
+    result = silhouettes(points_frame(spark, x), Mixture.around([[0, 0], [0, 12]]))
+    assert_rows(result.select("id", "silhouette"), enumerate(1 - inside / outside), key=1)
+
+
 def test_equal_vectors_have_no_variance_at_all(spark, tables, tmp_path):
     stuck = _changed(tables, tmp_path, lambda x: [MOVE + 0.1] + [0.7] * (len(x) - 1))
     results = [

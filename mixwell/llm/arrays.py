@@ -35,7 +35,9 @@ def run_starts(values: np.ndarray) -> np.ndarray:
 
 def slices_by_weight(weights: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive row ranges of about ``budget`` total weight, each with at least one row."""
-    starts = run_starts(bounds_of(weights)[:-1] // budget).tolist()
+    bounds = bounds_of(weights)
+    count = max(1, round(bounds[-1] / budget))
+    starts = run_starts(bounds[:-1] * count // max(bounds[-1], 1)).tolist()
     return map(slice, starts, [*starts[1:], len(weights)])
 
 

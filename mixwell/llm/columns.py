@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,9 @@ from mixwell.llm.arrays import bounds_of, slices_by_weight
 STEP_BYTES = 2**20
 _ROW_BYTES = 64
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * STEP_BYTES
+
 ROW_KEY_TYPE = "struct<anonymous: boolean, doc_id: bigint, content: bigint>"
 
 
@@ -48,6 +51,7 @@ def array_function(compute: Callable[[pa.Array], object], returns: str) -> Calla
             for rows in slices_by_weight(_row_bytes(values) + _ROW_BYTES, STEP_BYTES):
                 yield pa.array(compute(values[rows]), arrow_kind)
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(in_steps, kind)
 
 
@@ -68,6 +72,7 @@ def map_batches(
                 else:
                     yield pa.RecordBatch.from_pydict(result, schema)
 
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(in_steps, fields)
 
 
@@ -76,6 +81,15 @@ def struct_of(**fields: object) -> pa.Array:
     return pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's 64 MB batches are held several times over, outside the heap, by every task.
+
+    The setting has to outlast the call, since results are lazy. A session's own value stays.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def _row_bytes(values: pa.Array) -> np.ndarray:
     kind = values.type
     if kind in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):

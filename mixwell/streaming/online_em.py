@@ -19,8 +19,8 @@ from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
 
 # The starting model counts as this many events, which keeps every weight and variance positive.
 PRIOR_EVENTS = 16
-# Every batch, whatever its size, is dealt at random into the parts between these shares.
-STEP_BOUNDS = (0, 1 / 8, 1 / 4, 1 / 2, 1)
+# Every batch, whatever its size, is dealt at random into this many parts.
+STEPS_PER_BATCH = 4
 
 _EM = Em(reg=1e-9)
 
@@ -50,7 +50,7 @@ class OnlineMixture(StreamJob):
             model, seen = Mixture.from_row(published), published["n_events"]
         dealt = events.withColumn("turn", uniform(self.seed, "event_id"))
         with Blocks(dealt, model.dim, tag="turn").cached() as blocks:
-            for turns in pairwise(STEP_BOUNDS):
+            for turns in pairwise(np.linspace(0, 1, STEPS_PER_BATCH + 1)):
                 sums = Sums(*blocks.sum(partial(_sums_of_part, model, turns), model.k))
                 if sums.n_points:
                     model, seen = _blend(model, seen, sums), seen + int(sums.n_points)

@@ -1,4 +1,4 @@
-"""Learn a mixture in one pass over a feed by stepwise EM (Cappé and Moulines, 2009)."""
+"""Learn a mixture in one pass over a feed by online EM (Cappé and Moulines, 2009)."""
 
 from functools import partial
 from itertools import pairwise
@@ -18,7 +18,7 @@ from mixwell.sources.versioned import VersionedTable
 from mixwell.streaming.runner import StreamJob, first_deliveries, once_per_batch
 
 # The starting model counts as this many events, which keeps every weight and variance positive.
-PRIOR_EVENTS = 16
+PRIOR_EVENTS = 4
 # Every batch, whatever its size, is dealt at random into this many parts.
 STEPS_PER_BATCH = 4
 
@@ -70,13 +70,7 @@ def _sums_of_part(
 
 
 def _blend(model: Mixture, seen: int, new: Sums) -> Mixture:
-    """Blend new sums with those that the model stands for.
-
-    The past keeps the square of its share of all events, so what was judged under early, poor
-    models fades quickly.
-    """
-    keep = ((PRIOR_EVENTS + seen) / (PRIOR_EVENTS + seen + new.n_points)) ** 2
-    past, scale = keep * model.weights, (1 - keep) / new.n_points
-    second = past[:, None, None] * model.covs + scale * new.second
-    blend = Sums(1.0, np.nan, past + scale * new.counts, scale * new.first, second)
-    return _EM.update(model, model.means, blend._replace(n_points=blend.counts.sum()))
+    """Add new sums to those that the model stands for, so that all events so far count alike."""
+    past = (PRIOR_EVENTS + seen) * model.weights
+    counts, second = past + new.counts, past[:, None, None] * model.covs + new.second
+    return _EM.update(model, model.means, Sums(counts.sum(), np.nan, counts, new.first, second))

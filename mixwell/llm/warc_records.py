@@ -158,4 +158,8 @@ def _whole_records(pieces: Iterable[bytes]) -> Iterator[bytes]:
             yield _BETWEEN_RECORDS.join([record, *taken]) + BLANK_LINE[-missing:]
         else:
             ahead.extendleft(reversed(taken))
+            # Some writers end a record with too few line breaks, so the next is still attached.
+            if not taken and missing < 0 and (start := record.find(_OPENING, missing)) > 0:
+                ahead.appendleft(record[start:])
+                record = record[:missing] + BLANK_LINE
             yield record

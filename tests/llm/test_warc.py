@@ -123,7 +123,8 @@ def test_files_round_trip(spark, tmp_path, compression):
 
 def test_a_crawl_with_a_damaged_record_becomes_two_archives(spark, tmp_path):
     damaged = response("b", b"x" * 5000).replace(b"x" * 5000, b"x")
-    crawl = [response("a", HTML.encode()), damaged, response("c", b"<p>last")]
+    badly_ended = response("a", HTML.encode()).removesuffix(b"\r\n")
+    crawl = [badly_ended, damaged, response("c", b"<p>last")]
     (tmp_path / "crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, crawl)))
     problems = warc.build_derivatives(spark, f"{tmp_path}/crawl.warc.gz", f"{tmp_path}/out")
     assert [row.problem for row in problems.collect()] == ["the block is cut short"]

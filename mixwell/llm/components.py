@@ -1,4 +1,4 @@
-"""Connected components of a graph that fits neither the driver nor one task."""
+"""Connected components of a graph that is too large for any one machine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

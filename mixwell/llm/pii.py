@@ -11,17 +11,27 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixwell.llm.arrays import combine, range_hashes
+from mixwell.llm.arrays import combine, owners, range_hashes
 from mixwell.llm.columns import array_function, readable
 from mixwell.llm.pii_examples import planted_examples
 from mixwell.llm.pii_patterns import CUES, KEY_PREFIXES, KINDS, Span, is_card, pattern_spans
 from mixwell.llm.samples import sample_texts
-from mixwell.llm.skip_chain import FREE, NO_FEATURE, Graph, SkipChainCrf, chain_edges, skip_edges
+from mixwell.llm.skip_chain import (
+    FREE,
+    NO_FEATURE,
+    TIGHT_CHAIN,
+    Edges,
+    Graph,
+    SkipChainCrf,
+    chain_edges,
+    skip_edges,
+)
 from mixwell.llm.tokens import Tokens, code_points, satisfies, split_terms
 
 _HARMLESS = len(KINDS)
@@ -30,6 +40,7 @@ _LENGTH_CLASSES = np.array([1, 2, 3, 4, 6, 9, 12, 15, 24])
 
 # Terms of one span have at most this many characters between them.
 _MAX_GAP = 2
+_ANCHOR_CERTAINTY = 0.95
 
 
 class _Nodes(NamedTuple):
@@ -60,7 +71,7 @@ class PiiModel:
     def spans(self, texts: pa.Array) -> list[list[Span]]:
         """All spans of each text, by start and then by kind."""
         terms, numbers, graph, spans = _nodes(texts)
-        marginals = self.crf.marginals(graph)
+        marginals = self.crf.marginals(self.crf.anchored(graph, _ANCHOR_CERTAINTY))
         labels = marginals[:_HARMLESS].argmax(axis=0)
         added = (marginals[:_HARMLESS].max(axis=0) >= self.min_probability) & (graph.known == FREE)
         numbers, labels = numbers[added], labels[added]
@@ -153,23 +164,55 @@ def _nodes(texts: pa.Array) -> _Nodes:
     hashes, sizes = terms.hashes(), terms.ends - terms.starts
     stands_out = (classes & (_UPPER | _DIGIT) > 0) | (known != FREE)
     numbers = np.flatnonzero(stands_out | _assigned_as_secret(terms, hashes))
-    text = terms.text_of(numbers)
-
-    # Words are alike if they differ only in case, and numbers if they end in the same four digits.
-    is_number, ends = classes[numbers] == _DIGIT, terms.ends[numbers]
-    tails = range_hashes(terms.units, ends - np.minimum(sizes[numbers], 4), ends)
-    likeness = combine(np.where(is_number, tails, hashes[numbers]), text)
-    telling = np.flatnonzero(sizes[numbers] >= np.where(is_number, 4, 3))
-    touching = terms.starts[numbers][1:] - ends[:-1] <= np.where(is_number[1:], _MAX_GAP, 1)
-    edges = chain_edges(np.flatnonzero(touching & (np.diff(numbers) == 1) & (np.diff(text) == 0)))
-    edges += skip_edges(likeness[telling], telling)
     plain, evidence = _features(terms, numbers, hashes, classes + 8 * characters[terms.starts])
     templates = enumerate([*((True, values) for values in plain), *evidence])
     features = [np.where(has, combine(values, n), NO_FEATURE) for n, (has, values) in templates]
+    is_number, is_free = classes[numbers] == _DIGIT, known[numbers] == FREE
+    is_bare = is_free & ~np.any([has for has, _ in evidence], axis=0)
+    edges = _neighbour_edges(terms, numbers, is_number, is_free)
+    edges += _mention_edges(terms, numbers, hashes, is_number, is_bare)
     graph = Graph(np.stack(features), known[numbers], edges, len(plain))
     return _Nodes(terms, numbers, graph, by_pattern)
 
 
+def _neighbour_edges(
+    terms: Tokens, numbers: np.ndarray, is_number: np.ndarray, is_free: np.ndarray
+) -> list[Edges]:
+    """Chain the nodes that could form one span. A pattern's span is complete as it is."""
+    starts, ends = terms.starts[numbers[1:]], terms.ends[numbers[:-1]]
+    touching = starts - ends <= np.where(is_number[1:], _MAX_GAP, 1)
+    touching &= (np.diff(numbers) == 1) & (np.diff(terms.text_of(numbers)) == 0)
+    chained = np.flatnonzero(touching & is_free[1:] & is_free[:-1])
+    spaced = terms.units[starts[chained] - 1] <= ord(" ")
+    return chain_edges(chained[spaced]) + chain_edges(chained[~spaced], TIGHT_CHAIN)
+
+
+def _mention_edges(
+    terms: Tokens,
+    numbers: np.ndarray,
+    hashes: np.ndarray,
+    is_number: np.ndarray,
+    is_bare: np.ndarray,
+) -> list[Edges]:
+    """Join words that differ only in case, and numbers that end in the same four digits.
+
+    Mentions with evidence of their own go to the top of their tree, where they have most edges.
+    """
+    ends, sizes = terms.ends[numbers], terms.ends[numbers] - terms.starts[numbers]
+    tails = range_hashes(terms.units, ends - np.minimum(sizes, 4), ends)
+    likeness = combine(np.where(is_number, tails, hashes[numbers]), terms.text_of(numbers))
+    long_enough = sizes >= np.where(is_number, 4, 3)
+    telling = np.flatnonzero(long_enough & ~_also_ordinary(terms, hashes, numbers))
+    telling = telling[np.argsort(is_bare[telling], kind="stable")]
+    return skip_edges(likeness[telling], telling)
+
+
+def _also_ordinary(terms: Tokens, hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Marks the nodes whose text also has them as a plain word, as it has "the" beside "The"."""
+    mentions = combine(hashes, owners(terms.counts))
+    return pd.Index(mentions[numbers]).isin(np.delete(mentions, numbers))
+
+
 def _assigned_as_secret(terms: Tokens, hashes: np.ndarray) -> np.ndarray:
     """Marks the value in the likes of ``password: hunter``, wherever its text mentions it."""
     keys = split_terms(pa.array(CUES["secret"])).hashes()

@@ -50,7 +50,8 @@ def planted_examples(
         parts = stretch(rng.choice([0, 3, 20]))
         for mention in rng.sample(mentions, len(mentions)):
             ending, (word, *rest) = rng.choice(["", "", "", ",", "."]), stretch(rng.randint(1, 12))
-            parts += [mention + ending, word.capitalize() if ending == "." else word.lower(), *rest]
+            capital = ending == "." or ("«name" not in mention and rng.random() < 0.2)
+            parts += [mention + ending, word.capitalize() if capital else word.lower(), *rest]
         examples.append(_unmark(" ".join(parts), shout=rng.random() < 0.05))
     return examples
 

@@ -10,7 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-CHAIN, SKIP = 0, 1
+# Each kind of edge has its own potentials. A tight chain edge has no space between its tokens.
+EDGE_KINDS = CHAIN, SKIP, TIGHT_CHAIN = range(3)
 FREE = -1
 NO_FEATURE = 0
 
@@ -40,10 +41,10 @@ class Graph(NamedTuple):
     n_plain: int = 0
 
 
-def chain_edges(sources: np.ndarray) -> list[Edges]:
+def chain_edges(sources: np.ndarray, kind: int = CHAIN) -> list[Edges]:
     """Join each of these nodes to the next."""
     sides = (sources[sources % 2 == side] for side in (0, 1))
-    return [Edges(CHAIN, own, own + 1) for own in sides]
+    return [Edges(kind, own, own + 1) for own in sides]
 
 
 def skip_edges(groups: np.ndarray, nodes: np.ndarray) -> list[Edges]:
@@ -68,7 +69,7 @@ class SkipChainCrf:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, l2: float = 0.05
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, l2: float = 0.01
     ) -> "SkipChainCrf":
         """Ascend the likelihood by Adam, with expectations from the propagated beliefs.
 
@@ -79,7 +80,7 @@ class SkipChainCrf:
         features = pd.Index(keys[(counts > 2) & (keys != NO_FEATURE)])
         plain = np.flatnonzero(features.isin(graph.features[: graph.n_plain].ravel()))
         node_weights = np.zeros((n_labels, len(features) + 1))
-        crf = cls(features, node_weights, np.zeros((2, n_labels, n_labels)))
+        crf = cls(features, node_weights, np.zeros((len(EDGE_KINDS), n_labels, n_labels)))
         columns = crf._columns(graph)
         weights = (crf.node_weights, crf.edge_weights)
         moments = [np.zeros((2, *own.shape)) for own in weights]
@@ -100,6 +101,15 @@ class SkipChainCrf:
         """The probability of each label at each node."""
         return self._propagate(graph, self._columns(graph))[0]
 
+    def anchored(self, graph: Graph, certainty: float) -> Graph:
+        """The graph with those labels fixed that a node's own features make this certain.
+
+        Many bare mentions then cannot outvote the one that gives a value away.
+        """
+        alone = self.marginals(graph._replace(edges=[]))[:-1]
+        is_certain = alone.max(axis=0) >= certainty
+        return graph._replace(known=np.where(is_certain, alone.argmax(axis=0), graph.known))
+
     def _columns(self, graph: Graph) -> np.ndarray:
         found = self.features.get_indexer(graph.features.ravel()) % (len(self.features) + 1)
         return found.reshape(graph.features.shape)

@@ -239,5 +239,5 @@ def _fit_curve(trials: DataFrame, chance: ChanceSegments) -> tuple[float, float]
         share = (1 + np.tanh(curve @ design / 2)) / 2
         gradient = design @ (rows * share - toxic) + curve - _PRIOR_CURVE
         step = np.linalg.solve(design * rows * share * (1 - share) @ design.T + np.eye(2), gradient)
-        curve = min((curve - step / 4**halvings for halvings in range(12)), key=loss)
+        curve = min((curve - step / 2**halvings for halvings in range(24)), key=loss)
     return float(curve[0]), max(float(curve[1]), 0.0)

@@ -65,6 +65,8 @@ def test_labels_travel_to_other_mentions_only(model):
         "Dr. Okafor met Brown. Then Okafor left.": "Dr. [NAME] met Brown. Then [NAME] left.",
         "We met Okafor. Then Okafor left.": None,
         "Ask Nakamura at nakamura@mail.example now": "Ask [NAME] at [EMAIL] now",
+        "Sales rose. Ask sales at sales@mail.example": "Sales rose. Ask sales at [EMAIL]",
+        "a@mail.example Then pwd=9f8a7b6c5d4e3f21 Later": "[EMAIL] Then pwd=[SECRET] Later",
         "4012 8888 8888 1881 in 1999, ending in 1881": "[CARD] in 1999, ending in [CARD]",
         "+1 (415) 555-0132 or else 415.555.0132": "[PHONE] or else [PHONE]",
         "password=9f8a7b6c5d4e3f21 and so 9f8a7b6c5d4e3f21": "password=[SECRET] and so [SECRET]",

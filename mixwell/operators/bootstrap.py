@@ -28,9 +28,10 @@ def multiplicities(tickets: np.ndarray, resample: int) -> np.ndarray:
 
 @dataclass(frozen=True, kw_only=True)
 class ResampledEm(WeightedEm):
-    """EM on one resample. The ``weight`` column holds the points' tickets."""
+    """EM on one resample, whose weights follow from a column of uniform tickets."""
 
     resample: int
+    weight: str = "ticket"
 
     def expect(self, log_joint: np.ndarray, tags: np.ndarray) -> tuple[np.ndarray, ...]:
         return super().expect(log_joint, multiplicities(tags, self.resample))

@@ -20,12 +20,43 @@ from pyspark.sql import functions as F
 
 from mixwell.functions.arrow import lengths, nest
 from mixwell.llm.arrays import bounds_of, cut_bytes, raw_bytes
-from mixwell.llm.columns import array_function, readable, row_key
+from mixwell.llm.columns import array_function, readable, row_key, struct_of
 from mixwell.llm.vocabulary import END, Vocabulary
 
 # Inside a task, a piece longer than this is encoded as a tree too, since merging is quadratic.
 PIECE_LEAF_BYTES = 128
 
+# A task remembers the codes of at most this many bytes of distinct pieces.
+KNOWN_PIECE_BYTES = 2**20
+
+
+class KnownPieces:
+    """The codes of the pieces that a task has met most often, so that it merges them only once."""
+
+    def __init__(self, budget: int = KNOWN_PIECE_BYTES) -> None:
+        self._budget = budget
+        self.pieces = pa.array([], pa.binary())
+        self._codes = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int64)
+
+    def codes(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The codes of all pieces. ``encode`` gets each of the unknown ones once."""
+        n_known = len(self.pieces)
+        numbered = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
+        distinct, numbers = numbered.dictionary, numbered.indices[n_known:]
+        codes = pa.concat_arrays([self._codes, encode(distinct[n_known:])])
+        uses = np.bincount(numbers.to_numpy(), minlength=len(distinct))
+        uses[:n_known] += self._uses
+        self.pieces, self._codes, self._uses = distinct, codes, uses
+        sizes = np.diff(raw_bytes(distinct)[1])
+        if sizes.sum() > self._budget:
+            order = np.argsort(-uses)
+            kept = order[np.cumsum(sizes[order]) <= self._budget // 2]
+            # Old uses fade, so that the words of a new language or topic can take over.
+            self.pieces, self._codes = distinct.take(kept), codes.take(kept)
+            self._uses = (uses[kept] + 1) // 2
+        return codes.take(numbers)
+
 
 def encode_documents(
     documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: int = 32_768
@@ -38,10 +69,10 @@ def encode_documents(
     """
     if leaf_bytes < 4:
         raise ValueError("a leaf must hold at least 4 bytes")
+    known = KnownPieces()
 
     def encode_whole(texts: pa.Array) -> pa.Array:
-        marked = pa.array(map(vocabulary.mark, texts.to_pylist()), pa.binary())
-        return _token_ids(encode_marked(vocabulary, marked))
+        return _token_ids(encode_marked(vocabulary, vocabulary.mark_all(texts.to_pylist()), known))
 
     is_long = F.octet_length(readable()) > leaf_bytes
     short = documents.where(~is_long).select(
@@ -50,14 +81,25 @@ def encode_documents(
     return short.union(_encode_as_trees(documents.where(is_long), vocabulary, leaf_bytes))
 
 
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The text of a list of ids, as ``Vocabulary.decode`` defines it. Special tokens are kept."""
+def decode(token_ids: Column | str, vocabulary: Vocabulary, with_ids: bool = False) -> Column:
+    """The text of a list of ids, as ``Vocabulary.decode`` defines it. Special tokens are kept.
+
+    ``with_ids`` gives a struct of ``token_ids`` and ``text``. Spark runs a Python function of that
+    struct in the same worker as the encoder and the decoder, so neither travels through the JVM.
+    """
+
+    def beside_ids(ids: pa.Array) -> pa.Array:
+        return struct_of(token_ids=ids, text=vocabulary.decode(ids))
+
+    if with_ids:
+        return array_function(beside_ids, "struct<token_ids: array<int>, text: string>")(token_ids)
     return array_function(vocabulary.decode, "string")(token_ids)
 
 
 def _encode_as_trees(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: int) -> DataFrame:
     def cut(texts: pa.Array) -> list[list[bytes]]:
-        return [halve(vocabulary.mark(text), leaf_bytes) for text in texts.to_pylist()]
+        marked = vocabulary.mark_all(texts.to_pylist())
+        return [halve(text, leaf_bytes) for text in marked.to_pylist()]
 
     def join(trees: pa.Array) -> pa.Array:
         return _token_ids(concatenate(vocabulary, trees.flatten(), lengths(trees)))
@@ -68,7 +110,8 @@ def _encode_as_trees(documents: DataFrame, vocabulary: Vocabulary, leaf_bytes: i
         .groupBy("row", "position", "leaf")
         .agg(F.count("*").alias("copies"))
     )
-    codes = array_function(partial(encode_marked, vocabulary), "array<int>")("leaf")
+    encode = partial(encode_marked, vocabulary, known=KnownPieces())
+    codes = array_function(encode, "array<int>")("leaf")
     trees = (
         leaves.select("row", "copies", F.struct("position", codes.alias("codes")).alias("leaf"))
         .groupBy("row", "copies")
@@ -91,8 +134,10 @@ def halve(marked: bytes, leaf_bytes: int) -> list[bytes]:
     return halve(marked[:middle], leaf_bytes) + halve(marked[middle:], leaf_bytes)
 
 
-def encode_marked(vocabulary: Vocabulary, marked: pa.Array) -> pa.Array:
-    """The codes of each stretch of marked text."""
+def encode_marked(
+    vocabulary: Vocabulary, marked: pa.Array, known: KnownPieces | None = None
+) -> pa.Array:
+    """The codes of each stretch of marked text. ``known`` carries pieces from call to call."""
 
     def encode_pieces(pieces: pa.Array) -> pa.Array:
         is_long = np.diff(raw_bytes(pieces)[1]) > PIECE_LEAF_BYTES
@@ -104,7 +149,7 @@ def encode_marked(vocabulary: Vocabulary, marked: pa.Array) -> pa.Array:
         short_then_long = pa.concat_arrays([vocabulary.merge(pieces.filter(~is_long)), joined])
         return short_then_long.take(np.argsort(np.argsort(is_long, kind="stable")))
 
-    return _by_distinct_piece(marked, encode_pieces)
+    return _by_distinct_piece(marked, encode_pieces, known)
 
 
 def concatenate(vocabulary: Vocabulary, leaves: pa.Array, sizes: Sequence[int]) -> pa.Array:
@@ -133,14 +178,15 @@ def _join_pairs(vocabulary: Vocabulary, pairs: list[tuple[np.ndarray, np.ndarray
     return joined
 
 
-def _by_distinct_piece(marked: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+def _by_distinct_piece(
+    marked: pa.Array, encode: Callable[[pa.Array], pa.Array], known: KnownPieces | None = None
+) -> pa.Array:
     """Encode every distinct piece of a batch once, and put the codes together for each row."""
     data, bounds = raw_bytes(marked)
     is_cut = np.append(False, data == ord(END))
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    pieces = cut_bytes(data, cuts).dictionary_encode()
-    codes = encode(pieces.dictionary).take(pieces.indices)
+    codes = (known or KnownPieces()).codes(cut_bytes(data, cuts), encode)
     return nest(codes.flatten(), np.diff(bounds_of(lengths(codes))[np.searchsorted(cuts, bounds)]))
 
 

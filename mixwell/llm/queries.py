@@ -4,11 +4,15 @@ Where an operator returns texts or long lists, the job reports their SHA-256, so
 be compared without storing the corpus again.
 """
 
+import hashlib
 import os
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixwell.functions.arrow import lengths, nest
 from mixwell.llm import (
     bpe,
     decontamination,
@@ -20,6 +24,7 @@ from mixwell.llm import (
     top_k,
     toxicity,
 )
+from mixwell.llm.columns import array_function, struct_of
 from mixwell.llm.vocabulary import Vocabulary
 from mixwell.sources.tables import table_path
 from mixwell.workspace import spread_out
@@ -63,11 +68,22 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text they decode to."""
     vocabulary = word_vocabulary(tokenizer_dir)
-    return bpe.encode_documents(_documents(spark, data_dir), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256(bpe.decode("token_ids", vocabulary)).alias("decoded_sha256"),
+    encoded = bpe.encode_documents(_documents(spark, data_dir), vocabulary)
+    decoded = bpe.decode("token_ids", vocabulary, with_ids=True)
+    digest = array_function(
+        _round_trip_digests, "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+    )
+    return encoded.select("doc_id", digest(decoded).alias("digests")).select("doc_id", "digests.*")
+
+
+def _round_trip_digests(decoded: pa.Array) -> pa.Array:
+    def sha256(texts: pa.Array) -> list[str]:
+        return [hashlib.sha256(text).hexdigest() for text in texts.cast(pa.binary()).to_pylist()]
+
+    ids, texts = decoded.flatten()
+    spelled = pc.binary_join(nest(ids.flatten().cast(pa.string()), lengths(ids)), " ")
+    return struct_of(
+        n_tokens=lengths(ids), ids_sha256=sha256(spelled), decoded_sha256=sha256(texts)
     )
 
 

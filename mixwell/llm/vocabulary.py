@@ -7,6 +7,7 @@ and the result is a sequence of *codes*: twice the token id, plus one if the tok
 
 import json
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
@@ -18,6 +19,7 @@ from tokenizers import Tokenizer
 
 from mixwell.functions.arrow import lengths, nest
 from mixwell.llm.arrays import owners, raw_bytes, run_starts
+from mixwell.llm.word_split import WORD_SPLIT, WordSplit
 
 # Bytes that UTF-8 never uses: one ends a piece, and the others stand for special tokens.
 END = b"\xff"
@@ -78,6 +80,9 @@ class Vocabulary:
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
         self._normal_steps = _steps(spec["normalizer"], "normalizers")
         self._pieces = regex.compile(_split_pattern(spec))
+        self._word_split = None
+        if self._pieces.pattern == WORD_SPLIT:
+            self._word_split = WordSplit(self._pre_tokenizer, _SPECIAL_BYTES, END)
         self._decodes_to_bytes = spec["decoder"] is not None
 
         alphabet = _byte_alphabet()
@@ -106,38 +111,48 @@ class Vocabulary:
 
     def mark(self, text: str) -> bytes:
         """Normalise and split a text. A special token in it becomes a piece of its own."""
-        parts = self._specials.split(text)
-        return b"".join(
-            self._stand_ins[part] + END if index % 2 else self._mark_ordinary(part)
-            for index, part in enumerate(parts)
-        )
+        return self.mark_all([text])[0].as_py()
+
+    def mark_all(self, texts: list[str]) -> pa.Array:
+        """``mark`` for a batch of texts, which is far faster than one by one."""
+        if self._word_split:
+            return self._word_split.mark([self._by_part(text, self._normal_utf8) for text in texts])
+        marked = (self._by_part(text, self._mark_ordinary, END) for text in texts)
+        return pa.array(marked, pa.binary())
 
     def merge(self, pieces: pa.Array) -> pa.Array:
         """The codes of each piece, or fragment of one, by merging its best pair until none is left.
 
-        All pieces advance together, so the work per step is a few array operations.
+        All pieces advance together, so the work per step is a few array operations. Only the pairs
+        beside a merge are looked up again.
         """
         data, bounds = raw_bytes(pieces)
         is_end = data == ord(END)
         closes = np.roll(is_end, -1).astype(np.intp)
-        ids, piece = self._byte_ids[closes, data][~is_end], owners(np.diff(bounds))[~is_end]
+        ids = self._byte_ids[closes, data][~is_end].astype(np.int32)
+        piece = owners(np.diff(bounds))[~is_end].astype(np.int32)
+        ranks = self._ranks(ids, piece, np.arange(len(ids)))
         done_ids, done_pieces = [ids[:0]], [piece[:0]]
         while len(ids):
-            starts = run_starts(piece)
-            ranks = self._pairs.get_indexer(ids * len(self._names) + np.roll(ids, -1))
-            ranks = ranks.astype(np.uint32)
-            ranks[starts - 1] = _NO_MERGE
-            best = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(ids)))
+            best = np.full(len(pieces), _NO_MERGE, np.uint32)
+            np.minimum.at(best, piece, ranks)
+            best = best.take(piece)
             active = best != _NO_MERGE
-            done_ids.append(ids[~active])
-            done_pieces.append(piece[~active])
+            done = np.flatnonzero(~active)
+            done_ids.append(ids.take(done))
+            done_pieces.append(piece.take(done))
             at = np.flatnonzero(active & (ranks == best))
             # In a run such as "aaaa", pairs overlap and every other one merges.
             run_start = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) > 1, at, 0))
-            at = at[(at - run_start) % 2 == 0]
+            at = at[(at - run_start) & 1 == 0]
             ids[at] = self._merged[ranks[at]]
             active[at + 1] = False
-            ids, piece = ids[active], piece[active]
+            is_new = np.zeros(len(ids), bool)
+            is_new[at] = is_new[at - 1] = True
+            left = np.flatnonzero(active)
+            ids, piece, ranks = ids.take(left), piece.take(left), ranks.take(left)
+            new = np.flatnonzero(is_new.take(left))
+            ranks[new] = self._ranks(ids, piece, new)
         piece = np.concatenate(done_pieces)
         codes = 2 * np.concatenate(done_ids)[np.argsort(piece, kind="stable")]
         sizes = np.bincount(piece, minlength=len(pieces))
@@ -171,17 +186,39 @@ class Vocabulary:
     def _bytes(self, name: str) -> bytes:
         return name.translate(self._byte_of).encode("latin-1")
 
+    def _ranks(self, ids: np.ndarray, piece: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The rank of the merge of each of these tokens with the next one of its piece."""
+        pairs = ids.take(at).astype(np.int64) * len(self._names) + ids.take(at + 1, mode="clip")
+        ranks = self._pairs.get_indexer(pairs).astype(np.uint32)
+        is_last = (piece.take(at) != piece.take(at + 1, mode="clip")) | (at == len(ids) - 1)
+        ranks[is_last] = _NO_MERGE
+        return ranks
+
+    def _by_part(self, text: str, ordinary: Callable[[str], bytes], ending: bytes = b"") -> bytes:
+        """Convert the text between special tokens, and put in their stand-ins with an ending."""
+        return b"".join(
+            self._stand_ins[part] + ending if index % 2 else ordinary(part)
+            for index, part in enumerate(self._specials.split(text))
+        )
+
+    def _normal_utf8(self, text: str) -> bytes:
+        normal = self._normalise_latin(text)
+        return (self._normalise(text) if normal is None else normal).encode()
+
     def _mark_ordinary(self, text: str) -> bytes:
         if (normal := self._normalise_latin(text)) is not None:
             pieces = map(str.encode, self._pieces.findall(normal))
         else:
-            normal = self._normalizer.normalize_str(text) if self._normalizer else text
+            normal = self._normalise(text)
             pieces = (self._bytes(name) for name, _ in self._pre_tokenizer.pre_tokenize_str(normal))
         return END.join([*pieces, b""])
 
+    def _normalise(self, text: str) -> str:
+        return self._normalizer.normalize_str(text) if self._normalizer else text
+
     def _normalise_latin(self, text: str) -> str | None:
         """A several times faster way, or None where only the library's Unicode tables are exact."""
-        if _BEYOND_LATIN.search(text):
+        if not text.isascii() and _BEYOND_LATIN.search(text):
             return None
         for step in self._normal_steps:
             match step:
@@ -190,7 +227,9 @@ class Vocabulary:
                 case {"type": "Lowercase"}:
                     text = text.lower()
                 case {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}:
-                    text = regex.sub(r"[^\S ]\s*| \s+", " ", text)
+                    # The word split drops all blanks, however many there are.
+                    if not self._word_split:
+                        text = regex.sub(r"[^\S ]\s*| \s+", " ", text)
                 case _:
                     return None
         return text

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from mixwell.llm import bpe
+from mixwell.llm import bpe, queries
 from mixwell.llm.vocabulary import Vocabulary
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, table, tuples
 
@@ -73,6 +73,45 @@ def test_every_character_of_the_latin_shortcut(name):
     assert tree_ids(vocabulary, text, 10**6) == library.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", FILES)
+@settings(max_examples=200, deadline=None)
+@given(texts=st.lists(st.text(max_size=20) | st.text("''stremlvdS 1²!é😀\u3000", max_size=30)))
+def test_the_texts_of_a_batch_do_not_affect_each_other(name, texts):
+    vocabulary, library = load(name)
+    codes = bpe.encode_marked(vocabulary, vocabulary.mark_all(texts)).to_pylist()
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [[code // 2 for code in own] for own in codes] == expected
+
+
+def test_words_are_split_without_matching_a_pattern_piece_by_piece(monkeypatch):
+    vocabulary, library = load(FILES[0])
+    monkeypatch.setattr(vocabulary, "_pieces", None)
+    monkeypatch.setattr(vocabulary, "_pre_tokenizer", None)
+    for text in TRICKY_TEXTS:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert tree_ids(vocabulary, text, 10**6) == expected
+
+
+def test_a_task_merges_a_frequent_piece_once_within_bounded_memory(monkeypatch):
+    vocabulary, library = load(FILES[0])
+    rng, known, merged, merge = random.Random(2), bpe.KnownPieces(400), [], vocabulary.merge
+    monkeypatch.setattr(vocabulary, "merge", lambda new: merged.extend(new.tolist()) or merge(new))
+    for _ in range(20):
+        text = "frequently " * 9 + prose(rng, 40)
+        (codes,) = bpe.encode_marked(vocabulary, vocabulary.mark_all([text]), known).to_pylist()
+        assert [code // 2 for code in codes] == library.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, known.pieces.to_pylist())) <= 400
+    assert merged.count(vocabulary.mark("frequently")) == 1
+
+
+def test_a_round_trip_encodes_decodes_and_digests_in_one_worker(spark, tmp_path, capsys):
+    documents(spark, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.bpe_round_trip(spark, str(tmp_path)).explain()
+    workers = [line for line in capsys.readouterr().out.splitlines() if "ArrowEvalPython" in line]
+    short_texts, long_texts, *_ = (line.count("in_steps(") for line in workers)
+    assert (short_texts, long_texts) == (3, 2)
+
+
 def test_decoding_skips_what_is_no_token(spark):
     vocabulary, library = load(FILES[0])
     rows = [(1, None), (2, []), (3, [320, None, -1, 10**6, 321])]

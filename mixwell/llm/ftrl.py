@@ -32,6 +32,31 @@ class SparseRows(NamedTuple):
         return result
 
 
+@dataclass(frozen=True)
+class ScatteredRows:
+    """A sparse matrix whose rows stay where they are, each as its columns and its values."""
+
+    rows: Sequence[tuple[np.ndarray, np.ndarray]]
+
+    def subset(self, rows: np.ndarray) -> "ScatteredRows":
+        """Some of the rows, without a copy."""
+        return ScatteredRows([self.rows[row] for row in rows])
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """A copy of one or more of the rows."""
+        columns, values = zip(*self.subset(rows).rows)
+        bounds = bounds_of(list(map(len, columns)))
+        return SparseRows(bounds, np.concatenate(columns), np.concatenate(values))
+
+    def logits(self, weights: Sequence[np.ndarray], batch_rows: int = 16) -> np.ndarray:
+        """``SparseRows.logits``, a few rows at a time."""
+        result = np.zeros((len(self.rows), len(weights)))
+        for start in range(0, len(result), batch_rows):
+            batch = np.arange(start, min(start + batch_rows, len(result)))
+            result[batch] = self.take(batch).logits(weights)
+        return result
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """FTRL-Proximal with a learning rate for every weight (McMahan and others, 2013).
@@ -48,7 +73,9 @@ class Ftrl:
     batch_rows: int = 16
     seed: int = 1
 
-    def fit(self, rows: SparseRows, labels: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    def fit(
+        self, rows: SparseRows | ScatteredRows, labels: np.ndarray, shape: tuple[int, int]
+    ) -> np.ndarray:
         """Weights of this shape, classes by features, for rows labelled from 0."""
         leader, squares = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
         rng = np.random.default_rng(self.seed)

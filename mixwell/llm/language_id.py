@@ -6,6 +6,7 @@ are hashed to a fixed number of features, which bounds the model.
 
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from mixwell.functions.arrow import lengths, nest
 from mixwell.llm.arrays import bounds_of, run_starts
 from mixwell.llm.columns import array_function, map_batches, readable, struct_of
-from mixwell.llm.ftrl import Ftrl, SparseRows, fit_temperature, log_softmax
+from mixwell.llm.ftrl import Ftrl, ScatteredRows, SparseRows, fit_temperature, log_softmax
 from mixwell.llm.samples import sample_texts
 from mixwell.llm.tokens import code_points, satisfies
 
@@ -69,6 +70,7 @@ def fit_language_model(
 
     Document frequencies are counted over all rows. The weights and the temperature are fitted on
     whole distinct texts that add up to about ``sample_characters``, shared among the languages.
+    The features of that sample are held once, and only a few rows are copied at a time.
     """
     texts = documents.select(readable().alias("text"), F.col("lang").alias("label"))
     idf = _inverse_frequencies(texts.select("text"))
@@ -78,15 +80,13 @@ def fit_language_model(
     )
     sample = sample_texts(labelled, sample_characters, MAX_LANGUAGES, optimiser.seed)
     sample = sample.select("label", "ticket", features("text").alias("entries")).toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("ticket", "ascending")])
-    languages, labels = np.unique(sample["label"].to_numpy(), return_inverse=True)
-    entries = sample["entries"].combine_chunks()
-    columns, values = (field.to_numpy() for field in entries.flatten().flatten())
-    rows = SparseRows(bounds_of(lengths(entries)), columns, values)
+    order = pc.sort_indices(sample, [("label", "ascending"), ("ticket", "ascending")]).to_numpy()
+    languages, labels = np.unique(sample["label"].to_numpy()[order], return_inverse=True)
+    rows = _rows_in_place(sample["entries"]).subset(order)
     turn = (np.arange(len(labels)) - np.searchsorted(labels, labels) + 1) % _CALIBRATION_STRIDE
     taught, spared = np.flatnonzero(turn), np.flatnonzero(turn == 0)
-    weights = optimiser.fit(rows.take(taught), labels[taught], (len(languages), _FEATURES))
-    temperature = fit_temperature(rows.take(spared).logits(weights), labels[spared])
+    weights = optimiser.fit(rows.subset(taught), labels[taught], (len(languages), _FEATURES))
+    temperature = fit_temperature(rows.subset(spared).logits(weights), labels[spared])
     return LanguageModel(tuple(languages), idf, weights, temperature)
 
 
@@ -107,6 +107,14 @@ def keep_identified(
     return documents.where(model.guess()["score"] > min_score)
 
 
+def _rows_in_place(entries: pa.ChunkedArray) -> ScatteredRows:
+    rows = []
+    for chunk in entries.chunks:
+        columns, values = (field.to_numpy() for field in chunk.flatten().flatten())
+        rows += [(columns[a:b], values[a:b]) for a, b in pairwise(bounds_of(lengths(chunk)))]
+    return ScatteredRows(rows)
+
+
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
     def count(batch: pa.RecordBatch) -> dict:
         seen = np.bincount(_gram_counts(batch["text"]).columns)

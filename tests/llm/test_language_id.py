@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -89,3 +91,23 @@ def test_the_temperature_undoes_overconfidence():
     logits = rng.normal(size=(5000, 3))
     labels = np.array([rng.choice(3, p=row) for row in np.exp(log_softmax(logits))])
     assert fit_temperature(4 * logits, labels) == pytest.approx(4, rel=0.1)
+
+
+def test_fitting_makes_no_copy_of_the_whole_sample(spark):
+    # Made-up texts of random letters, in which nearly every gram is a feature of its own.
+    rng, alphabets = random.Random(5), {"en": "abcdefghijklmnopqrstuvwxyz", "ru": "абвгдежзиклмноп"}
+    rows = [
+        ("".join(rng.choices(letters, k=1000)), lang)
+        for lang, letters in alphabets.items()
+        for _ in range(2000)
+    ]
+    texts = table(spark, rows, "text string, lang string")
+    sample_bytes = 8 * len(language_id._gram_counts(pa.array(text for text, _ in rows)).columns)
+    tracemalloc.start()
+    try:
+        model = language_id.fit_language_model(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 2 * sample_bytes
+    assert texts.where(model.guess()["lang_pred"] != texts.lang).isEmpty()

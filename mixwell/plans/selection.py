@@ -189,7 +189,7 @@ def split_merge_refit(
     no move, refitted until it converges, improves on it.
     """
     em = Em(allow_collapse=True)
-    with Blocks(valid_points(spark, data_dir), POINT_DIM).cached() as blocks:
+    with Blocks(valid_points(spark, data_dir), POINT_DIM).cached(many_passes=True) as blocks:
         stuck = fit_blocks(blocks, saved_start(spark, data_dir, start), em)
         repairs = model_search.split_and_merge(blocks, stuck, em)
     steps = [({}, stuck), *((move._asdict(), fit) for move, fit in repairs)]

@@ -95,7 +95,8 @@ def test_the_temperature_undoes_overconfidence():
 
 def test_fitting_makes_no_copy_of_the_whole_sample(spark):
     # Made-up texts of random letters, in which nearly every gram is a feature of its own.
-    rng, alphabets = random.Random(5), {"en": "abcdefghijklmnopqrstuvwxyz", "ru": "абвгдежзиклмноп"}
+    rng = random.Random(5)
+    alphabets = {"en": "abcdefghijklmnopqrstuvwxyz", "ru": "абвгдежзиклмноп"}
     rows = [
         ("".join(rng.choices(letters, k=1000)), lang)
         for lang, letters in alphabets.items()

@@ -54,6 +54,18 @@ def test_a_fit_goes_on_after_losing_its_cache_and_leaves_none_behind(spark, blob
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+@pytest.mark.parametrize("parts", [1, 29])
+def test_many_passes_take_one_task_per_core_and_give_the_same_fit(spark, blobs, parts):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    points = points_frame(spark, blobs).repartition(parts)
+    with Blocks(points, 2).cached(many_passes=True) as blocks:
+        context.setJobGroup(group := f"many passes over {parts}", "")
+        fit = em.fit_blocks(blocks, START, Em(order=3))
+        last_pass = tracker.getJobInfo(max(tracker.getJobIdsForGroup(group)))
+    assert tracker.getStageInfo(max(last_pass.stageIds)).numTasks == context.defaultParallelism
+    _assert_same(fit, brute_force.em(blobs, Model.of(START.as_row()), order=3))
+
+
 def test_fits_share_one_pass_per_update(spark, blobs):
     context = spark.sparkContext
     with Blocks(points_frame(spark, blobs), 2).cached() as blocks:
